@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtide import emotions
 from moodtide.models import batches
-from moodtide.models.token_model import BIAS, TokenModel
+from moodtide.models.token_model import BIAS, TokenModel, feature_tokens
 from moodtide.session import materialize
 from moodtide.sources.schemas import EMOTION_MODEL, WEIGHT_COLUMNS
 
@@ -23,12 +24,16 @@ BETA_1, BETA_2, EPSILON = 0.9, 0.999, 0.01
 
 @dataclass(frozen=True)
 class TrainingSettings:
+    """Learning rates fall as 1 / epoch. The last two settings apply only to an encoder's features."""
+
     epochs: int = 3
     batch_size: int = 16
     learning_rate: float = 0.1
     weight_decay: float = WEIGHT_DECAY
     shard_size: int = 8192
     seed: int = 42
+    feature_learning_rate: float = 0.002
+    dropout: float = 0.3
 
 
 def train_epochs(examples: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Iterator[DataFrame]:
@@ -37,71 +42,85 @@ def train_epochs(examples: DataFrame, settings: TrainingSettings = TrainingSetti
     This is iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010). Examples are dealt into
     shards of about ``shard_size``. In an epoch each shard receives the weights of its own tokens and
     runs mini-batch AdamW over its examples; the shards' changes are then averaged per token.
+    If the rows have an array of ``features``, each of those gets weights too.
     """
-    sums = [F.sum(F.get("target", i)) for i in range(len(WEIGHT_COLUMNS))]
-    n_examples, *n_positive = examples.agg(F.count("*"), *map(F.zeroifnull, sums)).first()
+    if "features" not in examples.columns:
+        examples = examples.withColumn("features", F.array().cast("array<float>"))
+    positives = (F.count_if(F.get("target", i) > 0) for i in emotions.IDS)
+    n_examples, n_features, *n_positive = examples.agg(F.count("*"), F.max(F.size("features")), *positives).first()
     n_shards = max(1, math.ceil(n_examples / settings.shard_size))
-    log_odds = [math.log((n + 1) / (n_examples - n + 1)) for n in n_positive]
-    weights = examples.sparkSession.createDataFrame([(BIAS, *log_odds)], EMOTION_MODEL)
+    in_every_text = [*feature_tokens(n_features or 0), BIAS]
 
-    sharded = examples.select("text_id", "tokens", "target", F.pmod(F.xxhash64("text_id"), n_shards).alias("shard"))
-    shard_tokens = materialize(
-        sharded.select(F.col("shard").alias("owner"), F.explode(F.array_append("tokens", BIAS)).alias("token"))
-        .distinct()
-    )
+    log_odds = (math.log((n + 1) / (n_examples - n + 1)) for n in n_positive)
+    weights = examples.sparkSession.range(0, 1, numPartitions=1).select(*map(F.lit, (BIAS, *log_odds)))
+    weights = weights.toDF("token", *WEIGHT_COLUMNS)
+
+    shard = F.pmod(F.xxhash64("text_id"), n_shards)
+    shards = examples.select("text_id", "tokens", "features", "target", shard.alias("shard")).groupBy("shard")
+    needed = F.explode(F.concat("tokens", F.lit(in_every_text)))
+    shard_tokens = materialize(examples.select(shard.alias("shard"), needed.alias("token")).distinct())
     for epoch in range(1, settings.epochs + 1):
         starts = shard_tokens.join(weights, "token", "left").fillna(0.0, list(WEIGHT_COLUMNS))
-        changes = (
-            sharded.groupBy("shard")
-            .cogroup(starts.groupBy("owner"))
-            .applyInArrow(_shard_trainer(settings, epoch, n_shards), EMOTION_MODEL)
-        )
+        trainer = _shard_trainer(settings, epoch, n_shards, in_every_text)
+        changes = shards.cogroup(starts.groupBy("shard")).applyInArrow(trainer, EMOTION_MODEL)
         summed = (F.sum(name).alias(name) for name in WEIGHT_COLUMNS)
         weights = materialize(weights.union(changes).groupBy("token").agg(*summed))
         yield weights
 
 
-def _shard_trainer(settings: TrainingSettings, epoch: int, n_shards: int):
+def full_batch_epoch(
+    weights: DataFrame, examples: DataFrame, learning_rate: float = 1.0, weight_decay: float = WEIGHT_DECAY
+) -> DataFrame:
+    """One gradient step over all examples at once. The token list stays fixed; the bias is not decayed."""
+    gradients = TokenModel.from_table(weights).gradients(examples, max(examples.count(), 1))
+    decay = F.when(F.col("token") == BIAS, 0.0).otherwise(weight_decay)
+    stepped = (
+        (F.col(name) - learning_rate * (F.zeroifnull(F.get("gradient", i)) + decay * F.col(name))).alias(name)
+        for i, name in enumerate(WEIGHT_COLUMNS)
+    )
+    return weights.join(gradients, "token", "left").select("token", *stepped)
+
+
+def _shard_trainer(settings: TrainingSettings, epoch: int, n_shards: int, in_every_text: list[str]):
     def train_shard(examples: pa.Table, start: pa.Table) -> pa.Table:
         """One pass of AdamW. Returns this shard's part of the mean change of each weight."""
-        order = np.random.default_rng([settings.seed, epoch]).permutation(len(examples))
-        examples = examples.sort_by("text_id").take(order)
         start = start.sort_by("token")
         vocabulary = pd.Index(start["token"].to_numpy())
-        tokens = examples["tokens"].combine_chunks()
-        ids, rows = batches.token_ids(tokens, vocabulary), batches.row_numbers(tokens)
-        targets = batches.to_matrix(examples["target"])
+        dense_ids = vocabulary.get_indexer(in_every_text)
+        rates = np.full((len(vocabulary), 1), settings.learning_rate / epoch)
+        rates[dense_ids[:-1]] = settings.feature_learning_rate / epoch
 
         initial = np.column_stack([start[name].to_numpy() for name in WEIGHT_COLUMNS])
         weights, mean, variance = initial.copy(), np.zeros_like(initial), np.zeros_like(initial)
-        for step, first in enumerate(range(0, len(targets), settings.batch_size), start=1):
-            target = targets[first : first + settings.batch_size]
-            span = slice(*np.searchsorted(rows, [first, first + len(target)]))
-            present, column = np.unique(ids[span], return_inverse=True)
-            present = np.append(present, vocabulary.get_loc(BIAS))
-            inputs = np.zeros((len(target), len(present)))
-            inputs[:, -1] = 1
-            np.add.at(inputs, (rows[span] - first, column), 1)
-
-            gradient = inputs.T @ (batches.sigmoid(inputs @ weights[present]) - target) / len(target)
-            mean[present] = BETA_1 * mean[present] + (1 - BETA_1) * gradient
-            variance[present] = BETA_2 * variance[present] + (1 - BETA_2) * gradient**2
-            scale = np.sqrt(variance[present] / (1 - BETA_2**step)) + EPSILON
-            change = mean[present] / (1 - BETA_1**step) / scale + settings.weight_decay * weights[present]
-            weights[present] -= settings.learning_rate / epoch * change
+        mini_batches = _mini_batches(examples, vocabulary, dense_ids, settings, epoch)
+        for step, (ids, inputs, target) in enumerate(mini_batches, start=1):
+            gradient = inputs.T @ (batches.sigmoid(inputs @ weights[ids]) - target) / len(target)
+            mean[ids] = BETA_1 * mean[ids] + (1 - BETA_1) * gradient
+            variance[ids] = BETA_2 * variance[ids] + (1 - BETA_2) * gradient**2
+            scale = np.sqrt(variance[ids] / (1 - BETA_2**step)) + EPSILON
+            direction = mean[ids] / (1 - BETA_1**step) / scale
+            weights[ids] -= rates[ids] * (direction + settings.weight_decay * weights[ids])
         return pa.table([start["token"], *((weights - initial) / n_shards).T], ["token", *WEIGHT_COLUMNS])
 
     return train_shard
 
 
-def full_batch_epoch(
-    weights: DataFrame, examples: DataFrame, learning_rate: float = 1.0, weight_decay: float = WEIGHT_DECAY
-) -> DataFrame:
-    """One gradient step over all examples at once. The token list stays fixed; the bias is not decayed."""
-    gradients = TokenModel.from_table(weights).gradients(examples, max(examples.count(), 1))
-    decay = F.when(F.col("token") == BIAS, 0.0).otherwise(weight_decay)
-    stepped = (
-        (F.col(name) - learning_rate * (F.zeroifnull(F.get("gradient", i)) + decay * F.col(name))).alias(name)
-        for i, name in enumerate(WEIGHT_COLUMNS)
-    )
-    return weights.join(gradients, "token", "left").select("token", *stepped)
+def _mini_batches(
+    examples: pa.Table, vocabulary: pd.Index, dense_ids: np.ndarray, settings: TrainingSettings, epoch: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Shuffled batches as: the ids of the weights in play, a text x weight matrix of inputs, the targets."""
+    random = np.random.default_rng([settings.seed, epoch])
+    examples = examples.sort_by("text_id").take(random.permutation(len(examples)))
+    tokens = examples["tokens"].combine_chunks()
+    token_ids, rows = batches.token_ids(tokens, vocabulary), batches.row_numbers(tokens)
+    targets, features = batches.to_matrix(examples["target"]), batches.to_matrix(examples["features"])
+    kept = (random.random(features.shape) >= settings.dropout) / (1 - settings.dropout)
+    dense = np.column_stack([features * kept, np.ones(len(examples))])
+
+    for first in range(0, len(examples), settings.batch_size):
+        batch = slice(first, first + settings.batch_size)
+        span = slice(*np.searchsorted(rows, [batch.start, batch.stop]))
+        ids, columns = np.unique(token_ids[span], return_inverse=True)
+        counts = np.zeros((len(targets[batch]), len(ids)))
+        np.add.at(counts, (rows[span] - first, columns), 1)
+        yield np.append(ids, dense_ids), np.hstack([counts, dense[batch]]), targets[batch]

@@ -19,6 +19,7 @@ from moodtide.session import materialize
 from moodtide.sources.schemas import WEIGHT_COLUMNS
 
 BIAS = "<bias>"
+FEATURE_PREFIX = "<feature "
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 
@@ -116,6 +117,11 @@ class TokenModel:
         return scored.withColumn("logits", F.coalesce("logits", _zeros(self.width)))
 
 
+def feature_tokens(n_features: int) -> list[str]:
+    """The names under which a weight table holds the weights of an encoder's features."""
+    return [f"{FEATURE_PREFIX}{i}>" for i in range(n_features)]
+
+
 def part(logits: Column | str, number: int) -> Column:
     """The eight logits of one of several classifiers that scored side by side."""
     return F.slice(logits, 1 + number * emotions.COUNT, emotions.COUNT)

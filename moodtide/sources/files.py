@@ -41,6 +41,16 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def copy(spark: SparkSession, source: str, target: str) -> str:
+    """Copy a file to a new path, also across file systems, and return the copy's full URI."""
+    system, location = _locate(spark, target)
+    delete_source, overwrite = False, False
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
+        *_locate(spark, source), system, location, delete_source, overwrite, system.getConf()
+    )
+    return system.makeQualified(location).toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files of a folder."""
     system, location = _locate(spark, path)
