@@ -10,28 +10,24 @@ MISSING_MARKERS = (
     "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
+MISSING_TEXTS = ("", *MISSING_MARKERS)
 
 INTEGER_PATTERN = r" *[+-]?[0-9]{1,18} *"
-TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+TIME_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def is_marker(text: Column) -> Column:
-    return text.isin(*MISSING_MARKERS)
+def is_marker(field: str) -> Column:
+    return F.expr(f"{_quoted(field)} IN {MISSING_MARKERS}")
 
 
-def is_missing(text: Column) -> Column:
-    """True for null, empty text and the missing markers; never null."""
-    return F.coalesce(text, F.lit("")).isin("", *MISSING_MARKERS)
+def is_complete(fields: Iterable[str]) -> Column:
+    """True if none of the named columns is null, empty or a missing marker; never null."""
+    tests = (f"{name} IS NOT NULL AND {name} NOT IN {MISSING_TEXTS}" for name in map(_quoted, fields))
+    return F.expr(" AND ".join(tests))
 
 
-def is_complete(fields: Iterable[str]) -> Column:
-    """True if none of the named text columns is missing."""
-    missing = [F.lit(text) for text in ("", *MISSING_MARKERS)]
-    complete = F.lit(True)
-    for field in fields:
-        text = F.col(f"`{field}`")
-        complete &= text.isNotNull() & ~text.isin(missing)
-    return complete
+def is_missing(field: str) -> Column:
+    return ~is_complete([field])
 
 
 def is_integer(text: Column) -> Column:
@@ -41,10 +37,13 @@ def is_integer(text: Column) -> Column:
 
 def utc_time(text: Column) -> Column:
     """The instant written as ``yyyy-MM-dd HH:mm:ss`` in UTC; null for any other or impossible time."""
-    well_formed = text.rlike(rf"\A(?!0000){TIME_PATTERN}\z")
-    return F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(rf"\A{TIME_PATTERN}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def article_id_of(url: Column) -> Column:
     """The text after the first ``/article/``, up to the next one or a ``?``; null without one."""
     return F.substring_index(F.get(F.split(url, "/article/", 3), 1), "?", 1)
+
+
+def _quoted(field: str) -> str:
+    return "`" + field.replace("`", "``") + "`"

@@ -1,52 +1,65 @@
 """Lists of fine labels and of emotion ids."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from moodtide import emotions
 
 
-def chosen(values: Sequence, is_chosen: Callable[[int], Column]) -> Column:
-    """The list of those ``values``, one per emotion, for whose id ``is_chosen`` is true."""
-    return F.array_compact(F.array(*(F.when(is_chosen(i), F.lit(values[i])) for i in emotions.IDS)))
+def for_each_emotion(template: str) -> list[str]:
+    """Eight copies of a SQL expression, with ``{id}``, ``{column}``, ``{name}`` and ``{korean}`` filled in."""
+    return [
+        template.format(id=i, column=emotions.COLUMNS[i], name=emotions.NAMES[i], korean=emotions.KOREAN_NAMES[i])
+        for i in emotions.IDS
+    ]
+
+
+def emotion_array(template: str) -> Column:
+    """The array of :func:`for_each_emotion`. Unlike a lambda, it stays inside generated code."""
+    return F.expr(f"array({', '.join(for_each_emotion(template))})")
+
+
+def per_emotion(**templates: str) -> Column:
+    """Turn a row into eight, with ``emotion_id`` and a column for each template."""
+    fields = ", ".join(f"{template} AS {name}" for name, template in templates.items())
+    return F.inline(emotion_array(f"struct({{id}} AS emotion_id, {fields})"))
 
 
 def ticked(labels: Column | str) -> Column:
     """A list of labels without its nulls; empty for a null list."""
-    return F.coalesce(F.array_compact(labels), F.array().cast("array<int>"))
+    return F.coalesce(F.array_compact(labels), F.array())
+
+
+def emotion_id_of(label: Column | str) -> Column:
+    """The emotion behind a fine label; null for a label that has none."""
+    mapped = {label: i for i, name in enumerate(emotions.NAMES) for label in emotions.FINE_LABELS[name]}
+    by_label = ", ".join(str(mapped.get(label, "NULL")) for label in range(max(mapped) + 1))
+    return F.get(F.expr(f"array({by_label})"), label)
 
 
 def emotion_ids_of(labels: Column | str) -> Column:
-    """The distinct emotions behind a list of fine labels, ascending. Unmapped labels are ignored."""
-    fine_labels = [F.lit(list(emotions.FINE_LABELS[name])) for name in emotions.NAMES]
-    return chosen(emotions.IDS, lambda i: F.arrays_overlap(labels, fine_labels[i]))
+    """The distinct emotions behind a list of fine labels, ascending; empty for a null list."""
+    return F.coalesce(F.array_intersect(emotion_array("{id}"), F.transform(labels, emotion_id_of)), F.array())
 
 
 def has_emotion(labels: Column | str) -> Column:
     """True if a list of fine labels maps to at least one emotion."""
-    mapped = [label for group in emotions.FINE_LABELS.values() for label in group]
-    return F.arrays_overlap(labels, F.lit(mapped))
+    return F.exists(labels, lambda label: emotion_id_of(label).isNotNull())
 
 
 def emotion_name(emotion_id: Column | str) -> Column:
-    return F.get(F.lit(list(emotions.NAMES)), emotion_id)
+    return F.get(emotion_array("'{name}'"), emotion_id)
 
 
 def emotion_names(emotion_ids: Column | str) -> Column:
     return F.transform(emotion_ids, emotion_name)
 
 
-def multi_hot(emotion_ids: Column | str) -> Column:
+def multi_hot(emotion_ids: str) -> Column:
     """Eight values: 1.0 at each listed id, else 0.0."""
-    return F.array(*(F.array_contains(emotion_ids, i).cast("double") for i in emotions.IDS))
+    return emotion_array(f"double(array_contains({emotion_ids}, {{id}}))")
 
 
-def per_emotion(**fields: Callable[[int], Column]) -> Column:
-    """Turn a row into eight, with ``emotion_id`` and each field's expression for that id."""
-    rows = (
-        F.struct(F.lit(i).alias("emotion_id"), *(field(i).alias(name) for name, field in fields.items()))
-        for i in emotions.IDS
-    )
-    return F.inline(F.array(*rows))
+def count_by_emotion(emotion_ids: str) -> Column:
+    """An aggregate: eight counts of the rows whose list holds each id."""
+    return emotion_array(f"count_if(array_contains({emotion_ids}, {{id}}))")

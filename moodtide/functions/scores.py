@@ -1,32 +1,48 @@
-"""From a classifier's eight logits to probabilities, labels and losses."""
+"""From a classifier's eight logits to probabilities, labels and losses.
+
+Columns are given by name. A threshold is a number, or the name of a column that holds one.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from moodtide import emotions
-from moodtide.functions.labels import chosen
+from moodtide.functions.labels import emotion_array, for_each_emotion
+
+
+def probabilities(logits: str) -> Column:
+    return emotion_array(f"1 / (1 + exp(-get({logits}, {{id}})))")
 
 
-def sigmoid(logit: Column) -> Column:
-    return 1.0 / (1.0 + F.exp(-logit))
+def each_threshold() -> Column:
+    """Turn a row into one for each threshold in use, as ``threshold_pct`` and as ``threshold``."""
+    rows = (f"struct({pct} AS threshold_pct, {pct} / 100 AS threshold)" for pct in emotions.THRESHOLD_PERCENTS)
+    return F.inline(F.array(*map(F.expr, rows)))
 
 
-def probabilities(logits: Column | str) -> Column:
-    return F.array(*(sigmoid(F.get(logits, i)) for i in emotions.IDS))
+def reached(probs: str, threshold: float | str) -> Column:
+    """Eight flags: whether each emotion's probability reaches the threshold."""
+    return emotion_array(_reaches(probs, threshold))
 
 
-def predicted_ids(probs: Column | str, threshold: float) -> Column:
-    """The ids of the emotions whose probability reaches the threshold, ascending."""
-    return chosen(emotions.IDS, lambda i: F.get(probs, i) >= threshold)
+def predicted_ids(probs: str, threshold: float | str) -> Column:
+    """The ids of the emotions that reach the threshold, ascending."""
+    return F.array_remove(emotion_array(f"IF({_reaches(probs, threshold)}, {{id}}, -1)"), -1)
 
 
-def predicted_labels(probs: Column | str, threshold: float) -> Column:
+def predicted_labels(probs: str, threshold: float | str) -> Column:
     """The Korean names of the emotions that reach the threshold, or ``['other']`` if none does."""
-    names = chosen(emotions.KOREAN_NAMES, lambda i: F.get(probs, i) >= threshold)
-    return F.when(F.array_max(probs) >= threshold, names).otherwise(F.lit([emotions.OTHER]))
+    names = F.array_remove(emotion_array(f"IF({_reaches(probs, threshold)}, '{{korean}}', '')"), "")
+    return F.when(F.array_contains(reached(probs, threshold), True), names).otherwise(F.lit([emotions.OTHER]))
+
+
+def cross_entropy(logits: str, emotion_ids: str) -> Column:
+    """A text's binary cross-entropy, as the mean over all emotions. It stays finite for any logits."""
+    logit = f"get({logits}, {{id}})"
+    wrong_by = f"IF(array_contains({emotion_ids}, {{id}}), -{logit}, {logit})"
+    losses = for_each_emotion(f"greatest({wrong_by}, 0) + log1p(exp(-abs({logit})))")
+    return F.expr(f"({' + '.join(losses)}) / {emotions.COUNT}")
 
 
-def cross_entropy(logit: Column, is_true: Column) -> Column:
-    """Binary cross-entropy of one decision, in a form that stays finite for any logit."""
-    wrong_by = F.when(is_true, -logit).otherwise(logit)
-    return F.greatest(wrong_by, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))
+def _reaches(probs: str, threshold: float | str) -> str:
+    return f"get({probs}, {{id}}) >= double({threshold})"

@@ -5,13 +5,12 @@ pass over the examples. Spark ML's ``LogisticRegression`` would need separate pa
 the whole vocabulary in one process.
 
 The weights of the most frequent tokens, a bounded number, are broadcast and fitted by L-BFGS.
-If there are more tokens, their weights stay in a table and are fitted by joins, alternating with
-the frequent ones until the gradient over all weights proves that the minimum is near.
+If there are more tokens, their weights stay in a table and are fitted by joins, in turn with the
+frequent ones, until the gradient over all weights shows that the minimum is near.
 """
 
 import math
-from collections import deque
-from collections.abc import Generator, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,28 +20,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide import emotions
-from moodtide.models import batches
+from moodtide.functions.labels import emotion_array
+from moodtide.models import batches, lbfgs
 from moodtide.models.token_model import BIAS, TokenModel
 from moodtide.session import materialize
 
-MAX_BROADCAST_WEIGHTS = 2_000_000
+MAX_BROADCAST_WEIGHTS = 4_000_000
 TOLERANCE = 1e-5
-MAX_PASSES = 500
-HISTORY = 8
+MAX_TURNS = 200
 EXAMPLES_PER_TASK = 25_000
+
+# How many tasks' gradients are added up in one place.
 FAN_IN = 8
 
 
 @dataclass(frozen=True)
 class ConvergedFit:
-    """``objectives`` and ``biases`` are decay x emotion, and NaN where all examples or none have it."""
+    """``objectives`` and ``biases`` have eight values per decay; None where all texts or none have the emotion."""
 
     model: TokenModel
     n_texts: int
     n_positive: list[int]
     n_tokens: int
-    objectives: np.ndarray
-    biases: np.ndarray
+    objectives: list[float | None]
+    biases: list[float | None]
 
 
 def fit_to_convergence(
@@ -57,174 +58,145 @@ def fit_to_convergence(
     """
     if min(weight_decays) <= 0:
         raise ValueError("weight decay must be positive: without it the minimum may not exist")
-    spark = examples.sparkSession
-    positives = (F.count_if(F.get("target", i) > 0) for i in emotions.IDS)
-    n_texts, *n_positive = examples.agg(F.count("*"), *positives).first()
+    n_texts, n_positive = examples.agg(F.count("*"), emotion_array("count_if(target[{id}] > 0)")).first()
     decays = np.repeat(np.array(weight_decays, dtype=float), emotions.COUNT)
     shares = np.tile(n_positive, len(weight_decays)) / max(n_texts, 1)
-    n_tokens, frequent, rare = _split_vocabulary(examples, max_broadcast_weights // len(decays))
-
-    vocabulary = pd.Index([*frequent["token"].to_pylist(), BIAS])
-    frequencies = np.append(frequent["occurrences"].to_numpy() / max(n_texts, 1), 1.0)
-    weights = np.zeros((len(decays), len(vocabulary)))
-    weights[:, -1] = np.log(shares + 1e-9) - np.log(1 - shares + 1e-9)
-    objectives = np.full(len(decays), np.nan)
-    if rare is not None:
-        rare = rare.withColumn("weights", F.array_repeat(F.lit(0.0), len(decays)))
-
-    for _ in range(MAX_PASSES):
-        passes = _Passes(examples, n_texts, vocabulary, rare and TokenModel(rare["token", "weights"], len(decays)))
+
+    tokens = _token_statistics(examples, n_texts)
+    n_tokens, tokens_per_text = tokens.agg(F.count("*"), F.sum("frequency")).first()
+    room = max(max_broadcast_weights // len(decays), 1)
+    # Fewer than ``room`` tokens can each have more than that part of all occurrences.
+    is_frequent = F.col("frequency") > (0 if n_tokens <= room else tokens_per_text / room)
+    frequent = _FrequentWeights(tokens.where(is_frequent), n_texts, decays, shares, tolerance)
+    if n_tokens <= room:
+        objectives, model = frequent.fit(examples), TokenModel(frequent.vectors(), len(decays))
+    else:
+        objectives, model = _fit_in_turns(examples, frequent, tokens.where(~is_frequent))
+
+    problems = range(len(decays))
+    biases = [float(frequent.weights[i, -1]) if i in objectives else None for i in problems]
+    return ConvergedFit(model, n_texts, n_positive, n_tokens, [objectives.get(i) for i in problems], biases)
+
+
+def _token_statistics(examples: DataFrame, n_texts: int) -> DataFrame:
+    """Per token, its mean occurrences per text and an upper bound on its part in the loss's curvature."""
+    occurrences = examples.select(F.explode("tokens").alias("token"), F.size("tokens").alias("length"))
+    return materialize(
+        occurrences.groupBy("token").agg(
+            (F.count("*") / n_texts).alias("frequency"), (F.sum("length") / (4 * n_texts)).alias("curvature")
+        )
+    )
+
+
+class _FrequentWeights:
+    """The weights of the frequent tokens and, last, the bias: one row per problem."""
+
+    def __init__(self, tokens: DataFrame, n_texts: int, decays: np.ndarray, shares: np.ndarray, tolerance: float):
+        listed = tokens.select("token", "frequency").toArrow().sort_by("token")
+        self.spark = tokens.sparkSession
+        self.n_texts, self.decays, self.shares, self.tolerance = n_texts, decays, shares, tolerance
+        self.vocabulary = pd.Index([*listed["token"].to_pylist(), BIAS])
+        self.frequencies = np.append(listed["frequency"].to_numpy(), 1.0)
+        self.weights = np.zeros((len(decays), len(self.vocabulary)))
+        self.weights[:, -1] = np.log(shares + 1e-9) - np.log(1 - shares + 1e-9)
+
+    def fit(self, examples: DataFrame) -> dict[int, float]:
+        """Minimise each problem that has a minimum. Any ``logits`` of the examples are added to their own."""
+        n_tasks = max(1, min(math.ceil(self.n_texts / EXAMPLES_PER_TASK), self.spark.sparkContext.defaultParallelism))
+        encoded = materialize(self._with_ids(examples).repartition(n_tasks))
+        is_penalised = self.vocabulary != BIAS
         searches = {
-            i: _lbfgs(weights[i], decays[i], share * (1 - share) * frequencies, tolerance)
-            for i, share in enumerate(shares)
+            i: lbfgs.search(self.weights[i], decay * is_penalised, share * (1 - share) * self.frequencies, self.tolerance)
+            for i, (decay, share) in enumerate(zip(self.decays, self.shares))
             if 0 < share < 1
         }
-        for i, (objective, found) in _run_together(searches, passes).items():
-            objectives[i], weights[i] = objective, found
-        vectors = spark.createDataFrame(pa.table({"token": vocabulary, "weights": batches.to_lists(weights.T)}))
-        model = TokenModel(vectors.union(rare["token", "weights"]) if rare else vectors, len(decays))
-        if rare:
-            rare, penalties, gaps = _step_rare(rare, model.gradients(examples, n_texts), n_texts, decays)
-            objectives += penalties
-            if np.any(gaps > tolerance * objectives):
-                continue
-        biases = np.where(np.isnan(objectives), np.nan, weights[:, -1])
-        shape = (len(weight_decays), emotions.COUNT)
-        return ConvergedFit(model, n_texts, n_positive, n_tokens, objectives.reshape(shape), biases.reshape(shape))
-    raise RuntimeError(f"the weights of rare tokens did not converge in {MAX_PASSES} passes")
-
-
-def _split_vocabulary(examples: DataFrame, max_frequent: int) -> tuple[int, pa.Table, DataFrame | None]:
-    """The number of tokens, at most ``max_frequent`` frequent ones, and a table of any others."""
-    occurrences = examples.select(F.explode("tokens").alias("token"), F.size("tokens").alias("length"))
-    tokens = materialize(
-        occurrences.groupBy("token").agg(F.count("*").alias("occurrences"), F.sum("length").alias("lengths"))
-    )
-    n_tokens, n_occurrences = tokens.agg(F.count("*"), F.sum("occurrences")).first()
-    if n_tokens <= max_frequent:
-        return n_tokens, tokens.toArrow().sort_by("token"), None
-    is_frequent = F.col("occurrences") > n_occurrences / max(max_frequent, 1)
-    return n_tokens, tokens.where(is_frequent).toArrow().sort_by("token"), tokens.where(~is_frequent)
+        results = lbfgs.run_together(searches, lambda points: _evaluate(encoded, n_tasks, self.n_texts, points))
+        for i, (_, weights) in results.items():
+            self.weights[i] = weights
+        return {i: float(objective) for i, (objective, _) in results.items()}
 
+    def vectors(self) -> DataFrame:
+        table = pa.table({"token": self.vocabulary, "weights": batches.to_lists(self.weights.T)})
+        return materialize(self.spark.createDataFrame(table))
 
-def _step_rare(
-    rare: DataFrame, gradients: DataFrame, n_texts: int, decays: np.ndarray
-) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Move the rare tokens' weights downhill, by a step that their greatest curvature makes safe.
+    def _with_ids(self, examples: DataFrame) -> DataFrame:
+        vocabulary = self.spark.sparkContext.broadcast(self.vocabulary)
 
-    Also returns, for the weights before the step, their penalty and a bound on what is left to gain.
+        @F.arrow_udf("array<int>")
+        def known_ids(token_lists: pa.Array) -> pa.Array:
+            ids = batches.token_ids(token_lists, vocabulary.value).astype(np.int32)
+            rows = batches.row_numbers(token_lists)[ids >= 0]
+            return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(token_lists) + 1)), ids[ids >= 0])
+
+        kept = [name for name in ("target", "logits") if name in examples.columns]
+        return examples.select(known_ids("tokens").alias("ids"), *kept)
+
+
+def _evaluate(
+    encoded: DataFrame, n_tasks: int, n_texts: int, points: dict[int, np.ndarray]
+) -> dict[int, lbfgs.Evaluation]:
+    """The mean loss and its gradient at each problem's weights, from one pass and a tree of sums."""
+    shared = encoded.sparkSession.sparkContext.broadcast(points)
+
+    def add_examples(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {problem: np.zeros(len(weights) + 1) for problem, weights in shared.value.items()}
+        for batch in stream:
+            ids, rows = batch["ids"].flatten().to_numpy().astype(int), batches.row_numbers(batch["ids"])
+            for problem, weights in shared.value.items():
+                logits = np.bincount(rows, weights[ids], len(batch)) + weights[-1]
+                if "logits" in batch.column_names:
+                    logits += batches.to_matrix(batch["logits"])[:, problem]
+                target = batches.to_matrix(batch["target"])[:, problem % emotions.COUNT]
+                errors = batches.sigmoid(logits) - target
+                sums[problem][:-2] += np.bincount(ids, errors[rows], len(weights) - 1)
+                sums[problem][-2:] += errors.sum(), (np.logaddexp(0, logits) - target * logits).sum()
+        yield pa.record_batch({"problem": list(sums), "sums": [values.tobytes() for values in sums.values()]})
+
+    def added(packed: pa.ChunkedArray) -> np.ndarray:
+        return sum(np.frombuffer(value.as_buffer()) for value in packed)
+
+    def add_branch(branch: pa.Table) -> pa.Table:
+        return pa.table({"problem": branch["problem"][:1], "sums": [added(branch["sums"]).tobytes()]})
+
+    schema = "problem bigint, sums binary"
+    partials, n_partials = encoded.mapInArrow(add_examples, schema), n_tasks
+    while n_partials > FAN_IN:
+        n_partials = math.ceil(n_partials / FAN_IN)
+        branches = partials.withColumn("branch", F.pmod(F.xxhash64("sums"), n_partials))
+        partials = branches.groupBy("problem", "branch").applyInArrow(add_branch, schema)
+    table = partials.toArrow()
+    shared.destroy()
+    means = {i: added(table["sums"].filter(table["problem"].to_numpy() == i)) / n_texts for i in points}
+    return {i: (mean[-1], mean[:-1]) for i, mean in means.items()}
+
+
+def _fit_in_turns(
+    examples: DataFrame, frequent: _FrequentWeights, rare: DataFrame
+) -> tuple[dict[int, float], TokenModel]:
+    """Fit the frequent weights with the rare ones held still, then move each rare one a safe step downhill.
+
+    A rare token's own curvature is small beside the penalty's, so that step takes it almost all the way.
     """
+    decays, width = frequent.decays, len(frequent.decays)
     decay = F.lit(decays.tolist())
     slopes = F.transform("weights", lambda weight, i: F.get("gradient", i) + F.get(decay, i) * weight)
-    sloped = materialize(rare.join(gradients, "token").withColumn("slopes", slopes))
+    stepped = F.transform(
+        "weights", lambda weight, i: weight - F.get("slopes", i) / (F.get(decay, i) + F.col("curvature"))
+    )
     squares = [
-        F.array(*(F.zeroifnull(F.sum(F.get(name, i) ** 2)) for i in range(len(decays))))
-        for name in ("weights", "slopes")
+        F.array(*(F.expr(f"sum(pow({name}[{i}], 2))") for i in range(width))) for name in ("weights", "slopes")
     ]
-    weight_squares, slope_squares = np.array(sloped.agg(*squares).first())
-    curvature = F.col("lengths") / (4 * n_texts)
-    stepped = F.transform("weights", lambda weight, i: weight - F.get("slopes", i) / (F.get(decay, i) + curvature))
-    rare = sloped.select("token", "lengths", stepped.alias("weights"))
-    return rare, decays / 2 * weight_squares, slope_squares / (2 * decays)
 
-
-class _Passes:
-    """The examples as token ids, stored once for many passes."""
-
-    def __init__(self, examples: DataFrame, n_texts: int, vocabulary: pd.Index, rare: TokenModel | None):
-        self.context = examples.sparkSession.sparkContext
-        self.n_texts = n_texts
-        self.n_tasks = max(1, min(math.ceil(n_texts / EXAMPLES_PER_TASK), self.context.defaultParallelism))
-        shared = self.context.broadcast(vocabulary)
-
-        @F.arrow_udf("array<int>")
-        def token_ids(token_lists: pa.Array) -> pa.Array:
-            ids = batches.token_ids(token_lists, shared.value).astype(np.int32)
-            rows = batches.row_numbers(token_lists)[ids >= 0]
-            return pa.ListArray.from_arrays(np.searchsorted(rows, range(len(token_lists) + 1)), ids[ids >= 0])
-
-        with_offsets = rare.with_token_logits(examples) if rare else examples.withColumn("logits", F.lit([0.0]))
-        encoded = with_offsets.select(token_ids("tokens").alias("ids"), "target", F.col("logits").alias("offset"))
-        self.examples = materialize(encoded.repartition(self.n_tasks))
-
-    def evaluate(self, points: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray]]:
-        """The mean loss and its gradient for each problem's weights, in one pass."""
-        shared = self.context.broadcast(points)
-
-        def add_examples(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.array([np.zeros(len(weights) + 1) for weights in shared.value.values()])
-            for batch in stream:
-                ids, rows = batch["ids"].flatten().to_numpy().astype(int), batches.row_numbers(batch["ids"])
-                targets, offsets = batches.to_matrix(batch["target"]).T, batches.to_matrix(batch["offset"]).T
-                for row, (problem, weights) in zip(sums, shared.value.items()):
-                    target, offset = targets[problem % len(targets)], offsets[problem % len(offsets)]
-                    logits = np.bincount(rows, weights[ids], len(batch)) + weights[-1] + offset
-                    errors = batches.sigmoid(logits) - target
-                    row[:-2] += np.bincount(ids, errors[rows], len(weights) - 1)
-                    row[-2:] += errors.sum(), (np.logaddexp(0, logits) - target * logits).sum()
-            yield pa.record_batch({"problem": list(shared.value), "sums": [row.tobytes() for row in sums]})
-
-        def add_partials(group: pa.Table) -> pa.Table:
-            return pa.table({"problem": group["problem"][:1], "sums": [_added(group["sums"]).tobytes()]})
-
-        schema = "problem bigint, sums binary"
-        partials, per_problem = self.examples.mapInArrow(add_examples, schema), self.n_tasks
-        while per_problem > FAN_IN:
-            per_problem = math.ceil(per_problem / FAN_IN)
-            branches = partials.withColumn("branch", F.pmod(F.xxhash64("sums"), per_problem))
-            partials = branches.groupBy("problem", "branch").applyInArrow(add_partials, schema)
-        table = partials.toArrow()
-        shared.destroy()
-        problems = table["problem"].to_numpy()
-        means = {i: _added(table["sums"].filter(problems == i)) / self.n_texts for i in points}
-        return {i: (mean[-1], mean[:-1]) for i, mean in means.items()}
-
-
-def _added(packed: pa.ChunkedArray) -> np.ndarray:
-    return sum(np.frombuffer(value.as_buffer()) for value in packed)
-
-
-Search = Generator[np.ndarray, tuple[float, np.ndarray], tuple[float, np.ndarray]]
-
-
-def _run_together(searches: dict[int, Search], passes: _Passes) -> dict[int, tuple[float, np.ndarray]]:
-    """Advance all searches by one evaluation per pass, until each has returned its result."""
-    points, results = {i: next(search) for i, search in searches.items()}, {}
-    for _ in range(MAX_PASSES):
-        if not points:
-            return results
-        for i, evaluation in passes.evaluate(points).items():
-            try:
-                points[i] = searches[i].send(evaluation)
-            except StopIteration as finished:
-                results[i] = finished.value
-                del points[i]
-    raise RuntimeError(f"the fit did not converge in {MAX_PASSES} passes")
-
-
-def _lbfgs(point: np.ndarray, decay: float, curvatures: np.ndarray, tolerance: float) -> Search:
-    """L-BFGS with backtracking. Yields points, is sent their loss and gradient, and returns the minimum."""
-    penalty = np.append(np.full(len(point) - 1, decay), 0.0)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=HISTORY)
-
-    def evaluate(at: np.ndarray) -> Search:
-        loss, gradient = yield at
-        return loss + penalty @ at**2 / 2, gradient + penalty * at
-
-    value, slope = yield from evaluate(point)
-    while slope @ slope / (2 * decay) > tolerance * value:
-        step, factors = -slope, []
-        for moved, turned in reversed(history):
-            factors.append(moved @ step / (moved @ turned))
-            step -= factors[-1] * turned
-        step /= curvatures + penalty
-        for moved, turned in history:
-            step += (factors.pop() - turned @ step / (moved @ turned)) * moved
-
-        new_value, new_slope = yield from evaluate(point + step)
-        while new_value > value + 1e-4 * slope @ step:
-            step /= 3
-            new_value, new_slope = yield from evaluate(point + step)
-        history.append((step, new_slope - slope))
-        point, value, slope = point + step, new_value, new_slope
-    return value, point
+    rare = rare.withColumn("weights", F.array_repeat(F.lit(0.0), width))
+    for _ in range(MAX_TURNS):
+        rare_vectors = rare.select("token", "weights")
+        objectives = frequent.fit(TokenModel(rare_vectors, width).with_token_logits(examples))
+        model = TokenModel(frequent.vectors().union(rare_vectors), width)
+        gradients = model.gradients(examples, frequent.n_texts)
+        rare = materialize(rare.join(gradients, "token").withColumn("slopes", slopes).drop("gradient"))
+        weight_squares, slope_squares = rare.agg(*squares).first()
+        objectives = {i: value + float(decays[i]) / 2 * weight_squares[i] for i, value in objectives.items()}
+        if all(slope_squares[i] / (2 * decays[i]) <= frequent.tolerance * value for i, value in objectives.items()):
+            return objectives, model
+        rare = rare.withColumn("weights", stepped)
+    raise RuntimeError(f"the weights of rare tokens did not converge in {MAX_TURNS} turns")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide import emotions
+from moodtide.functions.labels import emotion_array
 from moodtide.models import batches
 from moodtide.models.token_model import BIAS, TokenModel, feature_tokens
 from moodtide.session import materialize
@@ -46,8 +46,9 @@ def train_epochs(examples: DataFrame, settings: TrainingSettings = TrainingSetti
     """
     if "features" not in examples.columns:
         examples = examples.withColumn("features", F.array().cast("array<float>"))
-    positives = (F.count_if(F.get("target", i) > 0) for i in emotions.IDS)
-    n_examples, n_features, *n_positive = examples.agg(F.count("*"), F.max(F.size("features")), *positives).first()
+    n_examples, n_features, n_positive = examples.agg(
+        F.count("*"), F.max(F.size("features")), emotion_array("count_if(target[{id}] > 0)")
+    ).first()
     n_shards = max(1, math.ceil(n_examples / settings.shard_size))
     in_every_text = [*feature_tokens(n_features or 0), BIAS]
 

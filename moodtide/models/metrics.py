@@ -1,99 +1,100 @@
-"""Multi-label metrics. One pass reduces the texts to a row of counts, from which all else follows."""
+"""Multi-label metrics. One pass reduces the texts to a row of counts, from which all else follows.
 
-from pyspark.sql import Column, DataFrame
+Any division by zero gives 0, and a row of nulls stands for a group without texts.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide import emotions
 from moodtide.functions import scores
-from moodtide.functions.numbers import fraction, total
+from moodtide.functions.labels import count_by_emotion, emotion_array
 
 SCORES = ("precision_score", "recall_score", "f1_score")
 
+# The hits, predictions and truths of the emotion ``emotion_id`` in a confusion row.
+_COUNTS = tuple(f"zeroifnull({name}[emotion_id])" for name in ("hits", "predictions", "truths"))
+
 
 def confusion(texts: DataFrame, *by: str) -> DataFrame:
     """Count agreement between ``emotion_ids`` (the truth) and ``predicted_ids`` per group.
 
     ``hits``, ``predictions`` and ``truths`` are arrays with one count per emotion. The ``samples_*``
-    scores and ``jaccard`` are means over texts, as is ``loss`` if the texts have such a column.
+    scores, ``jaccard`` and ``hamming_loss`` are means over texts, as is ``loss`` if the texts have one.
     """
-    texts = texts.withColumn("hit_ids", F.array_intersect("emotion_ids", "predicted_ids"))
-    hit, predicted, true = F.size("hit_ids"), F.size("predicted_ids"), F.size("emotion_ids")
-    means = {f"samples_{name}": score for name, score in _scores(hit, predicted, true).items()}
-    means["jaccard"] = fraction(hit, predicted + true - hit)
-    means["hamming_loss"] = (predicted + true - 2 * hit) / emotions.COUNT
+    hit, predicted, true = "size(hit_ids)", "size(predicted_ids)", "size(emotion_ids)"
+    per_text = {f"samples_{name}": score for name, score in _scores(hit, predicted, true).items()}
+    per_text["jaccard"] = _fraction(hit, f"{predicted} + {true} - {hit}")
+    per_text["hamming_loss"] = f"({predicted} + {true} - 2 * {hit}) / {emotions.COUNT}"
     if "loss" in texts.columns:
-        means["loss"] = F.col("loss")
-
-    def counts(ids: str) -> Column:
-        return F.array(*(F.expr(f"count_if(array_contains({ids}, {i}))") for i in emotions.IDS))
-
-    return texts.groupBy(*by).agg(
-        F.count("*").alias("n_texts"),
-        counts("hit_ids").alias("hits"),
-        counts("predicted_ids").alias("predictions"),
-        counts("emotion_ids").alias("truths"),
-        *(F.avg(value).alias(name) for name, value in means.items()),
+        per_text["loss"] = "loss"
+    return (
+        texts.withColumn("hit_ids", F.array_intersect("emotion_ids", "predicted_ids"))
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n_texts"),
+            count_by_emotion("hit_ids").alias("hits"),
+            count_by_emotion("predicted_ids").alias("predictions"),
+            count_by_emotion("emotion_ids").alias("truths"),
+            *(F.expr(f"avg({value}) AS {name}") for name, value in per_text.items()),
+        )
     )
 
 
-def evaluate(
-    scored: DataFrame, *by: str, threshold: Column | float = emotions.EVALUATION_THRESHOLD
-) -> DataFrame:
+def evaluate(scored: DataFrame, *by: str, threshold: float | str = emotions.EVALUATION_THRESHOLD) -> DataFrame:
     """The :func:`confusion` and mean cross-entropy of texts with ``emotion_ids`` and ``logits``."""
-    losses = (scores.cross_entropy(F.get("logits", i), F.array_contains("emotion_ids", i)) for i in emotions.IDS)
-    judged = scored.withColumns({"probs": scores.probabilities("logits"), "loss": total(losses) / emotions.COUNT})
+    judged = scored.withColumns(
+        {"probs": scores.probabilities("logits"), "loss": scores.cross_entropy("logits", "emotion_ids")}
+    )
     return confusion(judged.withColumn("predicted_ids", scores.predicted_ids("probs", threshold)), *by)
 
 
-def emotion_counts(emotion_id: Column) -> tuple[Column, Column, Column]:
-    """One emotion's hits, predictions and truths in a confusion row; 0 for a row of nulls."""
-    return tuple(F.zeroifnull(F.get(name, emotion_id)) for name in ("hits", "predictions", "truths"))
-
-
-def emotion_scores(emotion_id: Column) -> list[Column]:
-    """One emotion's precision, recall and F1 in a confusion row."""
-    return [score.alias(name) for name, score in _scores(*emotion_counts(emotion_id)).items()]
+def errors_by_emotion(counts: DataFrame, *keep: str) -> DataFrame:
+    """Turn each confusion row into eight, with the four outcomes, precision, recall and F1 of an emotion."""
+    hit, predicted, true = _COUNTS
+    outcomes = {
+        "tp": hit,
+        "fp": f"{predicted} - {hit}",
+        "fn": f"{true} - {hit}",
+        "tn": f"zeroifnull(n_texts) - {predicted} - {true} + {hit}",
+    }
+    listed = counts.withColumn("emotion_id", F.explode(emotion_array("{id}")))
+    return listed.selectExpr(*keep, "emotion_id", *_named(outcomes | _scores(*_COUNTS)))
 
 
 def report(counts: DataFrame) -> DataFrame:
     """Turn each confusion row into twelve: a ``report_line`` per emotion and four averages.
 
-    Each gets precision, recall, F1 and ``support``. Any division by zero gives 0.
+    Each gets precision, recall, F1 and ``support``.
     """
-    counts = counts.withColumns(
-        {
-            "_emotions": F.transform(
-                F.lit(list(emotions.NAMES)),
-                lambda name, i: _line(name, _scores(*emotion_counts(i)), emotion_counts(i)[2]),
-            ),
-            "_support": _sum("truths").cast("bigint"),
-        }
-    )
-    lines, support = F.col("_emotions"), F.col("_support")
+
+    def line(name: str, values: dict[str, str], support: str) -> str:
+        return f"struct({name} AS report_line, {', '.join(_named(values))}, bigint({support}) AS support)"
+
+    def total(term: str) -> str:
+        return f"aggregate(array{emotions.IDS}, 0D, (so_far, emotion_id) -> so_far + {term})"
+
+    of_emotion, truths = _scores(*_COUNTS), _COUNTS[2]
     averages = {
-        "micro avg": _scores(_sum("hits"), _sum("predictions"), support),
-        "macro avg": {name: _sum(lines[name]) / emotions.COUNT for name in SCORES},
+        "micro avg": _scores(*map(total, _COUNTS)),
+        "macro avg": {name: f"{total(score)} / {emotions.COUNT}" for name, score in of_emotion.items()},
         "weighted avg": {
-            name: fraction(_sum(F.zip_with(lines[name], lines["support"], F.try_multiply)), support)
-            for name in SCORES
+            name: _fraction(total(f"{score} * {truths}"), total(truths)) for name, score in of_emotion.items()
         },
-        "samples avg": {name: F.zeroifnull(f"samples_{name}") for name in SCORES},
+        "samples avg": {name: f"zeroifnull(samples_{name})" for name in SCORES},
     }
-    average_lines = F.array(*(_line(F.lit(name), values, support) for name, values in averages.items()))
-    return counts.select("*", F.inline(F.concat(lines, average_lines))).drop("_emotions", "_support")
+    emotion_lines = f"transform(array{emotions.NAMES}, (name, emotion_id) -> {line('name', of_emotion, truths)})"
+    average_lines = ", ".join(line(f"'{name}'", values, total(truths)) for name, values in averages.items())
+    return counts.selectExpr("*", f"inline({emotion_lines} || array({average_lines}))")
 
 
 def loss_log(counts: DataFrame, *by: str) -> DataFrame:
     """From confusion rows per ``split``: train and validation loss, and the validation quality."""
-
-    def on(split: str, name: str) -> Column:
-        return F.max(F.when(F.col("split") == split, F.col(name)))
-
     return counts.groupBy(*by).agg(
-        on("train", "loss").alias("train_loss"),
-        on("validation", "loss").alias("validation_loss"),
-        on("validation", "hamming_loss").alias("hamming_loss"),
-        on("validation", "jaccard").alias("jaccard"),
+        F.expr("max(loss) FILTER (WHERE split = 'train') AS train_loss"),
+        F.expr("max(loss) FILTER (WHERE split = 'validation') AS validation_loss"),
+        F.expr("max(hamming_loss) FILTER (WHERE split = 'validation') AS hamming_loss"),
+        F.expr("max(jaccard) FILTER (WHERE split = 'validation') AS jaccard"),
     )
 
 
@@ -103,14 +104,14 @@ def summary_report(scored: DataFrame) -> DataFrame:
     return lines.select("report_line", *SCORES, "support", "n_texts", "hamming_loss", "jaccard")
 
 
-def _scores(hit: Column, predicted: Column, true: Column) -> dict[str, Column]:
-    return dict(zip(SCORES, (fraction(hit, predicted), fraction(hit, true), fraction(2 * hit, predicted + true))))
+def _scores(hit: str, predicted: str, true: str) -> dict[str, str]:
+    f1_score = _fraction(f"2 * {hit}", f"{predicted} + {true}")
+    return dict(zip(SCORES, (_fraction(hit, predicted), _fraction(hit, true), f1_score)))
 
 
-def _line(name: Column, values: dict[str, Column], support: Column) -> Column:
-    named = (value.alias(score) for score, value in values.items())
-    return F.struct(name.alias("report_line"), *named, support.alias("support"))
+def _named(values: dict[str, str]) -> list[str]:
+    return [f"{value} AS {name}" for name, value in values.items()]
 
 
-def _sum(values: Column | str) -> Column:
-    return F.zeroifnull(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value))
+def _fraction(part: str, whole: str) -> str:
+    return f"zeroifnull(try_divide({part}, {whole}))"

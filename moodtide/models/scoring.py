@@ -1,12 +1,17 @@
 """Applying any classifier to texts."""
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide import emotions
 from moodtide.functions import labels, scores, text
+from moodtide.models import batches
 from moodtide.operators.crawl import Crawl
 
 
@@ -15,6 +20,23 @@ class Classifier(Protocol):
         """Add ``logits``: an array with one double per emotion."""
 
 
+@dataclass(frozen=True)
+class CustomClassifier:
+    """Any Python model. ``load`` runs once per task and returns a function from n texts to n x 8 logits."""
+
+    load: Callable[[], Callable[[list[str]], np.ndarray]]
+
+    def with_logits(self, rows: DataFrame, text_column: str) -> DataFrame:
+        @F.arrow_udf("array<double>")
+        def custom_logits(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            predict = self.load()
+            for texts in stream:
+                logits = np.asarray(predict(texts.fill_null("").to_pylist()), dtype=float)
+                yield batches.to_lists(logits.reshape(len(texts), emotions.COUNT))
+
+        return rows.withColumn("logits", custom_logits(text_column))
+
+
 def with_probabilities(rows: DataFrame, classifier: Classifier, text_column: str = "content") -> DataFrame:
     """Add ``pred_probs``: the eight probabilities in emotion id order."""
     scored = classifier.with_logits(rows, text_column)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from moodtide import emotions
 from moodtide.functions import text
-from moodtide.functions.scores import sigmoid
 from moodtide.models import batches
 from moodtide.operators.joins import lookup_join
 from moodtide.session import materialize
@@ -80,15 +79,14 @@ class TokenModel:
     def gradients(self, examples: DataFrame, n_examples: int) -> DataFrame:
         """Per token, the ``gradient`` of the mean cross-entropy on rows with ``tokens`` and ``target``."""
         errors = [
-            (sigmoid(F.get("logits", i)) - F.get("target", i % emotions.COUNT)).alias(f"error_{i}")
-            for i in range(self.width)
+            f"1 / (1 + exp(-logits[{i}])) - target[{i % emotions.COUNT}] AS error_{i}" for i in range(self.width)
         ]
         occurrences = (
             self.with_token_logits(examples)
-            .select("tokens", *errors)
+            .selectExpr("tokens", *errors)
             .withColumn("token", F.explode(F.array_append("tokens", BIAS)))
         )
-        means = (F.sum(f"error_{i}") / n_examples for i in range(self.width))
+        means = (F.expr(f"sum(error_{i}) / {n_examples}") for i in range(self.width))
         return occurrences.groupBy("token").agg(F.array(*means).alias("gradient"))
 
     @cached_property

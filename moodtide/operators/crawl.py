@@ -1,5 +1,6 @@
 """Cleaning the crawled articles and comments, and putting them together."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -86,12 +87,8 @@ class Crawl:
         dated = (
             comments.where("comment_date IS NOT NULL")
             .withColumn("comment_day", periods.day_of("comment_date"))
-            .withColumns(
-                {
-                    "comment_week": periods.week_of("comment_day"),
-                    "comment_month": periods.month_of("comment_day"),
-                }
-            )
+            .withColumn("comment_week", periods.week_of("comment_day"))
+            .withColumn("comment_month", periods.month_of("comment_day"))
         )
         return cls(articles.where("article_id IS NOT NULL AND pub_datetime IS NOT NULL"), dated)
 
@@ -132,8 +129,7 @@ class Crawl:
     def comments_with_articles(self) -> DataFrame:
         return self.joined("title", "pub_datetime", "section_code").select(*JOINED_COLUMNS)
 
-    def per_article(self, *keys: Column | str, **totals: Column) -> DataFrame:
-        """``n_comments`` and ``totals`` per article and ``keys``, with its title and section."""
-        aggregates = [total.alias(name) for name, total in totals.items()]
-        summed = self.comments.groupBy("article_id", *keys).agg(F.count("*").alias("n_comments"), *aggregates)
+    def per_article(self, *keys: Column | str, totals: Sequence[Column] = ()) -> DataFrame:
+        """``n_comments`` and the aggregates ``totals`` per article and ``keys``, with its title and section."""
+        summed = self.comments.groupBy("article_id", *keys).agg(F.count("*").alias("n_comments"), *totals)
         return summed.join(self.articles.select("article_id", "title", "section_code"), "article_id")

@@ -22,7 +22,7 @@ def word_rows_marking_first(rows: DataFrame, text_column: str, *keep: str) -> Da
     Counting that mark counts the texts that contain a word, without a shuffle of (word, text) pairs.
     """
     in_order = rows.select(*keep, F.sort_array(text.word_candidates(text_column)).alias("words"))
-    exploded = in_order.select("*", F.posexplode("words").alias("at", "word"))
+    exploded = in_order.select("*", F.posexplode_outer("words").alias("at", "word"))
     marked = exploded.select(*keep, "word", F.expr("NOT word <=> get(words, at - 1) AS is_first"))
     return marked.where(text.is_keyword(F.col("word")))
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide import emotions
 from moodtide.functions import labels, text
 from moodtide.functions.numbers import percent
 
@@ -36,8 +35,7 @@ def encode(remapped: DataFrame, max_tokens: int = text.MAX_TOKENS) -> DataFrame:
 def emotion_shares(remapped: DataFrame) -> DataFrame:
     """Eight rows: each emotion's ``n_texts`` and its ``share_pct`` of all emotion instances."""
     counts = remapped.agg(
-        F.array(*(F.count_if(F.array_contains("emotion_ids", i)) for i in emotions.IDS)).alias("counts"),
-        F.sum(F.size("emotion_ids")).alias("instances"),
+        labels.count_by_emotion("emotion_ids").alias("counts"), F.sum(F.size("emotion_ids")).alias("instances")
     )
     listed = counts.select(F.posexplode("counts").alias("emotion_id", "n_texts"), "instances")
     return listed.select("emotion_id", "n_texts", percent("n_texts", "instances").alias("share_pct"))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide import emotions
-from moodtide.functions.labels import per_emotion
+from moodtide.functions.labels import for_each_emotion, per_emotion
+from moodtide.functions.scores import reached
 from moodtide.operators.crawl import Crawl
 
 UNITS_PER_COMMENT = math.lcm(*range(1, emotions.COUNT + 1))
@@ -27,46 +28,44 @@ WEIGHT_UNITS = tuple(f"{name}_units" for name in emotions.COLUMNS)
 TALLY_COLUMNS = ("n_comments", "total_comments", *COMMENT_COUNTS, *WEIGHT_UNITS)
 
 
-def _with_weights(comments: DataFrame, threshold: Column | float) -> DataFrame:
-    """From ``pred_probs``, a 0 or 1 per emotion and the weight ``units`` that each 1 stands for."""
-    flags = {
-        name: (F.get("pred_probs", i) >= threshold).cast("int") for i, name in enumerate(emotions.COLUMNS)
-    }
+def _with_weights(comments: DataFrame, threshold: float | str) -> DataFrame:
+    """From ``pred_probs``: whether a comment ``has`` each emotion, and the weight ``units`` that each then gets."""
     return (
-        comments.withColumns(flags)
-        .withColumn("n_emotions", F.expr(" + ".join(flags)))
+        comments.withColumn("has", reached("pred_probs", threshold))
+        .withColumn("n_emotions", F.expr(" + ".join(for_each_emotion("int(get(has, {id}))"))))
         .withColumn("units", F.expr(f"{UNITS_PER_COMMENT} DIV greatest(n_emotions, 1)"))
     )
 
 
-def _tallied_weights() -> dict[str, Column]:
-    return {
-        "total_comments": F.expr("count_if(n_emotions > 0)"),
-        **{f"{name}_comments": F.sum(name) for name in emotions.COLUMNS},
-        **{f"{name}_units": F.expr(f"sum({name} * units)") for name in emotions.COLUMNS},
-    }
+def _tallied_weights() -> list[Column]:
+    tallies = (
+        "count_if(n_emotions > 0) AS total_comments",
+        *for_each_emotion("count_if(get(has, {id})) AS {column}_comments"),
+        *for_each_emotion("sum(IF(get(has, {id}), units, 0)) AS {column}_units"),
+    )
+    return [F.expr(tally) for tally in tallies]
 
 
-def article_tallies(scored: Crawl, threshold: Column | float, *keys: Column | str) -> DataFrame:
+def article_tallies(scored: Crawl, threshold: float | str, *keys: Column | str) -> DataFrame:
     """Tallies per article and ``keys``, for a crawl whose comments have ``pred_probs``."""
     weighted = scored.with_comments(_with_weights(scored.comments, threshold))
-    return weighted.per_article(*keys, **_tallied_weights())
+    return weighted.per_article(*keys, totals=_tallied_weights())
 
 
-def article_week_tallies(scored: Crawl, threshold: Column | float, *keys: str) -> DataFrame:
+def article_week_tallies(scored: Crawl, threshold: float | str, *keys: str) -> DataFrame:
     return article_tallies(scored, threshold, F.col("comment_week").alias("week_start"), *keys)
 
 
 def summed_tallies() -> list[Column]:
     """Aggregates that add tallies up."""
-    return [F.sum(name).alias(name) for name in TALLY_COLUMNS]
+    return [F.expr(f"sum({name}) AS {name}") for name in TALLY_COLUMNS]
 
 
 def roll_up(tallies: DataFrame, *by: str) -> DataFrame:
     return tallies.groupBy(*by).agg(*summed_tallies())
 
 
-def weekly_tallies(scored: Crawl, threshold: Column | float, *keys: str) -> DataFrame:
+def weekly_tallies(scored: Crawl, threshold: float | str, *keys: str) -> DataFrame:
     """Tallies per ``section_code``, ``week_start`` and ``keys``, thin weeks included."""
     return roll_up(article_week_tallies(scored, threshold, *keys), "section_code", "week_start", *keys)
 
@@ -76,8 +75,7 @@ def tally_weeks(scored_comments: DataFrame, threshold: float) -> DataFrame:
     weeks = _with_weights(scored_comments, threshold).groupBy(
         "section_code", F.col("comment_week").alias("week_start")
     )
-    totals = {"n_comments": F.count("*"), **_tallied_weights()}
-    return weeks.agg(*(value.alias(name) for name, value in totals.items()))
+    return weeks.agg(F.count("*").alias("n_comments"), *_tallied_weights())
 
 
 def well_commented(tallies: DataFrame, min_comments: int = MIN_COMMENTS) -> DataFrame:
@@ -86,15 +84,18 @@ def well_commented(tallies: DataFrame, min_comments: int = MIN_COMMENTS) -> Data
 
 def ratio(*emotion_ids: int) -> Column:
     """The percentage of a tally's weight that the given emotions hold together; null if it has none."""
-    units = " + ".join(WEIGHT_UNITS[i] for i in emotion_ids)
-    return F.expr(f"try_divide(100 * ({units}), {UNITS_PER_COMMENT} * total_comments)")
+    return F.expr(_ratio(" + ".join(WEIGHT_UNITS[i] for i in emotion_ids)))
 
 
 def ratio_columns() -> list[Column]:
     """A tally's eight ratios, each named for its emotion. They add up to 100."""
-    return [ratio(i).alias(name) for i, name in enumerate(emotions.COLUMNS)]
+    return [F.expr(column) for column in for_each_emotion(_ratio("{column}_units") + " AS {column}")]
 
 
 def by_emotion(tallies: DataFrame, *keep: str) -> DataFrame:
     """Eight rows per tally, with ``emotion_id``, ``emotion_comments`` and ``ratio``."""
-    return tallies.select(*keep, per_emotion(emotion_comments=lambda i: F.col(COMMENT_COUNTS[i]), ratio=ratio))
+    return tallies.select(*keep, per_emotion(emotion_comments="{column}_comments", ratio=_ratio("{column}_units")))
+
+
+def _ratio(units: str) -> str:
+    return f"try_divide(100 * ({units}), {UNITS_PER_COMMENT} * total_comments)"

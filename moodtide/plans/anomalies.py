@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodtide import emotions
 from moodtide.emotions import COMMENT_THRESHOLD
+from moodtide.functions import scores
 from moodtide.operators import anomalies, forest, ratios
 from moodtide.operators.anomalies import Analysis
 from moodtide.operators.ranking import top_k
@@ -57,7 +57,8 @@ def section_forest_scan(
 ) -> DataFrame:
     """One forest per section and emotion, and which ``detectors`` flag each week."""
     series = section_emotion_z_scan(spark, data_dir, threshold, min_comments, alpha).drop("total_comments", "z_score")
-    detectors = F.expr("CASE WHEN is_z AND is_if THEN 'both' WHEN is_z THEN 'z' WHEN is_if THEN 'forest' ELSE 'none' END")
+    is_z, is_if = F.col("is_z"), F.col("is_if")
+    detectors = F.when(is_z & is_if, "both").when(is_z, "z").when(is_if, "forest").otherwise("none")
     return forest.score_series(series, ["section_code", "emotion_id"], ["ratio"]).withColumn("detectors", detectors)
 
 
@@ -95,10 +96,8 @@ def anomaly_week_articles(
 def threshold_anomaly_sensitivity(spark: SparkSession, data_dir: str, analysis: Analysis = Analysis()) -> DataFrame:
     """The Z-scores at each of the three thresholds in use, and how many of them flag each week."""
     scored = scored_crawl(spark, data_dir, analysis.section)
-    per_threshold = scored.with_comments(
-        scored.comments.withColumn("threshold_pct", F.explode(F.lit(list(emotions.THRESHOLD_PERCENTS))))
-    )
-    weeks = ratios.weekly_tallies(per_threshold, F.col("threshold_pct") / 100, "threshold_pct")
+    comments = scored.comments.select("*", scores.each_threshold())
+    weeks = ratios.weekly_tallies(scored.with_comments(comments), "threshold", "threshold_pct")
     n_flagging = F.count_if("is_z").over(Window.partitionBy("week_start")).cast("int")
     return anomalies.z_series(weeks, analysis, "threshold_pct").select(
         "threshold_pct", "week_start", "total_comments", "ratio", "z_score", "is_z", n_flagging.alias("n_flagging")

@@ -21,15 +21,15 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _audit_columns(raw: DataFrame, table_name: str, fields: tuple[str, ...]) -> DataFrame:
-    counted = raw.withColumn("n_missing", total(is_missing(F.col(name)).cast("int") for name in fields))
+    counted = raw.withColumn("n_missing", total(is_missing(name).cast("int") for name in fields))
     findings = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull(name)).alias("n_null"),
             F.count_if(F.col(name) == "").alias("n_empty"),
-            F.count_if(is_marker(F.col(name))).alias("n_marker"),
-            F.count_if((F.col("n_missing") == 1) & is_missing(F.col(name))).alias("n_only_cause"),
+            F.count_if(is_marker(name)).alias("n_marker"),
+            F.count_if((F.col("n_missing") == 1) & is_missing(name)).alias("n_only_cause"),
         )
         for name in fields
     )

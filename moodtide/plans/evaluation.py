@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodtide import emotions
+from moodtide.functions.scores import each_threshold
 from moodtide.models import metrics
 from moodtide.models.token_model import BIAS, TokenModel, one_row_per_part
 from moodtide.operators import labelled
@@ -57,19 +57,9 @@ def threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     texts = labelled.remap(inputs.labelled_texts(), "validation")
     scored = TokenModel.from_table(inputs.emotion_model()).with_logits(texts, "text")
-    thresholds = F.explode(F.lit(list(emotions.THRESHOLD_PERCENTS))).alias("threshold_pct")
-    counts = metrics.evaluate(scored.select("*", thresholds), "threshold_pct", threshold=F.col("threshold_pct") / 100)
-    every_threshold = spark.range(1).select(thresholds).join(counts, "threshold_pct", "left")
-    hits, predictions, truths = metrics.emotion_counts(F.col("emotion_id"))
-    return every_threshold.withColumn("emotion_id", F.explode(F.lit(list(emotions.IDS)))).select(
-        "threshold_pct",
-        "emotion_id",
-        hits.alias("tp"),
-        (predictions - hits).alias("fp"),
-        (truths - hits).alias("fn"),
-        (F.zeroifnull("n_texts") - predictions - truths + hits).alias("tn"),
-        *metrics.emotion_scores(F.col("emotion_id")),
-    )
+    counts = metrics.evaluate(scored.select("*", each_threshold()), "threshold_pct", threshold="threshold")
+    every_threshold = spark.range(1).select(each_threshold()).join(counts, "threshold_pct", "left")
+    return metrics.errors_by_emotion(every_threshold, "threshold_pct")
 
 
 def best_checkpoint_promotion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,10 +9,13 @@ from moodtide.emotions import COMMENT_THRESHOLD
 from moodtide.functions import periods
 from moodtide.functions.cleaning import utc_time
 from moodtide.models.scoring import Classifier, score_crawl
+from moodtide.models.token_model import TokenModel
 from moodtide.operators import keywords, ratios
 from moodtide.operators.crawl import Crawl, complete_crawls, earliest
 from moodtide.session import materialize
-from moodtide.sources.tables import Delivery, Table
+from moodtide.sources import schemas
+from moodtide.sources.inputs import Inputs
+from moodtide.sources.tables import Delivery, Table, read_table
 
 
 def _partitions_of(changes: DataFrame, table: Table) -> list:
@@ -121,3 +124,24 @@ class DailyKeywordStore:
     def _summed(counts: DataFrame) -> DataFrame:
         summed = counts.groupBy("comment_day", "word").agg(F.sum("word_count").alias("word_count"))
         return summed.withColumn("month", periods.month_of("comment_day"))
+
+
+def merge_articles(spark: SparkSession, delivery: str, output: str) -> DataFrame:
+    """Merge a Parquet delivery of raw article records into the table ``merged_articles``.
+
+    The delivery's path is its name: the same path is never merged twice.
+    """
+    store = ArticleStore(spark, f"{output}/merged_articles")
+    store.merge(read_table(spark, delivery, schemas.NEWS_ARTICLES), Delivery(delivery.rstrip("/")))
+    return store.read()
+
+
+def upsert_weekly_ratios(spark: SparkSession, data_dir: str, delivery: str, output: str) -> DataFrame:
+    """Score a Parquet delivery of raw comments and add it to the table ``weekly_ratios`` of all sections.
+
+    The delivery's path is its name: the same path is never counted twice.
+    """
+    inputs, store = Inputs(spark, data_dir), WeeklyRatioStore(spark, f"{output}/weekly_ratios")
+    crawl = Crawl.from_raw(inputs.news_articles(), read_table(spark, delivery, schemas.NEWS_COMMENTS))
+    store.add(crawl, TokenModel.from_table(inputs.emotion_model()), Delivery(delivery.rstrip("/")))
+    return store.by_emotion()

@@ -8,6 +8,7 @@ from moodtide.operators import keywords
 from moodtide.operators.crawl import Crawl, clean_articles
 from moodtide.operators.keywords import DAILY_WORDS, WEEKLY_WORDS
 from moodtide.operators.ranking import in_rank_order
+from moodtide.session import materialize
 from moodtide.sources.inputs import Inputs
 
 
@@ -29,7 +30,7 @@ def daily_keywords(spark: SparkSession, data_dir: str, section: str | None = Non
 
 def daily_keyword_lines(spark: SparkSession, data_dir: str, k: int = DAILY_WORDS) -> DataFrame:
     """A digest with one line of keywords per day, such as ``정치(5), 경제(1)``. Days without words stay."""
-    article_days = Crawl.read(Inputs(spark, data_dir)).per_article("comment_day")
+    article_days = materialize(Crawl.read(Inputs(spark, data_dir)).per_article("comment_day"))
     days = article_days.groupBy("comment_day").agg(F.sum("n_comments").alias("n_comments"))
     entry = F.concat("word", F.lit("("), "word_count", F.lit(")"))
     lists = (
@@ -46,10 +47,16 @@ def daily_keyword_lines(spark: SparkSession, data_dir: str, k: int = DAILY_WORDS
 
 
 def weekly_keywords(
-    spark: SparkSession, data_dir: str, k: int = WEEKLY_WORDS, daily_k: int = DAILY_WORDS
+    spark: SparkSession, data_dir: str, k: int = WEEKLY_WORDS, daily_k: int = DAILY_WORDS, exact: bool = False
 ) -> DataFrame:
-    """Each week's top words, summed from the daily top lists: a word counts only on days it made them."""
-    return keywords.weekly_top(daily_keywords(spark, data_dir, k=daily_k), k)
+    """Each week's top words, summed from the daily top lists: a word counts only on days it made them.
+
+    With ``exact`` it counts on all days.
+    """
+    article_days = Crawl.read(Inputs(spark, data_dir)).per_article("comment_day")
+    if exact:
+        return keywords.weekly_top(keywords.title_word_counts(article_days, "comment_day"), k)
+    return keywords.weekly_top(keywords.daily_top(article_days, daily_k), k)
 
 
 def section_weekly_keywords(spark: SparkSession, data_dir: str, k: int = WEEKLY_WORDS) -> DataFrame:

@@ -78,12 +78,11 @@ def label_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     listed = inputs.source_labels().select(F.col("label_id").cast("int"))
     known = labelled.label_instances(inputs.labelled_texts()).join(listed, "label_id", "full")
-    target = F.when(F.col("label_id") == emotions.NO_EMOTION_LABEL, EXCLUDED)
-    for name, fine_labels in emotions.FINE_LABELS.items():
-        target = target.when(F.col("label_id").isin(*fine_labels), name)
+    no_emotion = F.when(F.col("label_id") == emotions.NO_EMOTION_LABEL, EXCLUDED).otherwise(UNMAPPED)
+    target = F.coalesce(labels.emotion_name(labels.emotion_id_of("label_id")), no_emotion)
     every_target = spark.range(1).select(F.explode(F.lit([*emotions.NAMES, EXCLUDED, UNMAPPED])).alias("target"))
     return (
-        known.withColumn("target", target.otherwise(UNMAPPED))
+        known.withColumn("target", target)
         .unionByName(every_target, allowMissingColumns=True)
         .groupBy("target")
         .agg(

@@ -42,6 +42,20 @@ def report_from_csv(
     return series.where("is_anomaly").select("week_start", "ratio", "is_z", "is_if", "top_keywords")
 
 
+def anomaly_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None, analysis: Analysis = Analysis()
+) -> DataFrame:
+    """The flagged weeks as a table for people to read: a percent text, a mark per detector and keywords.
+
+    This is the cheapest way to the report, since no table of single comments is written or shuffled.
+    """
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
+    crawl = Crawl.read(inputs)
+    scored = score_crawl(crawl, TokenModel.from_table(inputs.emotion_model()), analysis.section)
+    series = _publish_series(ratios.weekly_tallies(scored, analysis.threshold), crawl, analysis, output)
+    return anomalies.summary(series)
+
+
 def _publish_series(weekly_tallies: DataFrame, crawl: Crawl, analysis: Analysis, output: str) -> DataFrame:
     daily = keywords.daily_top(crawl.per_article("comment_day"))
     flagged = anomalies.flagged_series(weekly_tallies, analysis)

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from moodtide import emotions
 from moodtide.emotions import COMMENT_THRESHOLD, REQUEST_THRESHOLD
-from moodtide.functions import scores
+from moodtide.functions import scores, text
 from moodtide.functions.labels import per_emotion
 from moodtide.functions.numbers import percent, total
 from moodtide.models.scoring import Classifier, answer_requests, score_crawl, with_predictions
-from moodtide.models.token_model import TokenModel
+from moodtide.models.token_model import TokenModel, part
 from moodtide.operators import labelled, ratios
 from moodtide.operators.anomalies import POLITICS
 from moodtide.operators.crawl import Crawl
 from moodtide.session import output_folder
+from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
-from moodtide.sources.tables import Table, publish
+from moodtide.sources.tables import Table, publish, read_table
 
 SCORED_COLUMNS = ("comment_row", "article_id", "section_code", "comment_week", "pred_labels", "pred_probs")
 
@@ -49,6 +50,12 @@ def text_emotion_prediction(spark: SparkSession, data_dir: str, threshold: float
     return answer_requests(inputs.text_requests(), TokenModel.from_table(inputs.emotion_model()), threshold)
 
 
+def predict(spark: SparkSession, model: str, texts: Sequence[str], threshold: float = REQUEST_THRESHOLD) -> DataFrame:
+    """Try a saved classifier on a few texts of your own."""
+    requests = spark.createDataFrame(list(enumerate(texts, start=1)), schemas.TEXT_REQUESTS)
+    return answer_requests(requests, TokenModel.from_table(read_table(spark, model, schemas.EMOTION_MODEL)), threshold)
+
+
 def backfill(
     spark: SparkSession,
     data_dir: str,
@@ -56,12 +63,12 @@ def backfill(
     max_months: int | None = None,
     redo: Sequence[str] = (),
     threshold: float = COMMENT_THRESHOLD,
-) -> Table:
-    """Score the months that the table ``scored_archive`` lacks, and those in ``redo``, oldest first.
+) -> DataFrame:
+    """Score the months that the table ``scored_archive`` lacks, and those in ``redo``; return that table.
 
     The crawl is joined once and staged by month, so each step reads only its own months. The table's
     commits record which months are finished; a half-written month is not among them and is done again.
-    ``max_months`` ends the run early, to fit a large archive into several time slots.
+    ``max_months`` ends the run after the oldest ones, to fit a large archive into several time slots.
     """
     inputs = Inputs(spark, data_dir)
     staged = Table(spark, f"{output}/archive_by_month", "comment_month").stage(
@@ -75,7 +82,7 @@ def backfill(
     while due or not archive.exists():
         months, due = due[:MONTHS_PER_COMMIT], due[MONTHS_PER_COMMIT:]
         archive.replace_partitions(with_predictions(staged.read(months), classifier, threshold))
-    return archive
+    return archive.read()
 
 
 def scoring_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,18 +93,14 @@ def scoring_backfill(spark: SparkSession, data_dir: str, output: str | None = No
     """
     output = output_folder(spark, output)
     backfill(spark, data_dir, output, max_months=2)
+    stored = backfill(spark, data_dir, output)
     n_emotions = F.size(F.array_remove("pred_labels", emotions.OTHER))
-    return (
-        backfill(spark, data_dir, output)
-        .read()
-        .groupBy("section_code", "comment_month")
-        .agg(
-            F.count("*").alias("n_comments"),
-            F.count_if(n_emotions == 0).alias("n_other"),
-            F.sum(n_emotions).alias("n_emotions"),
-            F.min("comment_row").alias("first_row"),
-            F.max("comment_row").alias("last_row"),
-        )
+    return stored.groupBy("section_code", "comment_month").agg(
+        F.count("*").alias("n_comments"),
+        F.count_if(n_emotions == 0).alias("n_other"),
+        F.sum(n_emotions).alias("n_emotions"),
+        F.min("comment_row").alias("first_row"),
+        F.max("comment_row").alias("last_row"),
     )
 
 
@@ -106,26 +109,42 @@ def checkpoint_rescoring_shift(spark: SparkSession, data_dir: str, threshold: fl
     inputs = Inputs(spark, data_dir)
     crawl = Crawl.read(inputs)
     both_models = TokenModel.side_by_side([inputs.emotion_model(), inputs.latest_checkpoint()])
-    reached = [scores.sigmoid(F.get("logits", i)) >= threshold for i in range(both_models.width)]
-    current, candidate = reached[: emotions.COUNT], reached[emotions.COUNT :]
-    flags = {f"current_{i}": current[i] for i in emotions.IDS} | {f"candidate_{i}": candidate[i] for i in emotions.IDS}
-    counts = {name: F.count_if(name) for name in flags}
-    counts |= {f"both_{i}": F.expr(f"count_if(current_{i} AND candidate_{i})") for i in emotions.IDS}
-
-    scored = crawl.with_comments(both_models.with_logits(crawl.comments, "content").withColumns(flags))
-    sections = (
-        scored.per_article(**counts)
-        .groupBy("section_code")
-        .agg(*(F.sum(name).alias(name) for name in ("n_comments", *counts)))
+    scored = both_models.with_logits(crawl.comments, "content")
+    compared = scored.withColumns({"old_logits": part("logits", 0), "new_logits": part("logits", 1)})
+    return _label_shift(crawl.with_comments(compared), threshold)
+
+
+def whole_text_rescoring_shift(spark: SparkSession, data_dir: str, threshold: float = COMMENT_THRESHOLD) -> DataFrame:
+    """Per section and emotion, the comments that would gain or lose it if the classifier read past 64 tokens."""
+    inputs = Inputs(spark, data_dir)
+    crawl, model = Crawl.read(inputs), TokenModel.from_table(inputs.emotion_model())
+    split = crawl.comments.withColumn("tokens", text.tokens("content", max_tokens=None))
+    usual = model.with_token_logits(split, F.slice("tokens", 1, text.MAX_TOKENS))
+    whole = model.with_token_logits(usual.withColumnRenamed("logits", "old_logits"))
+    return _label_shift(crawl.with_comments(whole.withColumnRenamed("logits", "new_logits")), threshold)
+
+
+def _label_shift(crawl: Crawl, threshold: float) -> DataFrame:
+    """Count how emotions change from the comments' ``old_logits`` to their ``new_logits``."""
+    probs = {"old": scores.probabilities("old_logits"), "new": scores.probabilities("new_logits")}
+    ids = {"had": scores.predicted_ids("old", threshold), "has": scores.predicted_ids("new", threshold)}
+    comments = crawl.comments.withColumns(probs).withColumns(ids)
+    changes = (
+        crawl.with_comments(comments)
+        .per_article("had", "has")
+        .groupBy("section_code", "had", "has")
+        .agg(F.sum("n_comments").alias("n_comments"))
     )
-    return sections.select(
-        "section_code",
-        per_emotion(
-            n_both=lambda i: F.col(f"both_{i}"),
-            n_lost=lambda i: F.expr(f"current_{i} - both_{i}"),
-            n_gained=lambda i: F.expr(f"candidate_{i} - both_{i}"),
-            n_neither=lambda i: F.expr(f"n_comments - current_{i} - candidate_{i} + both_{i}"),
-        ),
+    flags = per_emotion(had="array_contains(had, {id})", has="array_contains(has, {id})")
+    return (
+        changes.select("section_code", "n_comments", flags)
+        .groupBy("section_code", "emotion_id")
+        .agg(
+            F.expr("sum(IF(had AND has, n_comments, 0)) AS n_both"),
+            F.expr("sum(IF(had AND NOT has, n_comments, 0)) AS n_lost"),
+            F.expr("sum(IF(has AND NOT had, n_comments, 0)) AS n_gained"),
+            F.expr("sum(IF(had OR has, 0, n_comments)) AS n_neither"),
+        )
     )
 
 

@@ -15,13 +15,16 @@ def weight_rows(model: str) -> str:
     """
 
 
-def decisions(texts: str, key: str, column: str, weights: str = weight_rows("emotion_model")) -> str:
-    """One row per text and emotion, and per any further column of ``weights``, with logit and probability."""
+def decisions(texts: str, key: str, column: str, weights: str = weight_rows("emotion_model"), last: int = 64) -> str:
+    """One row per text and emotion, and per any further column of ``weights``, with logit and probability.
+
+    Tokens count up to position ``last``; -1 is the end of the text.
+    """
     return f"""
     WITH texts AS ({texts}),
     logits AS (
         SELECT * EXCLUDE (token, weight), sum(weight) AS logit
-        FROM (SELECT {key}, unnest({tokens(column)}[1:64] || ['<bias>']) AS token FROM texts)
+        FROM (SELECT {key}, unnest({tokens(column)}[1:{last}] || ['<bias>']) AS token FROM texts)
         JOIN ({weights}) USING (token) GROUP BY ALL
     )
     SELECT *, 1 / (1 + exp(-logit)) AS probability FROM texts JOIN logits USING ({key})
@@ -75,18 +78,25 @@ SELECT section_code, comment_month, count(*) AS n_comments,
 FROM ({SCORED_COMMENTS}) GROUP BY section_code, comment_month
 """
 
-CHECKPOINT_RESCORING_SHIFT = f"""
-WITH compared AS (
-    SELECT a.section_code, emotion_id, a.probability >= 0.8 AS had, b.probability >= 0.8 AS has
-    FROM ({COMMENT_DECISIONS}) a
-    JOIN ({decisions(COMMENTS_WITH_ARTICLES, "comment_row", "content", weight_rows(LATEST_CHECKPOINT))}) b
-    USING (comment_row, emotion_id)
+
+def label_shift(new_decisions: str) -> str:
+    return f"""
+    WITH compared AS (
+        SELECT a.section_code, emotion_id, a.probability >= 0.8 AS had, b.probability >= 0.8 AS has
+        FROM ({COMMENT_DECISIONS}) a JOIN ({new_decisions}) b USING (comment_row, emotion_id)
+    )
+    SELECT section_code, emotion_id, count(*) FILTER (had AND has) AS n_both,
+           count(*) FILTER (had AND NOT has) AS n_lost, count(*) FILTER (has AND NOT had) AS n_gained,
+           count(*) FILTER (NOT had AND NOT has) AS n_neither
+    FROM compared GROUP BY section_code, emotion_id
+    """
+
+
+CHECKPOINT_RESCORING_SHIFT = label_shift(
+    decisions(COMMENTS_WITH_ARTICLES, "comment_row", "content", weight_rows(LATEST_CHECKPOINT))
 )
-SELECT section_code, emotion_id, count(*) FILTER (had AND has) AS n_both,
-       count(*) FILTER (had AND NOT has) AS n_lost, count(*) FILTER (has AND NOT had) AS n_gained,
-       count(*) FILTER (NOT had AND NOT has) AS n_neither
-FROM compared GROUP BY section_code, emotion_id
-"""
+
+WHOLE_TEXT_RESCORING_SHIFT = label_shift(decisions(COMMENTS_WITH_ARTICLES, "comment_row", "content", last=-1))
 
 PREDICTED_EMOTION_DISTRIBUTION = f"""
 WITH predicted AS (

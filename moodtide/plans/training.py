@@ -1,6 +1,5 @@
 """Training classifiers on the labelled set. Validation texts only choose among models; test texts never do."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,18 +89,11 @@ def classifier_converged_fit(
     """
     fit = fit_to_convergence(_examples(Inputs(spark, data_dir).labelled_texts(), "train"), [weight_decay])
     publish(fit.model.to_table(), f"{output_folder(spark, output)}/converged_model")
-    rows = [
-        (i, fit.n_texts, fit.n_positive[i], fit.n_tokens, _or_null(fit.objectives[0, i]), _or_null(fit.biases[0, i]))
-        for i in emotions.IDS
-    ]
+    rows = [(i, fit.n_texts, fit.n_positive[i], fit.n_tokens, fit.objectives[i], fit.biases[i]) for i in emotions.IDS]
     schema = "emotion_id int, n_texts bigint, n_positive bigint, n_tokens bigint, objective double, bias double"
     return spark.createDataFrame(rows, schema)
 
 
-def _or_null(value: float) -> float | None:
-    return None if math.isnan(value) else float(value)
-
-
 def classifier_decay_search(
     spark: SparkSession, data_dir: str, output: str | None = None, weight_decays: Sequence[float] = DECAY_CANDIDATES
 ) -> DataFrame:

@@ -27,12 +27,12 @@ def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_comment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments, commented articles, words and votes per section and month."""
-    article_months = Crawl.read(Inputs(spark, data_dir)).per_article(
-        "comment_month",
-        n_words=F.sum(F.size(text.words("content"))),
-        recommends=F.sum("recommend_count"),
-        unrecommends=F.sum("unrecommend_count"),
-    )
+    totals = [
+        F.sum(F.size(text.words("content"))).alias("n_words"),
+        F.sum("recommend_count").alias("recommends"),
+        F.sum("unrecommend_count").alias("unrecommends"),
+    ]
+    article_months = Crawl.read(Inputs(spark, data_dir)).per_article("comment_month", totals=totals)
     return article_months.groupBy("section_code", "comment_month").agg(
         F.sum("n_comments").alias("n_comments"),
         F.count("*").alias("n_articles"),

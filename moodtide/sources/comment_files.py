@@ -7,7 +7,7 @@ differ in column order, so each arrives as one row and is split by column expres
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.cleaning import MISSING_MARKERS, is_integer
+from moodtide.functions.cleaning import MISSING_TEXTS, is_integer
 from moodtide.operators.crawl import typed_comment_fields
 from moodtide.sources.schemas import REQUIRED_COMMENT_FIELDS, VOTE_FIELDS
 
@@ -81,7 +81,7 @@ def _field(record: Column, name: str) -> Column:
 
 
 def _is_complete(record: Column) -> Column:
-    return (F.size(record) >= F.size("header")) & ~F.arrays_overlap(record, F.lit(["", *MISSING_MARKERS]))
+    return (F.size(record) >= F.size("header")) & ~F.arrays_overlap(record, F.expr(f"array{MISSING_TEXTS}"))
 
 
 def _has_bad_count(record: Column) -> Column:

@@ -57,5 +57,6 @@ def _number_in_file_order(records: DataFrame, row_column: str) -> DataFrame:
         (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("_position"),
     )
     # One short row per file: no larger than the listing that planning the scan has already built.
-    numbered = positioned.join(F.broadcast(file_starts), "_file")
-    return numbered.withColumn(row_column, F.expr("_start + _position")).drop("_file", "_start", "_position")
+    numbered = positioned.join(F.broadcast(file_starts), "_file", "left")
+    start = F.coalesce("_start", F.raise_error(F.concat(F.lit("read a file that was not listed: "), "_file")))
+    return numbered.withColumn(row_column, start + F.col("_position")).drop("_file", "_start", "_position")

@@ -8,6 +8,8 @@ VOTE_FIELDS = ("recommend_count", "unrecommend_count")
 REQUIRED_COMMENT_FIELDS = ("article_id", "content", "comment_date", *VOTE_FIELDS)
 COMMENT_FIELDS = (*REQUIRED_COMMENT_FIELDS, "section_code")
 
+SPLITS = ("train", "validation", "test")
+
 WEIGHT_COLUMNS = tuple(f"w_{name}" for name in emotions.COLUMNS)
 
 NEWS_ARTICLES = "article_row bigint, " + ", ".join(f"{name} string" for name in ARTICLE_FIELDS)

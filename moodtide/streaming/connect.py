@@ -8,10 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from moodtide.sources.tables import Delivery
 
 
-def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder or below it, oldest first, as a stream."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return reader.parquet(folder)
+def read_landing(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The Parquet files that land in a folder or below it, as a stream.
+
+    A batch takes all files that have landed since the last one, so a delivery is not torn apart.
+    """
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def deliver_batches(stream: DataFrame, progress: str, apply: Callable[[DataFrame, Delivery], None]) -> DataStreamWriter:
@@ -21,6 +23,6 @@ def deliver_batches(stream: DataFrame, progress: str, apply: Callable[[DataFrame
     return writer.foreachBatch(lambda batch, number: apply(batch, Delivery(name, number)))
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def run(writer: DataStreamWriter, follow: bool = False) -> None:
+    """Process all that has arrived and stop or, with ``follow``, go on until the query is stopped."""
+    (writer if follow else writer.trigger(availableNow=True)).start().awaitTermination()
