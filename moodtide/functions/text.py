@@ -13,7 +13,9 @@ STOP_WORDS = (
 
 HANGUL_RUN = "[가-힣]+"
 WORD = "[가-힣]{2,}"
-TOKEN = "[가-힣A-Za-z0-9]+"
+TOKEN_CHARACTERS = "가-힣A-Za-z0-9"
+TOKEN = f"[{TOKEN_CHARACTERS}]+"
+BETWEEN_TOKENS = f"[^{TOKEN_CHARACTERS}]+"
 
 # The input length of the classifiers: they are trained on, and defined over, this many tokens.
 MAX_TOKENS = 64

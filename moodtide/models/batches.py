@@ -5,6 +5,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from moodtide.functions.text import BETWEEN_TOKENS
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
@@ -21,6 +23,14 @@ def row_numbers(lists: pa.Array) -> np.ndarray:
     return pc.list_parent_indices(lists).to_numpy()
 
 
+def split_tokens(texts: pa.Array, max_tokens: int | None) -> pa.Array:
+    """Each text's tokens, followed by an empty one if the text ends between tokens."""
+    # With a space in front, the first piece of every text is empty and its tokens start at the second.
+    padded = pc.binary_replace_slice(texts.fill_null(""), 0, 0, " ")
+    end = None if max_tokens is None else 1 + max_tokens
+    return pc.list_slice(pc.split_pattern_regex(padded, BETWEEN_TOKENS, max_splits=end), 1, end)
+
+
 def token_ids(token_lists: pa.Array, vocabulary: pd.Index) -> np.ndarray:
     """For each token of the flattened lists, its position in the vocabulary, or -1."""
     encoded = token_lists.flatten().dictionary_encode()

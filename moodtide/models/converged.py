@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -150,19 +151,22 @@ def _evaluate(
                 errors = batches.sigmoid(logits) - target
                 sums[problem][:-2] += np.bincount(ids, errors[rows], len(weights) - 1)
                 sums[problem][-2:] += errors.sum(), (np.logaddexp(0, logits) - target * logits).sum()
-        yield pa.record_batch({"problem": list(sums), "sums": [values.tobytes() for values in sums.values()]})
+        task = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_pylist(
+            [{"problem": problem, "branch": task, "sums": values.tobytes()} for problem, values in sums.items()]
+        )
 
     def added(packed: pa.ChunkedArray) -> np.ndarray:
         return sum(np.frombuffer(value.as_buffer()) for value in packed)
 
     def add_branch(branch: pa.Table) -> pa.Table:
-        return pa.table({"problem": branch["problem"][:1], "sums": [added(branch["sums"]).tobytes()]})
+        return branch.select(["problem", "branch"])[:1].append_column("sums", [[added(branch["sums"]).tobytes()]])
 
-    schema = "problem bigint, sums binary"
+    schema = "problem bigint, branch bigint, sums binary"
     partials, n_partials = encoded.mapInArrow(add_examples, schema), n_tasks
     while n_partials > FAN_IN:
         n_partials = math.ceil(n_partials / FAN_IN)
-        branches = partials.withColumn("branch", F.pmod(F.xxhash64("sums"), n_partials))
+        branches = partials.withColumn("branch", F.pmod("branch", n_partials))
         partials = branches.groupBy("problem", "branch").applyInArrow(add_branch, schema)
     table = partials.toArrow()
     shared.destroy()

@@ -69,12 +69,12 @@ def answer_requests(
     scored = with_probabilities(stripped.where("text != ''").distinct(), classifier, "text")
     active = labels.emotion_names(scores.predicted_ids("pred_probs", threshold))
     listed = scored.withColumn("active_emotions", active).select(
-        "*", F.posexplode("pred_probs").alias("emotion_id", "probability")
+        "*", labels.per_emotion(emotion="'{name}'", probability="pred_probs[{id}]")
     )
     return listed.select(
         "request_id",
         "emotion_id",
-        labels.emotion_name("emotion_id").alias("emotion"),
+        "emotion",
         "probability",
         (F.col("probability") >= threshold).alias("is_active"),
         "text",

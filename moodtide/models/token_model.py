@@ -1,7 +1,7 @@
 """The token-weight classifier: a text's logit is the bias plus the weights of its tokens."""
 
-from collections.abc import Sequence
-from functools import cached_property, reduce
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -68,7 +68,11 @@ class TokenModel:
 
     def with_logits(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Add the array ``logits`` for a text column. A null text counts as empty."""
-        return self.with_token_logits(rows, text.tokens(text_column, self.max_tokens))
+        if self._broadcast is None:
+            return self._logits_by_join(rows, text.tokens(text_column, self.max_tokens))
+        # Handing Arrow one text per row and splitting it there is cheaper than handing it lists of tokens.
+        split = partial(batches.split_tokens, max_tokens=self.max_tokens)
+        return rows.withColumn("logits", _logits_by_lookup(self._broadcast, F.make_valid_utf8(text_column), split))
 
     def with_token_logits(self, rows: DataFrame, tokens: Column | str = "tokens") -> DataFrame:
         """Add the array ``logits`` for lists of tokens."""
@@ -93,7 +97,7 @@ class TokenModel:
     def _broadcast(self) -> Broadcast | None:
         """The vocabulary and its weights, or None if they exceed the limit."""
         max_rows = self.max_broadcast_bytes // (8 * self.width)
-        table = self.vectors.limit(max_rows + 1).toArrow()
+        table = self.vectors.where("token != ''").limit(max_rows + 1).toArrow()
         if len(table) > max_rows or table.nbytes > self.max_broadcast_bytes:
             return None
         # Unlisted tokens get the position -1, and with it the final column of zeros.
@@ -135,13 +139,18 @@ def _zeros(width: int) -> Column:
     return F.array_repeat(F.lit(0.0), width)
 
 
-def _logits_by_lookup(model: Broadcast, tokens: Column | str) -> Column:
+def _logits_by_lookup(
+    model: Broadcast, column: Column | str, split: Callable[[pa.Array], pa.Array] | None = None
+) -> Column:
+    """Sum the broadcast weights over a column of token lists, or of texts that ``split`` turns into those."""
+
     @F.arrow_udf("array<double>")
-    def token_logits(token_lists: pa.Array) -> pa.Array:
+    def token_logits(values: pa.Array) -> pa.Array:
         vocabulary, weights = model.value
+        token_lists = split(values) if split else values
         ids, rows = batches.token_ids(token_lists, vocabulary), batches.row_numbers(token_lists)
         (bias,) = vocabulary.get_indexer([BIAS])
         sums = [np.bincount(rows, output[ids], len(token_lists)) + output[bias] for output in weights]
         return batches.to_lists(np.column_stack(sums))
 
-    return token_logits(tokens)
+    return token_logits(column)

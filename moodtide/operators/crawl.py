@@ -10,12 +10,13 @@ from moodtide.functions import periods
 from moodtide.functions.cleaning import article_id_of, is_complete, is_integer, utc_time
 from moodtide.operators.joins import fits_broadcast, lookup_join
 from moodtide.sources.inputs import Inputs
-from moodtide.sources.schemas import ARTICLE_FIELDS, VOTE_FIELDS
+from moodtide.sources.schemas import ARTICLE_FIELDS, REQUIRED_COMMENT_FIELDS, VOTE_FIELDS
 
-JOINED_COLUMNS = (
-    "comment_row", "article_id", "content", "comment_date", "recommend_count", "unrecommend_count",
-    "title", "pub_datetime", "section_code", "comment_day", "comment_week", "comment_month",
-)
+ARTICLE_VALUES = ("title", "pub_datetime", "section_code")
+PERIODS = ("comment_day", "comment_week", "comment_month")
+JOINED_COLUMNS = ("comment_row", *REQUIRED_COMMENT_FIELDS, *ARTICLE_VALUES, *PERIODS)
+
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 
 def has_all_fields(raw: DataFrame) -> Column:
@@ -63,9 +64,17 @@ def clean_comments(raw_comments: DataFrame) -> DataFrame:
     return accepted.select("comment_row", *typed_comment_fields())
 
 
-def quarantined_comments(raw_comments: DataFrame) -> DataFrame:
-    """The complete records with a vote count that is no integer, unchanged."""
-    return raw_comments.where(has_all_fields(raw_comments) & ~has_integer_votes())
+def triage_comments(raw_comments: DataFrame) -> DataFrame:
+    """The complete comments with a ``status``: those of :func:`clean_comments` are 'accepted'.
+
+    The others have a vote count that is no integer. They are 'quarantined' and keep their raw ``record``.
+    """
+    return raw_comments.where(has_all_fields(raw_comments)).select(
+        "comment_row",
+        *typed_comment_fields(),
+        F.when(has_integer_votes(), ACCEPTED).otherwise(QUARANTINED).alias("status"),
+        F.when(~has_integer_votes(), F.struct("*")).alias("record"),
+    )
 
 
 @dataclass(frozen=True)
@@ -127,7 +136,7 @@ class Crawl:
         return lookup_join(self.comments, articles, "article_id", spread_by, key_source=self.key_source)
 
     def comments_with_articles(self) -> DataFrame:
-        return self.joined("title", "pub_datetime", "section_code").select(*JOINED_COLUMNS)
+        return self.joined(*ARTICLE_VALUES).select(*JOINED_COLUMNS)
 
     def per_article(self, *keys: Column | str, totals: Sequence[Column] = ()) -> DataFrame:
         """``n_comments`` and the aggregates ``totals`` per article and ``keys``, with its title and section."""

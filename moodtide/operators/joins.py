@@ -1,14 +1,10 @@
 """Joining a huge, skewed table to a table with one row per key."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-# Any key outside this many most frequent ones holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
+PIECES_PER_TASK = 4
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -45,18 +41,15 @@ def lookup_join(
 
 
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """The most frequent keys, each with enough pieces that one fills at most a quarter of a task."""
+    """The keys that would fill more than a quarter of a task, with the ``_pieces`` to cut each into.
+
+    Fewer than four keys per task can be that large, so the session's settings bound the list, not the data.
+    """
     spark = facts.sparkSession
-    counts = (
-        facts.select(key)
-        .dropna()
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .rollup(key)
-        .count()
-        .orderBy(F.desc("count"), F.asc_nulls_first(key))
-        .take(1 + MAX_HOT_KEYS)
-    )
-    all_pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = [(value, math.ceil(all_pieces * count / counts[0]["count"])) for value, count in counts[1:]]
-    schema = StructType([facts.schema[key], StructField("_pieces", IntegerType())])
-    return spark.createDataFrame([row for row in pieces if row[1] > 1], schema)
+    all_pieces = PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0).rollup(key).count()
+    # The first row is the rollup's total. The list is fetched so that both sides of the join get the same one.
+    largest = counts.orderBy(F.desc("count"), F.asc_nulls_first(key)).limit(1 + all_pieces).toArrow()
+    n_sampled = max(largest["count"].to_pylist(), default=1)
+    pieces = F.ceil(F.col("count") * all_pieces / n_sampled).cast("int")
+    return spark.createDataFrame(largest).select(key, pieces.alias("_pieces")).dropna().where("_pieces > 1")

@@ -11,7 +11,7 @@ from moodtide.functions.cleaning import utc_time
 from moodtide.models.scoring import Classifier, score_crawl
 from moodtide.models.token_model import TokenModel
 from moodtide.operators import keywords, ratios
-from moodtide.operators.crawl import Crawl, complete_crawls, earliest
+from moodtide.operators.crawl import ARTICLE_VALUES, Crawl, complete_crawls, earliest
 from moodtide.session import materialize
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
@@ -37,8 +37,6 @@ class ArticleStore:
     Deliveries may come in any order. They must not overlap, except that a whole one may come again.
     """
 
-    VALUES = ("title", "pub_datetime", "section_code")
-
     def __init__(self, spark: SparkSession, path: str, n_buckets: int = 16):
         """``n_buckets`` must stay the same for the life of the table."""
         self.table = Table(spark, path, "bucket")
@@ -60,7 +58,8 @@ class ArticleStore:
         return self.table.read().drop("bucket")
 
     def _earliest(self, crawls: DataFrame) -> DataFrame:
-        return crawls.groupBy("bucket", "article_id").agg(*earliest(*self.VALUES), F.sum("n_crawls").alias("n_crawls"))
+        per_article = crawls.groupBy("bucket", "article_id")
+        return per_article.agg(*earliest(*ARTICLE_VALUES), F.sum("n_crawls").alias("n_crawls"))
 
 
 class WeeklyRatioStore:

@@ -41,6 +41,8 @@ SELECT comment_row, article_id, content, {valid_time("comment_date")} AS comment
 FROM (SELECT * FROM news_comments WHERE {COMMENT_IS_COMPLETE} AND {VOTES_ARE_INTEGERS})
 """
 
+QUARANTINED_COMMENTS = f"SELECT * FROM news_comments WHERE {COMMENT_IS_COMPLETE} AND NOT ({VOTES_ARE_INTEGERS})"
+
 COMMENTS_WITH_ARTICLES = f"""
 SELECT c.*, a.title, a.pub_datetime, a.section_code,
        comment_date::DATE AS comment_day,

@@ -29,7 +29,7 @@ def report_from_csv(
 ) -> DataFrame:
     """From the crawler's CSV files and a saved classifier, report the weeks that either detector flags.
 
-    Stores the typed ``articles`` and ``comments``, ``quarantined_comments``, ``scored_comments``, the
+    Stores ``articles``, ``parsed_comments``, ``quarantined_comments``, ``scored_comments``, the
     whole ``weekly_series`` with both flags, and the ``anomaly_summary`` for display. The keywords
     cover all sections, since the mood in one is often set by news from another.
     """

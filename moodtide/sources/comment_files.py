@@ -23,7 +23,9 @@ REPORT_COLUMNS = ("file_name", "status", "has_section", "n_records", "n_incomple
 def read_comment_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """One row per file of a folder, with ``file_name`` and ``body``; as a stream if asked."""
     reader = spark.readStream if streaming else spark.read
-    return reader.text(folder, wholetext=True).select("_metadata.file_name", F.col("value").alias("body"))
+    # Spark reports names as they stand in a URI, where a plus sign is not a space.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return reader.text(folder, wholetext=True).select(name.alias("file_name"), F.col("value").alias("body"))
 
 
 def check_files(files: DataFrame) -> DataFrame:

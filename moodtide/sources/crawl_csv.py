@@ -4,6 +4,7 @@ Fields may hold line breaks, so Spark cannot split a file between tasks: a crawl
 parallel by being delivered as many files.
 """
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,22 +32,28 @@ def write_crawl(records: DataFrame, folder: str, records_per_file: int = RECORDS
 
 
 def read_crawl(spark: SparkSession, path: str, required: Sequence[str], row_column: str) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, with every field as text.
+    """Read a CSV file, or a folder of files with one header and line ending, with every field as text.
 
     Columns may come in any order, and further ones are kept. ``row_column`` orders the records:
     it is read from the files if they have it, and otherwise follows file name and position.
     """
-    header = spark.read.options(**DIALECT).csv(path).columns
+    header, ending = _layout(spark, path)
     absent = [name for name in required if name not in header]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
     all_text = StructType([StructField(name, StringType()) for name in header])
-    records = spark.read.options(**DIALECT, enforceSchema=False).schema(all_text).csv(path)
+    records = spark.read.options(**DIALECT, lineSep=ending, enforceSchema=False).schema(all_text).csv(path)
     if row_column in header:
         return records.withColumn(row_column, F.col(row_column).cast("bigint"))
     return _number_in_file_order(records, row_column)
 
 
+def _layout(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The header and the line ending. Left to find the ending itself, Spark would also rewrite it inside quotes."""
+    (line,) = spark.read.text(path, lineSep="\n").first() or [""]
+    return next(csv.reader([line])), "\r\n" if line.endswith("\r") else "\n"
+
+
 def _number_in_file_order(records: DataFrame, row_column: str) -> DataFrame:
     """Number records by file, then by position. The numbers have gaps."""
     starts = [(name, rank * _ROWS_PER_TASK) for rank, name in enumerate(sorted(records.inputFiles()))]

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from moodtide.operators.crawl import Crawl, clean_articles, clean_comments
+from moodtide.functions.cleaning import utc_time
+from moodtide.operators.crawl import ARTICLE_VALUES, Crawl, clean_articles, clean_comments, complete_crawls, earliest
 from moodtide.operators.joins import lookup_join
 from moodtide.session import materialize
 from moodtide.sources.tables import Delivery, Table
@@ -12,18 +13,33 @@ from moodtide.streaming.connect import deliver_batches
 
 
 def new_articles(raw_articles: DataFrame, output: str) -> DataStreamWriter:
-    """Append each article to the table ``new_articles`` once, at its first complete crawl."""
-    table = Table(raw_articles.sparkSession, f"{output}/new_articles")
-    return deliver_batches(
-        raw_articles, f"{output}/progress/new_articles", lambda batch, delivery: _append_unseen(table, batch, delivery)
+    """Append each article to the table ``new_articles`` once, at its first complete crawl.
+
+    The stream's state has one row per article, so a batch costs the same however many came before it.
+    A batch updates the rows of the articles in it; those that no other batch has seen are the new ones.
+    """
+    crawls = complete_crawls(raw_articles).where("article_id IS NOT NULL")
+    updated = (
+        crawls.withColumns({"pub_datetime": utc_time(F.col("pub_datetime")), "batch_time": F.current_timestamp()})
+        .groupBy("article_id")
+        .agg(*earliest(*ARTICLE_VALUES), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
+    table = Table(raw_articles.sparkSession, f"{output}/new_articles")
+
+    def apply(batch: DataFrame, delivery: Delivery) -> None:
+        if table.has_applied(delivery):
+            # Spark saves the state only if the batch is computed, even one whose rows are already stored.
+            batch.count()
+        table.append(batch.where("is_new").drop("is_new"), delivery)
+
+    return deliver_batches(updated, f"{output}/progress/new_articles", apply).outputMode("update")
 
 
 def _append_unseen(table: Table, raw_articles: DataFrame, delivery: Delivery) -> None:
     first_crawls = clean_articles(raw_articles).where("article_id IS NOT NULL")
     if table.exists():
         first_crawls = first_crawls.join(table.read(), "article_id", "left_anti")
-    table.append(first_crawls.select("article_id", "article_row", "title", "pub_datetime", "section_code"), delivery)
+    table.append(first_crawls.select("article_id", "article_row", *ARTICLE_VALUES), delivery)
 
 
 def comments_with_articles(raw_articles: DataFrame, raw_comments: DataFrame, output: str) -> DataStreamWriter:
