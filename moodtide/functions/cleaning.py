@@ -12,6 +12,7 @@ MISSING_MARKERS = (
 )
 MISSING_TEXTS = ("", *MISSING_MARKERS)
 
+ARTICLE_MARKER = "/article/"
 INTEGER_PATTERN = r" *[+-]?[0-9]{1,18} *"
 TIME_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
@@ -42,7 +43,8 @@ def utc_time(text: Column) -> Column:
 
 def article_id_of(url: Column) -> Column:
     """The text after the first ``/article/``, up to the next one or a ``?``; null without one."""
-    return F.substring_index(F.get(F.split(url, "/article/", 3), 1), "?", 1)
+    rest = F.substr(url, F.nullifzero(F.instr(url, ARTICLE_MARKER)) + len(ARTICLE_MARKER))
+    return F.substring_index(F.substring_index(rest, ARTICLE_MARKER, 1), "?", 1)
 
 
 def _quoted(field: str) -> str:

@@ -77,6 +77,17 @@ def triage_comments(raw_comments: DataFrame) -> DataFrame:
     )
 
 
+def with_periods(comments: DataFrame) -> DataFrame:
+    """The typed comments that have a valid time, with its day, week and month."""
+    # Catalyst would push the filter below the parsing of the time, and parse it twice. A generator stops that.
+    parsed = comments.withColumn("comment_date", F.explode(F.array("comment_date")))
+    return (
+        parsed.where("comment_date IS NOT NULL")
+        .withColumn("comment_day", periods.day_of("comment_date"))
+        .withColumns({"comment_week": periods.week_of("comment_day"), "comment_month": periods.month_of("comment_day")})
+    )
+
+
 @dataclass(frozen=True)
 class Crawl:
     """Articles and comments with valid times, kept apart until a job says how to combine them.
@@ -93,13 +104,7 @@ class Crawl:
     @classmethod
     def of(cls, articles: DataFrame, comments: DataFrame) -> "Crawl":
         """From typed tables with one row per article and per comment."""
-        dated = (
-            comments.where("comment_date IS NOT NULL")
-            .withColumn("comment_day", periods.day_of("comment_date"))
-            .withColumn("comment_week", periods.week_of("comment_day"))
-            .withColumn("comment_month", periods.month_of("comment_day"))
-        )
-        return cls(articles.where("article_id IS NOT NULL AND pub_datetime IS NOT NULL"), dated)
+        return cls(articles.where("article_id IS NOT NULL AND pub_datetime IS NOT NULL"), with_periods(comments))
 
     @classmethod
     def from_raw(cls, raw_articles: DataFrame, raw_comments: DataFrame) -> "Crawl":

@@ -6,15 +6,15 @@ from moodtide.emotions import COMMENT_THRESHOLD
 from moodtide.functions.labels import multi_hot
 from moodtide.models.encoder import Encoder, EncoderClassifier, with_head_logits
 from moodtide.models.epochs import TrainingSettings, train_epochs
+from moodtide.models.saved import load_classifier
 from moodtide.models.selection import keep_best_epoch
 from moodtide.operators import labelled
 from moodtide.operators.crawl import Crawl
 from moodtide.plans.scoring import score_section
 from moodtide.plans.training import publish_test_results
 from moodtide.session import materialize, output_folder
-from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
-from moodtide.sources.tables import publish, read_table
+from moodtide.sources.tables import publish
 
 
 def fine_tune(
@@ -59,7 +59,6 @@ def encoder_comment_scoring(
 
     ``head`` is the ``best_model`` of a fine-tuning run. A network that ends in eight logits needs none.
     """
-    weights = read_table(spark, head, schemas.EMOTION_MODEL) if head else None
-    classifier = EncoderClassifier(Encoder(spark, encoder), weights)
+    classifier = load_classifier(spark, head, encoder)
     scored = score_section(Crawl.read(Inputs(spark, data_dir)), classifier, section, threshold)
     return publish(scored, f"{output_folder(spark, output)}/scored_comments")

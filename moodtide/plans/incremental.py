@@ -19,7 +19,7 @@ from moodtide.sources.tables import Delivery, Table, read_table
 
 
 def _partitions_of(changes: DataFrame, table: Table) -> list:
-    """The table's partitions that ``changes`` touch: months or buckets, so a short list."""
+    """The table's partitions that ``changes`` touch: months or years, so a short list."""
     return [value for (value,) in changes.select(table.partition_by).distinct().collect()]
 
 
@@ -35,31 +35,31 @@ class ArticleStore:
     """One row per article, from its earliest complete crawl, with the number of its crawls.
 
     Deliveries may come in any order. They must not overlap, except that a whole one may come again.
+    An article stays filed under the month of publication with which it first came. Crawls revisit
+    mostly recent articles, so a merge rewrites the latest months and only reads the ids of the others.
     """
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 16):
-        """``n_buckets`` must stay the same for the life of the table."""
-        self.table = Table(spark, path, "bucket")
-        self.n_buckets = n_buckets
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, "month")
 
     def merge(self, raw_articles: DataFrame, delivery: Delivery) -> None:
         if self.table.has_applied(delivery):
             return
-        crawls = complete_crawls(raw_articles).where("article_id IS NOT NULL").withColumns(
-            {
-                "pub_datetime": utc_time(F.col("pub_datetime")),
-                "n_crawls": F.lit(1),
-                "bucket": F.pmod(F.xxhash64("article_id"), self.n_buckets),
-            }
-        )
-        _upsert(self.table, self._earliest(crawls), self._earliest, delivery)
+        crawls = complete_crawls(raw_articles).where("article_id IS NOT NULL")
+        typed = crawls.withColumns({"pub_datetime": utc_time(F.col("pub_datetime")), "n_crawls": F.lit(1)})
+        articles = self._earliest(typed)
+        month = F.coalesce(periods.month_of(periods.day_of("pub_datetime")), F.lit("undated"))
+        if self.table.exists():
+            articles = articles.join(self.table.read().select("article_id", "month"), "article_id", "left")
+            month = F.coalesce("month", month)
+        _upsert(self.table, articles.withColumn("month", month), lambda rows: self._earliest(rows, "month"), delivery)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read().drop("month")
 
-    def _earliest(self, crawls: DataFrame) -> DataFrame:
-        per_article = crawls.groupBy("bucket", "article_id")
-        return per_article.agg(*earliest(*ARTICLE_VALUES), F.sum("n_crawls").alias("n_crawls"))
+    @staticmethod
+    def _earliest(crawls: DataFrame, *keep: str) -> DataFrame:
+        return crawls.groupBy("article_id", *keep).agg(*earliest(*ARTICLE_VALUES), F.sum("n_crawls").alias("n_crawls"))
 
 
 class WeeklyRatioStore:

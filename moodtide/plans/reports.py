@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.numbers import percent_text
 from moodtide.models.epochs import TrainingSettings
+from moodtide.models.saved import load_classifier
 from moodtide.models.scoring import score_crawl, with_predictions
 from moodtide.models.token_model import TokenModel
 from moodtide.operators import anomalies, keywords, ratios
@@ -14,17 +15,17 @@ from moodtide.plans.ingest import ingest_articles, ingest_comments
 from moodtide.plans.scoring import SCORED_COLUMNS, score_section
 from moodtide.plans.training import trained_classifier
 from moodtide.session import output_folder
-from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
-from moodtide.sources.tables import Table, publish, read_table
+from moodtide.sources.tables import Table, publish
 
 
 def report_from_csv(
     spark: SparkSession,
     articles_csv: str,
     comments_csv: str,
-    model: str,
     output: str,
+    model: str | None = None,
+    encoder: str | None = None,
     analysis: Analysis = Analysis(),
 ) -> DataFrame:
     """From the crawler's CSV files and a saved classifier, report the weeks that either detector flags.
@@ -32,8 +33,10 @@ def report_from_csv(
     Stores ``articles``, ``parsed_comments``, ``quarantined_comments``, ``scored_comments``, the
     whole ``weekly_series`` with both flags, and the ``anomaly_summary`` for display. The keywords
     cover all sections, since the mood in one is often set by news from another.
+
+    The classifier is a weight table ``model``, an ``encoder`` folder, or an encoder with its head as ``model``.
     """
-    classifier = TokenModel.from_table(read_table(spark, model, schemas.EMOTION_MODEL))
+    classifier = load_classifier(spark, model, encoder)
     crawl = Crawl.of(ingest_articles(spark, articles_csv, output), ingest_comments(spark, comments_csv, output))
     scored = publish(
         score_section(crawl, classifier, analysis.section, analysis.threshold), f"{output}/scored_comments"

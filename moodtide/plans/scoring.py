@@ -10,6 +10,7 @@ from moodtide.emotions import COMMENT_THRESHOLD, REQUEST_THRESHOLD
 from moodtide.functions import scores, text
 from moodtide.functions.labels import per_emotion
 from moodtide.functions.numbers import percent, total
+from moodtide.models.saved import load_classifier
 from moodtide.models.scoring import Classifier, answer_requests, score_crawl, with_predictions
 from moodtide.models.token_model import TokenModel, part
 from moodtide.operators import labelled, ratios
@@ -18,7 +19,7 @@ from moodtide.operators.crawl import Crawl
 from moodtide.session import output_folder
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
-from moodtide.sources.tables import Table, publish, read_table
+from moodtide.sources.tables import Table, publish
 
 SCORED_COLUMNS = ("comment_row", "article_id", "section_code", "comment_week", "pred_labels", "pred_probs")
 
@@ -50,10 +51,16 @@ def text_emotion_prediction(spark: SparkSession, data_dir: str, threshold: float
     return answer_requests(inputs.text_requests(), TokenModel.from_table(inputs.emotion_model()), threshold)
 
 
-def predict(spark: SparkSession, model: str, texts: Sequence[str], threshold: float = REQUEST_THRESHOLD) -> DataFrame:
+def predict(
+    spark: SparkSession,
+    texts: Sequence[str],
+    model: str | None = None,
+    encoder: str | None = None,
+    threshold: float = REQUEST_THRESHOLD,
+) -> DataFrame:
     """Try a saved classifier on a few texts of your own."""
     requests = spark.createDataFrame(list(enumerate(texts, start=1)), schemas.TEXT_REQUESTS)
-    return answer_requests(requests, TokenModel.from_table(read_table(spark, model, schemas.EMOTION_MODEL)), threshold)
+    return answer_requests(requests, load_classifier(spark, model, encoder), threshold)
 
 
 def backfill(

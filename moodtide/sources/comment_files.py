@@ -33,6 +33,7 @@ def check_files(files: DataFrame) -> DataFrame:
 
     A file is rejected if its header lacks a required column, or if a complete record has a vote
     count that is no integer. Incomplete records are counted and do not reject their file.
+    Only a rejected file keeps its ``body``.
     """
     body = F.col("body")
     unmarked = F.when(body.startswith(BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
@@ -49,7 +50,7 @@ def check_files(files: DataFrame) -> DataFrame:
     counted = split.withColumns({name: F.when(F.size(absent) == 0, value) for name, value in counts.items()})
     n_bad = F.col("n_bad_counts")
     status = F.when(n_bad.isNull(), BAD_HEADER).when(n_bad > 0, BAD_COUNT).otherwise(OK)
-    return counted.withColumn("status", status).drop("lines")
+    return counted.withColumns({"status": status, "body": F.when(status != OK, body)}).drop("lines")
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:

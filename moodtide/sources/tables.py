@@ -1,6 +1,11 @@
-"""Parquet tables whose updates are all-or-nothing and safe to repeat."""
+"""Parquet tables whose updates are all-or-nothing and safe to repeat.
+
+Spark's own overwrite empties a folder before it fills it, and its append cannot tell a retry from new
+rows. A job that is stopped halfway would therefore lose its table or count a delivery twice.
+"""
 
 import json
+import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -21,7 +26,7 @@ class Delivery(NamedTuple):
     number: int = 0
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Commit:
     number: int = 0
     schema: dict | None = None
@@ -33,10 +38,10 @@ class _Commit:
 class Table:
     """A folder of Parquet data with one writer at a time.
 
-    Each update is written to a new ``version=N`` folder and then listed in a small file under
+    Spark writes each update to a new ``version=`` folder, which is then listed in a small file under
     ``_commits``. Readers follow the newest of those files, so they never see a half-written update,
     and an update may read the table that it replaces. Nothing is ever deleted: folders that
-    :meth:`live_folders` no longer lists are left to the storage's retention rules.
+    :meth:`live_folders` no longer lists are left for the table's owner to remove.
 
     Values of the ``partition_by`` column must be plain names such as months or numbers.
     """
@@ -45,6 +50,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self._last_seen = _Commit()
 
     def exists(self) -> bool:
         return self._head().number > 0
@@ -53,6 +59,7 @@ class Table:
         return self._head().deliveries.get(delivery.source, -1) >= delivery.number
 
     def live_folders(self) -> list[str]:
+        """The folders that hold the current rows, as plain Parquet."""
         return [f"{self.path}/{folder}" for folder in self._head().folders]
 
     def partitions(self) -> list[str]:
@@ -104,18 +111,16 @@ class Table:
         commit = _Commit(
             number=head.number + 1,
             schema=rows.schema.jsonValue(),
-            folders=combine(head.folders, self._write_version(rows)),
+            folders=combine(head.folders, self._write_version(rows, head.number + 1)),
             deliveries=head.deliveries | ({delivery.source: delivery.number} if delivery else {}),
             recipe=recipe,
         )
-        path = f"{self.path}/_commits/{commit.number:010d}.json"
-        files.create(self.spark, path, json.dumps(asdict(commit)).encode())
+        files.create(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)).encode())
         return self
 
-    def _write_version(self, rows: DataFrame) -> list[str]:
-        """Write past every earlier version, finished or not, and return the new data folders."""
-        taken = [name for name in files.children(self.spark, self.path) if name.startswith("version=")]
-        version = f"version={max((int(_partition_of(name)) for name in taken), default=0) + 1}"
+    def _write_version(self, rows: DataFrame, number: int) -> list[str]:
+        """Write beside whatever an earlier attempt left, and return the new data folders."""
+        version = f"version={number}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/{version}", partitionBy=self.partition_by)
         if not self.partition_by:
             return [version]
@@ -123,10 +128,18 @@ class Table:
         return [f"{version}/{name}" for name in written if name.startswith(f"{self.partition_by}=")]
 
     def _head(self) -> _Commit:
-        names = [n for n in files.children(self.spark, f"{self.path}/_commits") if n.endswith(".json")]
-        if not names:
-            return _Commit()
-        return _Commit(**json.loads(files.read_bytes(self.spark, f"{self.path}/_commits/{names[-1]}")))
+        """The newest commit. Only the first look lists them all, so a long-running stream does not slow down."""
+        number = self._last_seen.number
+        if not number:
+            number = sum(name.endswith(".json") for name in files.children(self.spark, f"{self.path}/_commits"))
+        while number and files.exists(self.spark, self._commit_path(number + 1)):
+            number += 1
+        if number != self._last_seen.number:
+            self._last_seen = _Commit(**json.loads(files.read_bytes(self.spark, self._commit_path(number))))
+        return self._last_seen
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"
 
 
 def _partition_of(folder: str) -> str:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moodtide.functions.cleaning import utc_time
-from moodtide.operators.crawl import ARTICLE_VALUES, Crawl, clean_articles, clean_comments, complete_crawls, earliest
+from moodtide.operators import crawl
+from moodtide.operators.crawl import ARTICLE_VALUES, JOINED_COLUMNS
 from moodtide.operators.joins import lookup_join
-from moodtide.session import materialize
 from moodtide.sources.tables import Delivery, Table
 from moodtide.streaming.connect import deliver_batches
 
+JOINED, EARLY = "joined", "early"
+
 
 def new_articles(raw_articles: DataFrame, output: str) -> DataStreamWriter:
     """Append each article to the table ``new_articles`` once, at its first complete crawl.
@@ -18,11 +20,11 @@ def new_articles(raw_articles: DataFrame, output: str) -> DataStreamWriter:
     The stream's state has one row per article, so a batch costs the same however many came before it.
     A batch updates the rows of the articles in it; those that no other batch has seen are the new ones.
     """
-    crawls = complete_crawls(raw_articles).where("article_id IS NOT NULL")
+    crawls = crawl.complete_crawls(raw_articles).where("article_id IS NOT NULL")
     updated = (
         crawls.withColumns({"pub_datetime": utc_time(F.col("pub_datetime")), "batch_time": F.current_timestamp()})
         .groupBy("article_id")
-        .agg(*earliest(*ARTICLE_VALUES), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg(*crawl.earliest(*ARTICLE_VALUES), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
     table = Table(raw_articles.sparkSession, f"{output}/new_articles")
 
@@ -35,39 +37,40 @@ def new_articles(raw_articles: DataFrame, output: str) -> DataStreamWriter:
     return deliver_batches(updated, f"{output}/progress/new_articles", apply).outputMode("update")
 
 
-def _append_unseen(table: Table, raw_articles: DataFrame, delivery: Delivery) -> None:
-    first_crawls = clean_articles(raw_articles).where("article_id IS NOT NULL")
-    if table.exists():
-        first_crawls = first_crawls.join(table.read(), "article_id", "left_anti")
-    table.append(first_crawls.select("article_id", "article_row", *ARTICLE_VALUES), delivery)
-
-
 def comments_with_articles(raw_articles: DataFrame, raw_comments: DataFrame, output: str) -> DataStreamWriter:
-    """Append each comment to ``comments_with_articles`` as soon as both it and its article have come.
+    """Append each comment to the 'joined' partition of ``streamed_comments`` once it and its article have come.
 
     Spark's own stream-stream join would have to keep every comment for ever, and all those of a viral
-    article in one partition. An article never changes once it is known, so here only comments still
-    without one are kept, in ``waiting_comments``, and the articles in ``known_articles``.
+    article in one partition. But an article never changes once it is in ``known_articles``. So only
+    comments that come before theirs are kept, in the partition 'early', and they meet only the articles
+    that are new in a later batch. Each article is new once, so no stored row is ever rewritten.
     """
-    articles, joined, waiting = (
-        Table(raw_articles.sparkSession, f"{output}/{name}")
-        for name in ("known_articles", "comments_with_articles", "waiting_comments")
-    )
+    articles = Table(raw_articles.sparkSession, f"{output}/known_articles", "batch_no")
+    comments = Table(raw_articles.sparkSession, f"{output}/streamed_comments", "status")
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
-        # The waiting list is written last, so a replayed batch finds it as the first attempt did.
-        if waiting.has_applied(delivery):
-            return
-        _append_unseen(articles, batch.where("article IS NOT NULL").select("article.*"), delivery)
-        comments = clean_comments(batch.where("comment IS NOT NULL").select("comment.*")).dropna()
-        if waiting.exists():
-            comments = comments.unionByName(waiting.read())
-        known, comments = articles.read(), materialize(comments)
-        joined.append(Crawl.of(known, comments).comments_with_articles(), delivery)
-        unmatched = lookup_join(comments, known.select("article_id"), "article_id", "comment_row", "left_anti")
-        waiting.replace(unmatched, delivery)
+        unseen = crawl.clean_articles(batch.select("article.*")).where("article_id IS NOT NULL")
+        if articles.exists():
+            unseen = unseen.join(articles.read(), "article_id", "left_anti")
+        articles.append(unseen.select("article_id", *ARTICLE_VALUES, F.lit(delivery.number).alias("batch_no")), delivery)
 
+        arrived = crawl.with_periods(crawl.clean_comments(batch.select("comment.*")))
+        pairs = _paired(arrived, articles.read(), "left")
+        if comments.exists():
+            early = comments.read([EARLY]).select(*arrived.columns)
+            pairs = pairs.union(_paired(early, articles.read([delivery.number]), "inner"))
+        comments.append(pairs, delivery)
+
+    # A row of one stream is all nulls to the other, whose cleaning drops it as incomplete.
     both = raw_articles.select(F.struct("*").alias("article")).unionByName(
         raw_comments.select(F.struct("*").alias("comment")), allowMissingColumns=True
     )
     return deliver_batches(both, f"{output}/progress/comments_with_articles", apply)
+
+
+def _paired(comments: DataFrame, articles: DataFrame, how: str) -> DataFrame:
+    """Comments with their article and a ``status``. One whose article has no valid time is dropped for good."""
+    pairs = lookup_join(comments, articles, "article_id", "comment_row", how)
+    has_article = F.isnotnull("batch_no")
+    status = F.when(has_article, JOINED).otherwise(EARLY)
+    return pairs.where(~has_article | F.isnotnull("pub_datetime")).select(*JOINED_COLUMNS, status.alias("status"))

@@ -37,7 +37,7 @@ def stream_comments_with_articles(
     raw_comments = read_landing(spark, comment_landing, NEWS_COMMENTS)
     run(articles.comments_with_articles(raw_articles, raw_comments, output), follow)
     columns = ("comment_row", "article_id", "comment_date", "pub_datetime", "title", "section_code", "comment_week")
-    return Table(spark, f"{output}/comments_with_articles").read().select(*columns)
+    return Table(spark, f"{output}/streamed_comments").read([articles.JOINED]).select(*columns)
 
 
 def stream_file_scoring(

@@ -6,9 +6,11 @@ import io
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
+from moodtide.emotions import KOREAN_NAMES
 from moodtide.functions.cleaning import MISSING_TEXTS
 from moodtide.sources.schemas import REQUIRED_COMMENT_FIELDS, VOTE_FIELDS
 
@@ -18,12 +20,12 @@ def tokens(text, limit=64):
 
 
 def logits(model, text, limit=64):
-    weights = {token: np.array(row) for token, *row in model}
-    return sum((weights.get(token, 0) for token in [*tokens(text, limit), "<bias>"]), np.zeros(8))
+    counts = Counter([*tokens(text, limit), "<bias>"])
+    return sum((counts[row[0]] * np.array(row[1:]) for row in model if row[0] in counts), np.zeros(8))
 
 
-def probabilities(model, text):
-    return (1 / (1 + np.exp(-logits(model, text)))).tolist()
+def probabilities(model, text, limit=64):
+    return (1 / (1 + np.exp(-logits(model, text, limit)))).tolist()
 
 
 def parse_time(text):
@@ -67,6 +69,21 @@ def _typed(name, number, record):
     return texts | {"comment_date": parse_time(record["comment_date"])} | votes
 
 
+def scored_files(files, articles, model):
+    """The scored comments of some delivered files, given the typed articles by id."""
+    for name, body in dict(files).items():
+        for record in parse_file(name, body)[1]:
+            article, time = articles.get(record["article_id"]), record["comment_date"]
+            if time and article and article["pub_datetime"]:
+                probs = probabilities(model, record["content"])
+                yield {key: record[key] for key in ("file_name", "record_no", "article_id")} | {
+                    "section_code": article["section_code"],
+                    "comment_week": time.date() - datetime.timedelta(days=time.weekday()),
+                    "pred_labels": [label for label, p in zip(KOREAN_NAMES, probs) if p >= 0.8] or ["other"],
+                    "pred_probs": probs,
+                }
+
+
 def isolation_scores(points, n_trees=600, sample_size=256):
     """Isolation Forest scores from many trees, each grown by recursion."""
     chance = random.Random(1)

@@ -25,12 +25,24 @@ def test_the_earliest_crawl_wins_in_any_order_of_deliveries(spark, odd_dir, tmp_
     stop_at_commit(monkeypatch, "merged_articles")
     with pytest.raises(Stopped):
         incremental.merge_articles(spark, even, output)
-    assert_same_rows(stored(spark, output, "merged_articles").drop("bucket"), before)
+    assert_same_rows(stored(spark, output, "merged_articles").drop("month"), before)
 
     incremental.merge_articles(spark, even, output)
     assert_same_rows(incremental.merge_articles(spark, odd, output), run_sql(odd_dir, incremental_sql.MERGED_ARTICLES))
 
 
+def test_a_merge_rewrites_only_the_months_of_the_delivered_articles(spark, tmp_path, output):
+    first = [(month, odd_data.url(month), "제목", f"2024-0{month}-01 00:00:00", "100") for month in (1, 2, 3)]
+    earlier_crawl = (0, odd_data.url(2), "첫 제목", "2024-01-31 00:00:00", "100")
+    deliveries = write_deliveries(tmp_path, schemas.NEWS_ARTICLES, first, [earlier_crawl])
+    table = Table(spark, f"{output}/merged_articles")
+    incremental.merge_articles(spark, deliveries[0], output)
+    before = set(table.live_folders())
+    merged = rows(incremental.merge_articles(spark, deliveries[1], output))
+    assert sorted((row["article_row"], row["n_crawls"]) for row in merged) == [(0, 2), (1, 1), (3, 1)]
+    assert [folder.rsplit("/", 1)[1] for folder in set(table.live_folders()) - before] == ["month=2024-02"]
+
+
 def test_thin_weeks_qualify_later_and_no_delivery_counts_twice(spark, odd_dir, tmp_path, output, no_broadcasts):
     late = [comment for comment in odd_data.COMMENTS[300:] if str(comment[3]).startswith("2023-12-0")]
     others = [comment for comment in odd_data.COMMENTS[300:] if comment not in late]

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from moodtide.emotions import KOREAN_NAMES
 from moodtide.operators.anomalies import Analysis
 from moodtide.plans import anomalies_sql, ratios_sql, reports, reports_sql, scoring_sql, training
 from moodtide.sources import schemas
@@ -22,7 +21,7 @@ def test_the_report_from_two_csv_files(spark, odd_dir, tmp_path, output):
     ):
         (tmp_path / name).write_text(odd_data.csv_text(fields, [r[1:] for r in records]), "utf-8", newline="")
     model = Inputs(spark, odd_dir).path("emotion_model")
-    report = rows(reports.report_from_csv(spark, f"{tmp_path}/articles.csv", f"{tmp_path}/comments.csv", model, output))
+    report = rows(reports.report_from_csv(spark, f"{tmp_path}/articles.csv", f"{tmp_path}/comments.csv", output, model))
 
     scored, series = stored(spark, output, "scored_comments"), stored(spark, output, "weekly_series")
     z_scores = run_sql(odd_dir, anomalies_sql.WEEKLY_Z_SCORES)
@@ -78,14 +77,3 @@ def test_a_freshly_trained_model_finds_the_same_moods_and_is_not_trained_twice(s
 
     monkeypatch.setattr(training, "train", lambda *_: pytest.fail("trained twice"))
     assert by_key(reports.train_then_report(spark, large_dir, output), "week_start") == weeks
-
-
-def test_a_freshly_trained_model_labels_comments_like_the_saved_one(spark, data_dir):
-    scored = by_key(training.trained_comment_scoring(spark, data_dir), "comment_row")
-    known = by_key(run_sql(data_dir, scoring_sql.SCORED_COMMENTS), "comment_row")
-    agreements = [
-        KOREAN_NAMES[np.argmax(scored[key]["pred_probs"])] in comment["pred_labels"]
-        for key, comment in known.items()
-        if comment["pred_labels"] != ["other"]
-    ]
-    assert scored.keys() == known.keys() and np.mean(agreements) > 0.7

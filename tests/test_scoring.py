@@ -62,7 +62,7 @@ def test_section_and_threshold_are_parameters(spark, odd_dir):
 
 
 def test_texts_of_your_own(spark, odd_dir):
-    answers = rows(scoring.predict(spark, Inputs(spark, odd_dir).path("emotion_model"), [" 역겹다 화난다 ", " "]))
+    answers = rows(scoring.predict(spark, [" 역겹다 화난다 ", " "], Inputs(spark, odd_dir).path("emotion_model")))
     assert len(answers) == 8
     assert {(answer["text"], *answer["active_emotions"]) for answer in answers} == {("역겹다 화난다", "Anger", "Disgust")}
 

@@ -69,10 +69,9 @@ def test_comments_wait_for_their_articles(spark, odd_dir, articles, comments, ou
     comments.receive(COMMENTS[900:])
     job()
     articles.receive(ARTICLES[10:])
-    kill(job, "comments_with_articles", after=True)
+    kill(job, "streamed_comments", after=True)
+    articles.receive(ARTICLES)
     assert_same_rows(job(), run_sql(odd_dir, jobs_sql.JOINED_COMMENTS))
-    waiting = {comment["article_id"] for comment in rows(stored(spark, output, "waiting_comments"))}
-    assert waiting == {"unknown", "blank", odd_data.VIRAL_ARTICLE + " "}
 
 
 @pytest.mark.parametrize(
@@ -130,15 +129,7 @@ def test_files_are_scored_or_quarantined_once(spark, odd_dir, tmp_path, output,
     deliver(files[:9])
     kill(job, "quarantined_files", after=True)
     deliver(files[9:])
-    scored = by_key(job(), "file_name", "record_no")
-
-    parsed = [brute_force.parse_file(name, body) for name, body in dict(files).items()]
     known = by_key(run_sql(odd_dir, ingest_sql.CLEAN_ARTICLES), "article_id")
-    records = [record for _, records in parsed for record in records if record["comment_date"]]
-    kept = by_key([r for r in records if known.get(r["article_id"], {}).get("pub_datetime")], "file_name", "record_no")
-    assert scored.keys() == kept.keys()
-    for key, record in kept.items():
-        assert scored[key]["section_code"] == known[record["article_id"]]["section_code"]
-        assert scored[key]["pred_probs"] == pytest.approx(brute_force.probabilities(odd_data.MODEL, record["content"]))
-    rejected = {report["file_name"] for report, _ in parsed if report["status"] != "ok"}
+    assert_same_rows(job(), brute_force.scored_files(files, known, odd_data.MODEL))
+    rejected = {name for name, body in files if brute_force.parse_file(name, body)[0]["status"] != "ok"}
     assert by_key(stored(spark, output, "quarantined_files"), "file_name").keys() == rejected

@@ -9,10 +9,11 @@ from moodtide.models.epochs import TrainingSettings, train_epochs
 from moodtide.models.selection import keep_best_epoch
 from moodtide.models.token_model import TokenModel
 from moodtide.operators import labelled
-from moodtide.plans import labelled_set_sql, scoring_sql, training
+from moodtide.plans import training
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
 from tests import brute_force, odd_data
+from tests.quality import assert_labels_agree, assert_learnt
 from tests.support import Stopped, assert_same_rows, by_key, frame, rows, run_sql, stop_at_commit, stored
 
 
@@ -32,24 +33,6 @@ def weights_of(model, regression, emotion_id):
     return np.array([listed[token][schemas.WEIGHT_COLUMNS[emotion_id]] for token in regression.tokens])
 
 
-def assert_learnt(predictions, data_dir):
-    """Every test text is predicted, and clearly better than by the emotions' shares of the train texts."""
-    encoded = by_key(run_sql(data_dir, labelled_set_sql.TRAINING_EXAMPLE_ENCODING), "text_id")
-    predicted = by_key(predictions, "text_id")
-    assert predicted.keys() == {key for key, text in encoded.items() if text["split"] == "test"}
-    truth = np.array([encoded[key]["target"] for key in predicted], dtype=bool)
-    probs = np.array([text["probs"] for text in predicted.values()])
-    shares = np.mean([text["target"] for text in encoded.values() if text["split"] == "train"], axis=0)
-
-    def loss(chances):
-        return -np.log(np.where(truth, chances, 1 - chances)).mean()
-
-    chosen = probs >= 0.5
-    assert [text["predicted_ids"] for text in predicted.values()] == [list(np.flatnonzero(row)) for row in chosen]
-    assert loss(probs) < 0.8 * loss(shares)
-    assert ((truth & chosen).sum(axis=1) / (truth | chosen).sum(axis=1)).mean() > 0.35
-
-
 @pytest.mark.parametrize("folder", ["data_dir", "large_dir"])
 def test_training_learns_logs_each_epoch_and_predicts_with_the_saved_model(spark, request, folder, output):
     folder = request.getfixturevalue(folder)
@@ -63,6 +46,10 @@ def test_training_learns_logs_each_epoch_and_predicts_with_the_saved_model(spark
     assert predictions[0]["probs"] == pytest.approx(brute_force.probabilities(saved, text))
 
 
+def test_a_freshly_trained_model_labels_comments_like_the_saved_one(spark, data_dir):
+    assert_labels_agree(training.trained_comment_scoring(spark, data_dir), data_dir)
+
+
 def test_the_model_depends_on_neither_test_texts_nor_row_order(spark, tmp_path):
     settings = TrainingSettings(epochs=1, shard_size=100)
     all_texts = frame(spark, odd_data.LABELLED_TEXTS, schemas.LABELLED_TEXTS)
