@@ -34,6 +34,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     reports.train_then_report,
     ingest.import_crawl,
     ingest.import_labelled_set,
+    ingest.import_model,
     ingest.ingest_articles,
     ingest.ingest_comments,
     ingest.comments_with_articles,
@@ -61,6 +62,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     scoring.checkpoint_rescoring_shift,
     scoring.whole_text_rescoring_shift,
     scoring.predicted_emotion_distribution,
+    scoring.monthly_token_coverage,
     ratios.weekly_emotion_counts,
     ratios.weekly_emotion_ratios,
     ratios.article_emotion_ratios,
@@ -72,6 +74,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     anomalies.section_forest_scan,
     anomalies.article_forest_outliers,
     anomalies.anomaly_week_articles,
+    anomalies.anomaly_week_surging_words,
+    anomalies.viral_article_sensitivity,
     anomalies.threshold_anomaly_sensitivity,
     labelled_set.labelled_set_profile,
     labelled_set.labelled_set_remap,
@@ -89,6 +93,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     evaluation.checkpoint_validation_log,
     evaluation.checkpoint_emotion_reports,
     evaluation.threshold_comparison,
+    evaluation.best_emotion_thresholds,
     evaluation.best_checkpoint_promotion,
     training.classifier_training,
     training.classifier_converged_fit,

@@ -18,12 +18,12 @@ TIME_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0
 
 
 def is_marker(field: str) -> Column:
-    return F.expr(f"{_quoted(field)} IN {MISSING_MARKERS}")
+    return F.expr(f"{quoted(field)} IN {MISSING_MARKERS}")
 
 
 def is_complete(fields: Iterable[str]) -> Column:
     """True if none of the named columns is null, empty or a missing marker; never null."""
-    tests = (f"{name} IS NOT NULL AND {name} NOT IN {MISSING_TEXTS}" for name in map(_quoted, fields))
+    tests = (f"{name} IS NOT NULL AND {name} NOT IN {MISSING_TEXTS}" for name in map(quoted, fields))
     return F.expr(" AND ".join(tests))
 
 
@@ -47,5 +47,6 @@ def article_id_of(url: Column) -> Column:
     return F.substring_index(F.substring_index(rest, ARTICLE_MARKER, 1), "?", 1)
 
 
-def _quoted(field: str) -> str:
+def quoted(field: str) -> str:
+    """A column name from a file's header, safe to use whatever characters it has."""
     return "`" + field.replace("`", "``") + "`"

@@ -1,6 +1,6 @@
 """Fitting token weights to the minimum of the mean cross-entropy plus an L2 penalty.
 
-Every emotion under every weight decay is a convex problem of its own, and all of them share each
+Every emotion under every weight decay is a convex *problem* of its own, and all of them share each
 pass over the examples. Spark ML's ``LogisticRegression`` would need separate passes for each, and
 the whole vocabulary in one process.
 
@@ -9,30 +9,25 @@ If there are more tokens, their weights stay in a table and are fitted by joins,
 frequent ones, until the gradient over all weights shows that the minimum is near.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide import emotions
 from moodtide.functions.labels import emotion_array
 from moodtide.models import batches, lbfgs
+from moodtide.models.mean_loss import MeanLoss
 from moodtide.models.token_model import BIAS, TokenModel
 from moodtide.session import materialize
 
 MAX_BROADCAST_WEIGHTS = 4_000_000
 TOLERANCE = 1e-5
 MAX_TURNS = 200
-EXAMPLES_PER_TASK = 25_000
-
-# How many tasks' gradients are added up in one place.
-FAN_IN = 8
 
 
 @dataclass(frozen=True)
@@ -90,7 +85,10 @@ def _token_statistics(examples: DataFrame, n_texts: int) -> DataFrame:
 
 
 class _FrequentWeights:
-    """The weights of the frequent tokens and, last, the bias: one row per problem."""
+    """The weights of the frequent tokens and, last, the bias: one row per problem.
+
+    ``decays`` holds each problem's weight decay, and ``shares`` the share of texts that have its emotion.
+    """
 
     def __init__(self, tokens: DataFrame, n_texts: int, decays: np.ndarray, shares: np.ndarray, tolerance: float):
         listed = tokens.select("token", "frequency").toArrow().sort_by("token")
@@ -102,77 +100,22 @@ class _FrequentWeights:
         self.weights[:, -1] = np.log(shares + 1e-9) - np.log(1 - shares + 1e-9)
 
     def fit(self, examples: DataFrame) -> dict[int, float]:
-        """Minimise each problem that has a minimum. Any ``logits`` of the examples are added to their own."""
-        n_tasks = max(1, min(math.ceil(self.n_texts / EXAMPLES_PER_TASK), self.spark.sparkContext.defaultParallelism))
-        encoded = materialize(self._with_ids(examples).repartition(n_tasks))
+        """Minimise each problem that has a minimum, and return its objective."""
         is_penalised = self.vocabulary != BIAS
-        searches = {
-            i: lbfgs.search(self.weights[i], decay * is_penalised, share * (1 - share) * self.frequencies, self.tolerance)
-            for i, (decay, share) in enumerate(zip(self.decays, self.shares))
-            if 0 < share < 1
-        }
-        results = lbfgs.run_together(searches, lambda points: _evaluate(encoded, n_tasks, self.n_texts, points))
-        for i, (_, weights) in results.items():
-            self.weights[i] = weights
-        return {i: float(objective) for i, (objective, _) in results.items()}
+        searches = {}
+        for problem, (decay, share) in enumerate(zip(self.decays, self.shares)):
+            if 0 < share < 1:
+                penalties, curvatures = decay * is_penalised, share * (1 - share) * self.frequencies
+                searches[problem] = lbfgs.search(self.weights[problem], penalties, curvatures, self.tolerance)
+        results = lbfgs.run_together(searches, MeanLoss(examples, self.n_texts, self.vocabulary).evaluate)
+        for problem, (_, weights) in results.items():
+            self.weights[problem] = weights
+        return {problem: float(objective) for problem, (objective, _) in results.items()}
 
     def vectors(self) -> DataFrame:
         table = pa.table({"token": self.vocabulary, "weights": batches.to_lists(self.weights.T)})
         return materialize(self.spark.createDataFrame(table))
 
-    def _with_ids(self, examples: DataFrame) -> DataFrame:
-        vocabulary = self.spark.sparkContext.broadcast(self.vocabulary)
-
-        @F.arrow_udf("array<int>")
-        def known_ids(token_lists: pa.Array) -> pa.Array:
-            ids = batches.token_ids(token_lists, vocabulary.value).astype(np.int32)
-            rows = batches.row_numbers(token_lists)[ids >= 0]
-            return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(token_lists) + 1)), ids[ids >= 0])
-
-        kept = [name for name in ("target", "logits") if name in examples.columns]
-        return examples.select(known_ids("tokens").alias("ids"), *kept)
-
-
-def _evaluate(
-    encoded: DataFrame, n_tasks: int, n_texts: int, points: dict[int, np.ndarray]
-) -> dict[int, lbfgs.Evaluation]:
-    """The mean loss and its gradient at each problem's weights, from one pass and a tree of sums."""
-    shared = encoded.sparkSession.sparkContext.broadcast(points)
-
-    def add_examples(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {problem: np.zeros(len(weights) + 1) for problem, weights in shared.value.items()}
-        for batch in stream:
-            ids, rows = batch["ids"].flatten().to_numpy().astype(int), batches.row_numbers(batch["ids"])
-            for problem, weights in shared.value.items():
-                logits = np.bincount(rows, weights[ids], len(batch)) + weights[-1]
-                if "logits" in batch.column_names:
-                    logits += batches.to_matrix(batch["logits"])[:, problem]
-                target = batches.to_matrix(batch["target"])[:, problem % emotions.COUNT]
-                errors = batches.sigmoid(logits) - target
-                sums[problem][:-2] += np.bincount(ids, errors[rows], len(weights) - 1)
-                sums[problem][-2:] += errors.sum(), (np.logaddexp(0, logits) - target * logits).sum()
-        task = TaskContext.get().partitionId()
-        yield pa.RecordBatch.from_pylist(
-            [{"problem": problem, "branch": task, "sums": values.tobytes()} for problem, values in sums.items()]
-        )
-
-    def added(packed: pa.ChunkedArray) -> np.ndarray:
-        return sum(np.frombuffer(value.as_buffer()) for value in packed)
-
-    def add_branch(branch: pa.Table) -> pa.Table:
-        return branch.select(["problem", "branch"])[:1].append_column("sums", [[added(branch["sums"]).tobytes()]])
-
-    schema = "problem bigint, branch bigint, sums binary"
-    partials, n_partials = encoded.mapInArrow(add_examples, schema), n_tasks
-    while n_partials > FAN_IN:
-        n_partials = math.ceil(n_partials / FAN_IN)
-        branches = partials.withColumn("branch", F.pmod("branch", n_partials))
-        partials = branches.groupBy("problem", "branch").applyInArrow(add_branch, schema)
-    table = partials.toArrow()
-    shared.destroy()
-    means = {i: added(table["sums"].filter(table["problem"].to_numpy() == i)) / n_texts for i in points}
-    return {i: (mean[-1], mean[:-1]) for i, mean in means.items()}
-
 
 def _fit_in_turns(
     examples: DataFrame, frequent: _FrequentWeights, rare: DataFrame
@@ -187,9 +130,9 @@ def _fit_in_turns(
     stepped = F.transform(
         "weights", lambda weight, i: weight - F.get("slopes", i) / (F.get(decay, i) + F.col("curvature"))
     )
-    squares = [
-        F.array(*(F.expr(f"sum(pow({name}[{i}], 2))") for i in range(width))) for name in ("weights", "slopes")
-    ]
+
+    def half_squares(column: str) -> Column:
+        return F.array(*(F.expr(f"sum(pow({column}[{i}], 2)) / 2") for i in range(width)))
 
     rare = rare.withColumn("weights", F.array_repeat(F.lit(0.0), width))
     for _ in range(MAX_TURNS):
@@ -198,9 +141,11 @@ def _fit_in_turns(
         model = TokenModel(frequent.vectors().union(rare_vectors), width)
         gradients = model.gradients(examples, frequent.n_texts)
         rare = materialize(rare.join(gradients, "token").withColumn("slopes", slopes).drop("gradient"))
-        weight_squares, slope_squares = rare.agg(*squares).first()
-        objectives = {i: value + float(decays[i]) / 2 * weight_squares[i] for i, value in objectives.items()}
-        if all(slope_squares[i] / (2 * decays[i]) <= frequent.tolerance * value for i, value in objectives.items()):
+
+        of_weights, of_slopes = map(np.array, rare.agg(half_squares("weights"), half_squares("slopes")).first())
+        rare_penalties, left_to_gain = decays * of_weights, of_slopes / decays
+        objectives = {i: value + float(rare_penalties[i]) for i, value in objectives.items()}
+        if all(left_to_gain[i] <= frequent.tolerance * value for i, value in objectives.items()):
             return objectives, model
         rare = rare.withColumn("weights", stepped)
     raise RuntimeError(f"the weights of rare tokens did not converge in {MAX_TURNS} turns")

@@ -18,7 +18,7 @@ from moodtide import emotions
 from moodtide.functions.text import MAX_TOKENS
 from moodtide.models import batches
 from moodtide.models.token_model import FEATURE_PREFIX, TokenModel, feature_tokens
-from moodtide.session import shared_folder
+from moodtide.session import shared_folder, shuffle_partitions
 from moodtide.sources import files
 from moodtide.sources.schemas import WEIGHT_COLUMNS
 
@@ -39,7 +39,10 @@ class Encoder:
         self.batch_size = batch_size
 
     def encode(self, rows: DataFrame, text_column: str) -> DataFrame:
-        """Add each text's subword ``tokens`` and the network's output as ``features``."""
+        """Add each text's subword ``tokens`` and the network's output as ``features``.
+
+        A network costs far more than a shuffle, so the texts are first dealt out evenly over all tasks.
+        """
 
         @F.arrow_udf("tokens array<string>, features array<float>")
         def encode_texts(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -50,7 +53,8 @@ class Encoder:
                 features = self._run(network, [encoding.ids for encoding in encodings])
                 yield pa.StructArray.from_arrays([tokens, batches.to_lists(features)], ["tokens", "features"])
 
-        return rows.withColumn("_encoded", encode_texts(text_column)).select(*rows.columns, "_encoded.*")
+        dealt = rows.repartition(shuffle_partitions(rows.sparkSession))
+        return dealt.withColumn("_encoded", encode_texts(text_column)).select(*rows.columns, "_encoded.*")
 
     def _load(self):
         import onnxruntime

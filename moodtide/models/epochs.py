@@ -92,16 +92,17 @@ def _shard_trainer(settings: TrainingSettings, epoch: int, n_shards: int, in_eve
         rates[dense_ids[:-1]] = settings.feature_learning_rate / epoch
 
         initial = np.column_stack([start[name].to_numpy() for name in WEIGHT_COLUMNS])
-        weights, mean, variance = initial.copy(), np.zeros_like(initial), np.zeros_like(initial)
+        state = np.stack([initial, np.zeros_like(initial), np.zeros_like(initial)])
         mini_batches = _mini_batches(examples, vocabulary, dense_ids, settings, epoch)
         for step, (ids, inputs, target) in enumerate(mini_batches, start=1):
-            gradient = inputs.T @ (batches.sigmoid(inputs @ weights[ids]) - target) / len(target)
-            mean[ids] = BETA_1 * mean[ids] + (1 - BETA_1) * gradient
-            variance[ids] = BETA_2 * variance[ids] + (1 - BETA_2) * gradient**2
-            scale = np.sqrt(variance[ids] / (1 - BETA_2**step)) + EPSILON
-            direction = mean[ids] / (1 - BETA_1**step) / scale
-            weights[ids] -= rates[ids] * (direction + settings.weight_decay * weights[ids])
-        return pa.table([start["token"], *((weights - initial) / n_shards).T], ["token", *WEIGHT_COLUMNS])
+            weights, mean, variance = in_play = state.take(ids, axis=1)
+            gradient = inputs.T @ (batches.sigmoid(inputs @ weights) - target) / len(target)
+            mean += (1 - BETA_1) * (gradient - mean)
+            variance += (1 - BETA_2) * (gradient**2 - variance)
+            direction = mean / (1 - BETA_1**step) / (np.sqrt(variance / (1 - BETA_2**step)) + EPSILON)
+            weights -= rates[ids] * (direction + settings.weight_decay * weights)
+            state[:, ids] = in_play
+        return pa.table([start["token"], *((state[0] - initial) / n_shards).T], ["token", *WEIGHT_COLUMNS])
 
     return train_shard
 

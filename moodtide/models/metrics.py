@@ -3,12 +3,12 @@
 Any division by zero gives 0, and a row of nulls stands for a group without texts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide import emotions
 from moodtide.functions import scores
-from moodtide.functions.labels import count_by_emotion, emotion_array
+from moodtide.functions.labels import count_by_emotion, emotion_array, per_emotion
 
 SCORES = ("precision_score", "recall_score", "f1_score")
 
@@ -62,6 +62,31 @@ def errors_by_emotion(counts: DataFrame, *keep: str) -> DataFrame:
     return listed.selectExpr(*keep, "emotion_id", *_named(outcomes | _scores(*_COUNTS)))
 
 
+def threshold_curves(scored: DataFrame) -> DataFrame:
+    """Precision, recall and F1 per emotion at each whole ``threshold_pct`` at which they change.
+
+    The texts, with ``emotion_ids`` and ``logits``, are first counted by percent, so a window has 101 rows at most.
+    """
+    cells = per_emotion(threshold_pct="int(100 * probs[{id}])", is_true="array_contains(emotion_ids, {id})")
+    steps = (
+        scored.withColumn("probs", scores.probabilities("logits"))
+        .select(cells)
+        .groupBy("emotion_id", "threshold_pct")
+        .agg(F.count("*").alias("n_texts"), F.count_if("is_true").alias("n_true"))
+    )
+    emotion = Window.partitionBy("emotion_id")
+    from_the_top = emotion.orderBy(F.desc("threshold_pct"))
+    counts = steps.withColumns(
+        {
+            "hits": F.sum("n_true").over(from_the_top),
+            "predictions": F.sum("n_texts").over(from_the_top),
+            "support": F.sum("n_true").over(emotion),
+        }
+    )
+    quality = _named(_scores("hits", "predictions", "support"))
+    return counts.selectExpr("emotion_id", "threshold_pct", *quality, "support")
+
+
 def report(counts: DataFrame) -> DataFrame:
     """Turn each confusion row into twelve: a ``report_line`` per emotion and four averages.
 

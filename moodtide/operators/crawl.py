@@ -94,7 +94,8 @@ class Crawl:
 
     A job that needs only totals calls :meth:`per_article`, which aggregates comments before the join,
     so that no comment text is shuffled and a viral article shrinks to a few rows in each task.
-    A job that needs single comments calls :meth:`joined`.
+    A job that needs single comments calls :meth:`joined`, which looks for viral articles in
+    ``key_source``, if given: the raw comments, whose ids can be read without cleaning them.
     """
 
     articles: DataFrame

@@ -5,7 +5,6 @@
 seed however the rows are ordered or partitioned.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodtide.functions.numbers import uniform
+from moodtide.models import batches, isolation_trees
+from moodtide.models.isolation_trees import Trees
 from moodtide.operators.ranking import top_k
 from moodtide.session import materialize
 
-# Scores keep six decimals. An exact percentile then needs at most a million counters for any input.
-SCORE_DECIMALS = 6
+TREE_SCHEMA = "tree bigint, feature array<bigint>, split array<double>, path array<double>"
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def score_series(
         points = np.column_stack([weeks[name].to_numpy() for name in features]).astype(float)
         random = np.random.default_rng(settings.seed)
         drawn = random.random((settings.n_trees, len(points))).argsort(axis=1)[:, : settings.sample_size]
-        scores = _scores(_grow(points[drawn], random), points)
+        scores = isolation_trees.scores(isolation_trees.grow(points[drawn], random), points)
         flags = scores > np.quantile(scores, 1 - settings.contamination)
         return weeks.append_column("if_score", pa.array(scores)).append_column("is_if", pa.array(flags))
 
@@ -65,21 +65,12 @@ def score_population(
     if not n_rows:
         return rows.withColumns({"if_score": F.lit(0.5), "is_if": F.lit(False)})
 
-    def grow_one(sample: pa.Table) -> pa.Table:
-        tree = sample["tree"][0].as_py()
-        points = np.array(sample.sort_by("position")[features].to_pylist(), dtype=float)
-        nodes = _grow(points[np.newaxis], np.random.default_rng([settings.seed, tree]))[:, 0]
-        return pa.table({"tree": [tree], "nodes": [nodes.tolist()]})
-
     samples = _draw_samples(rows.select(key, features), key, n_rows, settings)
-    trees = samples.groupBy("tree").applyInArrow(grow_one, "tree bigint, nodes array<array<double>>")
-    forest = rows.sparkSession.sparkContext.broadcast(
-        np.stack([tree.nodes for tree in sorted(trees.collect())], axis=1)
-    )
+    forest = rows.sparkSession.sparkContext.broadcast(tuple(_grow_forest(samples, features, settings.seed)))
 
     @F.arrow_udf("double")
     def isolation_score(points: pa.Array) -> pa.Array:
-        return pa.array(_scores(forest.value, points.flatten().to_numpy().reshape(len(points), -1)))
+        return pa.array(isolation_trees.scores(Trees(*forest.value), batches.to_matrix(points)))
 
     scored = materialize(rows.withColumn("if_score", isolation_score(features)))
     cut = scored.agg(F.percentile("if_score", 1 - settings.contamination)).first()[0]
@@ -100,52 +91,14 @@ def _draw_samples(rows: DataFrame, key: str, n_rows: int, settings: ForestSettin
     return top_k(candidates, settings.sample_size, ["tree"], ["draw", key], "position")
 
 
-def _average_path(sizes: np.ndarray) -> np.ndarray:
-    """The expected depth at which a random tree over that many rows isolates one."""
-    harmonic = np.log(np.maximum(sizes - 1, 1)) + np.euler_gamma
-    return np.where(sizes > 2, 2 * harmonic - 2 * (sizes - 1) / np.maximum(sizes, 1), sizes == 2)
+def _grow_forest(samples: DataFrame, features: str, seed: int) -> Trees:
+    """Grow a tree from each sample where that lies, and fetch one row per tree."""
 
+    def grow_one(sample: pa.Table) -> pa.Table:
+        tree = sample["tree"][0].as_py()
+        points = batches.to_matrix(sample.sort_by("position")[features])
+        grown = isolation_trees.grow(points[np.newaxis], np.random.default_rng([seed, tree]))
+        return pa.table({"tree": [tree]} | {name: nodes.tolist() for name, nodes in grown._asdict().items()})
 
-def _grow(samples: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Grow one tree per sample (tree x row x feature), all trees a level at a time.
-
-    Returns split feature, split value and relative path length, each as tree x node. The root is
-    node 1 and the children of node i are 2i and 2i + 1. A node of equal rows splits at infinity, so
-    its rows slide to the bottom level without adding to their path.
-    """
-    n_trees, n_rows, n_features = samples.shape
-    levels = math.ceil(math.log2(n_rows))
-    feature, split, depth = nodes = np.zeros((3, n_trees, 2 ** (levels + 1)))
-    tree = np.arange(n_trees)[:, np.newaxis]
-    at = np.ones((n_trees, n_rows), dtype=int)
-    for width in 2 ** np.arange(levels):
-        low = np.full((n_trees, width, n_features), np.inf)
-        high = -low
-        np.minimum.at(low, (tree, at - width), samples)
-        np.maximum.at(high, (tree, at - width), samples)
-        choice = np.where(low < high, random.random(low.shape), -1).argmax(axis=2)
-        low, high = low[tree, np.arange(width), choice], high[tree, np.arange(width), choice]
-        span = np.maximum(high - low, 0)
-        level = slice(width, 2 * width)
-        feature[:, level] = choice
-        split[:, level] = np.where(span > 0, low + span * random.random(span.shape), np.inf)
-        depth[:, 2 * width : 4 * width] = (depth[:, level] + (span > 0)).repeat(2, axis=1)
-        at = 2 * at + (samples[tree, np.arange(n_rows), choice[tree, at - width]] > split[tree, at])
-
-    leaf_sizes = np.zeros(depth.shape)
-    np.add.at(leaf_sizes, (tree, at), 1)
-    depth[:] = (depth + _average_path(leaf_sizes)) / _average_path(np.array(n_rows)) if n_rows > 1 else 1
-    return nodes
-
-
-def _scores(forest: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Anomaly scores between 0 and 1: the shorter a point's mean path, the higher."""
-    row = np.arange(len(points))
-    levels = forest.shape[2].bit_length() - 2
-    paths = np.zeros(len(points))
-    for feature, split, path in zip(forest[0].astype(int), forest[1], forest[2]):
-        at = np.ones(len(points), dtype=int)
-        for _ in range(levels):
-            at = 2 * at + (points[row, feature[at]] > split[at])
-        paths += path[at]
-    return np.round(2 ** (-paths / forest.shape[1]), SCORE_DECIMALS)
+    trees = samples.groupBy("tree").applyInArrow(grow_one, TREE_SCHEMA).toArrow().sort_by("tree")
+    return Trees(*(batches.to_matrix(trees[name]) for name in Trees._fields))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.session import shuffle_partitions
+
 HOT_KEY_SAMPLE = 0.01
 PIECES_PER_TASK = 4
 
@@ -46,7 +48,7 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
     Fewer than four keys per task can be that large, so the session's settings bound the list, not the data.
     """
     spark = facts.sparkSession
-    all_pieces = PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = PIECES_PER_TASK * shuffle_partitions(spark)
     counts = facts.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0).rollup(key).count()
     # The first row is the rollup's total. The list is fetched so that both sides of the join get the same one.
     largest = counts.orderBy(F.desc("count"), F.asc_nulls_first(key)).limit(1 + all_pieces).toArrow()

@@ -59,3 +59,17 @@ def with_top_keywords(weeks: DataFrame, daily_counts: DataFrame) -> DataFrame:
         .agg(F.array_join(in_rank_order("word", "word_rank"), ", ").alias("top_keywords"))
     )
     return weeks.join(lines, "week_start", "left").fillna({"top_keywords": ""})
+
+
+def surging_words(weekly_counts: DataFrame, weeks: DataFrame, k: int = WEEKLY_WORDS) -> DataFrame:
+    """For each of ``weeks``, the words that most exceed the ``expected_count`` that their overall share gives."""
+    overall = weekly_counts.groupBy("word").agg(F.sum("word_count").alias("total_count"))
+    sizes = weekly_counts.groupBy("week_start").agg(F.sum("word_count").alias("week_count")).join(weeks, "week_start")
+    usual_share = F.col("total_count") / weekly_counts.agg(F.sum("word_count")).scalar()
+    compared = (
+        weekly_counts.join(F.broadcast(sizes), "week_start")  # At most one row per calendar week.
+        .join(overall, "word")
+        .select("week_start", "word", "word_count", (F.col("week_count") * usual_share).alias("expected_count"))
+    )
+    excess = F.col("word_count") - F.col("expected_count")
+    return top_k(compared.where(excess >= 1), k, ["week_start"], [excess.desc(), "word"], "word_rank")

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from moodtide.emotions import COMMENT_THRESHOLD
 from moodtide.functions import scores
-from moodtide.operators import anomalies, forest, ratios
+from moodtide.functions.numbers import percent
+from moodtide.operators import anomalies, forest, keywords, ratios
 from moodtide.operators.anomalies import Analysis
+from moodtide.operators.crawl import Crawl
+from moodtide.operators.keywords import WEEKLY_WORDS
 from moodtide.operators.ranking import top_k
 from moodtide.operators.ratios import MIN_COMMENTS
 from moodtide.operators.zscore import ALPHA
 from moodtide.plans.ratios import scored_crawl, section_weeks
 from moodtide.session import materialize
+from moodtide.sources.inputs import Inputs
 
 ARTICLES_PER_WEEK = 10
 
@@ -81,10 +85,8 @@ def anomaly_week_articles(
     """
     counts = [ratios.COMMENT_COUNTS[i] for i in analysis.emotion_ids]
     drawn = F.expr(" + ".join(counts))
-    scored = scored_crawl(spark, data_dir, analysis.section)
-    article_weeks = materialize(ratios.article_week_tallies(scored, analysis.threshold))
-    series = anomalies.z_series(ratios.roll_up(article_weeks, "section_code", "week_start"), analysis)
-    flagged = series.where("is_z").select("week_start", "total_comments")
+    article_weeks = _article_weeks(spark, data_dir, analysis)
+    flagged = _series_of(article_weeks, analysis).where("is_z").select("week_start", "total_comments")
     # At most one row per calendar week. Its total replaces the article's as the ratio's denominator.
     candidates = article_weeks.where(drawn > 0).drop("total_comments").join(F.broadcast(flagged), "week_start")
     explained = candidates.select(
@@ -93,6 +95,47 @@ def anomaly_week_articles(
     return top_k(explained, k, ["week_start"], [drawn.desc(), "article_id"], "article_rank")
 
 
+def anomaly_week_surging_words(
+    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), k: int = WEEKLY_WORDS
+) -> DataFrame:
+    """Explain each week that the Z-score flags by the title words that drew far more comments than usual.
+
+    A week's top keywords may be common in every week. These words are what set it apart.
+    Like the keywords, they come from all sections.
+    """
+    flagged = weekly_z_scores(spark, data_dir, analysis).where("is_z").select("week_start")
+    article_weeks = Crawl.read(Inputs(spark, data_dir)).per_article(F.col("comment_week").alias("week_start"))
+    return keywords.surging_words(materialize(keywords.title_word_counts(article_weeks, "week_start")), flagged, k)
+
+
+def viral_article_sensitivity(spark: SparkSession, data_dir: str, analysis: Analysis = Analysis()) -> DataFrame:
+    """The weekly Z-scores with and without each week's most commented article.
+
+    A week that is flagged only with it shows the mood under one article and not that of the section.
+    ``rest_ratio`` and ``rest_z_score`` are null if the other articles have too few comments.
+    """
+    article_weeks = _article_weeks(spark, data_dir, analysis)
+    ranked = top_k(article_weeks, 1, ["week_start"], [F.desc("total_comments"), "article_id"], "article_rank")
+    # One row per calendar week.
+    leaders = F.broadcast(ranked.selectExpr("week_start", "article_id", "title", "total_comments AS article_comments"))
+    rest = _series_of(article_weeks.join(leaders, ["week_start", "article_id"], "left_anti"), analysis).selectExpr(
+        "week_start", "ratio AS rest_ratio", "z_score AS rest_z_score", "is_z AS rest_is_z"
+    )
+    both = _series_of(article_weeks, analysis).join(leaders, "week_start").join(rest, "week_start", "left")
+    return both.select(
+        "week_start",
+        "article_id",
+        "title",
+        percent("article_comments", "total_comments").alias("article_share_pct"),
+        "ratio",
+        "z_score",
+        "is_z",
+        "rest_ratio",
+        "rest_z_score",
+        F.coalesce("rest_is_z", F.lit(False)).alias("rest_is_z"),
+    )
+
+
 def threshold_anomaly_sensitivity(spark: SparkSession, data_dir: str, analysis: Analysis = Analysis()) -> DataFrame:
     """The Z-scores at each of the three thresholds in use, and how many of them flag each week."""
     scored = scored_crawl(spark, data_dir, analysis.section)
@@ -102,3 +145,12 @@ def threshold_anomaly_sensitivity(spark: SparkSession, data_dir: str, analysis:
     return anomalies.z_series(weeks, analysis, "threshold_pct").select(
         "threshold_pct", "week_start", "total_comments", "ratio", "z_score", "is_z", n_flagging.alias("n_flagging")
     )
+
+
+def _article_weeks(spark: SparkSession, data_dir: str, analysis: Analysis) -> DataFrame:
+    """The section's tallies per article and week, stored so that its comments are scored once."""
+    return materialize(ratios.article_week_tallies(scored_crawl(spark, data_dir, analysis.section), analysis.threshold))
+
+
+def _series_of(article_weeks: DataFrame, analysis: Analysis) -> DataFrame:
+    return anomalies.z_series(ratios.roll_up(article_weeks, "section_code", "week_start"), analysis)

@@ -26,9 +26,7 @@ def fine_tune(
     linear map of the text's vector, the head learns a correction for each subword.
     """
     encoded = encoder.encode(labelled.remap(labelled_texts, "train", "validation"), "text")
-    examples = materialize(
-        encoded.select("text_id", "split", "tokens", "features", "emotion_ids", multi_hot("emotion_ids").alias("target"))
-    )
+    examples = materialize(encoded.drop("text", "original_labels").withColumn("target", multi_hot("emotion_ids")))
     epochs = train_epochs(examples.where("split = 'train'"), training)
     return EncoderClassifier(encoder, keep_best_epoch(epochs, lambda head: with_head_logits(examples, head), output))
 

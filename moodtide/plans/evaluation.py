@@ -7,6 +7,7 @@ from moodtide.functions.scores import each_threshold
 from moodtide.models import metrics
 from moodtide.models.token_model import BIAS, TokenModel, one_row_per_part
 from moodtide.operators import labelled
+from moodtide.operators.ranking import top_k
 from moodtide.session import output_folder
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.tables import publish
@@ -27,11 +28,15 @@ def evaluate_checkpoints(checkpoints: DataFrame, labelled_texts: DataFrame, *spl
     return saved.withColumn("split", F.explode(F.lit(list(splits)))).join(counts, ["epoch", "split"], "left")
 
 
+def _scored_split(inputs: Inputs, split: str) -> DataFrame:
+    """The remapped texts of a split with the ``logits`` of the classifier in use."""
+    texts = labelled.remap(inputs.labelled_texts(), split)
+    return TokenModel.from_table(inputs.emotion_model()).with_logits(texts, "text")
+
+
 def classifier_test_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Evaluate the classifier in use on the test split, and store the result as ``test_report``."""
-    inputs = Inputs(spark, data_dir)
-    tests = labelled.remap(inputs.labelled_texts(), "test")
-    scored = TokenModel.from_table(inputs.emotion_model()).with_logits(tests, "text")
+    scored = _scored_split(Inputs(spark, data_dir), "test")
     return publish(metrics.summary_report(scored), f"{output_folder(spark, output)}/test_report")
 
 
@@ -54,14 +59,21 @@ def checkpoint_emotion_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors per emotion on the validation split, at each of the three thresholds in use."""
-    inputs = Inputs(spark, data_dir)
-    texts = labelled.remap(inputs.labelled_texts(), "validation")
-    scored = TokenModel.from_table(inputs.emotion_model()).with_logits(texts, "text")
+    scored = _scored_split(Inputs(spark, data_dir), "validation")
     counts = metrics.evaluate(scored.select("*", each_threshold()), "threshold_pct", threshold="threshold")
     every_threshold = spark.range(1).select(each_threshold()).join(counts, "threshold_pct", "left")
     return metrics.errors_by_emotion(every_threshold, "threshold_pct")
 
 
+def best_emotion_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each emotion, the threshold in whole percent with the best F1 on the validation split.
+
+    This shows what one threshold for all emotions costs. The higher threshold wins a tie.
+    """
+    curves = metrics.threshold_curves(_scored_split(Inputs(spark, data_dir), "validation"))
+    return top_k(curves, 1, ["emotion_id"], [F.desc("f1_score"), F.desc("threshold_pct")], "rank").drop("rank")
+
+
 def best_checkpoint_promotion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the checkpoint with the lowest validation loss as ``best_model``, and test what was saved.
 

@@ -101,3 +101,13 @@ SELECT epoch, v.loss AS validation_loss,
 FROM quality v JOIN quality t USING (epoch) WHERE v.split = 'validation' AND t.split = 'test'
 ORDER BY validation_loss, epoch LIMIT 1
 """
+
+BEST_EMOTION_THRESHOLDS = f"""
+WITH cells AS (
+    SELECT threshold_pct, emotion_id, truth, 100 * probability >= threshold_pct AS predicted
+    FROM (SELECT *, unnest(range(101))::INT AS threshold_pct FROM ({JUDGED_BY_MODEL}) WHERE split = 'validation')
+)
+SELECT emotion_id, threshold_pct, {SCORES}, count(*) FILTER (truth) AS support
+FROM cells GROUP BY emotion_id, threshold_pct HAVING bool_or(predicted)
+QUALIFY row_number() OVER (PARTITION BY emotion_id ORDER BY f1_score DESC, threshold_pct DESC) = 1
+"""

@@ -12,11 +12,11 @@ from moodtide.functions.labels import per_emotion
 from moodtide.functions.numbers import percent, total
 from moodtide.models.saved import load_classifier
 from moodtide.models.scoring import Classifier, answer_requests, score_crawl, with_predictions
-from moodtide.models.token_model import TokenModel, part
+from moodtide.models.token_model import BIAS, TokenModel, part
 from moodtide.operators import labelled, ratios
 from moodtide.operators.anomalies import POLITICS
 from moodtide.operators.crawl import Crawl
-from moodtide.session import output_folder
+from moodtide.session import output_folder, small_frame
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.tables import Table, publish
@@ -59,7 +59,7 @@ def predict(
     threshold: float = REQUEST_THRESHOLD,
 ) -> DataFrame:
     """Try a saved classifier on a few texts of your own."""
-    requests = spark.createDataFrame(list(enumerate(texts, start=1)), schemas.TEXT_REQUESTS)
+    requests = small_frame(spark, enumerate(texts, start=1), schemas.TEXT_REQUESTS)
     return answer_requests(requests, load_classifier(spark, model, encoder), threshold)
 
 
@@ -177,3 +177,29 @@ def predicted_emotion_distribution(
         F.col("share_pct").alias("labelled_pct"),
         "other_pct",
     )
+
+
+def monthly_token_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per section and month, the share of the comments' tokens that the classifier knows.
+
+    Unknown tokens count for nothing, so a falling share means that it is time to train again.
+    ``n_unread`` counts the comments without any known token, which only the bias scores.
+    """
+    inputs = Inputs(spark, data_dir)
+    crawl = Crawl.read(inputs)
+    # With the weight 1 for each of its tokens, a model's logit is the number of tokens that it knows.
+    ones = inputs.emotion_model().where(F.col("token") != BIAS).select("token", F.lit([1.0]).alias("weights"))
+    split = crawl.comments.withColumn("tokens", text.tokens("content", max_tokens=None))
+    counted = crawl.with_comments(TokenModel(ones, width=1).with_token_logits(split))
+    n_known = F.get("logits", 0).cast("bigint")
+    totals = [
+        F.sum(F.size("tokens")).alias("n_tokens"),
+        F.sum(n_known).alias("n_known"),
+        F.count_if(n_known == 0).alias("n_unread"),
+    ]
+    return (
+        counted.per_article("comment_month", totals=totals)
+        .groupBy("section_code", "comment_month")
+        .agg(*(F.sum(name).alias(name) for name in ("n_comments", "n_tokens", "n_known", "n_unread")))
+        .withColumn("known_pct", percent("n_known", "n_tokens"))
+    )

@@ -17,7 +17,7 @@ from moodtide.operators import labelled
 from moodtide.operators.crawl import Crawl
 from moodtide.plans.evaluation import evaluate_checkpoints
 from moodtide.plans.scoring import score_section
-from moodtide.session import materialize, output_folder
+from moodtide.session import materialize, output_folder, small_frame
 from moodtide.sources.inputs import Inputs, latest_epoch
 from moodtide.sources.schemas import WEIGHT_COLUMNS
 from moodtide.sources.tables import Table, publish
@@ -91,7 +91,7 @@ def classifier_converged_fit(
     publish(fit.model.to_table(), f"{output_folder(spark, output)}/converged_model")
     rows = [(i, fit.n_texts, fit.n_positive[i], fit.n_tokens, fit.objectives[i], fit.biases[i]) for i in emotions.IDS]
     schema = "emotion_id int, n_texts bigint, n_positive bigint, n_tokens bigint, objective double, bias double"
-    return spark.createDataFrame(rows, schema)
+    return small_frame(spark, rows, schema)
 
 
 def classifier_decay_search(
@@ -107,7 +107,7 @@ def classifier_decay_search(
     runs = list(enumerate(map(float, weight_decays), start=1))
     scored = one_row_per_part(candidates.with_token_logits(examples), "run_id", [run_id for run_id, _ in runs])
     losses = metrics.loss_log(metrics.evaluate(scored, "run_id", "split"), "run_id")
-    log = materialize(spark.createDataFrame(runs, "run_id int, weight_decay double").join(losses, "run_id", "left"))
+    log = materialize(small_frame(spark, runs, "run_id int, weight_decay double").join(losses, "run_id", "left"))
     best_run = log.orderBy(F.asc_nulls_last("validation_loss"), "run_id").first().run_id
     publish(candidates.to_table(best_run - 1), f"{output}/best_model")
     return publish(log.withColumn("is_best", F.col("run_id") == best_run), f"{output}/search_log")

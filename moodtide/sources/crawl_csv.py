@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from moodtide.session import small_frame
+
 DIALECT = {
     "header": True,
     "multiLine": True,
@@ -57,7 +59,7 @@ def _layout(spark: SparkSession, path: str) -> tuple[list[str], str]:
 def _number_in_file_order(records: DataFrame, row_column: str) -> DataFrame:
     """Number records by file, then by position. The numbers have gaps."""
     starts = [(name, rank * _ROWS_PER_TASK) for rank, name in enumerate(sorted(records.inputFiles()))]
-    file_starts = records.sparkSession.createDataFrame(starts, "_file string, _start bigint")
+    file_starts = small_frame(records.sparkSession, starts, "_file string, _start bigint")
     positioned = records.select(
         "*",
         F.input_file_name().alias("_file"),

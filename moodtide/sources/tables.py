@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moodtide.functions.cleaning import quoted
 from moodtide.sources import files
 
 
@@ -75,7 +76,7 @@ class Table:
         wanted = None if partitions is None else set(map(str, partitions))
         paths = [f"{self.path}/{f}" for f in head.folders if wanted is None or _partition_of(f) in wanted]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).to(schema.toNullable())
+        return reader.parquet(*paths).select(*map(quoted, schema.names))
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> "Table":
         """Make ``rows`` the whole table."""
@@ -153,6 +154,5 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read plain Parquet, or a table that a job has published, with a declared schema."""
-    declared = StructType.fromDDL(schema)
-    table = Table(spark, path)
-    return (table.read() if table.exists() else spark.read.schema(declared).parquet(path)).to(declared)
+    declared, table = StructType.fromDDL(schema), Table(spark, path)
+    return (table.read() if table.exists() else spark.read.schema(declared).parquet(path)).select(*declared.names)

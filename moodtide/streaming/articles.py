@@ -52,7 +52,8 @@ def comments_with_articles(raw_articles: DataFrame, raw_comments: DataFrame, out
         unseen = crawl.clean_articles(batch.select("article.*")).where("article_id IS NOT NULL")
         if articles.exists():
             unseen = unseen.join(articles.read(), "article_id", "left_anti")
-        articles.append(unseen.select("article_id", *ARTICLE_VALUES, F.lit(delivery.number).alias("batch_no")), delivery)
+        batch_no = F.lit(delivery.number).alias("batch_no")
+        articles.append(unseen.select("article_id", *ARTICLE_VALUES, batch_no), delivery)
 
         arrived = crawl.with_periods(crawl.clean_comments(batch.select("comment.*")))
         pairs = _paired(arrived, articles.read(), "left")

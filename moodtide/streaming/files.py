@@ -1,5 +1,9 @@
 """Scoring comment files as they land."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,9 +27,8 @@ def file_scoring(
     ``articles`` is the typed article table. The stream's state holds the names of the files seen so
     far, so one that is delivered again counts once.
     """
-    scored, quarantine = (
-        Table(files.sparkSession, f"{output}/{name}") for name in ("scored_file_comments", "quarantined_files")
-    )
+    scored = Table(files.sparkSession, f"{output}/scored_file_comments")
+    quarantine = Table(files.sparkSession, f"{output}/quarantined_files")
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         checked = materialize(comment_files.check_files(batch))
@@ -34,4 +37,11 @@ def file_scoring(
         joined = crawl.joined("section_code", spread_by=F.struct("file_name", "record_no"))
         scored.append(with_predictions(joined, classifier, threshold).select(*COLUMNS), delivery)
 
-    return deliver_batches(files.dropDuplicates(["file_name"]), f"{output}/progress/file_scoring", apply)
+    unseen = files.mapInArrow(_drop_nearby_copies, files.schema).dropDuplicates(["file_name"])
+    return deliver_batches(unseen, f"{output}/progress/file_scoring", apply)
+
+
+def _drop_nearby_copies(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On a stream, ``dropDuplicates`` alone would send every copy of a much-repeated file to one task."""
+    for files in stream:
+        yield files.take(pc.index_in(files["file_name"].unique(), files["file_name"]))

@@ -43,7 +43,7 @@ def weekly_ratios(
 
 
 def daily_keywords(raw_comments: DataFrame, articles: DataFrame, output: str) -> DataStreamWriter:
-    """Replace the top lists of the days that each batch touches in the :class:`DailyKeywordStore` ``daily_keywords``."""
+    """Replace the top lists that each batch changes in the :class:`DailyKeywordStore` ``daily_keywords``."""
     store = DailyKeywordStore(raw_comments.sparkSession, f"{output}/daily_keywords")
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:

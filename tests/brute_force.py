@@ -123,6 +123,9 @@ class Regression:
         loss = np.mean(np.logaddexp(0, sums) - self.targets[:, emotion_id] * sums)
         return loss + decay / 2 * weights[:-1] @ weights[:-1]
 
+    def lowest_objective(self, emotion_id, decay):
+        return self.objective(self.minimum(emotion_id, decay), emotion_id, decay)
+
     def minimum(self, emotion_id, decay):
         """The best weights, by Newton's method."""
         weights = np.zeros(len(self.tokens))

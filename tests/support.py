@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moodtide.session import small_frame
 from moodtide.sources import files, schemas
 from moodtide.sources.tables import Table
 
@@ -20,10 +21,6 @@ def arrow_table(records, schema):
     return pa.Table.from_pylist([dict(zip(struct.names, record)) for record in records], to_arrow_schema(struct))
 
 
-def frame(spark, records, schema):
-    return spark.createDataFrame(arrow_table(records, schema))
-
-
 def write_inputs(folder, **tables):
     for name, records in tables.items():
         pq.write_table(arrow_table(records, getattr(schemas, name.upper())), f"{folder}/{name}.parquet")
@@ -32,7 +29,7 @@ def write_inputs(folder, **tables):
 
 def evaluate(spark, expression, values, kind="string"):
     """The results of an expression over the column ``value``, in the order of ``values``."""
-    results = frame(spark, [(value,) for value in values], f"value {kind}").select(expression.alias("result"))
+    results = small_frame(spark, [(value,) for value in values], f"value {kind}").select(expression.alias("result"))
     return [row["result"] for row in rows(results)]
 
 

@@ -10,8 +10,9 @@ from moodtide.operators import forest, ratios
 from moodtide.operators.anomalies import Analysis
 from moodtide.operators.zscore import critical_value, with_z_scores
 from moodtide.plans import anomalies, anomalies_sql, ratios_sql
+from moodtide.session import small_frame
 from tests import brute_force, odd_data
-from tests.support import assert_same_rows, by_key, frame, rows, run_sql
+from tests.support import assert_same_rows, by_key, rows, run_sql
 
 SERIES = {
     "spike": [10.0] * 9 + [50.0],
@@ -26,7 +27,7 @@ SERIES = {
 @pytest.fixture
 def series(spark):
     weeks = [(name, week, value) for name, values in SERIES.items() for week, value in enumerate(values)]
-    return frame(spark, weeks, "name string, week int, ratio double")
+    return small_frame(spark, weeks, "name string, week int, ratio double")
 
 
 def assert_forest(scored, features):
@@ -41,7 +42,7 @@ def test_a_comment_spreads_its_weight_over_its_emotions(spark):
     comments = [
         ("100", datetime.date(2024, 1, 1), [float(i in ids) for i in range(8)]) for ids in ({7}, {0, 7}, set(), {2})
     ]
-    scored = frame(spark, comments, "section_code string, comment_week date, pred_probs array<double>")
+    scored = small_frame(spark, comments, "section_code string, comment_week date, pred_probs array<double>")
     (week,) = rows(ratios.tally_weeks(scored, 0.8).select("*", *ratios.ratio_columns()))
     assert (week["n_comments"], week["total_comments"], week["disgust_comments"]) == (4, 3, 2)
     assert (week["disgust"], week["anger"], week["joy"], week["fear"]) == pytest.approx((50, 100 / 6, 100 / 3, 0))
@@ -70,7 +71,7 @@ def test_forest_scores_do_not_depend_on_layout_or_on_other_series(series):
 def test_one_forest_scores_a_population_larger_than_its_samples(spark):
     points = np.random.default_rng(0).normal(size=(1500, 3)) * [1, 5, 0]
     points[:2] = [9, 40, 0]
-    population = frame(spark, list(enumerate(points.tolist())), "id int, point array<double>")
+    population = small_frame(spark, list(enumerate(points.tolist())), "id int, point array<double>")
     scored = by_key(forest.score_population(population, "id", "point"), "id")
     assert_forest(list(scored.values()), ["point"])
     assert scored[0]["if_score"] == scored[1]["if_score"] == max(row["if_score"] for row in scored.values())

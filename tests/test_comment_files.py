@@ -3,10 +3,11 @@
 import pytest
 
 from moodtide.plans import ingest
+from moodtide.session import small_frame
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
 from tests import brute_force, odd_data
-from tests.support import Stopped, assert_same_rows, frame, rows, stop_at_commit, stored
+from tests.support import Stopped, assert_same_rows, rows, stop_at_commit, stored
 
 
 def parsed(files):
@@ -44,8 +45,8 @@ def test_accepted_files_load_and_the_others_are_quarantined_whole(spark, deliver
 
 
 def test_overlapping_and_interrupted_loads_add_each_file_once(spark, output, monkeypatch):
-    everything = frame(spark, odd_data.COMMENT_FILES, schemas.COMMENT_FILES)
-    ingest.load_files(frame(spark, odd_data.COMMENT_FILES[::2], schemas.COMMENT_FILES), output)
+    everything = small_frame(spark, odd_data.COMMENT_FILES, schemas.COMMENT_FILES)
+    ingest.load_files(small_frame(spark, odd_data.COMMENT_FILES[::2], schemas.COMMENT_FILES), output)
     stop_at_commit(monkeypatch, "file_comments")
     with pytest.raises(Stopped):
         ingest.load_files(everything, output)

@@ -7,12 +7,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from moodtide.plans import audits, ingest, ingest_sql
+from moodtide.session import small_frame
 from moodtide.sources import schemas
 from moodtide.sources.crawl_csv import read_crawl, write_crawl
 from moodtide.sources.inputs import Inputs
 from tests import odd_data
 from tests.odd_data import TIME, csv_text, url
-from tests.support import assert_same_rows, by_key, frame, rows, run_sql, stored
+from tests.support import assert_same_rows, by_key, rows, run_sql, stored
 
 
 @pytest.fixture(scope="module", params=["odd_dir", "data_dir"])
@@ -47,7 +48,7 @@ FIELDS = st.text('가a ,"\\\n\r\t#\'\ufeff😀', min_size=1, max_size=6)
 
 @given(pairs=st.lists(st.tuples(FIELDS, FIELDS), min_size=100))
 def test_any_text_survives_the_round_trip_through_csv(spark, tmp_path_factory, pairs):
-    records = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n bigint, first string, last string")
+    records = small_frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n bigint, first string, last string")
     folder = f"{tmp_path_factory.mktemp('trip')}/csv"
     write_crawl(records, folder)
     assert_same_rows(read_crawl(spark, folder, ["first", "last"], "n"), records)

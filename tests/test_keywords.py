@@ -2,8 +2,9 @@
 
 from moodtide.operators import morphemes
 from moodtide.plans import keywords, vocabulary
+from moodtide.session import small_frame
 from tests.odd_data import TIME, url
-from tests.support import by_key, frame, rows, stored
+from tests.support import by_key, rows, stored
 
 
 def crawl(titles, comments):
@@ -46,7 +47,7 @@ def test_a_word_is_cut_only_if_the_corpus_shows_its_stem_in_another_form(spark):
         "국가": ("국가", ""),
         "국은": ("국은", ""),
     }
-    split = rows(morphemes.segment(frame(spark, [(word,) for word in expected], "word string")))
+    split = rows(morphemes.segment(small_frame(spark, [(word,) for word in expected], "word string")))
     assert {row["word"]: (row["stem"], row["ending"]) for row in split} == expected
 
 

@@ -4,13 +4,14 @@ import pytest
 
 from moodtide.models import metrics
 from moodtide.plans import evaluation
+from moodtide.session import small_frame
 from tests import odd_data
-from tests.support import by_key, frame, rows, stored
+from tests.support import by_key, rows, stored
 
 
 def test_worked_example(spark):
     texts = [([0, 2], [0]), ([1], [1, 2]), ([2], []), ([], [])]
-    counts = metrics.confusion(frame(spark, texts, "emotion_ids array<int>, predicted_ids array<int>"))
+    counts = metrics.confusion(small_frame(spark, texts, "emotion_ids array<int>, predicted_ids array<int>"))
     lines = by_key(metrics.report(counts), "report_line")
     expected = {
         "Anger": (1, 1, 1, 1),

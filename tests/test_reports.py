@@ -61,7 +61,8 @@ def test_stages_are_redone_only_if_half_written_or_out_of_date(spark, make_input
         reports.z_anomaly_report(spark, folder, output)
     assert rebuilt_by(lambda: reports.z_anomaly_report(spark, folder, output)) == ["scored_comments", "weekly_ratios"]
     assert_same_rows(stored(spark, output, "z_summary"), run_sql(folder, reports_sql.Z_ANOMALY_REPORT))
-    assert not rebuilt_by(lambda: reports.z_anomaly_report(spark, folder, output, Analysis(emotions=["Joy"], alpha=0.2)))
+    another_question = Analysis(emotions=["Joy"], alpha=0.2)
+    assert not rebuilt_by(lambda: reports.z_anomaly_report(spark, folder, output, another_question))
     write_inputs(folder, emotion_model=odd_data.MODEL[:9])
     assert rebuilt_by(lambda: reports.z_anomaly_report(spark, folder, output)) == ["scored_comments", "weekly_ratios"]
 

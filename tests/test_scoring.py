@@ -10,23 +10,25 @@ from moodtide.models.scoring import CustomClassifier
 from moodtide.models.token_model import TokenModel
 from moodtide.operators.crawl import Crawl
 from moodtide.plans import ingest_sql, scoring, scoring_sql
+from moodtide.session import small_frame
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.tables import Table, publish
 from tests import brute_force, odd_data
-from tests.support import Stopped, assert_same_rows, by_key, frame, rows, run_sql, stop_at_commit
+from tests.support import Stopped, assert_same_rows, by_key, rows, run_sql, stop_at_commit
 
-TEXTS = [None, "", "WOW wow Wow", "역겹다!", "!역겹다", "그 " * 63 + "역겹다", "! 그" * 64 + " 역겹다", *odd_data.AWKWARD_TEXTS]
+AT_THE_LIMIT = ["그 " * 63 + "역겹다", "! 그" * 64 + " 역겹다"]
+TEXTS = [None, "", "WOW wow Wow", "역겹다!", "!역겹다", *AT_THE_LIMIT, *odd_data.AWKWARD_TEXTS]
 
 
 @pytest.fixture
 def texts(spark):
-    return frame(spark, [(text,) for text in TEXTS * 2], "text string")
+    return small_frame(spark, [(text,) for text in TEXTS * 2], "text string")
 
 
 @pytest.fixture
 def weights(spark):
-    return frame(spark, odd_data.MODEL, schemas.EMOTION_MODEL)
+    return small_frame(spark, odd_data.MODEL, schemas.EMOTION_MODEL)
 
 
 @pytest.mark.parametrize("max_tokens", [64, None])
@@ -46,7 +48,7 @@ def test_bytes_that_are_no_utf8_separate_tokens(spark, weights):
 
 def test_classifiers_with_different_tokens_score_side_by_side(spark, texts):
     models = [odd_data.MODEL[:5], [], odd_data.MODEL[3:]]
-    together = TokenModel.side_by_side([frame(spark, model, schemas.EMOTION_MODEL) for model in models])
+    together = TokenModel.side_by_side([small_frame(spark, model, schemas.EMOTION_MODEL) for model in models])
     scored = token_model.one_row_per_part(together.with_logits(texts, "text"), "model", range(3))
     expected = [
         {"text": text, "model": n, "logits": brute_force.logits(model, text).tolist()}
@@ -64,7 +66,7 @@ def test_section_and_threshold_are_parameters(spark, odd_dir):
 def test_texts_of_your_own(spark, odd_dir):
     answers = rows(scoring.predict(spark, [" 역겹다 화난다 ", " "], Inputs(spark, odd_dir).path("emotion_model")))
     assert len(answers) == 8
-    assert {(answer["text"], *answer["active_emotions"]) for answer in answers} == {("역겹다 화난다", "Anger", "Disgust")}
+    assert {(row["text"], *row["active_emotions"]) for row in answers} == {("역겹다 화난다", "Anger", "Disgust")}
 
 
 def test_a_custom_classifier_whose_tasks_die_once_stores_each_comment_once(spark, odd_dir, no_broadcasts, output):

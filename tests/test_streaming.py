@@ -11,7 +11,7 @@ from moodtide.sources.schemas import COMMENT_FILES, NEWS_ARTICLES, NEWS_COMMENTS
 from moodtide.streaming import jobs, jobs_sql
 from tests import brute_force, odd_data
 from tests.odd_data import ARTICLES, COMMENTS
-from tests.support import arrow_table, assert_same_rows, by_key, rows, run_sql, stop_at_commit, stored
+from tests.support import arrow_table, assert_same_rows, by_key, run_sql, stop_at_commit, stored
 
 
 class Landing:
@@ -108,8 +108,8 @@ def test_alerts_open_and_close_as_the_series_moves(spark, odd_dir, make_inputs,
     assert_same_rows(final.values(), run_sql(odd_dir, jobs_sql.OPEN_ALERTS))
 
     changes = by_key(stored(spark, output, "alert_changes").where("batch_no = 1"), *key)
-    assert {alert for alert in changes if changes[alert]["change"] == "raised"} == final.keys() - early.keys() != set()
-    assert {alert for alert in changes if changes[alert]["change"] == "withdrawn"} == early.keys() - final.keys() != set()
+    for change, alerts in (("raised", final.keys() - early.keys()), ("withdrawn", early.keys() - final.keys())):
+        assert alerts and alerts == {alert for alert, row in changes.items() if row["change"] == change}
 
 
 @pytest.mark.parametrize("plain_files", [False, True])

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from moodtide import session
+from moodtide.session import small_frame
 from moodtide.sources.tables import Delivery, Table
-from tests.support import Stopped, frame, rows, stop_at_commit
+from tests.support import Stopped, rows, stop_at_commit
 
 
 def ids(table, *partitions):
@@ -43,8 +44,8 @@ def test_a_delivery_is_applied_once(spark, output):
 
 def test_partitions_are_read_and_replaced_alone(spark, output):
     table, schema = Table(spark, output, "month"), "month string, id int"
-    table.replace(frame(spark, [("2024-01", 1), ("2024-02", 2), ("2024-02", 3)], schema))
-    table.replace_partitions(frame(spark, [("2024-02", 4), ("2024-03", 5)], schema))
+    table.replace(small_frame(spark, [("2024-01", 1), ("2024-02", 2), ("2024-02", 3)], schema))
+    table.replace_partitions(small_frame(spark, [("2024-02", 4), ("2024-03", 5)], schema))
     assert table.partitions() == ["2024-01", "2024-02", "2024-03"]
     assert (ids(table), ids(table, "2024-02"), ids(table, "2030-01")) == ([1, 4, 5], [4], [])
     assert table.read().dtypes == [("month", "string"), ("id", "int")]

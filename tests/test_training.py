@@ -4,17 +4,18 @@ import numpy as np
 import pytest
 
 from moodtide import emotions
-from moodtide.models import converged
+from moodtide.models import converged, mean_loss
 from moodtide.models.epochs import TrainingSettings, train_epochs
 from moodtide.models.selection import keep_best_epoch
 from moodtide.models.token_model import TokenModel
 from moodtide.operators import labelled
 from moodtide.plans import training
+from moodtide.session import small_frame
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
 from tests import brute_force, odd_data
 from tests.quality import assert_labels_agree, assert_learnt
-from tests.support import Stopped, assert_same_rows, by_key, frame, rows, run_sql, stop_at_commit, stored
+from tests.support import Stopped, assert_same_rows, by_key, rows, stop_at_commit, stored
 
 
 @pytest.fixture(scope="module")
@@ -52,9 +53,10 @@ def test_a_freshly_trained_model_labels_comments_like_the_saved_one(spark, data_
 
 def test_the_model_depends_on_neither_test_texts_nor_row_order(spark, tmp_path):
     settings = TrainingSettings(epochs=1, shard_size=100)
-    all_texts = frame(spark, odd_data.LABELLED_TEXTS, schemas.LABELLED_TEXTS)
+    all_texts = small_frame(spark, odd_data.LABELLED_TEXTS, schemas.LABELLED_TEXTS)
     others = all_texts.where("split != 'test'").repartition(5)
-    assert_same_rows(training.train(others, f"{tmp_path}/a", settings), training.train(all_texts, f"{tmp_path}/b", settings))
+    expected = training.train(all_texts, f"{tmp_path}/all", settings)
+    assert_same_rows(training.train(others, f"{tmp_path}/others", settings), expected)
 
 
 def test_shards_together_find_each_emotions_cue(examples):
@@ -65,7 +67,8 @@ def test_shards_together_find_each_emotions_cue(examples):
 
 def test_only_a_strictly_better_epoch_replaces_the_saved_model(spark, examples, output):
     good, unheard = odd_data.MODEL[:8], ("없는말", *[1.0] * 8)
-    epochs = [frame(spark, model, schemas.EMOTION_MODEL) for model in (good[:2], good, [*good, unheard], good[:1])]
+    models = (good[:2], good, [*good, unheard], good[:1])
+    epochs = [small_frame(spark, model, schemas.EMOTION_MODEL) for model in models]
     best = keep_best_epoch(epochs, lambda weights: TokenModel.from_table(weights).with_token_logits(examples), output)
     assert_same_rows(best, epochs[1])
     log = rows(stored(spark, output, "training_log"))
@@ -77,8 +80,9 @@ def test_the_converged_fit_reaches_the_minimum_and_saves_it(spark, odd_dir, regr
     saved = rows(stored(spark, output, "converged_model"))
     for i in emotions.IDS:
         weights = weights_of(saved, regression, i)
-        assert fits[i]["objective"] == pytest.approx(regression.objective(regression.minimum(i, 0.01), i, 0.01), rel=1e-4)
-        assert (fits[i]["objective"], fits[i]["bias"]) == pytest.approx((regression.objective(weights, i, 0.01), weights[-1]))
+        assert fits[i]["objective"] == pytest.approx(regression.lowest_objective(i, 0.01), rel=1e-4)
+        assert fits[i]["objective"] == pytest.approx(regression.objective(weights, i, 0.01))
+        assert fits[i]["bias"] == weights[-1]
         assert (fits[i]["n_positive"], fits[i]["n_tokens"]) == (regression.targets[:, i].sum(), len(weights) - 1)
 
 
@@ -87,15 +91,15 @@ def test_a_vocabulary_too_large_to_broadcast_reaches_the_same_minimum(examples,
     saved = rows(fit.model.to_table())
     assert fit.n_tokens > 15
     for i in emotions.IDS:
-        assert fit.objectives[i] == pytest.approx(regression.objective(regression.minimum(i, 0.1), i, 0.1), rel=1e-4)
+        assert fit.objectives[i] == pytest.approx(regression.lowest_objective(i, 0.1), rel=1e-4)
         assert fit.objectives[i] == pytest.approx(regression.objective(weights_of(saved, regression, i), i, 0.1))
 
 
-def test_gradients_add_up_alike_through_a_tree_of_tasks(examples, regression, monkeypatch):
-    monkeypatch.setattr(converged, "EXAMPLES_PER_TASK", 30)
-    monkeypatch.setattr(converged, "FAN_IN", 2)
+def test_gradients_add_up_alike_over_many_tasks(examples, regression, monkeypatch):
+    monkeypatch.setattr(mean_loss, "EXAMPLES_PER_TASK", 30)
+    monkeypatch.setattr(mean_loss, "TASKS_PER_BLOCK", 2)
     fit = converged.fit_to_convergence(examples.where("split = 'train'"), [0.1])
-    minima = [regression.objective(regression.minimum(i, 0.1), i, 0.1) for i in emotions.IDS]
+    minima = [regression.lowest_objective(i, 0.1) for i in emotions.IDS]
     assert fit.objectives == pytest.approx(minima, rel=1e-4)
 
 
