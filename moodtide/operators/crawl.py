@@ -1,150 +1,133 @@
-"""Cleaning the crawled articles and comments, and putting them together."""
+"""Comments together with their articles: where every analysis of the crawl starts."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions import periods
-from moodtide.functions.cleaning import article_id_of, is_complete, is_integer, utc_time
 from moodtide.operators.joins import fits_broadcast, lookup_join
+from moodtide.operators.records import ARTICLE_VALUES, clean_articles, clean_comments, with_periods
 from moodtide.sources.inputs import Inputs
-from moodtide.sources.schemas import ARTICLE_FIELDS, REQUIRED_COMMENT_FIELDS, VOTE_FIELDS
+from moodtide.sources.schemas import REQUIRED_COMMENT_FIELDS
+from moodtide.sources.tables import Table
 
-ARTICLE_VALUES = ("title", "pub_datetime", "section_code")
+JOINED_TABLE = "comments_with_articles"
 PERIODS = ("comment_day", "comment_week", "comment_month")
 JOINED_COLUMNS = ("comment_row", *REQUIRED_COMMENT_FIELDS, *ARTICLE_VALUES, *PERIODS)
 
-ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
+@dataclass(frozen=True)
+class Crawl(ABC):
+    """Clean comments and their articles, all with valid times. The job says how to combine them.
 
-def has_all_fields(raw: DataFrame) -> Column:
-    """True for the raw records in which no text column, required or not, is missing."""
-    return is_complete(name for name, kind in raw.dtypes if kind == "string")
-
-
-def has_integer_votes() -> Column:
-    up, down = (is_integer(F.col(name)) for name in VOTE_FIELDS)
-    return up & down
-
-
-def complete_crawls(raw_articles: DataFrame) -> DataFrame:
-    """The article records without a missing field, with ``article_id``. Times are still text."""
-    complete = raw_articles.where(has_all_fields(raw_articles))
-    return complete.select("article_row", article_id_of(F.col("url")).alias("article_id"), *ARTICLE_FIELDS)
-
-
-def earliest(*columns: str) -> list[Column]:
-    """Aggregates for the lowest ``article_row`` of a group and that row's values of ``columns``."""
-    values = [F.min_by(name, "article_row").alias(name) for name in columns]
-    return [F.min("article_row").alias("article_row"), *values]
-
-
-def clean_articles(raw_articles: DataFrame) -> DataFrame:
-    """One typed row per article: its first complete crawl, even if only a later one has a valid time."""
-    first = complete_crawls(raw_articles).groupBy("article_id").agg(*earliest(*ARTICLE_FIELDS))
-    typed = first.withColumn("pub_datetime", utc_time(F.col("pub_datetime")))
-    return typed.select("article_row", "article_id", *ARTICLE_FIELDS)
-
+    A job that needs only totals calls :meth:`per_article`, which aggregates comments first, so that
+    no comment text is shuffled and a viral article shrinks to a few rows in each task.
+    A job that needs single comments calls :meth:`joined`.
+    """
 
-def typed_comment_fields() -> list[Column]:
-    """The typed columns of a comment record whose vote counts have been checked."""
-    return [
-        F.col("article_id"),
-        F.col("content"),
-        utc_time(F.col("comment_date")).alias("comment_date"),
-        *(F.col(name).try_cast("bigint").alias(name) for name in VOTE_FIELDS),
-    ]
+    comments: DataFrame
 
+    @staticmethod
+    def of(articles: DataFrame, comments: DataFrame) -> "Crawl":
+        """From typed tables with one row per article and per comment."""
+        dated = articles.where("article_id IS NOT NULL AND pub_datetime IS NOT NULL")
+        return UnjoinedCrawl(with_periods(comments), dated)
+
+    @staticmethod
+    def from_raw(raw_articles: DataFrame, raw_comments: DataFrame) -> "Crawl":
+        return replace(Crawl.of(clean_articles(raw_articles), clean_comments(raw_comments)), key_source=raw_comments)
+
+    @staticmethod
+    def read(inputs: Inputs) -> "Crawl":
+        """The crawl of a data folder. If that holds a joined table of its current records, the join is skipped."""
+        return Crawl.stored(inputs, inputs.folder) or Crawl.from_raw(inputs.news_articles(), inputs.news_comments())
+
+    @staticmethod
+    def store(inputs: Inputs, output: str) -> "Crawl":
+        """Join the crawl of a data folder into a table under ``output``."""
+        joined = Crawl.from_raw(inputs.news_articles(), inputs.news_comments()).comments_with_articles()
+        table = Table(inputs.spark, f"{output}/{JOINED_TABLE}").replace(joined, recipe=inputs.crawl_fingerprint())
+        return JoinedCrawl(table.read())
+
+    @staticmethod
+    def stored(inputs: Inputs, output: str) -> "Crawl | None":
+        """What :meth:`store` left under ``output``, unless the data folder's crawl has changed since."""
+        table = Table(inputs.spark, f"{output}/{JOINED_TABLE}")
+        is_current = table.exists() and table.was_built_from(inputs.crawl_fingerprint())
+        return JoinedCrawl(table.read()) if is_current else None
+
+    def with_comments(self, comments: DataFrame) -> Self:
+        """The same crawl with comments that have been filtered or given more columns."""
+        return replace(self, comments=comments)
 
-def clean_comments(raw_comments: DataFrame) -> DataFrame:
-    """The complete comments with integer vote counts, typed. An invalid time becomes null."""
-    accepted = raw_comments.where(has_all_fields(raw_comments) & has_integer_votes())
-    return accepted.select("comment_row", *typed_comment_fields())
+    def comments_with_articles(self) -> DataFrame:
+        return self.joined(*ARTICLE_VALUES).select(*JOINED_COLUMNS)
 
+    def narrowed(self) -> Self:
+        """Drop comments on other articles early, ahead of costly work, if that takes no shuffle."""
+        return self
 
-def triage_comments(raw_comments: DataFrame) -> DataFrame:
-    """The complete comments with a ``status``: those of :func:`clean_comments` are 'accepted'.
+    @abstractmethod
+    def in_section(self, section: str | None) -> Self:
+        """The part of the crawl whose articles are in one section; all of it for None."""
 
-    The others have a vote count that is no integer. They are 'quarantined' and keep their raw ``record``.
-    """
-    return raw_comments.where(has_all_fields(raw_comments)).select(
-        "comment_row",
-        *typed_comment_fields(),
-        F.when(has_integer_votes(), ACCEPTED).otherwise(QUARANTINED).alias("status"),
-        F.when(~has_integer_votes(), F.struct("*")).alias("record"),
-    )
+    @abstractmethod
+    def joined(self, *article_columns: str, spread_by: Column | str = "comment_row") -> DataFrame:
+        """Each comment that has an article, with the named columns of that article.
 
+        ``spread_by`` tells comments apart, so that those of one article can go to several tasks.
+        """
 
-def with_periods(comments: DataFrame) -> DataFrame:
-    """The typed comments that have a valid time, with its day, week and month."""
-    # Catalyst would push the filter below the parsing of the time, and parse it twice. A generator stops that.
-    parsed = comments.withColumn("comment_date", F.explode(F.array("comment_date")))
-    return (
-        parsed.where("comment_date IS NOT NULL")
-        .withColumn("comment_day", periods.day_of("comment_date"))
-        .withColumns({"comment_week": periods.week_of("comment_day"), "comment_month": periods.month_of("comment_day")})
-    )
+    @abstractmethod
+    def per_article(self, *keys: Column | str, totals: Sequence[Column] = ()) -> DataFrame:
+        """``n_comments`` and the aggregates ``totals`` per article and ``keys``, with its title and section."""
 
 
 @dataclass(frozen=True)
-class Crawl:
-    """Articles and comments with valid times, kept apart until a job says how to combine them.
+class UnjoinedCrawl(Crawl):
+    """Articles in a table of their own.
 
-    A job that needs only totals calls :meth:`per_article`, which aggregates comments before the join,
-    so that no comment text is shuffled and a viral article shrinks to a few rows in each task.
-    A job that needs single comments calls :meth:`joined`, which looks for viral articles in
-    ``key_source``, if given: the raw comments, whose ids can be read without cleaning them.
+    Viral ones are looked for in ``key_source``, if given: the raw comments, whose ids are cheaper to read.
     """
 
     articles: DataFrame
-    comments: DataFrame
     key_source: DataFrame | None = None
 
-    @classmethod
-    def of(cls, articles: DataFrame, comments: DataFrame) -> "Crawl":
-        """From typed tables with one row per article and per comment."""
-        return cls(articles.where("article_id IS NOT NULL AND pub_datetime IS NOT NULL"), with_periods(comments))
-
-    @classmethod
-    def from_raw(cls, raw_articles: DataFrame, raw_comments: DataFrame) -> "Crawl":
-        crawl = cls.of(clean_articles(raw_articles), clean_comments(raw_comments))
-        return replace(crawl, key_source=raw_comments)
-
-    @classmethod
-    def read(cls, inputs: Inputs) -> "Crawl":
-        return cls.from_raw(inputs.news_articles(), inputs.news_comments())
-
-    def in_section(self, section: str | None) -> "Crawl":
-        """The part of the crawl whose articles are in one section; all of it for None."""
-        if section is None:
-            return self
-        return replace(self, articles=self.articles.where(F.col("section_code") == section))
-
-    def narrowed(self) -> "Crawl":
-        """Drop comments on other articles early, ahead of costly work, if that takes no shuffle."""
+    def narrowed(self) -> Self:
         ids = self.articles.select("article_id")
         if not fits_broadcast(ids):
             return self
         return self.with_comments(self.comments.join(F.broadcast(ids), "article_id", "left_semi"))
 
-    def with_comments(self, comments: DataFrame) -> "Crawl":
-        """The same articles with comments that have been filtered or given more columns."""
-        return replace(self, comments=comments)
+    def in_section(self, section: str | None) -> Self:
+        return replace(self, articles=_in_section(self.articles, section))
 
     def joined(self, *article_columns: str, spread_by: Column | str = "comment_row") -> DataFrame:
-        """Each comment that has an article, with the named columns of that article.
-
-        ``spread_by`` tells comments apart, so that those of one article can go to several tasks.
-        """
         articles = self.articles.select("article_id", *article_columns)
         return lookup_join(self.comments, articles, "article_id", spread_by, key_source=self.key_source)
 
-    def comments_with_articles(self) -> DataFrame:
-        return self.joined(*ARTICLE_VALUES).select(*JOINED_COLUMNS)
-
     def per_article(self, *keys: Column | str, totals: Sequence[Column] = ()) -> DataFrame:
-        """``n_comments`` and the aggregates ``totals`` per article and ``keys``, with its title and section."""
         summed = self.comments.groupBy("article_id", *keys).agg(F.count("*").alias("n_comments"), *totals)
         return summed.join(self.articles.select("article_id", "title", "section_code"), "article_id")
+
+
+@dataclass(frozen=True)
+class JoinedCrawl(Crawl):
+    """Comments that already carry their article's columns."""
+
+    def in_section(self, section: str | None) -> Self:
+        return self.with_comments(_in_section(self.comments, section))
+
+    def joined(self, *article_columns: str, spread_by: Column | str = "comment_row") -> DataFrame:
+        return self.comments.drop(*set(ARTICLE_VALUES).difference(article_columns))
+
+    def per_article(self, *keys: Column | str, totals: Sequence[Column] = ()) -> DataFrame:
+        articles = self.comments.groupBy("article_id", "title", "section_code", *keys)
+        return articles.agg(F.count("*").alias("n_comments"), *totals)
+
+
+def _in_section(rows: DataFrame, section: str | None) -> DataFrame:
+    return rows if section is None else rows.where(F.col("section_code") == section)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.cleaning import is_marker, is_missing, utc_time
 from moodtide.functions.numbers import percent, total
-from moodtide.operators.crawl import Crawl, clean_articles, complete_crawls, has_all_fields, has_integer_votes
+from moodtide.operators.crawl import Crawl
+from moodtide.operators.records import clean_articles, complete_crawls, has_all_fields, has_integer_votes
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.schemas import ARTICLE_FIELDS, COMMENT_FIELDS
 

@@ -11,7 +11,8 @@ from moodtide.functions.cleaning import utc_time
 from moodtide.models.scoring import Classifier, score_crawl
 from moodtide.models.token_model import TokenModel
 from moodtide.operators import keywords, ratios
-from moodtide.operators.crawl import ARTICLE_VALUES, Crawl, complete_crawls, earliest
+from moodtide.operators.crawl import Crawl
+from moodtide.operators.records import ARTICLE_VALUES, complete_crawls, earliest
 from moodtide.session import materialize
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from moodtide.functions import text
 from moodtide.operators import keywords
-from moodtide.operators.crawl import Crawl, clean_articles
+from moodtide.operators.crawl import Crawl
 from moodtide.operators.keywords import DAILY_WORDS, WEEKLY_WORDS
 from moodtide.operators.ranking import in_rank_order
+from moodtide.operators.records import clean_articles
 from moodtide.session import materialize
 from moodtide.sources.inputs import Inputs
 

@@ -1,18 +1,19 @@
 """The anomaly reports: in which weeks was an emotion abnormal, and what was the news about?"""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moodtide.functions.numbers import percent_text
 from moodtide.models.epochs import TrainingSettings
 from moodtide.models.saved import load_classifier
-from moodtide.models.scoring import score_crawl, with_predictions
+from moodtide.models.scoring import score_crawl
 from moodtide.models.token_model import TokenModel
 from moodtide.operators import anomalies, keywords, ratios
 from moodtide.operators.anomalies import Analysis
 from moodtide.operators.crawl import Crawl
 from moodtide.plans.ingest import ingest_articles, ingest_comments
-from moodtide.plans.scoring import SCORED_COLUMNS, score_section
+from moodtide.plans.scoring import score_section
 from moodtide.plans.training import trained_classifier
 from moodtide.session import output_folder
 from moodtide.sources.inputs import Inputs
@@ -76,25 +77,20 @@ def z_anomaly_report(
     ``alpha`` or other emotions therefore scores nothing again, and one with a new model joins nothing again.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
-    crawl_recipe = inputs.fingerprint("news_articles", "news_comments")
+    crawl_recipe = inputs.crawl_fingerprint()
     score_recipe = f"{crawl_recipe} {inputs.fingerprint('emotion_model')} {analysis.section} {analysis.threshold}"
 
-    def stage(name: str, recipe: str, build) -> DataFrame:
+    def stage(name: str, recipe: str, build: Callable[[], DataFrame]) -> DataFrame:
         return Table(spark, f"{output}/{name}").stage(recipe, build).read()
 
-    def count_keywords() -> DataFrame:
-        return keywords.daily_top(joined.groupBy("comment_day", "title").agg(F.count("*").alias("n_comments")))
-
     def score() -> DataFrame:
-        section = joined.where(F.col("section_code") == analysis.section)
-        classifier = TokenModel.from_table(inputs.emotion_model())
-        return with_predictions(section, classifier, analysis.threshold).select(*SCORED_COLUMNS)
+        return score_section(crawl, TokenModel.from_table(inputs.emotion_model()), analysis.section, analysis.threshold)
 
     def rate() -> DataFrame:
         return ratios.tally_weeks(scored, analysis.threshold).select("*", *ratios.ratio_columns())
 
-    joined = stage("comments_with_articles", crawl_recipe, lambda: Crawl.read(inputs).comments_with_articles())
-    daily = stage("daily_keywords", crawl_recipe, count_keywords)
+    crawl = Crawl.stored(inputs, output) or Crawl.store(inputs, output)
+    daily = stage("daily_keywords", crawl_recipe, lambda: keywords.daily_top(crawl.per_article("comment_day")))
     scored = stage("scored_comments", score_recipe, score)
     weekly = stage("weekly_ratios", score_recipe, rate)
 

@@ -79,7 +79,7 @@ def backfill(
     """
     inputs = Inputs(spark, data_dir)
     staged = Table(spark, f"{output}/archive_by_month", "comment_month").stage(
-        inputs.fingerprint("news_articles", "news_comments"),
+        inputs.crawl_fingerprint(),
         lambda: Crawl.read(inputs).comments_with_articles().hint("rebalance", "comment_month"),
     )
     archive = Table(spark, f"{output}/scored_archive", "comment_month")

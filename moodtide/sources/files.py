@@ -56,13 +56,8 @@ def copy(spark: SparkSession, source: str, target: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files of a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A text that changes when a file or folder is rewritten or added to."""
     system, location = _locate(spark, path)
-    return f"{path}:{size(spark, path)}:{system.getFileStatus(location).getModificationTime()}"
+    status, n_bytes = system.getFileStatus(location), system.getContentSummary(location).getLength()
+    return f"{status.getPath()}:{n_bytes}:{status.getModificationTime()}"

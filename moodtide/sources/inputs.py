@@ -23,6 +23,9 @@ class Inputs:
         """A text that changes when one of the tables does."""
         return " ".join(files.fingerprint(self.spark, self.path(table)) for table in tables)
 
+    def crawl_fingerprint(self) -> str:
+        return self.fingerprint("news_articles", "news_comments")
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return read_table(self.spark, self.path(table), schema)
 

@@ -59,6 +59,9 @@ class Table:
     def has_applied(self, delivery: Delivery) -> bool:
         return self._head().deliveries.get(delivery.source, -1) >= delivery.number
 
+    def was_built_from(self, recipe: str) -> bool:
+        return self._head().recipe == recipe
+
     def live_folders(self) -> list[str]:
         """The folders that hold the current rows, as plain Parquet."""
         return [f"{self.path}/{folder}" for folder in self._head().folders]
@@ -78,9 +81,9 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*paths).select(*map(quoted, schema.names))
 
-    def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> "Table":
-        """Make ``rows`` the whole table."""
-        return self._update(rows, delivery, lambda old, new: new)
+    def replace(self, rows: DataFrame, delivery: Delivery | None = None, recipe: str | None = None) -> "Table":
+        """Make ``rows`` the whole table. A recipe is any text that changes with the inputs and settings behind them."""
+        return self._update(rows, delivery, lambda old, new: new, recipe)
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> "Table":
         return self._update(rows, delivery, lambda old, new: old + new)
@@ -95,13 +98,8 @@ class Table:
         return self._update(rows, delivery, merged)
 
     def stage(self, recipe: str, build: Callable[[], DataFrame]) -> "Table":
-        """Replace the table with ``build()``, unless it was finished earlier from the same recipe.
-
-        The recipe is any text that changes with the inputs and settings behind the rows.
-        """
-        if self._head().recipe == recipe:
-            return self
-        return self._update(build(), None, lambda old, new: new, recipe)
+        """Replace the table with ``build()``, unless it was finished earlier from the same recipe."""
+        return self if self.was_built_from(recipe) else self.replace(build(), recipe=recipe)
 
     def _update(
         self, rows: DataFrame, delivery: Delivery | None, combine: Callable, recipe: str | None = None

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moodtide.functions.cleaning import utc_time
-from moodtide.operators import crawl
-from moodtide.operators.crawl import ARTICLE_VALUES, JOINED_COLUMNS
+from moodtide.operators import records
+from moodtide.operators.crawl import JOINED_COLUMNS
 from moodtide.operators.joins import lookup_join
+from moodtide.operators.records import ARTICLE_VALUES
 from moodtide.sources.tables import Delivery, Table
 from moodtide.streaming.connect import deliver_batches
 
@@ -20,11 +21,11 @@ def new_articles(raw_articles: DataFrame, output: str) -> DataStreamWriter:
     The stream's state has one row per article, so a batch costs the same however many came before it.
     A batch updates the rows of the articles in it; those that no other batch has seen are the new ones.
     """
-    crawls = crawl.complete_crawls(raw_articles).where("article_id IS NOT NULL")
+    crawls = records.complete_crawls(raw_articles).where("article_id IS NOT NULL")
     updated = (
         crawls.withColumns({"pub_datetime": utc_time(F.col("pub_datetime")), "batch_time": F.current_timestamp()})
         .groupBy("article_id")
-        .agg(*crawl.earliest(*ARTICLE_VALUES), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg(*records.earliest(*ARTICLE_VALUES), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
     table = Table(raw_articles.sparkSession, f"{output}/new_articles")
 
@@ -49,13 +50,13 @@ def comments_with_articles(raw_articles: DataFrame, raw_comments: DataFrame, out
     comments = Table(raw_articles.sparkSession, f"{output}/streamed_comments", "status")
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
-        unseen = crawl.clean_articles(batch.select("article.*")).where("article_id IS NOT NULL")
+        unseen = records.clean_articles(batch.select("article.*")).where("article_id IS NOT NULL")
         if articles.exists():
             unseen = unseen.join(articles.read(), "article_id", "left_anti")
         batch_no = F.lit(delivery.number).alias("batch_no")
         articles.append(unseen.select("article_id", *ARTICLE_VALUES, batch_no), delivery)
 
-        arrived = crawl.with_periods(crawl.clean_comments(batch.select("comment.*")))
+        arrived = records.with_periods(records.clean_comments(batch.select("comment.*")))
         pairs = _paired(arrived, articles.read(), "left")
         if comments.exists():
             early = comments.read([EARLY]).select(*arrived.columns)

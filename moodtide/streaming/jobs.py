@@ -10,8 +10,8 @@ from moodtide import emotions
 from moodtide.emotions import COMMENT_THRESHOLD
 from moodtide.models.token_model import TokenModel
 from moodtide.operators.anomalies import POLITICS
-from moodtide.operators.crawl import clean_articles
 from moodtide.operators.ratios import MIN_COMMENTS
+from moodtide.operators.records import clean_articles
 from moodtide.operators.zscore import ALPHA
 from moodtide.plans.incremental import DailyKeywordStore, WeeklyRatioStore
 from moodtide.session import materialize
