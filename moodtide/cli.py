@@ -116,10 +116,30 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     jobs.stream_anomaly_alerts,
 )
 
+# What the options mean that many jobs share. A job's own description explains the others.
+OPTION_HELP = {
+    "data_dir": "folder with the input tables",
+    "output": "folder for the tables that the job stores",
+    "model": "table of saved weights",
+    "encoder": "folder with model.onnx and tokenizer.json",
+    "section": "code of the news section",
+    "emotions": "English or Korean names; their ratios are added up",
+    "threshold": "probability from which a text has an emotion",
+    "min_comments": "comments with an emotion that a ratio needs",
+    "alpha": "two-sided significance level of the Z-score",
+    "contamination": "share of the rows that the forest flags",
+    "k": "length of each top list",
+    "follow": "keep running instead of stopping when caught up",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
-    arguments = _arguments(options.job, options)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    try:
+        arguments = _arguments(options.job, options)
+    except ValueError as error:
+        parser.error(str(error))
     result = options.job(build_session(), **arguments)
     if options.save:
         result.write.parquet(options.save)
@@ -150,12 +170,13 @@ def _add_options(command: argparse.ArgumentParser, target: Callable, defaults: o
     for parameter in _parameters(target):
         flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
         default = getattr(defaults, parameter.name, parameter.default)
+        meaning = OPTION_HELP.get(parameter.name, "")
         if dataclasses.is_dataclass(kind):
             _add_options(command, kind, default)
         elif default is parameter.empty:
-            command.add_argument(flag, required=True, **_value_syntax(kind))
-        elif command.get_default(parameter.name) is None:
-            command.add_argument(flag, default=default, help="default: %(default)s", **_value_syntax(kind))
+            command.add_argument(flag, required=True, help=meaning, **_value_syntax(kind))
+        elif command.get_default(parameter.name) is None:  # Two groups of settings share one seed.
+            command.add_argument(flag, default=default, help=f"{meaning} (default: {default})", **_value_syntax(kind))
 
 
 def _value_syntax(kind: type) -> dict:

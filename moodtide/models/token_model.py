@@ -96,10 +96,10 @@ class TokenModel:
     @cached_property
     def _broadcast(self) -> Broadcast | None:
         """The vocabulary and its weights, or None if they exceed the limit."""
-        max_rows = self.max_broadcast_bytes // (8 * self.width)
-        table = self.vectors.where("token != ''").limit(max_rows + 1).toArrow()
-        if len(table) > max_rows or table.nbytes > self.max_broadcast_bytes:
+        (n_bytes,) = self.vectors.selectExpr(f"zeroifnull(sum(octet_length(token) + {8 * self.width}))").first()
+        if n_bytes > self.max_broadcast_bytes:
             return None
+        table = self.vectors.where("token != ''").toArrow()
         # Unlisted tokens get the position -1, and with it the final column of zeros.
         weights = np.zeros((self.width, len(table) + 1))
         if len(table):

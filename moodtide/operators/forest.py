@@ -66,6 +66,7 @@ def score_population(
         return rows.withColumns({"if_score": F.lit(0.5), "is_if": F.lit(False)})
 
     samples = _draw_samples(rows.select(key, features), key, n_rows, settings)
+    # A plain tuple, which executors can unpickle without this package.
     forest = rows.sparkSession.sparkContext.broadcast(tuple(_grow_forest(samples, features, settings.seed)))
 
     @F.arrow_udf("double")

@@ -179,3 +179,8 @@ TABLES = {
         for row in _model(strength, fillers)
     ],
 }
+
+# No data at all, but still the models and the label names.
+EMPTY_TABLES = TABLES | dict.fromkeys(
+    ("news_articles", "news_comments", "comment_files", "labelled_texts", "text_requests"), ()
+)

@@ -36,8 +36,7 @@ def needs_only_a_data_folder(job):
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
-    empty = dict.fromkeys(("news_articles", "news_comments", "comment_files", "labelled_texts", "text_requests"), [])
-    return write_inputs(tmp_path_factory.mktemp("empty"), **odd_data.TABLES | empty)
+    return write_inputs(tmp_path_factory.mktemp("empty"), **odd_data.EMPTY_TABLES)
 
 
 @pytest.mark.parametrize("job", list(filter(needs_only_a_data_folder, cli.JOBS)), ids=lambda job: job.__name__)
@@ -57,6 +56,12 @@ def test_without_a_place_to_save_it_the_result_is_shown(spark, odd_dir, capsys):
     assert "only showing top 3 rows" in capsys.readouterr().out
 
 
+def test_an_unknown_emotion_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["z-anomaly-report", "--data-dir", "nowhere", "--emotions", "Boredom"])
+    assert "choose one or more emotions" in capsys.readouterr().err
+
+
 def test_every_job_explains_itself(capsys):
     parser = cli.build_parser()
     for job in cli.JOBS:

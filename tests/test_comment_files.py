@@ -1,10 +1,12 @@
 """Validating and loading delivered comment files, against Python's own CSV reader."""
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from moodtide.plans import ingest
 from moodtide.session import small_frame
-from moodtide.sources import schemas
+from moodtide.sources import comment_files, schemas
 from moodtide.sources.inputs import Inputs
 from tests import brute_force, odd_data
 from tests.support import Stopped, assert_same_rows, rows, stop_at_commit, stored
@@ -44,6 +46,22 @@ def test_accepted_files_load_and_the_others_are_quarantined_whole(spark, deliver
     assert_loaded(spark, output, files)
 
 
+FIELDS = st.text('가 ,"\\\n\r', max_size=4) | st.sampled_from(["1", " -2", "NA", odd_data.TIME])
+RECORDS = st.tuples(FIELDS, FIELDS, FIELDS, st.just("1"), st.just("+0")) | st.lists(FIELDS, max_size=5)
+BODIES = st.builds(
+    odd_data.csv_text, st.just(schemas.REQUIRED_COMMENT_FIELDS), st.lists(RECORDS), st.sampled_from(["\n", "\r\n"])
+)
+
+
+@given(bodies=st.lists(BODIES, min_size=8))
+def test_any_well_formed_file_is_read_as_python_reads_it(spark, bodies):
+    files = [(str(number), body) for number, body in enumerate(bodies)]
+    checked = comment_files.check_files(small_frame(spark, files, schemas.COMMENT_FILES))
+    reports, loaded = zip(*parsed(files))
+    assert_same_rows(checked.select(*comment_files.REPORT_COLUMNS), reports)
+    assert_same_rows(comment_files.accepted_records(checked), [record for records in loaded for record in records])
+
+
 def test_overlapping_and_interrupted_loads_add_each_file_once(spark, output, monkeypatch):
     everything = small_frame(spark, odd_data.COMMENT_FILES, schemas.COMMENT_FILES)
     ingest.load_files(small_frame(spark, odd_data.COMMENT_FILES[::2], schemas.COMMENT_FILES), output)

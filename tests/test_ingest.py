@@ -1,10 +1,9 @@
 """Loading the crawler's CSV files and the labelled set."""
 
+import itertools
 import json
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from moodtide.plans import audits, ingest, ingest_sql
 from moodtide.session import small_frame
@@ -43,15 +42,13 @@ def test_an_imported_crawl_serves_the_other_jobs(spark, exported, output):
     assert_same_rows(audits.comment_drop_reasons(spark, output), audits.comment_drop_reasons(spark, folder))
 
 
-FIELDS = st.text('가a ,"\\\n\r\t#\'\ufeff😀', min_size=1, max_size=6)
-
-
-@given(pairs=st.lists(st.tuples(FIELDS, FIELDS), min_size=100))
-def test_any_text_survives_the_round_trip_through_csv(spark, tmp_path_factory, pairs):
-    records = small_frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n bigint, first string, last string")
-    folder = f"{tmp_path_factory.mktemp('trip')}/csv"
-    write_crawl(records, folder)
-    assert_same_rows(read_crawl(spark, folder, ["first", "last"], "n"), records)
+def test_any_text_survives_the_round_trip_through_csv(spark, output):
+    characters = '가 ,"\\\n\r\t#\ufeff\x00\u2028😀'
+    texts = ["".join(text) for length in range(1, 5) for text in itertools.product(characters, repeat=length)]
+    texts += ["".join(text) for text in itertools.product('a",', repeat=7)]
+    records = small_frame(spark, zip(itertools.count(), texts, reversed(texts)), "n bigint, first string, last string")
+    write_crawl(records, output)
+    assert_same_rows(read_crawl(spark, output, ["first", "last"], "n"), records)
 
 
 def test_without_row_numbers_the_first_crawl_in_file_order_wins(spark, tmp_path, output):
@@ -67,7 +64,7 @@ def test_without_row_numbers_the_first_crawl_in_file_order_wins(spark, tmp_path,
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_comments_need_no_section_column_and_any_column_can_make_them_incomplete(spark, tmp_path, output, ending):
-    header = ("user", *schemas.REQUIRED_COMMENT_FIELDS[::-1])
+    header = ("", *schemas.REQUIRED_COMMENT_FIELDS[::-1])
     records = [("kim", "0", "1", TIME, "첫줄\r\n둘째줄", "a"), ("NA", "0", "1", TIME, "익명", "a"), ("lee", "0")]
     (tmp_path / "comments.csv").write_text(csv_text(header, records, ending), "utf-8", newline="")
     (comment,) = rows(ingest.ingest_comments(spark, f"{tmp_path}/comments.csv", output))
@@ -90,6 +87,13 @@ def test_a_file_without_a_required_column_is_refused(spark, tmp_path, output):
         ingest.ingest_articles(spark, f"{tmp_path}/articles.csv", output)
 
 
+def test_the_model_imported_last_is_the_one_in_use(spark, odd_dir, make_inputs, output):
+    older, newer = Inputs(spark, odd_dir), Inputs(spark, make_inputs(emotion_model=odd_data.MODEL[:3]))
+    for source in (older, newer):
+        ingest.import_model(spark, source.path("emotion_model"), output)
+    assert_same_rows(Inputs(spark, output).emotion_model(), newer.emotion_model())
+
+
 def test_the_labelled_set_is_imported_from_its_three_splits(spark, tmp_path, odd_dir, output):
     for split in schemas.SPLITS:
         texts = [record for record in odd_data.LABELLED_TEXTS if record[1] == split]
