@@ -12,24 +12,31 @@ from moodtide.models.scoring import Classifier, score_crawl
 from moodtide.models.token_model import TokenModel
 from moodtide.operators import keywords, ratios
 from moodtide.operators.crawl import Crawl
-from moodtide.operators.records import ARTICLE_VALUES, complete_crawls, earliest
+from moodtide.operators.records import ARTICLE_VALUES, clean_articles, clean_comments, complete_crawls, earliest
 from moodtide.session import materialize
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.tables import Delivery, Table, read_table
 
 
-def _partitions_of(changes: DataFrame, table: Table) -> list:
-    """The table's partitions that ``changes`` touch: months or years, so a short list."""
-    return [value for (value,) in changes.select(table.partition_by).distinct().collect()]
+def staged_articles(inputs: Inputs, output: str) -> DataFrame:
+    """A data folder's typed articles, stored as ``articles`` so that later deliveries need not clean them again."""
+    table = Table(inputs.spark, f"{output}/articles")
+    return table.stage(inputs.fingerprint("news_articles"), lambda: clean_articles(inputs.news_articles())).read()
 
 
-def _upsert(table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], delivery: Delivery) -> None:
-    """Rewrite the touched partitions as ``merge`` of their stored rows and the changes."""
-    if table.exists():
-        changes = materialize(changes)
-        changes = merge(table.read(_partitions_of(changes, table)).unionByName(changes))
-    table.replace_partitions(changes.hint("rebalance", table.partition_by), delivery)
+def _upsert(table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], delivery: Delivery) -> list:
+    """Rewrite the partitions that ``changes`` touch as ``merge`` of their stored rows and the changes.
+
+    Returns those partitions. They are months or years, so the list is short.
+    """
+    if not table.exists():
+        return table.replace(changes.hint("rebalance", table.partition_by), delivery).partitions()
+    changes = materialize(changes)
+    touched = [value for (value,) in changes.select(table.partition_by).distinct().collect()]
+    merged = merge(table.read(touched).unionByName(changes))
+    table.replace_partitions(merged.hint("rebalance", table.partition_by), delivery)
+    return touched
 
 
 class ArticleStore:
@@ -110,11 +117,9 @@ class DailyKeywordStore:
         """Count the new comments in ``crawl`` and rank again the days of the months that they touch."""
         if self.top_lists.has_applied(delivery):
             return
-        changes = materialize(self._summed(keywords.title_word_counts(crawl.per_article("comment_day"), "comment_day")))
-        if not self.counts.has_applied(delivery):
-            _upsert(self.counts, changes, self._summed, delivery)
-        changed = self.counts.read(_partitions_of(changes, self.counts))
-        ranked = keywords.top_words(changed, self.k, "comment_day")
+        changes = self._summed(keywords.title_word_counts(crawl.per_article("comment_day"), "comment_day"))
+        months = _upsert(self.counts, changes, self._summed, delivery)
+        ranked = keywords.top_words(self.counts.read(months), self.k, "comment_day")
         self.top_lists.replace_partitions(ranked.hint("rebalance", "month"), delivery)
 
     def read(self) -> DataFrame:
@@ -142,6 +147,7 @@ def upsert_weekly_ratios(spark: SparkSession, data_dir: str, delivery: str, outp
     The delivery's path is its name: the same path is never counted twice.
     """
     inputs, store = Inputs(spark, data_dir), WeeklyRatioStore(spark, f"{output}/weekly_ratios")
-    crawl = Crawl.from_raw(inputs.news_articles(), read_table(spark, delivery, schemas.NEWS_COMMENTS))
+    comments = clean_comments(read_table(spark, delivery, schemas.NEWS_COMMENTS))
+    crawl = Crawl.of(staged_articles(inputs, output), comments)
     store.add(crawl, TokenModel.from_table(inputs.emotion_model()), Delivery(delivery.rstrip("/")))
     return store.by_emotion()

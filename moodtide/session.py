@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +41,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
     if not folder:
-        if spark.sparkContext.master.split("[")[0] != "local":
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="moodtide-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
+    if not in_use or urlsplit(folder).path not in in_use:
+        context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

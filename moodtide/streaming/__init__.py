@@ -3,5 +3,6 @@
 Comments can arrive any time late, so no job has a watermark. Each takes streaming DataFrames and an
 output location and returns a ``DataStreamWriter``; the caller picks the trigger and starts it.
 Progress is kept under the output location, and each table records the last batch that it took in,
-so a restart neither loses nor repeats anything.
+so a restart neither loses nor repeats anything. Progress and tables belong together: to start a
+stream afresh, give it a new output location.
 """

@@ -11,10 +11,8 @@ from moodtide.emotions import COMMENT_THRESHOLD
 from moodtide.models.token_model import TokenModel
 from moodtide.operators.anomalies import POLITICS
 from moodtide.operators.ratios import MIN_COMMENTS
-from moodtide.operators.records import clean_articles
 from moodtide.operators.zscore import ALPHA
-from moodtide.plans.incremental import DailyKeywordStore, WeeklyRatioStore
-from moodtide.session import materialize
+from moodtide.plans.incremental import DailyKeywordStore, WeeklyRatioStore, staged_articles
 from moodtide.sources.comment_files import read_comment_folder
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.schemas import COMMENT_FILES, NEWS_ARTICLES, NEWS_COMMENTS
@@ -57,8 +55,8 @@ def stream_file_scoring(
         landed = read_comment_folder(spark, landing, streaming=True)
     else:
         landed = read_landing(spark, landing, COMMENT_FILES)
-    inputs = Inputs(spark, data_dir)
-    run(files.file_scoring(landed, _articles(inputs), _classifier(inputs), output, threshold), follow)
+    known, classifier = _articles_and_classifier(spark, data_dir, output)
+    run(files.file_scoring(landed, known, classifier, output, threshold), follow)
     return Table(spark, f"{output}/scored_file_comments").read()
 
 
@@ -73,8 +71,9 @@ def stream_weekly_ratios(
     follow: bool = False,
 ) -> DataFrame:
     """Keep a section's weekly emotion ratios current from a stream of raw comments."""
-    inputs, comments = Inputs(spark, data_dir), read_landing(spark, landing, NEWS_COMMENTS)
-    run(trends.weekly_ratios(comments, _articles(inputs), _classifier(inputs), output, section, threshold), follow)
+    comments = read_landing(spark, landing, NEWS_COMMENTS)
+    known, classifier = _articles_and_classifier(spark, data_dir, output)
+    run(trends.weekly_ratios(comments, known, classifier, output, section, threshold), follow)
     weeks = WeeklyRatioStore(spark, f"{output}/weekly_ratios").read(min_comments)
     return weeks.select("week_start", "total_comments", *emotions.COLUMNS)
 
@@ -84,7 +83,7 @@ def stream_daily_keywords(
 ) -> DataFrame:
     """Keep each day's top title words current from a stream of raw comments."""
     comments = read_landing(spark, landing, NEWS_COMMENTS)
-    run(trends.daily_keywords(comments, _articles(Inputs(spark, data_dir)), output), follow)
+    run(trends.daily_keywords(comments, staged_articles(Inputs(spark, data_dir), output), output), follow)
     return DailyKeywordStore(spark, f"{output}/daily_keywords").read()
 
 
@@ -99,16 +98,12 @@ def stream_anomaly_alerts(
     follow: bool = False,
 ) -> DataFrame:
     """Raise and withdraw alerts for abnormal weeks in every section and emotion; return the open ones."""
-    inputs, comments = Inputs(spark, data_dir), read_landing(spark, landing, NEWS_COMMENTS)
-    known, classifier = _articles(inputs), _classifier(inputs)
+    comments = read_landing(spark, landing, NEWS_COMMENTS)
+    known, classifier = _articles_and_classifier(spark, data_dir, output)
     run(trends.anomaly_alerts(comments, known, classifier, output, threshold, min_comments, alpha), follow)
     return Table(spark, f"{output}/open_alerts").read()
 
 
-def _articles(inputs: Inputs) -> DataFrame:
-    """The typed articles, cleaned once for all batches."""
-    return materialize(clean_articles(inputs.news_articles()).drop("url"))
-
-
-def _classifier(inputs: Inputs) -> TokenModel:
-    return TokenModel.from_table(inputs.emotion_model())
+def _articles_and_classifier(spark: SparkSession, data_dir: str, output: str) -> tuple[DataFrame, TokenModel]:
+    inputs = Inputs(spark, data_dir)
+    return staged_articles(inputs, output), TokenModel.from_table(inputs.emotion_model())
