@@ -130,6 +130,7 @@ OPTION_HELP = {
     "contamination": "share of the rows that the forest flags",
     "k": "length of each top list",
     "follow": "keep running instead of stopping when caught up",
+    "max_files": "most landed files to take in one batch",
 }
 
 

@@ -23,6 +23,7 @@ def is_marker(field: str) -> Column:
 
 def is_complete(fields: Iterable[str]) -> Column:
     """True if none of the named columns is null, empty or a missing marker; never null."""
+    # As SQL text this is one call into the JVM; ``isin`` would make one for each marker and field.
     tests = (f"{name} IS NOT NULL AND {name} NOT IN {MISSING_TEXTS}" for name in map(quoted, fields))
     return F.expr(" AND ".join(tests))
 

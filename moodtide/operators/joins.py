@@ -11,6 +11,7 @@ PIECES_PER_TASK = 4
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's ``autoBroadcastJoinThreshold``."""
+    # PySpark has no accessor for the estimate or for the parsed threshold, so both come from the JVM.
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 

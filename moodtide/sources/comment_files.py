@@ -1,11 +1,13 @@
 """Delivered comment CSV files, each checked and loaded on its own.
 
 Spark's CSV reader wants one header for all files and cannot reject a file as a whole. These files
-differ in column order, so each arrives as one row and is split by column expressions.
+differ in column order, so each arrives as one row and is split by column expressions. That suits
+any number of small files; for large ones, see :mod:`moodtide.sources.crawl_csv`.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from moodtide.functions.cleaning import MISSING_TEXTS, is_integer
 from moodtide.operators.records import typed_comment_fields
@@ -20,9 +22,8 @@ OK, BAD_HEADER, BAD_COUNT = "ok", "bad_header", "bad_count"
 REPORT_COLUMNS = ("file_name", "status", "has_section", "n_records", "n_incomplete", "n_bad_counts")
 
 
-def read_comment_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """One row per file of a folder, with ``file_name`` and ``body``; as a stream if asked."""
-    reader = spark.readStream if streaming else spark.read
+def read_comment_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """One row per file of a folder, with ``file_name`` and ``body``."""
     # Spark reports names as they stand in a URI, where a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return reader.text(folder, wholetext=True).select(name.alias("file_name"), F.col("value").alias("body"))

@@ -1,19 +1,35 @@
 """The two ends that all streaming jobs share."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from moodtide.sources.tables import Delivery
 
 
-def read_landing(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The Parquet files that land in a folder or below it, as a stream.
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in landed files.
 
-    A batch takes all files that have landed since the last one, so a delivery is not torn apart.
+    It stops once it has caught up, unless ``follow`` is set. A batch takes all files that have landed
+    since the last one, or the oldest ``max_files``, so that a large backlog is saved step by step.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+
+    follow: bool = False
+    max_files: int | None = None
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        reader = spark.readStream.option("recursiveFileLookup", True)
+        return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
+
+    def read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
+        """The Parquet files that land in a folder or below it, as a stream."""
+        return self.reader(spark).schema(schema).parquet(folder)
+
+    def run(self, writer: DataStreamWriter) -> None:
+        (writer if self.follow else writer.trigger(availableNow=True)).start().awaitTermination()
 
 
 def deliver_batches(stream: DataFrame, progress: str, apply: Callable[[DataFrame, Delivery], None]) -> DataStreamWriter:
@@ -21,8 +37,3 @@ def deliver_batches(stream: DataFrame, progress: str, apply: Callable[[DataFrame
     name = progress.rsplit("/", 1)[1]
     writer = stream.writeStream.option("checkpointLocation", progress)
     return writer.foreachBatch(lambda batch, number: apply(batch, Delivery(name, number)))
-
-
-def run(writer: DataStreamWriter, follow: bool = False) -> None:
-    """Process all that has arrived and stop or, with ``follow``, go on until the query is stopped."""
-    (writer if follow else writer.trigger(availableNow=True)).start().awaitTermination()

@@ -1,7 +1,8 @@
 """The streams as jobs over landing folders, in which raw records arrive as Parquet files.
 
 A job works off what has landed since its last run and returns its table as it then stands.
-With ``follow`` it keeps running instead. ``data_dir`` holds the fixed articles and the model.
+Its :class:`Pace` can keep it running instead. ``data_dir`` holds the fixed articles and the model.
+Comments may land in any order, but articles must land in the order in which they were crawled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +19,22 @@ from moodtide.sources.inputs import Inputs
 from moodtide.sources.schemas import COMMENT_FILES, NEWS_ARTICLES, NEWS_COMMENTS
 from moodtide.sources.tables import Table
 from moodtide.streaming import articles, files, trends
-from moodtide.streaming.connect import read_landing, run
+from moodtide.streaming.connect import Pace
 
 
-def stream_new_articles(spark: SparkSession, landing: str, output: str, follow: bool = False) -> DataFrame:
+def stream_new_articles(spark: SparkSession, landing: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Emit each article once, at its first complete crawl, from a stream of crawled rows."""
-    run(articles.new_articles(read_landing(spark, landing, NEWS_ARTICLES), output), follow)
+    pace.run(articles.new_articles(pace.read(spark, landing, NEWS_ARTICLES), output))
     return Table(spark, f"{output}/new_articles").read()
 
 
 def stream_comments_with_articles(
-    spark: SparkSession, article_landing: str, comment_landing: str, output: str, follow: bool = False
+    spark: SparkSession, article_landing: str, comment_landing: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Join a stream of comments to a stream of articles. A comment waits for its article, however long."""
-    raw_articles = read_landing(spark, article_landing, NEWS_ARTICLES)
-    raw_comments = read_landing(spark, comment_landing, NEWS_COMMENTS)
-    run(articles.comments_with_articles(raw_articles, raw_comments, output), follow)
+    raw_articles = pace.read(spark, article_landing, NEWS_ARTICLES)
+    raw_comments = pace.read(spark, comment_landing, NEWS_COMMENTS)
+    pace.run(articles.comments_with_articles(raw_articles, raw_comments, output))
     columns = ("comment_row", "article_id", "comment_date", "pub_datetime", "title", "section_code", "comment_week")
     return Table(spark, f"{output}/streamed_comments").read([articles.JOINED]).select(*columns)
 
@@ -45,18 +46,18 @@ def stream_file_scoring(
     output: str,
     threshold: float = COMMENT_THRESHOLD,
     plain_files: bool = False,
-    follow: bool = False,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Validate comment files as they land and score their comments.
 
     They land as rows with ``file_name`` and ``body`` or, with ``plain_files``, as the CSV files themselves.
     """
     if plain_files:
-        landed = read_comment_folder(spark, landing, streaming=True)
+        landed = read_comment_folder(pace.reader(spark), landing)
     else:
-        landed = read_landing(spark, landing, COMMENT_FILES)
+        landed = pace.read(spark, landing, COMMENT_FILES)
     known, classifier = _articles_and_classifier(spark, data_dir, output)
-    run(files.file_scoring(landed, known, classifier, output, threshold), follow)
+    pace.run(files.file_scoring(landed, known, classifier, output, threshold))
     return Table(spark, f"{output}/scored_file_comments").read()
 
 
@@ -68,22 +69,22 @@ def stream_weekly_ratios(
     section: str = POLITICS,
     threshold: float = COMMENT_THRESHOLD,
     min_comments: int = MIN_COMMENTS,
-    follow: bool = False,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep a section's weekly emotion ratios current from a stream of raw comments."""
-    comments = read_landing(spark, landing, NEWS_COMMENTS)
+    comments = pace.read(spark, landing, NEWS_COMMENTS)
     known, classifier = _articles_and_classifier(spark, data_dir, output)
-    run(trends.weekly_ratios(comments, known, classifier, output, section, threshold), follow)
+    pace.run(trends.weekly_ratios(comments, known, classifier, output, section, threshold))
     weeks = WeeklyRatioStore(spark, f"{output}/weekly_ratios").read(min_comments)
     return weeks.select("week_start", "total_comments", *emotions.COLUMNS)
 
 
 def stream_daily_keywords(
-    spark: SparkSession, data_dir: str, landing: str, output: str, follow: bool = False
+    spark: SparkSession, data_dir: str, landing: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each day's top title words current from a stream of raw comments."""
-    comments = read_landing(spark, landing, NEWS_COMMENTS)
-    run(trends.daily_keywords(comments, staged_articles(Inputs(spark, data_dir), output), output), follow)
+    comments = pace.read(spark, landing, NEWS_COMMENTS)
+    pace.run(trends.daily_keywords(comments, staged_articles(Inputs(spark, data_dir), output), output))
     return DailyKeywordStore(spark, f"{output}/daily_keywords").read()
 
 
@@ -95,12 +96,12 @@ def stream_anomaly_alerts(
     threshold: float = COMMENT_THRESHOLD,
     min_comments: int = MIN_COMMENTS,
     alpha: float = ALPHA,
-    follow: bool = False,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Raise and withdraw alerts for abnormal weeks in every section and emotion; return the open ones."""
-    comments = read_landing(spark, landing, NEWS_COMMENTS)
+    comments = pace.read(spark, landing, NEWS_COMMENTS)
     known, classifier = _articles_and_classifier(spark, data_dir, output)
-    run(trends.anomaly_alerts(comments, known, classifier, output, threshold, min_comments, alpha), follow)
+    pace.run(trends.anomaly_alerts(comments, known, classifier, output, threshold, min_comments, alpha))
     return Table(spark, f"{output}/open_alerts").read()
 
 

@@ -62,9 +62,11 @@ def test_an_unknown_emotion_is_a_usage_error(capsys):
     assert "choose one or more emotions" in capsys.readouterr().err
 
 
-def test_every_job_explains_itself(capsys):
-    parser = cli.build_parser()
+def test_every_job_explains_itself_and_is_listed(capsys):
+    parser, listing = cli.build_parser(), (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
     for job in cli.JOBS:
+        command = job.__name__.replace("_", "-")
         with pytest.raises(SystemExit):
-            parser.parse_args([job.__name__.replace("_", "-"), "--help"])
+            parser.parse_args([command, "--help"])
         assert job.__doc__.split()[0] in capsys.readouterr().out
+        assert f"`{command}`" in listing

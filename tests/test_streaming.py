@@ -1,6 +1,9 @@
 """Each stream ends up equal to its batch job, though it is stopped and killed along the way."""
 
+import os
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from moodtide.plans import ingest_sql, keywords_sql, ratios_sql
 from moodtide.sources.schemas import COMMENT_FILES, NEWS_ARTICLES, NEWS_COMMENTS
+from moodtide.sources.tables import Table
 from moodtide.streaming import jobs, jobs_sql
+from moodtide.streaming.connect import Pace
 from tests import brute_force, odd_data
 from tests.odd_data import ARTICLES, COMMENTS
 from tests.support import arrow_table, assert_same_rows, by_key, run_sql, stop_at_commit, stored
@@ -20,7 +25,8 @@ class Landing:
         self.path, self.schema = str(folder), schema
 
     def receive(self, records):
-        pq.write_table(arrow_table(records, self.schema), f"{self.path}/{uuid.uuid4()}.parquet")
+        pq.write_table(arrow_table(records, self.schema), f"{self.path}/.incoming")
+        os.rename(f"{self.path}/.incoming", f"{self.path}/{uuid.uuid4()}.parquet")
 
 
 @pytest.fixture
@@ -94,6 +100,23 @@ def test_late_comments_count_once(spark, odd_dir, comments, output, kill, stream
     assert_same_rows(job(), run_sql(odd_dir, statement))
 
 
+def test_a_backlog_is_worked_off_in_batches_and_the_stream_can_go_on(spark, articles, output):
+    for part in (ARTICLES[:5], ARTICLES[5:10]):
+        articles.receive(part)
+    assert jobs.stream_new_articles(spark, articles.path, output, Pace(max_files=1)).count() == 10
+    assert len(Table(spark, f"{output}/new_articles").live_folders()) == 2
+
+    with ThreadPoolExecutor() as threads:
+        following = threads.submit(jobs.stream_new_articles, spark, articles.path, output, Pace(follow=True))
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        articles.receive(ARTICLES[10:15])
+        query.processAllAvailable()
+        query.stop()
+    assert following.result().count() == 15
+
+
 def test_alerts_open_and_close_as_the_series_moves(spark, odd_dir, make_inputs, comments, output, kill):
     def job():
         return by_key(jobs.stream_anomaly_alerts(spark, odd_dir, comments.path, output), *key)
