@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.operators.joins import fits_broadcast, lookup_join
-from moodtide.operators.records import ARTICLE_VALUES, clean_articles, clean_comments, with_periods
 from moodtide.sources.inputs import Inputs
+from moodtide.sources.records import ARTICLE_VALUES, clean_articles, clean_comments, with_periods
 from moodtide.sources.schemas import REQUIRED_COMMENT_FIELDS
 from moodtide.sources.tables import Table
 

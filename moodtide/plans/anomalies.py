@@ -35,7 +35,7 @@ def weekly_forest_scores(spark: SparkSession, data_dir: str, analysis: Analysis
 def combined_emotion_anomalies(
     spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(emotions=("Anger", "Disgust"))
 ) -> DataFrame:
-    """The data of the anomaly chart: several emotions' summed ratio with the marks of both detectors."""
+    """Watch a blend of emotions: every week with their total ratio and each detector's verdict, ready to plot."""
     series = anomalies.flagged_series(section_weeks(spark, data_dir, analysis), analysis)
     marks = ("z_score", "is_z", "if_score", "is_if", "is_anomaly")
     return series.select("week_start", "series_name", *analysis.emotion_columns, "ratio", *marks)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from moodtide.functions.cleaning import is_marker, is_missing, utc_time
 from moodtide.functions.numbers import percent, total
 from moodtide.operators.crawl import Crawl
-from moodtide.operators.records import clean_articles, complete_crawls, has_all_fields, has_integer_votes
 from moodtide.sources.inputs import Inputs
+from moodtide.sources.records import clean_articles, complete_crawls, has_all_fields, has_integer_votes
 from moodtide.sources.schemas import ARTICLE_FIELDS, COMMENT_FIELDS
 
 # What can become of a raw comment, in the order of the cleaning steps.
@@ -65,7 +65,10 @@ def comment_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_article_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that were crawled more than once, and what keeping only the first crawl hides."""
+    """Check how much the crawls of one article disagree, since all other jobs see only the earliest.
+
+    ``loses_valid_time`` marks an article whose comments are dropped though a later crawl had a valid time.
+    """
     crawls = complete_crawls(Inputs(spark, data_dir).news_articles()).where("article_id IS NOT NULL")
     has_time = utc_time(F.col("pub_datetime")).isNotNull()
     per_article = crawls.groupBy("article_id").agg(

@@ -51,14 +51,14 @@ def checkpoint_validation_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkpoint_emotion_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall and F1 per emotion and on average for every saved epoch, on the validation split."""
+    """The full validation report of each checkpoint, to see which emotions gain or lose from epoch to epoch."""
     inputs = Inputs(spark, data_dir)
     counts = evaluate_checkpoints(inputs.model_checkpoints(), inputs.labelled_texts(), "validation")
     return metrics.report(counts).select("epoch", "report_line", *metrics.SCORES, "support")
 
 
 def threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors per emotion on the validation split, at each of the three thresholds in use."""
+    """What the thresholds 0.5, 0.7 and 0.8 trade: each emotion's hits, misses and false alarms in validation."""
     scored = _scored_split(Inputs(spark, data_dir), "validation")
     counts = metrics.evaluate(scored.select("*", each_threshold()), "threshold_pct", threshold="threshold")
     every_threshold = spark.range(1).select(each_threshold()).join(counts, "threshold_pct", "left")

@@ -12,10 +12,10 @@ from moodtide.models.scoring import Classifier, score_crawl
 from moodtide.models.token_model import TokenModel
 from moodtide.operators import keywords, ratios
 from moodtide.operators.crawl import Crawl
-from moodtide.operators.records import ARTICLE_VALUES, clean_articles, clean_comments, complete_crawls, earliest
 from moodtide.session import materialize
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
+from moodtide.sources.records import ARTICLE_VALUES, clean_articles, clean_comments, complete_crawls, earliest
 from moodtide.sources.tables import Delivery, Table, read_table
 
 

@@ -8,9 +8,9 @@ from moodtide.operators import keywords
 from moodtide.operators.crawl import Crawl
 from moodtide.operators.keywords import DAILY_WORDS, WEEKLY_WORDS
 from moodtide.operators.ranking import in_rank_order
-from moodtide.operators.records import clean_articles
 from moodtide.session import materialize
 from moodtide.sources.inputs import Inputs
+from moodtide.sources.records import clean_articles
 
 
 def title_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,10 @@ def weekly_keywords(
 
 
 def section_weekly_keywords(spark: SparkSession, data_dir: str, k: int = WEEKLY_WORDS) -> DataFrame:
-    """Each section's top title words per week, from full counts, and how many articles used them."""
+    """The topics of each section's week, which the largest section would drown out in a common list.
+
+    All occurrences count, and ``n_articles`` tells a broad topic from a single headline.
+    """
     article_weeks = Crawl.read(Inputs(spark, data_dir)).per_article(F.col("comment_week").alias("week_start"))
     occurrences = keywords.word_rows_marking_first(article_weeks, "title", "section_code", "week_start", "n_comments")
     counts = occurrences.groupBy("section_code", "week_start", "word").agg(

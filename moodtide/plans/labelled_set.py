@@ -61,7 +61,10 @@ def training_example_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fine labels, ranked by how often raters ticked them. The windows see one row per label."""
+    """The fine labels from the most used to the least, with their names and shares.
+
+    Ticks are counted first, so the windows see one row per label.
+    """
     inputs = Inputs(spark, data_dir)
     counts = labelled.label_instances(inputs.labelled_texts())
     return counts.join(inputs.source_labels(), "label_id", "left").select(
@@ -74,7 +77,7 @@ def label_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fine labels feed each emotion, and how many ticks the map excludes or silently misses."""
+    """Where the raters' ticks go under the label map, so that labels which it forgets do not vanish unseen."""
     inputs = Inputs(spark, data_dir)
     listed = inputs.source_labels().select(F.col("label_id").cast("int"))
     known = labelled.label_instances(inputs.labelled_texts()).join(listed, "label_id", "full")
@@ -125,19 +128,19 @@ def text_length_histogram(spark: SparkSession, data_dir: str, n_bins: int = 50)
 
 
 def labels_per_text_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Texts by their number of labels, before and after remapping."""
+    """How many texts carry one label, two labels and so on, counted in fine labels and in emotions."""
     counts = materialize(labelled.labels_per_text(Inputs(spark, data_dir).labelled_texts()))
     return distributions.fill_gaps(counts, ["label_set"], "n_labels", "n_texts")
 
 
 def label_count_histograms(spark: SparkSession, data_dir: str, n_bins: int = 20) -> DataFrame:
-    """Histograms of labels per text before and after remapping, each over its own range."""
+    """Equal-width bins of a text's number of fine labels and of emotions, for plotting one over the other."""
     counts = materialize(labelled.labels_per_text(Inputs(spark, data_dir).labelled_texts()))
     return distributions.equal_width_histogram(counts, ["label_set"], "n_labels", "n_texts", n_bins).drop("mean")
 
 
 def remap_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many texts each split loses by remapping, and how many emotions the others carry."""
+    """What is left to train and test on once texts without any of the eight emotions are gone."""
     n_emotions = F.nullifzero(F.size(labels.emotion_ids_of("labels")))
     counts = Inputs(spark, data_dir).labelled_texts().groupBy("split", n_emotions.alias("n_emotions")).count()
     n_original = F.expr("zeroifnull(sum(count))")
@@ -157,13 +160,16 @@ def remap_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emotion_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balance of the eight emotions in the remapped set."""
+    """How many labelled texts show each emotion, to spot those with too few examples to learn from."""
     shares = labelled.emotion_shares(labelled.remap(Inputs(spark, data_dir).labelled_texts()))
     return shares.select("emotion_id", labels.emotion_name("emotion_id").alias("emotion"), "n_texts", "share_pct")
 
 
 def top_emotion_combinations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The most frequent sets of emotions. Eight emotions allow 255 sets, which bounds the windows."""
+    """Which emotions go together: the sets that labelled texts carry most often.
+
+    Eight emotions allow 255 sets, which bounds the windows.
+    """
     remapped = labelled.remap(Inputs(spark, data_dir).labelled_texts())
     combinations = remapped.groupBy("emotion_ids").agg(F.count("*").alias("n_texts"))
     ranked = combinations.select(

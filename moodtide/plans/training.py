@@ -60,7 +60,10 @@ def publish_test_results(scored: DataFrame, output: str) -> DataFrame:
 def classifier_training(
     spark: SparkSession, data_dir: str, output: str | None = None, training: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
-    """Train the classifier, keep its best epoch, and predict the test split with the saved model."""
+    """Learn token weights from the labelled set and return their predictions for the held-out test texts.
+
+    Stores ``training_log``, the epoch that validated best as ``best_model``, and its ``test_report``.
+    """
     texts, output = Inputs(spark, data_dir).labelled_texts(), output_folder(spark, output)
     best = TokenModel.from_table(train(texts, output, training))
     return publish_test_results(best.with_logits(labelled.remap(texts, "test"), "text"), output)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from moodtide.functions.cleaning import MISSING_TEXTS, is_integer
-from moodtide.operators.records import typed_comment_fields
+from moodtide.sources.records import typed_comment_fields
 from moodtide.sources.schemas import REQUIRED_COMMENT_FIELDS, VOTE_FIELDS
 
 # A record runs to the next line end outside quotes, a field to the next comma outside quotes.

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moodtide.functions.cleaning import utc_time
-from moodtide.operators import records
 from moodtide.operators.crawl import JOINED_COLUMNS
 from moodtide.operators.joins import lookup_join
-from moodtide.operators.records import ARTICLE_VALUES
+from moodtide.sources import records
+from moodtide.sources.records import ARTICLE_VALUES
 from moodtide.sources.tables import Delivery, Table
 from moodtide.streaming.connect import deliver_batches
 

@@ -23,7 +23,7 @@ from moodtide.streaming.connect import Pace
 
 
 def stream_new_articles(spark: SparkSession, landing: str, output: str, pace: Pace = Pace()) -> DataFrame:
-    """Emit each article once, at its first complete crawl, from a stream of crawled rows."""
+    """Grow a list of distinct articles while the crawler runs and revisits them."""
     pace.run(articles.new_articles(pace.read(spark, landing, NEWS_ARTICLES), output))
     return Table(spark, f"{output}/new_articles").read()
 
@@ -31,7 +31,7 @@ def stream_new_articles(spark: SparkSession, landing: str, output: str, pace: Pa
 def stream_comments_with_articles(
     spark: SparkSession, article_landing: str, comment_landing: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Join a stream of comments to a stream of articles. A comment waits for its article, however long."""
+    """Pair up what the article crawler and the comment crawler deliver, whichever of them is ahead."""
     raw_articles = pace.read(spark, article_landing, NEWS_ARTICLES)
     raw_comments = pace.read(spark, comment_landing, NEWS_COMMENTS)
     pace.run(articles.comments_with_articles(raw_articles, raw_comments, output))
@@ -48,9 +48,9 @@ def stream_file_scoring(
     plain_files: bool = False,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Validate comment files as they land and score their comments.
+    """Label the comments of each incoming CSV file, and set broken files aside without stopping.
 
-    They land as rows with ``file_name`` and ``body`` or, with ``plain_files``, as the CSV files themselves.
+    Files land as rows with ``file_name`` and ``body`` or, with ``plain_files``, as the CSV files themselves.
     """
     if plain_files:
         landed = read_comment_folder(pace.reader(spark), landing)
@@ -71,7 +71,7 @@ def stream_weekly_ratios(
     min_comments: int = MIN_COMMENTS,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep a section's weekly emotion ratios current from a stream of raw comments."""
+    """Fold incoming comments into a section's weekly ratios, however old the week in which they were written."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
     known, classifier = _articles_and_classifier(spark, data_dir, output)
     pace.run(trends.weekly_ratios(comments, known, classifier, output, section, threshold))
@@ -82,7 +82,7 @@ def stream_weekly_ratios(
 def stream_daily_keywords(
     spark: SparkSession, data_dir: str, landing: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each day's top title words current from a stream of raw comments."""
+    """Fold incoming comments into the daily keyword lists, so that a rising topic shows as it rises."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
     pace.run(trends.daily_keywords(comments, staged_articles(Inputs(spark, data_dir), output), output))
     return DailyKeywordStore(spark, f"{output}/daily_keywords").read()
@@ -98,7 +98,7 @@ def stream_anomaly_alerts(
     alpha: float = ALPHA,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Raise and withdraw alerts for abnormal weeks in every section and emotion; return the open ones."""
+    """Watch all sections and emotions while comments arrive, and return the weeks that now stand out."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
     known, classifier = _articles_and_classifier(spark, data_dir, output)
     pace.run(trends.anomaly_alerts(comments, known, classifier, output, threshold, min_comments, alpha))

@@ -15,10 +15,10 @@ from moodtide.operators import anomalies
 from moodtide.operators.anomalies import POLITICS
 from moodtide.operators.crawl import Crawl
 from moodtide.operators.ratios import MIN_COMMENTS
-from moodtide.operators.records import clean_comments
 from moodtide.operators.zscore import ALPHA
 from moodtide.plans.incremental import DailyKeywordStore, WeeklyRatioStore
 from moodtide.session import materialize
+from moodtide.sources.records import clean_comments
 from moodtide.sources.tables import Delivery, Table
 from moodtide.streaming.connect import deliver_batches
 
