@@ -48,7 +48,8 @@ def read_crawl(spark: SparkSession, path: str, required: Sequence[str], row_colu
     it is read from the files if they have it, and otherwise follows file name and position, with gaps.
     """
     lines = spark.read.text(path, lineSep="\n")
-    first_line, file_size = lines.select("value", "_metadata.file_size").first() or ("", 0)
+    file_tops = lines.where("_metadata.file_block_start = 0")
+    first_line, file_size = file_tops.select("value", "_metadata.file_size").first() or ("", 0)
     header = next(csv.reader([first_line]))
     absent = [name for name in required if name not in header]
     if absent:
