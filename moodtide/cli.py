@@ -131,6 +131,7 @@ OPTION_HELP = {
     "k": "length of each top list",
     "follow": "keep running instead of stopping when caught up",
     "max_files": "most landed files to take in one batch",
+    "partitions": "partitions of the stream's shuffles and state, instead of one per core",
 }
 
 

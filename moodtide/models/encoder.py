@@ -18,7 +18,7 @@ from moodtide import emotions
 from moodtide.functions.text import MAX_TOKENS
 from moodtide.models import batches
 from moodtide.models.token_model import FEATURE_PREFIX, TokenModel, feature_tokens
-from moodtide.session import shared_folder, shuffle_partitions
+from moodtide.session import shared_folder
 from moodtide.sources import files
 from moodtide.sources.schemas import WEIGHT_COLUMNS
 
@@ -53,7 +53,7 @@ class Encoder:
                 features = self._run(network, [encoding.ids for encoding in encodings])
                 yield pa.StructArray.from_arrays([tokens, batches.to_lists(features)], ["tokens", "features"])
 
-        dealt = rows.repartition(shuffle_partitions(rows.sparkSession))
+        dealt = rows.hint("rebalance")
         return dealt.withColumn("_encoded", encode_texts(text_column)).select(*rows.columns, "_encoded.*")
 
     def _load(self):

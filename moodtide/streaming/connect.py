@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from moodtide.session import SHUFFLE_PARTITIONS
 from moodtide.sources.tables import Delivery
 
 
@@ -15,10 +16,14 @@ class Pace:
 
     It stops once it has caught up, unless ``follow`` is set. A batch takes all files that have landed
     since the last one, or the oldest ``max_files``, so that a large backlog is saved step by step.
+
+    Every batch pays for each of the stream's shuffle and state ``partitions``, so there is one per core
+    unless told otherwise. Spark fixes that number at a stream's first run.
     """
 
     follow: bool = False
     max_files: int | None = None
+    partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream.option("recursiveFileLookup", True)
@@ -28,8 +33,15 @@ class Pace:
         """The Parquet files that land in a folder or below it, as a stream."""
         return self.reader(spark).schema(schema).parquet(folder)
 
-    def run(self, writer: DataStreamWriter) -> None:
-        (writer if self.follow else writer.trigger(availableNow=True)).start().awaitTermination()
+    def run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
+        # A query takes a copy of the session's settings when it starts.
+        for_batch_jobs = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or spark.sparkContext.defaultParallelism)
+        try:
+            query = (writer if self.follow else writer.trigger(availableNow=True)).start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, for_batch_jobs)
+        query.awaitTermination()
 
 
 def deliver_batches(stream: DataFrame, progress: str, apply: Callable[[DataFrame, Delivery], None]) -> DataStreamWriter:

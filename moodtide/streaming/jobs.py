@@ -24,7 +24,7 @@ from moodtide.streaming.connect import Pace
 
 def stream_new_articles(spark: SparkSession, landing: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Grow a list of distinct articles while the crawler runs and revisits them."""
-    pace.run(articles.new_articles(pace.read(spark, landing, NEWS_ARTICLES), output))
+    pace.run(spark, articles.new_articles(pace.read(spark, landing, NEWS_ARTICLES), output))
     return Table(spark, f"{output}/new_articles").read()
 
 
@@ -34,7 +34,7 @@ def stream_comments_with_articles(
     """Pair up what the article crawler and the comment crawler deliver, whichever of them is ahead."""
     raw_articles = pace.read(spark, article_landing, NEWS_ARTICLES)
     raw_comments = pace.read(spark, comment_landing, NEWS_COMMENTS)
-    pace.run(articles.comments_with_articles(raw_articles, raw_comments, output))
+    pace.run(spark, articles.comments_with_articles(raw_articles, raw_comments, output))
     columns = ("comment_row", "article_id", "comment_date", "pub_datetime", "title", "section_code", "comment_week")
     return Table(spark, f"{output}/streamed_comments").read([articles.JOINED]).select(*columns)
 
@@ -57,7 +57,7 @@ def stream_file_scoring(
     else:
         landed = pace.read(spark, landing, COMMENT_FILES)
     known, classifier = _articles_and_classifier(spark, data_dir, output)
-    pace.run(files.file_scoring(landed, known, classifier, output, threshold))
+    pace.run(spark, files.file_scoring(landed, known, classifier, output, threshold))
     return Table(spark, f"{output}/scored_file_comments").read()
 
 
@@ -74,7 +74,7 @@ def stream_weekly_ratios(
     """Fold incoming comments into a section's weekly ratios, however old the week in which they were written."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
     known, classifier = _articles_and_classifier(spark, data_dir, output)
-    pace.run(trends.weekly_ratios(comments, known, classifier, output, section, threshold))
+    pace.run(spark, trends.weekly_ratios(comments, known, classifier, output, section, threshold))
     weeks = WeeklyRatioStore(spark, f"{output}/weekly_ratios").read(min_comments)
     return weeks.select("week_start", "total_comments", *emotions.COLUMNS)
 
@@ -84,7 +84,7 @@ def stream_daily_keywords(
 ) -> DataFrame:
     """Fold incoming comments into the daily keyword lists, so that a rising topic shows as it rises."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
-    pace.run(trends.daily_keywords(comments, staged_articles(Inputs(spark, data_dir), output), output))
+    pace.run(spark, trends.daily_keywords(comments, staged_articles(Inputs(spark, data_dir), output), output))
     return DailyKeywordStore(spark, f"{output}/daily_keywords").read()
 
 
@@ -101,7 +101,7 @@ def stream_anomaly_alerts(
     """Watch all sections and emotions while comments arrive, and return the weeks that now stand out."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
     known, classifier = _articles_and_classifier(spark, data_dir, output)
-    pace.run(trends.anomaly_alerts(comments, known, classifier, output, threshold, min_comments, alpha))
+    pace.run(spark, trends.anomaly_alerts(comments, known, classifier, output, threshold, min_comments, alpha))
     return Table(spark, f"{output}/open_alerts").read()
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodtide.plans import ingest_sql, keywords_sql, ratios_sql
+from moodtide.session import shuffle_partitions
 from moodtide.sources.schemas import COMMENT_FILES, NEWS_ARTICLES, NEWS_COMMENTS
 from moodtide.sources.tables import Table
 from moodtide.streaming import jobs, jobs_sql
@@ -103,8 +104,10 @@ def test_late_comments_count_once(spark, odd_dir, comments, output, kill, stream
 def test_a_backlog_is_worked_off_in_batches_and_the_stream_can_go_on(spark, articles, output):
     for part in (ARTICLES[:5], ARTICLES[5:10]):
         articles.receive(part)
-    assert jobs.stream_new_articles(spark, articles.path, output, Pace(max_files=1)).count() == 10
+    assert jobs.stream_new_articles(spark, articles.path, output, Pace(max_files=1, partitions=3)).count() == 10
     assert len(Table(spark, f"{output}/new_articles").live_folders()) == 2
+    (state,) = spark.read.format("state-metadata").load(f"{output}/progress/new_articles").collect()
+    assert (state.numPartitions, shuffle_partitions(spark)) == (3, 8)
 
     with ThreadPoolExecutor() as threads:
         following = threads.submit(jobs.stream_new_articles, spark, articles.path, output, Pace(follow=True))
