@@ -1,5 +1,7 @@
 """Joining a huge, skewed table to a table with one row per key."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from moodtide.session import shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 PIECES_PER_TASK = 4
+KEY_FILTER_WORDS = 1 << 18
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -43,6 +46,37 @@ def lookup_join(
     return salted.drop("_pieces").join(repeated.drop("_pieces"), [key, "_salt"], how).drop("_salt")
 
 
+def may_match(keys: DataFrame, key: str) -> Column:
+    """A test on the column ``key`` that holds for every value it has in ``keys``, and for few others.
+
+    It saves rows that cannot match the trip through an exact join. The keys' hashes are marked in a bitmap
+    of 2 MiB however many there are; as it fills up, more rows take that trip, and none is ever lost.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(KEY_FILTER_WORDS)).cast("int")
+    bit = F.pmod(hashed, F.lit(64)).cast("int")
+    marks = keys.select(word.alias("word"), bit.alias("bit"))
+    filled = marks.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    bitmap = np.zeros(KEY_FILTER_WORDS, np.int64)
+    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    one_row = pa.table({"bitmap": pa.ListArray.from_arrays([0, len(bitmap)], bitmap)})
+    return F.getbit(F.get(keys.sparkSession.createDataFrame(one_row).scalar(), word), bit) == 1
+
+
+def sparse_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide ``facts`` to a ``lookup`` table that matches few of them, without shuffling the others.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Both sides may be read twice.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    suspect = may_match(lookup, key)
+    joined = facts.where(suspect).join(lookup, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(facts.where(~suspect), allowMissingColumns=True)
+
+
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """The keys that would fill more than a quarter of a task, with the ``_pieces`` to cut each into.
 
