@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.llm import arrays, bpe
+from moodtide.llm.decontamination import find_leaks
 from moodtide.llm.embedding_dedup import embedding_components
+from moodtide.llm.html_extraction import extract_main_text, labelled_pages, main_text, train_extractor
 from moodtide.llm.jaccard import JaccardSettings, jaccard_components
+from moodtide.llm.language import declared_language, identify_languages, train_language_model
 from moodtide.llm.repeats import remove_repeats
 from moodtide.llm.secrets import DETECTORS, scan_secrets
 from moodtide.llm.token_counts import count_tokens
@@ -82,6 +85,11 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_components(corpus_table(spark, data_dir, "embeddings"))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, without menus, adverts, comments and other clutter."""
+    return extract_main_text(corpus_table(spark, data_dir, "pages"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each document loses to repeats of 400 bytes or more, with a digest of what is left."""
     return remove_repeats(corpus_table(spark, data_dir, "documents")).select(
@@ -93,6 +101,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every document and every page. A row has a ``doc_id`` or a ``page_id``.
+
+    Documents bring their source as their host. Pages bring their URL and the language their markup declares.
+    The documents' ``lang`` labels only train the text model.
+    """
+    documents, pages = (corpus_table(spark, data_dir, name) for name in ("documents", "pages"))
+    articles = pages.select(
+        "page_id",
+        main_text("html", train_extractor(labelled_pages(pages))).alias("text"),
+        F.col("url").alias("address"),
+        declared_language("html").alias("declared"),
+    )
+    texts = documents.select("doc_id", "text", F.col("source").alias("address"))
+    everything = texts.unionByName(articles, allowMissingColumns=True)
+    return identify_languages(everything, train_language_model(documents), ("doc_id", "page_id"), "address", "declared")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
 
@@ -113,3 +139,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules or, where none fits, by the words in its URL."""
     return judge_urls(corpus_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag every document that holds a benchmark item, and name the item that it holds most completely."""
+    found = find_leaks(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    worst = F.get("leaks", 0)
+    return found.select(
+        "doc_id",
+        worst.isNotNull().alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        worst["item_id"].alias("item_id"),
+        F.coalesce(worst["share"], F.lit(0.0)).alias("share"),
+    )
