@@ -141,10 +141,11 @@ class _BlockParser(HTMLParser):
         self.n_containers = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in BLOCK_TAGS and not self.stack[-1][1].unseen:
-            self.end_block()
+        if tag in BLOCK_TAGS:
             while (leaf := self.stack[-1][1].leaf) == "p" or leaf in IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(leaf)
+            if not self.stack[-1][1].unseen:
+                self.end_block()
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID_TAGS:
@@ -172,7 +173,7 @@ class _BlockParser(HTMLParser):
 
     def _entered(self, tag: str, attributes: dict[str, str | None]) -> Context:
         leaf, ancestors, regions, container, in_link, unseen = self.stack[-1][1]
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS or tag in UNSEEN_TAGS:
             leaf, ancestors = tag, ancestors | {tag}
         if tag in CONTAINER_TAGS:
             container = self.n_containers = self.n_containers + 1
