@@ -109,7 +109,7 @@ def decoded(ids: Column | str, ranks: Ranks) -> Column:
 
     def decode_lists(lists: pa.Array) -> pa.Array:
         values, offsets = arrays.flat_values(lists)
-        tokens = token_bytes.value.take(values)
+        tokens = token_bytes.value.take(pa.array(values, mask=(values < 0) | (values >= len(token_bytes.value))))
         if tokens.null_count:
             raise ValueError("a token id is not in the vocabulary")
         data, token_offsets = arrays.flat_bytes(tokens)
