@@ -11,19 +11,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide import emotions
 from moodtide.functions.text import MAX_TOKENS
 from moodtide.models import batches
-from moodtide.models.token_model import FEATURE_PREFIX, TokenModel, feature_tokens
-from moodtide.session import shared_folder
+from moodtide.models.token_model import BIAS, TokenModel
+from moodtide.session import materialize, shared_folder, small_frame
 from moodtide.sources import files
-from moodtide.sources.schemas import WEIGHT_COLUMNS
+from moodtide.sources.schemas import EMOTION_MODEL
 
 INFERENCE_BATCH_SIZE = 32
 MAX_FEATURES = 16_384
+# The bias of an emotion that all train texts have, or none.
+CERTAIN_LOGIT = 20.0
 PROVIDERS = ("CUDAExecutionProvider", "CPUExecutionProvider")
 
 
@@ -35,26 +39,24 @@ class Encoder:
     ):
         self.tokenizer_file = _ship(spark, f"{folder}/tokenizer.json")
         self.network_file = _ship(spark, f"{folder}/model.onnx")
+        self.fingerprint = f"{files.fingerprint(spark, f'{folder}/model.onnx')} {max_tokens}"
         self.max_tokens = max_tokens
         self.batch_size = batch_size
 
     def encode(self, rows: DataFrame, text_column: str) -> DataFrame:
-        """Add each text's subword ``tokens`` and the network's output as ``features``.
+        """Add the network's output for each text as ``features``.
 
         A network costs far more than a shuffle, so the texts are first dealt out evenly over all tasks.
         """
 
-        @F.arrow_udf("tokens array<string>, features array<float>")
+        @F.arrow_udf("array<float>")
         def encode_texts(stream: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer, network = self._load()
             for texts in stream:
-                encodings = [tokenizer.encode(text or "") for text in texts.to_pylist()]
-                tokens = pa.array([encoding.tokens for encoding in encodings], pa.list_(pa.string()))
-                features = self._run(network, [encoding.ids for encoding in encodings])
-                yield pa.StructArray.from_arrays([tokens, batches.to_lists(features)], ["tokens", "features"])
+                id_lists = [tokenizer.encode(text or "").ids for text in texts.to_pylist()]
+                yield batches.to_lists(self._run(network, id_lists))
 
-        dealt = rows.hint("rebalance")
-        return dealt.withColumn("_encoded", encode_texts(text_column)).select(*rows.columns, "_encoded.*")
+        return rows.hint("rebalance").withColumn("features", encode_texts(text_column))
 
     def _load(self):
         import onnxruntime
@@ -90,34 +92,58 @@ class Encoder:
 class EncoderClassifier:
     """An encoder with a trained ``head``, or without one if the network itself ends in eight logits.
 
-    A head has the layout of a token-weight model: a row per subword, and one per encoder feature.
+    A head has the layout of a token-weight model: the bias, and a row per encoder feature.
     """
 
     def __init__(self, encoder: Encoder, head: DataFrame | None = None):
         self.encoder = encoder
         self.head = head
 
-    def with_logits(self, rows: DataFrame, text_column: str) -> DataFrame:
-        encoded = self.encoder.encode(rows, text_column)
-        if self.head is not None:
-            return with_head_logits(encoded, self.head).drop("tokens", "features")
-        logits = F.when(F.size("features") == emotions.COUNT, F.col("features").cast("array<double>")).otherwise(
-            F.raise_error("the network does not end in one logit per emotion, so it needs a head")
-        )
-        return encoded.withColumn("logits", logits).drop("tokens", "features")
-
+    def fingerprint(self) -> str:
+        head = "" if self.head is None else TokenModel.from_table(self.head).fingerprint()
+        return f"{self.encoder.fingerprint} {head}"
 
-def with_head_logits(encoded: DataFrame, head: DataFrame) -> DataFrame:
-    """Add ``logits`` to encoded texts: a linear map of their features plus the weights of their subwords."""
-    rows = head.where(F.col("token").startswith(FEATURE_PREFIX)).limit(MAX_FEATURES).toPandas()
-    matrix = rows.set_index("token").loc[feature_tokens(len(rows)), list(WEIGHT_COLUMNS)].to_numpy()
+    def with_logits(self, rows: DataFrame, text_column: str) -> DataFrame:
+        if self.head is None:
+            needs_head = F.raise_error("the network does not end in one logit per emotion, so it needs a head")
+            as_given = F.col("features").cast("array<double>")
+            logits = F.when(F.size("features") == emotions.COUNT, as_given).otherwise(needs_head)
+        else:
+            logits = _head_logits(self.head)
+        return self.encoder.encode(rows, text_column).withColumn("logits", logits).drop("features")
+
+
+def fit_head(encoded: DataFrame, weight_decay: float) -> DataFrame:
+    """A head from one logistic regression per emotion, over rows with ``features`` and ``emotion_ids``."""
+    examples = materialize(encoded.select(array_to_vector(F.col("features")).alias("features"), "emotion_ids"))
+    if examples.isEmpty():
+        raise ValueError("there are no labelled texts to train a head on")
+    columns = []
+    for emotion_id in emotions.IDS:
+        labelled = examples.withColumn("label", F.array_contains("emotion_ids", emotion_id).cast("double"))
+        fit = LogisticRegression(regParam=weight_decay).fit(labelled)
+        columns.append([*fit.coefficients.toArray(), np.clip(fit.intercept, -CERTAIN_LOGIT, CERTAIN_LOGIT)])
+    return small_frame(encoded.sparkSession, zip(_row_names(len(columns[0]) - 1), *columns), EMOTION_MODEL)
+
+
+def _row_names(n_features: int) -> list[str]:
+    return [*(f"<feature {i}>" for i in range(n_features)), BIAS]
+
+
+def _head_logits(head: DataFrame) -> Column:
+    n_features = head.count() - 1
+    if n_features > MAX_FEATURES:
+        raise ValueError(f"a head may have {MAX_FEATURES} features, but this one has {n_features}")
+    weights = {token: values for token, *values in head.collect()}
+    if weights.keys() != set(_row_names(n_features)):
+        raise ValueError("the weight table is not the head of an encoder")
+    matrix = np.array([weights[name] for name in _row_names(n_features)])
 
     @F.arrow_udf("array<double>")
     def feature_logits(features: pa.Array) -> pa.Array:
-        return batches.to_lists(batches.to_matrix(features) @ matrix)
+        return batches.to_lists(batches.to_matrix(features) @ matrix[:-1] + matrix[-1])
 
-    scored = TokenModel.from_table(head).with_token_logits(encoded)
-    return scored.withColumn("logits", F.zip_with("logits", feature_logits("features"), F.try_add))
+    return feature_logits("features")
 
 
 def _ship(spark: SparkSession, path: str) -> str:

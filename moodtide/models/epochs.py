@@ -1,72 +1,56 @@
-"""Training by epochs. Examples and weights are tables throughout, so neither has a size limit."""
+"""Training by epochs. Examples and weights are tables throughout, so neither has a size limit.
+
+Examples stay where they are, and only sums per token are shuffled. Every step rests on sums over all
+examples, so the model does not depend on how they are split among tasks.
+"""
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.functions.labels import emotion_array
-from moodtide.models import batches
-from moodtide.models.token_model import BIAS, TokenModel, feature_tokens
-from moodtide.session import materialize
-from moodtide.sources.schemas import EMOTION_MODEL, WEIGHT_COLUMNS
+from moodtide import emotions
+from moodtide.functions.labels import emotion_array, for_each_emotion
+from moodtide.functions.scores import probabilities
+from moodtide.models.token_model import BIAS, TokenModel
+from moodtide.session import materialize, small_frame
+from moodtide.sources.schemas import WEIGHT_COLUMNS
 
 WEIGHT_DECAY = 0.01
 
-# Adam's usual decay rates. The large epsilon keeps tokens that were seen once or twice from moving far.
-BETA_1, BETA_2, EPSILON = 0.9, 0.999, 0.01
+# How much of a proposed step to take. Tokens that come together all answer the same error, so a full one may overshoot.
+STEP_SHARES = (0.0, *(2.0**power for power in range(-7, 2)))
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Learning rates fall as 1 / epoch. The last two settings apply only to an encoder's features."""
+    """``damping`` is added to each token's curvature, so that a token in only a few texts cannot move far."""
 
     epochs: int = 3
-    batch_size: int = 16
-    learning_rate: float = 0.1
     weight_decay: float = WEIGHT_DECAY
-    shard_size: int = 8192
-    seed: int = 42
-    feature_learning_rate: float = 0.002
-    dropout: float = 0.3
+    damping: float = 4.0
 
 
 def train_epochs(examples: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Iterator[DataFrame]:
-    """Yield the weights after each epoch over rows with ``text_id``, ``tokens`` and ``target``.
+    """Yield the weights after each epoch over rows with ``tokens`` and ``target``.
 
-    This is iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010). Examples are dealt into
-    shards of about ``shard_size``. In an epoch each shard receives the weights of its own tokens and
-    runs mini-batch AdamW over its examples; the shards' changes are then averaged per token.
-    If the rows have an array of ``features``, each of those gets weights too.
+    In an epoch every token proposes the Newton step that would be best if it moved alone. Each emotion then
+    takes the share of all proposals that lowers its loss most, and the weights other than the bias decay.
     """
-    if "features" not in examples.columns:
-        examples = examples.withColumn("features", F.array().cast("array<float>"))
-    n_examples, n_features, n_positive = examples.agg(
-        F.count("*"), F.max(F.size("features")), emotion_array("count_if(target[{id}] > 0)")
-    ).first()
-    n_shards = max(1, math.ceil(n_examples / settings.shard_size))
-    in_every_text = [*feature_tokens(n_features or 0), BIAS]
-
-    log_odds = (math.log((n + 1) / (n_examples - n + 1)) for n in n_positive)
-    weights = examples.sparkSession.range(0, 1, numPartitions=1).select(*map(F.lit, (BIAS, *log_odds)))
-    weights = weights.toDF("token", *WEIGHT_COLUMNS)
-
-    shard = F.pmod(F.xxhash64("text_id"), n_shards)
-    shards = examples.select("text_id", "tokens", "features", "target", shard.alias("shard")).groupBy("shard")
-    needed = F.explode(F.concat("tokens", F.lit(in_every_text)))
-    shard_tokens = materialize(examples.select(shard.alias("shard"), needed.alias("token")).distinct())
-    for epoch in range(1, settings.epochs + 1):
-        starts = shard_tokens.join(weights, "token", "left").fillna(0.0, list(WEIGHT_COLUMNS))
-        trainer = _shard_trainer(settings, epoch, n_shards, in_every_text)
-        changes = shards.cogroup(starts.groupBy("shard")).applyInArrow(trainer, EMOTION_MODEL)
-        summed = (F.sum(name).alias(name) for name in WEIGHT_COLUMNS)
-        weights = materialize(weights.union(changes).groupBy("token").agg(*summed))
-        yield weights
+    n_examples, n_positive = examples.agg(F.count("*"), emotion_array("count_if(target[{id}] > 0)")).first()
+    log_odds = [math.log((n + 1) / (n_examples - n + 1)) for n in n_positive]
+    model = TokenModel(small_frame(examples.sparkSession, [(BIAS, log_odds)], "token string, weights array<double>"))
+    kept = F.when(F.col("token") == BIAS, 1.0).otherwise(1 - settings.weight_decay)
+    for _ in range(settings.epochs):
+        proposed = _with_newton_steps(model, examples, settings.damping)
+        moved = (
+            kept * (F.get("weights", i) + share * F.get("weights", emotions.COUNT + i))
+            for i, share in enumerate(_best_shares(proposed, examples))
+        )
+        model = TokenModel(proposed.vectors.select("token", F.array(*moved).alias("weights")))
+        yield model.to_table()
 
 
 def full_batch_epoch(
@@ -82,47 +66,25 @@ def full_batch_epoch(
     return weights.join(gradients, "token", "left").select("token", *stepped)
 
 
-def _shard_trainer(settings: TrainingSettings, epoch: int, n_shards: int, in_every_text: list[str]):
-    def train_shard(examples: pa.Table, start: pa.Table) -> pa.Table:
-        """One pass of AdamW. Returns this shard's part of the mean change of each weight."""
-        start = start.sort_by("token")
-        vocabulary = pd.Index(start["token"].to_numpy())
-        dense_ids = vocabulary.get_indexer(in_every_text)
-        rates = np.full((len(vocabulary), 1), settings.learning_rate / epoch)
-        rates[dense_ids[:-1]] = settings.feature_learning_rate / epoch
-
-        initial = np.column_stack([start[name].to_numpy() for name in WEIGHT_COLUMNS])
-        state = np.stack([initial, np.zeros_like(initial), np.zeros_like(initial)])
-        mini_batches = _mini_batches(examples, vocabulary, dense_ids, settings, epoch)
-        for step, (ids, inputs, target) in enumerate(mini_batches, start=1):
-            weights, mean, variance = in_play = state.take(ids, axis=1)
-            gradient = inputs.T @ (batches.sigmoid(inputs @ weights) - target) / len(target)
-            mean += (1 - BETA_1) * (gradient - mean)
-            variance += (1 - BETA_2) * (gradient**2 - variance)
-            direction = mean / (1 - BETA_1**step) / (np.sqrt(variance / (1 - BETA_2**step)) + EPSILON)
-            weights -= rates[ids] * (direction + settings.weight_decay * weights)
-            state[:, ids] = in_play
-        return pa.table([start["token"], *((state[0] - initial) / n_shards).T], ["token", *WEIGHT_COLUMNS])
-
-    return train_shard
-
-
-def _mini_batches(
-    examples: pa.Table, vocabulary: pd.Index, dense_ids: np.ndarray, settings: TrainingSettings, epoch: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Shuffled batches as: the ids of the weights in play, a text x weight matrix of inputs, the targets."""
-    random = np.random.default_rng([settings.seed, epoch])
-    examples = examples.sort_by("text_id").take(random.permutation(len(examples)))
-    tokens = examples["tokens"].combine_chunks()
-    token_ids, rows = batches.token_ids(tokens, vocabulary), batches.row_numbers(tokens)
-    targets, features = batches.to_matrix(examples["target"]), batches.to_matrix(examples["features"])
-    kept = (random.random(features.shape) >= settings.dropout) / (1 - settings.dropout)
-    dense = np.column_stack([features * kept, np.ones(len(examples))])
-
-    for first in range(0, len(examples), settings.batch_size):
-        batch = slice(first, first + settings.batch_size)
-        span = slice(*np.searchsorted(rows, [batch.start, batch.stop]))
-        ids, columns = np.unique(token_ids[span], return_inverse=True)
-        counts = np.zeros((len(targets[batch]), len(ids)))
-        np.add.at(counts, (rows[span] - first, columns), 1)
-        yield np.append(ids, dense_ids), np.hstack([counts, dense[batch]]), targets[batch]
+def _with_newton_steps(model: TokenModel, examples: DataFrame, damping: float) -> TokenModel:
+    """Each token's eight weights, followed by the eight changes that it proposes."""
+    scored = model.with_token_logits(examples).withColumn("p", probabilities("logits"))
+    occurrences = scored.selectExpr(
+        "tokens",
+        *for_each_emotion("target[{id}] - p[{id}] AS error_{id}"),
+        *for_each_emotion("p[{id}] * (1 - p[{id}]) AS curvature_{id}"),
+    ).withColumn("token", F.explode(F.array_append("tokens", BIAS)))
+    step = emotion_array(f"sum(error_{{id}}) / (sum(curvature_{{id}}) + double({damping}))")
+    both = occurrences.groupBy("token").agg(step.alias("steps")).join(model.vectors, "token", "full")
+    halves = (F.coalesce(name, emotion_array("0D")) for name in ("weights", "steps"))
+    return TokenModel(materialize(both.select("token", F.concat(*halves).alias("weights"))), 2 * emotions.COUNT)
+
+
+def _best_shares(proposed: TokenModel, examples: DataFrame) -> list[float]:
+    """For each emotion the share with the lowest cross-entropy. Logits are linear in it, so one pass tries all."""
+    trials = proposed.with_token_logits(examples).withColumn("share", F.explode(F.lit(list(STEP_SHARES))))
+    logit = f"logits[{{id}}] + share * logits[{emotions.COUNT} + {{id}}]"
+    margins = trials.selectExpr("share", *for_each_emotion(f"(1 - 2 * target[{{id}}]) * ({logit}) AS wrong_by_{{id}}"))
+    loss = emotion_array("sum(greatest(wrong_by_{id}, 0) + log1p(exp(-abs(wrong_by_{id}))))")
+    losses = dict(sorted(margins.groupBy("share").agg(loss).collect()))
+    return [min(losses, key=lambda share: losses[share][i], default=0.0) for i in emotions.IDS]

@@ -1,10 +1,13 @@
 """Loading a saved classifier of either kind."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 from moodtide.models.encoder import Encoder, EncoderClassifier
 from moodtide.models.scoring import Classifier
 from moodtide.models.token_model import TokenModel
+from moodtide.sources.inputs import Inputs
 from moodtide.sources.schemas import EMOTION_MODEL
 from moodtide.sources.tables import read_table
 
@@ -12,10 +15,22 @@ from moodtide.sources.tables import read_table
 def load_classifier(spark: SparkSession, model: str | None = None, encoder: str | None = None) -> Classifier:
     """The classifier made of the weight table ``model``, the folder ``encoder``, or both.
 
-    A table alone holds token weights. With an encoder it is the head that fine-tuning saved.
+    A table alone holds token weights. With an encoder it is the head that head training saved.
     An encoder alone must itself end in eight logits.
     """
     if not model and not encoder:
         raise ValueError("name a model, an encoder or both")
     weights = read_table(spark, model, EMOTION_MODEL) if model else None
     return EncoderClassifier(Encoder(spark, encoder), weights) if encoder else TokenModel.from_table(weights)
+
+
+@dataclass(frozen=True)
+class SavedClassifier:
+    """Where a job finds its classifier, as for :func:`load_classifier`. Without either it is the data folder's."""
+
+    model: str | None = None
+    encoder: str | None = None
+
+    def load(self, inputs: Inputs) -> Classifier:
+        model = self.model if self.model or self.encoder else inputs.path("emotion_model")
+        return load_classifier(inputs.spark, model, self.encoder)

@@ -19,12 +19,22 @@ class Classifier(Protocol):
     def with_logits(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Add ``logits``: an array with one double per emotion."""
 
+    def fingerprint(self) -> str:
+        """A text that changes whenever the logits may, so that stored results can tell that they are stale."""
+
 
 @dataclass(frozen=True)
 class CustomClassifier:
-    """Any Python model. ``load`` runs once per task and returns a function from n texts to n x 8 logits."""
+    """Any Python model. ``load`` runs once per task and returns a function from n texts to n x 8 logits.
+
+    Give it a new ``version`` whenever the model changes.
+    """
 
     load: Callable[[], Callable[[list[str]], np.ndarray]]
+    version: str = "1"
+
+    def fingerprint(self) -> str:
+        return f"custom {self.version}"
 
     def with_logits(self, rows: DataFrame, text_column: str) -> DataFrame:
         @F.arrow_udf("array<double>")

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodtide import emotions
@@ -18,7 +18,6 @@ from moodtide.session import materialize
 from moodtide.sources.schemas import WEIGHT_COLUMNS
 
 BIAS = "<bias>"
-FEATURE_PREFIX = "<feature "
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 
@@ -66,6 +65,10 @@ class TokenModel:
         weights = (F.get("weights", first + i).alias(name) for i, name in enumerate(WEIGHT_COLUMNS))
         return self.vectors.select("token", *weights)
 
+    def fingerprint(self) -> str:
+        """A text that changes with the weights, wherever they were read from."""
+        return f"{self._summary.digest} {self.max_tokens}"
+
     def with_logits(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Add the array ``logits`` for a text column. A null text counts as empty."""
         if self._broadcast is None:
@@ -93,11 +96,15 @@ class TokenModel:
         means = (F.expr(f"sum(error_{i}) / {n_examples}") for i in range(self.width))
         return occurrences.groupBy("token").agg(F.array(*means).alias("gradient"))
 
+    @cached_property
+    def _summary(self) -> Row:
+        n_bytes = f"zeroifnull(sum(octet_length(token) + {8 * self.width})) AS n_bytes"
+        return self.vectors.selectExpr(n_bytes, "bit_xor(xxhash64(token, weights)) AS digest").first()
+
     @cached_property
     def _broadcast(self) -> Broadcast | None:
         """The vocabulary and its weights, or None if they exceed the limit."""
-        (n_bytes,) = self.vectors.selectExpr(f"zeroifnull(sum(octet_length(token) + {8 * self.width}))").first()
-        if n_bytes > self.max_broadcast_bytes:
+        if self._summary.n_bytes > self.max_broadcast_bytes:
             return None
         table = self.vectors.where("token != ''").toArrow()
         # Unlisted tokens get the position -1, and with it the final column of zeros.
@@ -119,11 +126,6 @@ class TokenModel:
         return scored.withColumn("logits", F.coalesce("logits", _zeros(self.width)))
 
 
-def feature_tokens(n_features: int) -> list[str]:
-    """The names under which a weight table holds the weights of an encoder's features."""
-    return [f"{FEATURE_PREFIX}{i}>" for i in range(n_features)]
-
-
 def part(logits: Column | str, number: int) -> Column:
     """The eight logits of one of several classifiers that scored side by side."""
     return F.slice(logits, 1 + number * emotions.COUNT, emotions.COUNT)

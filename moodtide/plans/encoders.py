@@ -1,46 +1,31 @@
-"""Fine-tuning a neural text encoder, and scoring comments with one."""
+"""Training a head on a neural text encoder, and scoring comments with such an encoder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.emotions import COMMENT_THRESHOLD
-from moodtide.functions.labels import multi_hot
-from moodtide.models.encoder import Encoder, EncoderClassifier, with_head_logits
-from moodtide.models.epochs import TrainingSettings, train_epochs
+from moodtide.models.encoder import Encoder, EncoderClassifier, fit_head
+from moodtide.models.epochs import WEIGHT_DECAY
 from moodtide.models.saved import load_classifier
-from moodtide.models.selection import keep_best_epoch
 from moodtide.operators import labelled
 from moodtide.operators.crawl import Crawl
 from moodtide.plans.scoring import score_section
 from moodtide.plans.training import publish_test_results
-from moodtide.session import materialize, output_folder
+from moodtide.session import output_folder
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.tables import publish
 
 
-def fine_tune(
-    labelled_texts: DataFrame, encoder: Encoder, output: str, training: TrainingSettings = TrainingSettings()
-) -> EncoderClassifier:
-    """Train an eight-emotion head on a pretrained encoder, and save its best epoch as ``best_model``.
+def encoder_head_training(
+    spark: SparkSession, data_dir: str, encoder: str, output: str | None = None, weight_decay: float = WEIGHT_DECAY
+) -> DataFrame:
+    """Train an eight-emotion head on a pretrained encoder, save it as ``encoder_head`` and predict the test split.
 
-    The encoder's layers stay frozen, so each text passes through it once for all epochs. Besides the
-    linear map of the text's vector, the head learns a correction for each subword.
+    The encoder's own layers do not change, so each text passes through it once.
     """
-    encoded = encoder.encode(labelled.remap(labelled_texts, "train", "validation"), "text")
-    examples = materialize(encoded.drop("text", "original_labels").withColumn("target", multi_hot("emotion_ids")))
-    epochs = train_epochs(examples.where("split = 'train'"), training)
-    return EncoderClassifier(encoder, keep_best_epoch(epochs, lambda head: with_head_logits(examples, head), output))
-
-
-def encoder_fine_tuning(
-    spark: SparkSession,
-    data_dir: str,
-    encoder: str,
-    output: str | None = None,
-    training: TrainingSettings = TrainingSettings(),
-) -> DataFrame:
-    """Fine-tune the encoder in a folder on the labelled set, and predict the test split with the best epoch."""
     texts, output = Inputs(spark, data_dir).labelled_texts(), output_folder(spark, output)
-    classifier = fine_tune(texts, Encoder(spark, encoder), output, training)
+    network = Encoder(spark, encoder)
+    head = fit_head(network.encode(labelled.remap(texts, "train"), "text"), weight_decay)
+    classifier = EncoderClassifier(network, publish(head, f"{output}/encoder_head"))
     return publish_test_results(classifier.with_logits(labelled.remap(texts, "test"), "text"), output)
 
 
@@ -55,7 +40,7 @@ def encoder_comment_scoring(
 ) -> DataFrame:
     """Score all comments with a fine-tuned encoder and store them as ``scored_comments``.
 
-    ``head`` is the ``best_model`` of a fine-tuning run. A network that ends in eight logits needs none.
+    ``head`` is the table that head training saved. A network that ends in eight logits needs none.
     """
     classifier = load_classifier(spark, head, encoder)
     scored = score_section(Crawl.read(Inputs(spark, data_dir)), classifier, section, threshold)

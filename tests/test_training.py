@@ -52,19 +52,33 @@ def test_a_freshly_trained_model_labels_comments_like_the_saved_one(spark, data_
 
 
 def test_the_model_depends_on_neither_test_texts_nor_row_order(spark, tmp_path):
-    settings = TrainingSettings(epochs=1, shard_size=100)
+    settings = TrainingSettings(epochs=1)
     all_texts = small_frame(spark, odd_data.LABELLED_TEXTS, schemas.LABELLED_TEXTS)
     others = all_texts.where("split != 'test'").repartition(5)
     expected = training.train(all_texts, f"{tmp_path}/all", settings)
     assert_same_rows(training.train(others, f"{tmp_path}/others", settings), expected)
 
 
-def test_shards_together_find_each_emotions_cue(examples):
-    *_, weights = train_epochs(examples.where("split = 'train'"), TrainingSettings(shard_size=60))
+def test_training_finds_each_emotions_cue(examples):
+    *_, weights = train_epochs(examples.where("split = 'train'"))
     listed = rows(weights.where("token != '<bias>'"))
     assert tuple(max(listed, key=lambda row: row[name])["token"] for name in schemas.WEIGHT_COLUMNS) == odd_data.CUES
 
 
+def test_a_rare_token_in_a_large_set_is_learnt_alike_however_the_rows_are_split(spark):
+    def trained(n_partitions):
+        texts = spark.range(80_000, numPartitions=n_partitions).selectExpr(
+            "array(concat('a', id % 97), concat('b', id % 1009), IF(id % 2000 = 1, 'rare', 'usual')) AS tokens",
+            "array_repeat(double(id % 2000 = 1 OR pmod(xxhash64(id), 10) = 0), 8) AS target",
+        )
+        *_, weights = train_epochs(texts)
+        return rows(weights)
+
+    whole = trained(1)
+    assert_same_rows(trained(23), whole)
+    assert min(brute_force.probabilities([tuple(row.values()) for row in whole], "a1 b1 rare")) > 0.85
+
+
 def test_only_a_strictly_better_epoch_replaces_the_saved_model(spark, examples, output):
     good, unheard = odd_data.MODEL[:8], ("없는말", *[1.0] * 8)
     models = (good[:2], good, [*good, unheard], good[:1])
