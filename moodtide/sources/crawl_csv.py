@@ -1,17 +1,18 @@
 """The crawler's CSV files.
 
-Fields may hold line breaks, so Spark's CSV reader gives each file to one task. That suits a crawl of
-many files. A few huge ones are instead read as lines, by many tasks, and put together again by their quotes.
+Every file is read by Spark's CSV reader under one quoting rule, whatever its size. Fields may hold line
+breaks, so that reader gives each file to one task: a large crawl must come as many files.
 """
 
 import csv
+import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from moodtide.session import shuffle_partitions, small_frame
+from moodtide.session import small_frame
 
 DIALECT = {
     "header": True,
@@ -23,14 +24,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A field is either wholly in quotes, with those inside doubled, or has none.
-WELL_QUOTED = r'\A(?:(?:(?:"[^"]*+")++|[^",\n]*+)(?:,|\z))++\z'
-
 RECORDS_PER_FILE = 1_000_000
-
-# Splitting is several times the work, so it is kept for large files that would leave most tasks idle.
 LARGE_FILE_BYTES = 2**30
-MIN_TASKS_PER_FILE = 16
 
 # The rows of one task are counted in the low 33 bits of a monotonic id.
 _ROWS_PER_TASK = 2**33
@@ -46,20 +41,21 @@ def read_crawl(spark: SparkSession, path: str, required: Sequence[str], row_colu
 
     Columns may come in any order, and further ones are kept. ``row_column`` orders the records:
     it is read from the files if they have it, and otherwise follows file name and position, with gaps.
+    A file of more than 1 GiB is read like any other, with a warning that it keeps one task busy.
     """
     lines = spark.read.text(path, lineSep="\n")
-    file_tops = lines.where("_metadata.file_block_start = 0")
-    first_line, file_size = file_tops.select("value", "_metadata.file_size").first() or ("", 0)
+    (first_line,) = lines.where("_metadata.file_block_start = 0").first() or ("",)
     header = next(csv.reader([first_line]))
     absent = [name for name in required if name not in header]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
 
-    all_text = StructType([StructField(name, StringType()) for name in header])
-    if file_size > LARGE_FILE_BYTES and len(lines.inputFiles()) * MIN_TASKS_PER_FILE <= shuffle_partitions(spark):
-        records = _read_in_splits(lines, first_line, all_text)
-    else:
-        records = _read_whole_files(spark, path, first_line, all_text)
+    # With no content selected, this looks only at the listing.
+    listing = spark.read.format("binaryFile").load(path)
+    for (name,) in listing.where(F.col("length") > LARGE_FILE_BYTES).select("path").take(1):
+        warnings.warn(f"one task must read all of {name}; deliver a large crawl as many files", stacklevel=2)
+
+    records = _read_files(spark, path, first_line, StructType([StructField(name, StringType()) for name in header]))
     if row_column in header:
         numbered = records.withColumn(row_column, F.col(row_column).cast("bigint"))
     else:
@@ -67,7 +63,7 @@ def read_crawl(spark: SparkSession, path: str, required: Sequence[str], row_colu
     return numbered.drop("_file", "_place")
 
 
-def _read_whole_files(spark: SparkSession, path: str, first_line: str, schema: StructType) -> DataFrame:
+def _read_files(spark: SparkSession, path: str, first_line: str, schema: StructType) -> DataFrame:
     """The records, each with its ``_file`` and a ``_place`` that rises through that file."""
     # Left to find the line ending itself, Spark would also rewrite it inside quotes.
     ending = "\r\n" if first_line.endswith("\r") else "\n"
@@ -76,56 +72,10 @@ def _read_whole_files(spark: SparkSession, path: str, first_line: str, schema: S
     return records.withColumns({"_file": F.input_file_name(), "_place": place})
 
 
-def _read_in_splits(lines: DataFrame, first_line: str, schema: StructType) -> DataFrame:
-    """The same as :func:`_read_whole_files`, at the price of a shuffle. A stray quote fails the job."""
-    value, is_header = F.col("value"), F.col("_place") == 1
-    text = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    is_sound = F.when(is_header, value == first_line).otherwise(~value.contains('"') | text.rlike(WELL_QUOTED))
-    is_record = ~is_header & ~value.isin("", "\r")
-    complaint = F.concat(F.lit("another header or a stray quote in "), "_file")
-    records = _record_texts(lines).where(F.when(is_sound, is_record).otherwise(F.raise_error(complaint)))
-    parsed = records.withColumn("fields", F.from_csv(text, schema.toDDL(), DIALECT))
-    return parsed.select("fields.*", "_file", "_place")
-
-
-def _record_texts(lines: DataFrame) -> DataFrame:
-    """Each record as one ``value``, with its ``_file`` and ``_place``, where the header has the place 1.
-
-    Lines with an odd number of quotes open and close the records of several lines, in turn. So the number
-    of such lines before a line says whether it lies inside such a record, and inside which.
-    """
-    lines = lines.select(
-        "value",
-        F.input_file_name().alias("_file"),
-        F.input_file_block_start().alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("is_odd"),
-    )
-    earlier_splits = Window.partitionBy("_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy("_file", "split").agg(F.sum(F.sum("is_odd")).over(earlier_splits).alias("odd_earlier"))
-    so_far = Window.partitionBy("_file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    placed = lines.join(splits, ["_file", "split"]).withColumns(
-        {
-            "_place": F.col("split") + F.row_number().over(so_far),
-            "odd_before": F.zeroifnull("odd_earlier") + F.sum("is_odd").over(so_far) - F.col("is_odd"),
-        }
-    )
-    stands_alone = F.expr("is_odd = 0 AND odd_before % 2 = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("_place", "value")))["value"]
-    rejoined = (
-        placed.where(~stands_alone)
-        .groupBy("_file", F.expr("odd_before DIV 2"))
-        .agg(F.min("_place").alias("_place"), F.array_join(in_order, "\n").alias("value"))
-    )
-    columns = ("_file", "_place", "value")
-    return placed.where(stands_alone).select(*columns).union(rejoined.select(*columns))
-
-
 def _number_in_file_order(records: DataFrame, row_column: str) -> DataFrame:
     """Share the range of a bigint out among the files, and add each record's place to its file's start."""
     names = sorted(records.inputFiles())
     starts = [(name, rank * (2**63 // len(names))) for rank, name in enumerate(names)]
-    # One short row per file: no larger than the listing that planning the scan has already built.
-    file_starts = F.broadcast(small_frame(records.sparkSession, starts, "_file string, _start bigint"))
+    file_starts = small_frame(records.sparkSession, starts, "_file string, _start bigint")
     start = F.coalesce("_start", F.raise_error(F.concat(F.lit("read a file that was not listed: "), "_file")))
     return records.join(file_starts, "_file", "left").withColumn(row_column, start + F.col("_place")).drop("_start")

@@ -24,27 +24,12 @@ def exported(request, spark, tmp_path_factory):
     return inputs.folder, f"{folder}/articles", f"{folder}/comments"
 
 
-@pytest.fixture
-def in_splits(monkeypatch, configure):
-    """Makes every file count as large, and cuts it so finely that many records straddle two splits."""
-    monkeypatch.setattr(crawl_csv, "LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr(crawl_csv, "MIN_TASKS_PER_FILE", 0)
-    configure({"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "40"})
-
-
-@pytest.fixture(params=["whole", "in_splits"])
-def either_way(request):
-    if request.param == "in_splits":
-        request.getfixturevalue("in_splits")
-
-
 def test_articles_load_and_a_rerun_replaces_them(spark, exported, output):
     folder, articles_csv, _ = exported
     ingest.ingest_articles(spark, articles_csv, output)
     assert_same_rows(ingest.ingest_articles(spark, articles_csv, output), run_sql(folder, ingest_sql.CLEAN_ARTICLES))
 
 
-@pytest.mark.usefixtures("either_way")
 def test_comments_load_and_bad_counts_are_quarantined_unchanged(spark, exported, output):
     folder, _, comments_csv = exported
     assert_same_rows(ingest.ingest_comments(spark, comments_csv, output), run_sql(folder, ingest_sql.CLEAN_COMMENTS))
@@ -57,7 +42,6 @@ def test_an_imported_crawl_serves_the_other_jobs(spark, exported, output):
     assert_same_rows(audits.comment_drop_reasons(spark, output), audits.comment_drop_reasons(spark, folder))
 
 
-@pytest.mark.usefixtures("either_way")
 def test_any_text_survives_the_round_trip_through_csv(spark, output):
     characters = '가 ,"\\\n\r\t#\ufeff\x00\u2028😀'
     texts = ["".join(text) for length in range(1, 5) for text in itertools.product(characters, repeat=length)]
@@ -67,7 +51,6 @@ def test_any_text_survives_the_round_trip_through_csv(spark, output):
     assert_same_rows(read_crawl(spark, output, ["first", "last"], "n"), records)
 
 
-@pytest.mark.usefixtures("either_way")
 def test_without_row_numbers_the_first_crawl_in_file_order_wins(spark, tmp_path, output):
     folder = tmp_path / "수집 1"
     folder.mkdir()
@@ -80,7 +63,6 @@ def test_without_row_numbers_the_first_crawl_in_file_order_wins(spark, tmp_path,
 
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
-@pytest.mark.usefixtures("either_way")
 def test_comments_need_no_section_column_and_any_column_can_make_them_incomplete(spark, tmp_path, output, ending):
     header = ("", *schemas.REQUIRED_COMMENT_FIELDS[::-1])
     records = [("kim", "0", "1", TIME, "첫줄\r\n둘째줄", "a"), ("NA", "0", "1", TIME, "익명", "a"), ("lee", "0")]
@@ -90,22 +72,29 @@ def test_comments_need_no_section_column_and_any_column_can_make_them_incomplete
 
 
 @pytest.mark.parametrize(("order", "ending"), [(1, "\r\n"), (-1, "\n")])
-@pytest.mark.usefixtures("either_way")
 def test_files_that_differ_in_layout_fail_instead_of_being_misread(spark, tmp_path, output, order, ending):
     record = (url(1), "제목", TIME, "100")
     (tmp_path / "a.csv").write_text(csv_text(schemas.ARTICLE_FIELDS, [record]), "utf-8", newline="")
     other = csv_text(schemas.ARTICLE_FIELDS[::order], [record[::order]], ending)
     (tmp_path / "b.csv").write_text(other, "utf-8", newline="")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|another header"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
         ingest.ingest_articles(spark, f"{tmp_path}/*.csv", output)
 
 
-def test_a_stray_quote_fails_a_large_file_instead_of_merging_records(spark, tmp_path, output, in_splits):
-    # Badly quoted records, made up for the test.
-    records = [f'{url(n)},12" 피자,{TIME},100' for n in range(4)]
+def test_a_large_file_gives_the_same_rows_and_a_warning(spark, tmp_path, configure, monkeypatch):
+    # Records with a stray quote and with a line break, made up for the test.
+    records = [f'{url(n)},12" 피자,{TIME},100\n{url(-n)},"첫줄\n둘째줄",{TIME},100' for n in range(1, 200)]
     (tmp_path / "articles.csv").write_text("\n".join([",".join(schemas.ARTICLE_FIELDS), *records]), "utf-8")
-    with pytest.raises(Exception, match="stray quote"):
-        ingest.ingest_articles(spark, f"{tmp_path}/articles.csv", output)
+
+    def read():
+        return rows(read_crawl(spark, str(tmp_path), schemas.ARTICLE_FIELDS, "article_row").orderBy("article_row"))
+
+    as_small = read()
+    assert [row["title"] for row in as_small] == ['12" 피자', "첫줄\n둘째줄"] * 199
+    monkeypatch.setattr(crawl_csv, "LARGE_FILE_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.shuffle.partitions": "200"})
+    with pytest.warns(UserWarning, match="many files"):
+        assert read() == as_small
 
 
 def test_a_file_without_a_required_column_is_refused(spark, tmp_path, output):
