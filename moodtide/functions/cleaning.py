@@ -1,4 +1,4 @@
-"""Reading the crawler's all-text fields: missing values, counts, times and article ids."""
+"""Reading the crawler's all-text fields: missing values, counts and article ids."""
 
 from collections.abc import Iterable
 
@@ -14,7 +14,6 @@ MISSING_TEXTS = ("", *MISSING_MARKERS)
 
 ARTICLE_MARKER = "/article/"
 INTEGER_PATTERN = r" *[+-]?[0-9]{1,18} *"
-TIME_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def is_marker(field: str) -> Column:
@@ -37,11 +36,6 @@ def is_integer(text: Column) -> Column:
     return text.rlike(rf"\A{INTEGER_PATTERN}\z")
 
 
-def utc_time(text: Column) -> Column:
-    """The instant written as ``yyyy-MM-dd HH:mm:ss`` in UTC; null for any other or impossible time."""
-    return F.when(text.rlike(rf"\A{TIME_PATTERN}\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-
-
 def article_id_of(url: Column) -> Column:
     """The text after the first ``/article/``, up to the next one or a ``?``; null without one."""
     rest = F.substr(url, F.nullifzero(F.instr(url, ARTICLE_MARKER)) + len(ARTICLE_MARKER))

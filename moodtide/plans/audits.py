@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.functions.cleaning import is_marker, is_missing, utc_time
+from moodtide.functions.cleaning import is_marker, is_missing
 from moodtide.functions.numbers import percent, total
+from moodtide.functions.times import utc_time
 from moodtide.operators.crawl import Crawl
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.records import clean_articles, complete_crawls, has_all_fields, has_integer_votes

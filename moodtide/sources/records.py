@@ -1,10 +1,13 @@
 """Cleaning and typing the crawler's raw article and comment records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions import periods
-from moodtide.functions.cleaning import article_id_of, is_complete, is_integer, utc_time
+from moodtide.functions.cleaning import article_id_of, is_complete, is_integer
+from moodtide.functions.times import STANDARD_ONLY, format_number, utc_time
 from moodtide.sources.schemas import ARTICLE_FIELDS, VOTE_FIELDS
 
 # What an article passes on to its comments.
@@ -35,37 +38,51 @@ def earliest(*columns: str) -> list[Column]:
     return [F.min("article_row").alias("article_row"), *values]
 
 
-def clean_articles(raw_articles: DataFrame) -> DataFrame:
+def clean_articles(raw_articles: DataFrame, time_formats: Sequence[str] = STANDARD_ONLY) -> DataFrame:
     """One typed row per article: its first complete crawl, even if only a later one has a valid time."""
+    return articles_with_format(raw_articles, time_formats).drop("pub_format")
+
+
+def articles_with_format(raw_articles: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    """The clean articles with ``pub_format``, the number of the format in which their time is written."""
     first = complete_crawls(raw_articles).groupBy("article_id").agg(*earliest(*ARTICLE_FIELDS))
-    typed = first.withColumn("pub_datetime", utc_time(F.col("pub_datetime")))
-    return typed.select("article_row", "article_id", *ARTICLE_FIELDS)
+    written = F.col("pub_datetime")
+    typed = first.withColumns(
+        {"pub_datetime": utc_time(written, time_formats), "pub_format": format_number(written, time_formats)}
+    )
+    return typed.select("article_row", "article_id", *ARTICLE_FIELDS, "pub_format")
 
 
-def typed_comment_fields() -> list[Column]:
+def typed_comment_fields(time_formats: Sequence[str] = STANDARD_ONLY) -> list[Column]:
     """The typed columns of a comment record whose vote counts have been checked."""
     return [
         F.col("article_id"),
         F.col("content"),
-        utc_time(F.col("comment_date")).alias("comment_date"),
+        utc_time(F.col("comment_date"), time_formats).alias("comment_date"),
         *(F.col(name).try_cast("bigint").alias(name) for name in VOTE_FIELDS),
     ]
 
 
-def clean_comments(raw_comments: DataFrame) -> DataFrame:
+def clean_comments(raw_comments: DataFrame, time_formats: Sequence[str] = STANDARD_ONLY) -> DataFrame:
     """The complete comments with integer vote counts, typed. An invalid time becomes null."""
+    return comments_with_format(raw_comments, time_formats).drop("comment_format")
+
+
+def comments_with_format(raw_comments: DataFrame, time_formats: Sequence[str]) -> DataFrame:
+    """The clean comments with ``comment_format``, the number of the format in which their time is written."""
     accepted = raw_comments.where(has_all_fields(raw_comments) & has_integer_votes())
-    return accepted.select("comment_row", *typed_comment_fields())
+    number = format_number(F.col("comment_date"), time_formats).alias("comment_format")
+    return accepted.select("comment_row", *typed_comment_fields(time_formats), number)
 
 
-def triage_comments(raw_comments: DataFrame) -> DataFrame:
+def triage_comments(raw_comments: DataFrame, time_formats: Sequence[str] = STANDARD_ONLY) -> DataFrame:
     """The complete comments with a ``status``: those of :func:`clean_comments` are 'accepted'.
 
     The others have a vote count that is no integer. They are 'quarantined' and keep their raw ``record``.
     """
     return raw_comments.where(has_all_fields(raw_comments)).select(
         "comment_row",
-        *typed_comment_fields(),
+        *typed_comment_fields(time_formats),
         F.when(has_integer_votes(), ACCEPTED).otherwise(QUARANTINED).alias("status"),
         F.when(~has_integer_votes(), F.struct("*")).alias("record"),
     )
