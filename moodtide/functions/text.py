@@ -10,6 +10,10 @@ STOP_WORDS = (
     "있다", "하다", "되다", "때문", "해서", "입니다", "제목", "관련", "오늘", "내일", "이번", "보도",
     "기자", "뉴스", "위해", "같은", "동영상", "속보", "단독", "종합", "보여", "동영상기사", "없어", "없다",
 )
+# Where stems of one syllable count, these say nothing either.
+SHORT_STOP_WORDS = (
+    "그", "이", "저", "등", "및", "의", "를", "은", "는", "에", "가", "과", "로", "것", "말", "더", "속", "왜", "또", "중", "개",
+)
 
 HANGUL_RUN = "[가-힣]+"
 WORD = "[가-힣]{2,}"
@@ -25,9 +29,14 @@ def _matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
 
 
+def hangul_runs(text: Column | str) -> Column:
+    """All runs of Hangul syllables, in order, single syllables included."""
+    return _matches(text, HANGUL_RUN)
+
+
 def hangul_only(text: Column | str) -> Column:
     """The text's runs of Hangul syllables, joined by single spaces."""
-    return F.array_join(_matches(text, HANGUL_RUN), " ")
+    return F.array_join(hangul_runs(text), " ")
 
 
 def word_candidates(text: Column | str) -> Column:
@@ -36,7 +45,7 @@ def word_candidates(text: Column | str) -> Column:
 
 
 def is_keyword(word: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    return ~word.isin(*stop_words)
+    return word.isNotNull() & ~word.isin(list(stop_words))
 
 
 def words(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:

@@ -1,22 +1,27 @@
 """What the news was about: title words, weighted by the comments that the articles drew."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions import periods, text
+from moodtide.functions.text import STOP_WORDS
 from moodtide.operators.ranking import in_rank_order, top_k
 
 DAILY_WORDS = 20
 WEEKLY_WORDS = 10
 
 
-def word_rows(rows: DataFrame, text_column: str, *keep: str) -> DataFrame:
+def word_rows(rows: DataFrame, text_column: str, *keep: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """One row per occurrence of a word in ``text_column``, with the columns ``keep``."""
     exploded = rows.select(*keep, F.explode(text.word_candidates(text_column)).alias("word"))
-    return exploded.where(text.is_keyword(F.col("word")))
+    return exploded.where(text.is_keyword(F.col("word"), stop_words))
 
 
-def word_rows_marking_first(rows: DataFrame, text_column: str, *keep: str) -> DataFrame:
+def word_rows_marking_first(
+    rows: DataFrame, text_column: str, *keep: str, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Like :func:`word_rows`, with ``is_first`` on one occurrence of each word in each text.
 
     Counting that mark counts the texts that contain a word, without a shuffle of (word, text) pairs.
@@ -24,12 +29,12 @@ def word_rows_marking_first(rows: DataFrame, text_column: str, *keep: str) -> Da
     in_order = rows.select(*keep, F.sort_array(text.word_candidates(text_column)).alias("words"))
     exploded = in_order.select("*", F.posexplode_outer("words").alias("at", "word"))
     marked = exploded.select(*keep, "word", F.expr("NOT word <=> get(words, at - 1) AS is_first"))
-    return marked.where(text.is_keyword(F.col("word")))
+    return marked.where(text.is_keyword(F.col("word"), stop_words))
 
 
-def title_word_counts(commented: DataFrame, *by: str) -> DataFrame:
+def title_word_counts(commented: DataFrame, *by: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Count title words once per comment, from rows with ``title`` and ``n_comments``."""
-    occurrences = word_rows(commented, "title", *by, "n_comments")
+    occurrences = word_rows(commented, "title", *by, "n_comments", stop_words=stop_words)
     return occurrences.groupBy(*by, "word").agg(F.sum("n_comments").alias("word_count"))
 
 
@@ -38,9 +43,9 @@ def top_words(counts: DataFrame, k: int, *by: str) -> DataFrame:
     return top_k(counts, k, by, [F.desc("word_count"), "word"], "word_rank")
 
 
-def daily_top(article_days: DataFrame, k: int = DAILY_WORDS) -> DataFrame:
+def daily_top(article_days: DataFrame, k: int = DAILY_WORDS, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Each day's top title words, from comment counts per article and ``comment_day``."""
-    return top_words(title_word_counts(article_days, "comment_day"), k, "comment_day")
+    return top_words(title_word_counts(article_days, "comment_day", stop_words=stop_words), k, "comment_day")
 
 
 def weekly_top(daily_counts: DataFrame, k: int = WEEKLY_WORDS) -> DataFrame:

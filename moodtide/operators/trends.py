@@ -1,6 +1,8 @@
 """Word frequencies of titles and comments, overall and month by month."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions import text
@@ -11,7 +13,9 @@ from moodtide.operators.ranking import top_k
 TREND_WORDS = 20
 
 
-def monthly_word_counts(crawl: Crawl) -> DataFrame:
+def monthly_word_counts(
+    crawl: Crawl, stop_words: Sequence[str] = text.STOP_WORDS, split: Callable[[str], Column] = text.word_candidates
+) -> DataFrame:
     """``word_count`` per ``source``, ``comment_month`` and ``word``. A title counts once per comment.
 
     A null word with the count 0 stands for stop words and for texts without words, so that every
@@ -19,9 +23,9 @@ def monthly_word_counts(crawl: Crawl) -> DataFrame:
     """
     comments = crawl.joined().selectExpr("'comment' AS source", "comment_month", "content AS text", "1L AS copies")
     titles = crawl.per_article("comment_month").selectExpr("'title'", "comment_month", "title", "n_comments")
-    occurrences = comments.union(titles).withColumn("word", F.explode_outer(text.word_candidates("text")))
+    occurrences = comments.union(titles).withColumn("word", F.explode_outer(split("text")))
     return (
-        occurrences.withColumn("word", F.when(text.is_keyword(F.col("word")), F.col("word")))
+        occurrences.withColumn("word", F.when(text.is_keyword(F.col("word"), stop_words), F.col("word")))
         .groupBy("source", "comment_month", "word")
         .agg(F.expr("sum(IF(word IS NULL, 0, copies)) AS word_count"))
     )

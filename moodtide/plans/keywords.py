@@ -1,41 +1,59 @@
 """Keywords of the headlines, by day and by week."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions import text
+from moodtide.functions.text import STOP_WORDS
 from moodtide.operators import keywords
 from moodtide.operators.crawl import Crawl
 from moodtide.operators.keywords import DAILY_WORDS, WEEKLY_WORDS
 from moodtide.operators.ranking import in_rank_order
-from moodtide.session import materialize
+from moodtide.session import materialize, output_folder
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.records import clean_articles
+from moodtide.sources.tables import publish
+
+# A list for following breaking news: its two tags count, while fillers and inflected stop words do not.
+EDITED_STOP_WORDS = (
+    *(word for word in STOP_WORDS if word not in ("속보", "단독")),
+    "진짜", "정말", "그냥", "너무", "이제", "결국", "현장", "오늘은", "기자가", "뉴스를",
+)
 
 
-def title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_words(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Each article's title cleaned to Hangul, and the words that the keyword jobs count in it."""
     return clean_articles(Inputs(spark, data_dir).news_articles()).select(
         "article_row",
         "article_id",
         text.hangul_only("title").alias("clean_title"),
-        text.words("title").alias("words"),
+        text.words("title", stop_words).alias("words"),
     )
 
 
-def daily_keywords(spark: SparkSession, data_dir: str, section: str | None = None, k: int = DAILY_WORDS) -> DataFrame:
+def daily_keywords(
+    spark: SparkSession,
+    data_dir: str,
+    section: str | None = None,
+    k: int = DAILY_WORDS,
+    stop_words: Sequence[str] = STOP_WORDS,
+) -> DataFrame:
     """Each day's top title words, weighted by the comments that the articles drew on that day."""
     crawl = Crawl.read(Inputs(spark, data_dir)).in_section(section)
-    return keywords.daily_top(crawl.per_article("comment_day"), k)
+    return keywords.daily_top(crawl.per_article("comment_day"), k, stop_words)
 
 
-def daily_keyword_lines(spark: SparkSession, data_dir: str, k: int = DAILY_WORDS) -> DataFrame:
+def daily_keyword_lines(
+    spark: SparkSession, data_dir: str, k: int = DAILY_WORDS, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """A digest with one line of keywords per day, such as ``정치(5), 경제(1)``. Days without words stay."""
     article_days = materialize(Crawl.read(Inputs(spark, data_dir)).per_article("comment_day"))
     days = article_days.groupBy("comment_day").agg(F.sum("n_comments").alias("n_comments"))
     entry = F.concat("word", F.lit("("), "word_count", F.lit(")"))
     lists = (
-        keywords.daily_top(article_days, k)
+        keywords.daily_top(article_days, k, stop_words)
         .groupBy("comment_day")
         .agg(in_rank_order("word", "word_rank").alias("words"), in_rank_order(entry, "word_rank").alias("entries"))
     )
@@ -48,7 +66,12 @@ def daily_keyword_lines(spark: SparkSession, data_dir: str, k: int = DAILY_WORDS
 
 
 def weekly_keywords(
-    spark: SparkSession, data_dir: str, k: int = WEEKLY_WORDS, daily_k: int = DAILY_WORDS, exact: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    k: int = WEEKLY_WORDS,
+    daily_k: int = DAILY_WORDS,
+    exact: bool = False,
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """Each week's top words, summed from the daily top lists: a word counts only on days it made them.
 
@@ -56,18 +79,44 @@ def weekly_keywords(
     """
     article_days = Crawl.read(Inputs(spark, data_dir)).per_article("comment_day")
     if exact:
-        return keywords.weekly_top(keywords.title_word_counts(article_days, "comment_day"), k)
-    return keywords.weekly_top(keywords.daily_top(article_days, daily_k), k)
+        return keywords.weekly_top(keywords.title_word_counts(article_days, "comment_day", stop_words=stop_words), k)
+    return keywords.weekly_top(keywords.daily_top(article_days, daily_k, stop_words), k)
 
 
-def section_weekly_keywords(spark: SparkSession, data_dir: str, k: int = WEEKLY_WORDS) -> DataFrame:
+def section_weekly_keywords(
+    spark: SparkSession, data_dir: str, k: int = WEEKLY_WORDS, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """The topics of each section's week, which the largest section would drown out in a common list.
 
     All occurrences count, and ``n_articles`` tells a broad topic from a single headline.
     """
     article_weeks = Crawl.read(Inputs(spark, data_dir)).per_article(F.col("comment_week").alias("week_start"))
-    occurrences = keywords.word_rows_marking_first(article_weeks, "title", "section_code", "week_start", "n_comments")
+    occurrences = keywords.word_rows_marking_first(
+        article_weeks, "title", "section_code", "week_start", "n_comments", stop_words=stop_words
+    )
     counts = occurrences.groupBy("section_code", "week_start", "word").agg(
         F.sum("n_comments").alias("word_count"), F.count_if("is_first").alias("n_articles")
     )
     return keywords.top_words(counts, k, "section_code", "week_start")
+
+
+def own_stop_word_keywords(
+    spark: SparkSession, data_dir: str, output: str | None = None, stop_words: Sequence[str] = EDITED_STOP_WORDS
+) -> DataFrame:
+    """Show which words enter or leave each week's top list when ``stop_words`` replace the built-in ones.
+
+    Stores ``own_daily_keywords`` and ``own_weekly_keywords``. A word's count and rank are null under the list
+    that keeps it out of the top; ``default_count`` and ``default_rank`` are those under the built-in list.
+    """
+    output = output_folder(spark, output)
+    article_days = Crawl.read(Inputs(spark, data_dir)).per_article("comment_day")
+    counts = materialize(keywords.title_word_counts(article_days, "comment_day", stop_words=()))
+
+    def daily(left_out: Sequence[str]) -> DataFrame:
+        return keywords.top_words(counts.where(text.is_keyword(F.col("word"), left_out)), DAILY_WORDS, "comment_day")
+
+    own_daily = publish(daily(stop_words), f"{output}/own_daily_keywords")
+    own = publish(keywords.weekly_top(own_daily), f"{output}/own_weekly_keywords")
+    default = keywords.weekly_top(daily(STOP_WORDS))
+    renamed = default.selectExpr("week_start", "word", "word_count AS default_count", "word_rank AS default_rank")
+    return own.drop("n_days").join(renamed, ["week_start", "word"], "full")

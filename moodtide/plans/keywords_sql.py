@@ -2,13 +2,33 @@
 
 from moodtide.functions.text import STOP_WORDS
 from moodtide.plans.ingest_sql import CLEAN_ARTICLES, COMMENTS_WITH_ARTICLES
+from moodtide.plans.keywords import EDITED_STOP_WORDS
 
 
-def words(column: str) -> str:
-    keep = f"length(w) > 1 AND NOT list_contains({list(STOP_WORDS)}, w)"
+def words(column: str, stop_words: tuple[str, ...] = STOP_WORDS) -> str:
+    keep = f"length(w) > 1 AND NOT list_contains({list(stop_words)}, w)"
     return f"list_filter(regexp_extract_all({column}, '[가-힣]+'), lambda w: {keep})"
 
 
+def daily_top(occurrences: str) -> str:
+    return f"""
+    SELECT comment_day, word, count(*) AS word_count,
+           (row_number() OVER (PARTITION BY comment_day ORDER BY count(*) DESC, word))::INT AS word_rank
+    FROM ({occurrences}) GROUP BY comment_day, word QUALIFY word_rank <= 20
+    """
+
+
+def weekly_top(daily_lists: str) -> str:
+    return f"""
+    SELECT *, (row_number() OVER (PARTITION BY week_start ORDER BY word_count DESC, word))::INT AS word_rank
+    FROM (
+        SELECT date_trunc('week', comment_day)::DATE AS week_start, word,
+               sum(word_count)::BIGINT AS word_count, count(*)::INT AS n_days
+        FROM ({daily_lists}) GROUP BY ALL
+    ) QUALIFY word_rank <= 10
+    """
+
+
 TITLE_WORDS = f"""
 SELECT article_row, article_id, trim(regexp_replace(title, '[^가-힣]+', ' ', 'g')) AS clean_title,
        {words("title")} AS words
@@ -17,11 +37,7 @@ FROM ({CLEAN_ARTICLES})
 
 TITLE_WORD_OCCURRENCES = f"SELECT *, unnest({words('title')}) AS word FROM ({COMMENTS_WITH_ARTICLES})"
 
-DAILY_KEYWORDS = f"""
-SELECT comment_day, word, count(*) AS word_count,
-       (row_number() OVER (PARTITION BY comment_day ORDER BY count(*) DESC, word))::INT AS word_rank
-FROM ({TITLE_WORD_OCCURRENCES}) GROUP BY comment_day, word QUALIFY word_rank <= 20
-"""
+DAILY_KEYWORDS = daily_top(TITLE_WORD_OCCURRENCES)
 
 DAILY_KEYWORD_LINES = f"""
 WITH days AS (
@@ -35,13 +51,16 @@ SELECT comment_day, n_comments, coalesce(words, []) AS keywords, coalesce(line,
 FROM days LEFT JOIN lists USING (comment_day)
 """
 
-WEEKLY_KEYWORDS = f"""
-SELECT *, (row_number() OVER (PARTITION BY week_start ORDER BY word_count DESC, word))::INT AS word_rank
-FROM (
-    SELECT date_trunc('week', comment_day)::DATE AS week_start, word,
-           sum(word_count)::BIGINT AS word_count, count(*)::INT AS n_days
-    FROM ({DAILY_KEYWORDS}) GROUP BY ALL
-) QUALIFY word_rank <= 10
+WEEKLY_KEYWORDS = weekly_top(DAILY_KEYWORDS)
+
+EDITED_WORD_OCCURRENCES = f"""
+SELECT comment_day, unnest({words("title", EDITED_STOP_WORDS)}) AS word FROM ({COMMENTS_WITH_ARTICLES})
+"""
+
+OWN_STOP_WORD_KEYWORDS = f"""
+SELECT week_start, word, own.word_count, own.word_rank,
+       usual.word_count AS default_count, usual.word_rank AS default_rank
+FROM ({weekly_top(daily_top(EDITED_WORD_OCCURRENCES))}) own FULL JOIN ({WEEKLY_KEYWORDS}) usual USING (week_start, word)
 """
 
 SECTION_WEEKLY_KEYWORDS = f"""
