@@ -1,38 +1,105 @@
 """Splitting Korean words into stems and endings, with the corpus itself as the dictionary."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Common particles, then forms of the copula and of the verb-forming suffixes, then sentence endings.
+from moodtide.functions.text import SHORT_STOP_WORDS
+from moodtide.session import small_frame
+
+# The final consonants of a Hangul syllable in Unicode order, after a dash for a syllable that ends in a vowel.
+FINALS = "-ㄱㄲㄳㄴㄵㄶㄷㄹㄺㄻㄼㄽㄾㄿㅀㅁㅂㅄㅅㅆㅇㅈㅊㅋㅌㅍㅎ"
+VOWEL, CONSONANT = FINALS[0], FINALS[1:]
+
+NOUN, VERB = "noun", "verb"
+
+# Endings by the kind of stem, and by the final sounds after which they can stand. The endings of nouns are
+# particles, the copula and contracted forms of 하다 and 되다. A lone consonant closes the stem's last syllable.
 ENDINGS = (
-    "이", "가", "은", "는", "을", "를", "의", "에", "에서", "에게", "한테", "께서", "로", "으로", "와", "과",
-    "랑", "이랑", "도", "만", "까지", "부터", "보다", "처럼", "마다", "조차", "밖에", "나", "이나", "라도",
-    "에는", "에도", "에서는", "에서도", "로는", "으로는", "들", "들이", "들은", "들을", "들의", "들도", "들에게",
-    "이다", "입니다", "이라고", "라고", "이냐", "이네", "이에요", "예요", "하다", "한다", "했다", "하는", "하고",
-    "하면", "해서", "해야", "합니다", "되다", "된다", "됐다", "되는",
-    "다", "요", "네", "네요", "냐", "죠", "구나", "는데", "지만", "습니다", "겠다", "었다", "았다",
+    (NOUN, CONSONANT, "이 은 을 과 이랑 이나 이라도 이라고 이라는 이냐 이네 이에요 이었다"),
+    (NOUN, VOWEL, "가 는 를 와 랑 나 라도 라고 라는 다 냐 네 예요 였다"),
+    (NOUN, CONSONANT.replace("ㄹ", ""), "으로 으로는 으로도"),
+    (NOUN, VOWEL + "ㄹ", "로 로는 로도"),
+    (NOUN, FINALS, "의 에 에서 에게 한테 께서 도 만 까지 부터 보다 처럼 마다 조차 밖에 에는 에도 에서는 에서도 이다 입니다"),
+    (NOUN, FINALS, "들 들이 들은 들을 들의 들도 들과 들에게"),
+    (NOUN, FINALS, "했다 했는데 했습니다 해서 해야 해요 됐다 돼야"),
+    (VERB, CONSONANT, "는다 습니다 으면 으니 으며 은 을 어 아 어서 아서 어요 아요 어야 아야 어도 아도"),
+    (VERB, FINALS, "다 고 지 게 기 는 던 지만 는데 네 네요 냐 죠 구나 겠다 겠습니다 었다 았다 었습니다 았습니다 었는데 았는데"),
+    (VERB, VOWEL + "ㄹ", "면 며 면서"),
+    (VERB, VOWEL, "니까 세요 ㄴ다 ㅂ니다 ㅆ다 ㅆ습니다 ㅆ는데 ㅆ어요"),
 )
 
-MIN_STEM_LENGTH = 2
-MIN_FORMS = 2
+# Endings with which many whole words end too, as 전문가, 경기도 and 어린이 do.
+DOUBTFUL_ENDINGS = ("이", "가", "의", "도", "만", "과", "와", "로", "랑", "나", "다", "네")
+# Case particles that follow a noun but not another particle.
+NOUN_MARKS = ("이", "가", "을", "를", "에", "에서", "에게", "들", "들이", "들은")
+# The particles with which a stop word is recognised even if the corpus shows no other form of it.
+CORE_PARTICLES = ("이", "가", "은", "는", "을", "를", "의", "에")
+
+# Evidence must be at least this frequent, relative to the word that it is about, so a typo decides nothing.
+MIN_EVIDENCE = 0.05
 
 
 def segment(vocabulary: DataFrame) -> DataFrame:
-    """Give each distinct ``word`` a ``stem`` and an ``ending``, which is empty if the word stays whole.
+    """Give each distinct ``word``, with its ``word_count``, a ``stem`` and an ``ending``; verb stems end in 다.
 
-    A word that merely ends like a particle must not be cut. So a stem counts only if the corpus shows
-    it in two or more forms, bare or with different endings. Of a word's possible stems the one with
-    the most forms wins, and the shorter on a tie. A stem has at most one row per ending, so no group
-    grows with the corpus.
+    An ending must suit the stem's final sound, and the corpus must show the stem with another ending as
+    well, or bare if the ending is not a doubtful one. A stem of one syllable needs two other forms.
+    A word that takes case particles itself stays whole, with an empty ending. Of several readings the one
+    with the most forms wins. A stem has at most one row per ending, so no group grows with the corpus.
     """
-    longest = max(map(len, ENDINGS))
-    cuts = (
-        vocabulary.select("word", F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("n"))
-        .select("word", F.expr("left(word, length(word) - n) AS stem"), F.expr("right(word, n) AS ending"))
-        .where((F.col("ending") == "") | F.col("ending").isin(*ENDINGS) & (F.length("stem") >= MIN_STEM_LENGTH))
+    stem, ending, count = F.col("stem"), F.col("ending"), F.col("word_count")
+    is_bare, forms = ending == "", Window.partitionBy("stem", "kind")
+    counted = _readings(vocabulary).withColumns(
+        {
+            "n_forms": F.count("*").over(forms),
+            "n_inflected": F.count_if(~is_bare).over(forms),
+            "all_count": F.sum(count).over(forms),
+            "inflected_count": F.sum(F.when(~is_bare, count)).over(forms),
+            "marked_count": F.sum(F.when(ending.isin(*NOUN_MARKS), count).otherwise(0)).over(forms),
+        }
     )
-    attested = cuts.withColumn("n_forms", F.count("*").over(Window.partitionBy("stem"))).where(
-        (F.col("n_forms") >= MIN_FORMS) | (F.col("ending") == "")
+    evidence = F.when(ending.isin(*DOUBTFUL_ENDINGS), F.col("inflected_count")).otherwise(F.col("all_count")) - count
+    is_attested = (evidence >= MIN_EVIDENCE * count) & ((F.length(stem) > 1) | (F.col("n_forms") > 2))
+    is_stop_word = (F.col("kind") == NOUN) & stem.isin(*SHORT_STOP_WORDS) & ending.isin(*CORE_PARTICLES)
+    is_noun_itself = is_bare & ~stem.endswith("들") & (F.col("marked_count") >= MIN_EVIDENCE * count)
+
+    lemma = F.when(F.col("kind") == VERB, F.concat(stem, F.lit("다"))).otherwise(stem).alias("stem")
+    best = F.max(F.struct(is_noun_itself, ~is_bare, "n_inflected", F.length(ending), lemma, ending))
+    possible = counted.where(is_bare | is_attested | is_stop_word)
+    return possible.groupBy("word", "word_count").agg(best["stem"].alias("stem"), best["ending"].alias("ending"))
+
+
+def _readings(vocabulary: DataFrame) -> DataFrame:
+    """Each word as a bare noun, and as every ``stem``, ``ending`` and ``kind`` that its sounds allow."""
+    rules = [(ending, kind, after) for kind, after, endings in ENDINGS for ending in endings.split()]
+    rules.append(("", NOUN, FINALS))
+    longest = max(len(ending) for ending, _, _ in rules)
+    cuts = vocabulary.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(longest)))).where("n < length(word)")
+    stem, ending = F.expr("left(word, length(word) - n)"), F.expr("right(word, n)")
+
+    # The second reading hands the stem's final consonant over to the ending, as in 간다 from 가 and ㄴ다.
+    opened = F.decode(F.unhex(F.hex(_last_code_point(stem) - _final_number(stem))), "UTF-16BE")
+    both = F.array(
+        F.struct(stem.alias("stem"), ending.alias("ending")),
+        F.struct(F.overlay(stem, opened, F.length(stem)).alias("stem"), F.concat(_final(stem), ending).alias("ending")),
     )
-    best = F.max(F.struct("n_forms", F.length("ending"), "stem", "ending"))
-    return attested.groupBy("word").agg(best["stem"].alias("stem"), best["ending"].alias("ending"))
+    known = small_frame(vocabulary.sparkSession, rules, "ending string, kind string, after string")
+    readings = cuts.select("word", "word_count", F.inline(both)).join(F.broadcast(known), "ending")
+    fitting = readings.where(F.col("after").contains(_final(F.col("stem")))).drop("after")
+
+    # A verb that is made of a noun and 하 or 되 counts for that noun.
+    is_derived = (F.col("kind") == VERB) & F.col("stem").rlike("..[하되]$")
+    as_noun = {"stem": "left(stem, length(stem) - 1)", "ending": "right(stem, 1) || ending", "kind": f"'{NOUN}'"}
+    return fitting.withColumns({n: F.when(is_derived, F.expr(new)).otherwise(F.col(n)) for n, new in as_noun.items()})
+
+
+def _last_code_point(text: Column) -> Column:
+    return F.ascii(F.right(text, F.lit(1)))
+
+
+def _final_number(text: Column) -> Column:
+    return F.pmod(_last_code_point(text) - ord("가"), F.lit(len(FINALS)))
+
+
+def _final(text: Column) -> Column:
+    return F.lit(FINALS).substr(_final_number(text) + 1, F.lit(1))

@@ -1,10 +1,13 @@
 """Exploring the crawl: the words that people use, and how volume and words change by month."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions import text
 from moodtide.functions.numbers import percent
+from moodtide.functions.text import SHORT_STOP_WORDS, STOP_WORDS
 from moodtide.operators import keywords, morphemes, trends
 from moodtide.operators.crawl import Crawl
 from moodtide.operators.trends import TREND_WORDS
@@ -12,12 +15,14 @@ from moodtide.session import materialize, output_folder
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.tables import publish
 
+STOP_STEMS = STOP_WORDS + SHORT_STOP_WORDS
+
 
-def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_frequency(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """The whole vocabulary of the comments: occurrences, comments and share of each word."""
     comments = Crawl.read(Inputs(spark, data_dir)).joined()
     counts = materialize(
-        keywords.word_rows_marking_first(comments, "content")
+        keywords.word_rows_marking_first(comments, "content", stop_words=stop_words)
         .groupBy("word")
         .agg(F.count("*").alias("word_count"), F.count_if("is_first").alias("n_comments"))
     )
@@ -25,10 +30,10 @@ def word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share_pct", percent("word_count", all_words))
 
 
-def monthly_comment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_comment_trend(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Comments, commented articles, words and votes per section and month."""
     totals = [
-        F.sum(F.size(text.words("content"))).alias("n_words"),
+        F.sum(F.size(text.words("content", stop_words))).alias("n_words"),
         F.sum("recommend_count").alias("recommends"),
         F.sum("unrecommend_count").alias("unrecommends"),
     ]
@@ -41,19 +46,25 @@ def monthly_comment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_word_trends(
-    spark: SparkSession, data_dir: str, output: str | None = None, k: int = TREND_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = TREND_WORDS,
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """Follow the most frequent words of titles and of comments month by month.
 
     Stores ``word_frequencies``, with every word, and ``word_trends``, which is returned.
     """
     output = output_folder(spark, output)
-    monthly = materialize(trends.monthly_word_counts(Crawl.read(Inputs(spark, data_dir))))
+    monthly = materialize(trends.monthly_word_counts(Crawl.read(Inputs(spark, data_dir)), stop_words))
     overall = publish(trends.overall_counts(monthly), f"{output}/word_frequencies")
     return publish(trends.trend_table(monthly, overall, k), f"{output}/word_trends")
 
 
-def morpheme_monthly_trends(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def morpheme_monthly_trends(
+    spark: SparkSession, data_dir: str, output: str | None = None, stop_words: Sequence[str] = STOP_STEMS
+) -> DataFrame:
     """Count the stems in titles and comments, overall and by month, so that inflected forms add up.
 
     Endings, stop words and stems that are stop words are left out. Only distinct words are split,
@@ -61,11 +72,10 @@ def morpheme_monthly_trends(spark: SparkSession, data_dir: str, output: str | No
     ``morpheme_trends``, which has a row per source, stem and month in which that stem occurs.
     """
     output = output_folder(spark, output)
-    crawl = Crawl.read(Inputs(spark, data_dir))
-    words = materialize(trends.monthly_word_counts(crawl).where("word IS NOT NULL"))
-    dictionary = publish(morphemes.segment(words.select("word").distinct()), f"{output}/morpheme_dictionary")
+    words = _monthly_forms(spark, data_dir)
+    dictionary = publish(_stems(words, stop_words), f"{output}/morpheme_dictionary")
     monthly = materialize(
-        words.join(dictionary.where(text.is_keyword(F.col("stem"))), "word")
+        words.join(dictionary.select("word", "stem"), "word")
         .groupBy("source", F.col("stem").alias("morpheme"), "comment_month")
         .agg(F.sum("word_count").alias("morpheme_count"), F.count("*").alias("n_forms"))
     )
@@ -86,3 +96,21 @@ def morpheme_monthly_trends(spark: SparkSession, data_dir: str, output: str | No
         "total_count",
     )
     return publish(table, f"{output}/morpheme_trends")
+
+
+def word_stems(spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_STEMS) -> DataFrame:
+    """Each stem in titles and comments that is no stop word, with its count and its forms, the commonest first."""
+    forms = F.sort_array(F.collect_list(F.struct(-F.col("word_count"), "word")))["word"]
+    stems = _stems(_monthly_forms(spark, data_dir), stop_words).groupBy("stem")
+    return stems.agg(F.sum("word_count").alias("stem_count"), F.count("*").alias("n_forms"), forms.alias("forms"))
+
+
+def _monthly_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of all runs of Hangul. Stop words are still among them, as evidence for their other forms."""
+    counts = trends.monthly_word_counts(Crawl.read(Inputs(spark, data_dir)), (), text.hangul_runs)
+    return materialize(counts.where("word IS NOT NULL"))
+
+
+def _stems(forms: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    split = morphemes.segment(forms.groupBy("word").agg(F.sum("word_count").alias("word_count")))
+    return split.where(~F.col("word").isin(list(stop_words)) & ~F.col("stem").isin(list(stop_words)))

@@ -1,8 +1,7 @@
-"""Keywords and morphemes, on examples worked out by hand."""
+"""Keywords and stem counts, on examples worked out by hand."""
 
-from moodtide.operators import morphemes
+from moodtide.functions.text import STOP_WORDS
 from moodtide.plans import keywords, vocabulary
-from moodtide.session import small_frame
 from tests.odd_data import TIME, url
 from tests.support import by_key, rows, stored
 
@@ -35,20 +34,27 @@ def test_a_week_sums_only_the_daily_lists_unless_it_is_exact(spark, make_inputs)
     assert counts(keywords.weekly_keywords(spark, folder, k=1, daily_k=1, exact=True)) == {"날씨": 4}
 
 
-def test_a_word_is_cut_only_if_the_corpus_shows_its_stem_in_another_form(spark):
-    expected = {
-        "정부": ("정부", ""),
-        "정부가": ("정부", "가"),
-        "정부에서": ("정부", "에서"),
-        "정부에서는": ("정부", "에서는"),
-        "국민들이": ("국민", "들이"),
-        "국민을": ("국민", "을"),
-        "고양이": ("고양이", ""),
-        "국가": ("국가", ""),
-        "국은": ("국은", ""),
+def test_own_stop_words_replace_the_built_in_ones(spark, make_inputs, output):
+    folder = make_inputs(**crawl({"a": "[속보] 정치 정치 정치 날씨 날씨 비"}, [("a", "오늘 날씨 !", "2024-01-01")]))
+    assert counts(keywords.weekly_keywords(spark, folder, stop_words=[])) == {"정치": 3, "날씨": 2, "속보": 1}
+    assert counts(vocabulary.word_frequency(spark, folder, stop_words=["날씨"])) == {"오늘": 1}
+
+    compared = rows(keywords.own_stop_word_keywords(spark, folder, output, ["정치", "정치"]).drop("week_start"))
+    assert {tuple(row.values()) for row in compared} == {
+        ("정치", None, None, 3, 1), ("날씨", 2, 1, 2, 2), ("속보", 1, 2, None, None)
     }
-    split = rows(morphemes.segment(small_frame(spark, [(word,) for word in expected], "word string")))
-    assert {row["word"]: (row["stem"], row["ending"]) for row in split} == expected
+    assert counts(stored(spark, output, "own_daily_keywords")) == {"날씨": 2, "속보": 1}
+    for row in rows(keywords.own_stop_word_keywords(spark, folder, stop_words=STOP_WORDS)):
+        assert (row["word_count"], row["word_rank"]) == (row["default_count"], row["default_rank"])
+
+
+def test_stems_list_their_forms_without_stop_words(spark, make_inputs):
+    comments = [("a", "돈을 돈을 돈이 돈 것은 말을 더 먹었다 먹고 먹는다 있고 있는 있다", "2024-01-31")]
+    stems = vocabulary.word_stems(spark, make_inputs(**crawl({"a": "돈은"}, comments)))
+    assert sorted(tuple(row.values()) for row in rows(stems)) == [
+        ("돈", 5, 4, ["돈을", "돈", "돈은", "돈이"]),
+        ("먹다", 3, 3, ["먹고", "먹는다", "먹었다"]),
+    ]
 
 
 def test_inflected_forms_add_up_by_month_without_stop_words(spark, make_inputs, output):
