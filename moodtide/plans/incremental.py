@@ -1,15 +1,16 @@
 """Stored tables that are kept current one delivery at a time, without reading earlier deliveries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.emotions import COMMENT_THRESHOLD
 from moodtide.functions import periods
-from moodtide.functions.cleaning import utc_time
+from moodtide.functions.text import STOP_WORDS
+from moodtide.functions.times import utc_time
+from moodtide.models.saved import SavedClassifier
 from moodtide.models.scoring import Classifier, score_crawl
-from moodtide.models.token_model import TokenModel
 from moodtide.operators import keywords, ratios
 from moodtide.operators.crawl import Crawl
 from moodtide.session import materialize
@@ -25,17 +26,23 @@ def staged_articles(inputs: Inputs, output: str) -> DataFrame:
     return table.stage(inputs.fingerprint("news_articles"), lambda: clean_articles(inputs.news_articles())).read()
 
 
-def _upsert(table: Table, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], delivery: Delivery) -> list:
+def _upsert(
+    table: Table,
+    changes: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    delivery: Delivery,
+    settings: str | None = None,
+) -> list[str]:
     """Rewrite the partitions that ``changes`` touch as ``merge`` of their stored rows and the changes.
 
-    Returns those partitions. They are months or years, so the list is short.
+    Returns those partitions. They are days, months or years, so the calendar bounds the list.
     """
     if not table.exists():
-        return table.replace(changes.hint("rebalance", table.partition_by), delivery).partitions()
+        return table.replace(changes.hint("rebalance", table.partition_by), delivery, settings).partitions()
     changes = materialize(changes)
-    touched = [value for (value,) in changes.select(table.partition_by).distinct().collect()]
+    touched = [str(value) for (value,) in changes.select(table.partition_by).distinct().collect()]
     merged = merge(table.read(touched).unionByName(changes))
-    table.replace_partitions(merged.hint("rebalance", table.partition_by), delivery)
+    table.replace_partitions(merged.hint("rebalance", table.partition_by), touched, delivery, settings)
     return touched
 
 
@@ -84,11 +91,16 @@ class WeeklyRatioStore:
         section: str | None = None,
         threshold: float = COMMENT_THRESHOLD,
     ) -> None:
-        """Score the new comments in ``crawl`` and add them to the weeks in which they were written."""
+        """Score the new comments in ``crawl`` and add them to the weeks in which they were written.
+
+        Fails if earlier deliveries had another classifier, section or threshold, since the tallies would not add up.
+        """
+        settings = f"classifier {classifier.fingerprint()}, section {section}, threshold {threshold}"
+        self.table.require(settings)
         if self.table.has_applied(delivery):
             return
         tallies = ratios.article_week_tallies(score_crawl(crawl, classifier, section), threshold)
-        _upsert(self.table, self._summed(tallies), self._summed, delivery)
+        _upsert(self.table, self._summed(tallies), self._summed, delivery, settings)
 
     def read(self, min_comments: int = ratios.MIN_COMMENTS) -> DataFrame:
         """One row per section and well-commented week, with its tally and a ratio column per emotion."""
@@ -108,27 +120,40 @@ class WeeklyRatioStore:
 class DailyKeywordStore:
     """Each day's top title words, backed by full counts so that a word can enter a list late."""
 
-    def __init__(self, spark: SparkSession, path: str, k: int = keywords.DAILY_WORDS):
-        self.counts = Table(spark, f"{path}/counts", "month")
-        self.top_lists = Table(spark, f"{path}/top_lists", "month")
+    def __init__(
+        self, spark: SparkSession, path: str, k: int = keywords.DAILY_WORDS, stop_words: Sequence[str] = STOP_WORDS
+    ):
+        self.counts = Table(spark, f"{path}/counts", "comment_day")
+        self.top_lists = Table(spark, f"{path}/top_lists", "year")
         self.k = k
+        self.stop_words = stop_words
 
     def add(self, crawl: Crawl, delivery: Delivery) -> None:
-        """Count the new comments in ``crawl`` and rank again the days of the months that they touch."""
+        """Count the new comments in ``crawl``. Only the days that they touch are read and ranked again.
+
+        Fails if earlier deliveries had other settings. The top lists are so short that a year's share a folder.
+        """
+        settings = f"top {self.k}, stop words {sorted(set(self.stop_words))}"
+        self.counts.require(settings)
         if self.top_lists.has_applied(delivery):
             return
-        changes = self._summed(keywords.title_word_counts(crawl.per_article("comment_day"), "comment_day"))
-        months = _upsert(self.counts, changes, self._summed, delivery)
-        ranked = keywords.top_words(self.counts.read(months), self.k, "comment_day")
-        self.top_lists.replace_partitions(ranked.hint("rebalance", "month"), delivery)
+        article_days = crawl.per_article("comment_day")
+        changes = keywords.title_word_counts(article_days, "comment_day", stop_words=self.stop_words)
+        days = _upsert(self.counts, changes, self._summed, delivery, settings)
+
+        years = {int(day[:4]) for day in days}
+        ranked = keywords.top_words(self.counts.read(days), self.k, "comment_day")
+        lists = ranked.withColumn("year", F.year("comment_day"))
+        if self.top_lists.exists():
+            lists = lists.unionByName(self.top_lists.read(years).where(~F.col("comment_day").cast("string").isin(days)))
+        self.top_lists.replace_partitions(lists.hint("rebalance", "year"), years, delivery)
 
     def read(self) -> DataFrame:
-        return self.top_lists.read().drop("month")
+        return self.top_lists.read().drop("year")
 
     @staticmethod
     def _summed(counts: DataFrame) -> DataFrame:
-        summed = counts.groupBy("comment_day", "word").agg(F.sum("word_count").alias("word_count"))
-        return summed.withColumn("month", periods.month_of("comment_day"))
+        return counts.groupBy("comment_day", "word").agg(F.sum("word_count").alias("word_count"))
 
 
 def merge_articles(spark: SparkSession, delivery: str, output: str) -> DataFrame:
@@ -141,13 +166,15 @@ def merge_articles(spark: SparkSession, delivery: str, output: str) -> DataFrame
     return store.read()
 
 
-def upsert_weekly_ratios(spark: SparkSession, data_dir: str, delivery: str, output: str) -> DataFrame:
-    """Score a Parquet delivery of raw comments and add it to the table ``weekly_ratios`` of all sections.
+def upsert_weekly_ratios(
+    spark: SparkSession, data_dir: str, delivery: str, output: str, classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
+    """Score a Parquet delivery of raw comments and add it to ``upserted_weekly_ratios``, for all sections.
 
     The delivery's path is its name: the same path is never counted twice.
     """
-    inputs, store = Inputs(spark, data_dir), WeeklyRatioStore(spark, f"{output}/weekly_ratios")
+    inputs, store = Inputs(spark, data_dir), WeeklyRatioStore(spark, f"{output}/upserted_weekly_ratios")
     comments = clean_comments(read_table(spark, delivery, schemas.NEWS_COMMENTS))
     crawl = Crawl.of(staged_articles(inputs, output), comments)
-    store.add(crawl, TokenModel.from_table(inputs.emotion_model()), Delivery(delivery.rstrip("/")))
+    store.add(crawl, classifier.load(inputs), Delivery(delivery.rstrip("/")))
     return store.by_emotion()

@@ -6,6 +6,7 @@ rows. A job that is stopped halfway would therefore lose its table or count a de
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -16,6 +17,10 @@ from pyspark.sql.types import StructType
 from moodtide.functions.cleaning import quoted
 from moodtide.sources import files
 
+# Plain Parquet readers skip a name with an underscore, so they cannot mix up old and new versions.
+VERSIONS = "_versions"
+FOLDERS_PER_MERGE = 8
+
 
 class Delivery(NamedTuple):
     """Names an update, so that a table can ignore it when it comes again.
@@ -39,11 +44,14 @@ class _Commit:
 class Table:
     """A folder of Parquet data with one writer at a time.
 
-    Spark writes each update to a new ``version=`` folder, which is then listed in a small file under
+    Spark writes each update to a new folder under ``_versions``, which is then listed in a small file under
     ``_commits``. Readers follow the newest of those files, so they never see a half-written update,
     and an update may read the table that it replaces. Nothing is ever deleted: folders that
     :meth:`live_folders` no longer lists are left for the table's owner to remove.
 
+    Eight appends to a partition are merged into one folder, eight of those again, and so on. The number of
+    folders and the rewrites of a row therefore grow only with the logarithm of the number of appends.
+
     Values of the ``partition_by`` column must be plain names such as months or numbers.
     """
 
@@ -59,12 +67,21 @@ class Table:
     def has_applied(self, delivery: Delivery) -> bool:
         return self._head().deliveries.get(delivery.source, -1) >= delivery.number
 
+    def recipe(self) -> str | None:
+        """What the last update said about the inputs and settings behind the rows."""
+        return self._head().recipe
+
     def was_built_from(self, recipe: str) -> bool:
-        return self._head().recipe == recipe
+        return self.recipe() == recipe
+
+    def require(self, recipe: str) -> None:
+        """Refuse to go on if the rows so far were made with other settings, rather than mix the two."""
+        if self.exists() and not self.was_built_from(recipe):
+            raise ValueError(f"{self.path} was built with {self.recipe()}, not with {recipe}; choose another output")
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current rows, as plain Parquet."""
-        return [f"{self.path}/{folder}" for folder in self._head().folders]
+        return [f"{self.path}/{VERSIONS}/{folder}" for folder in self._head().folders]
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
@@ -75,55 +92,76 @@ class Table:
         head = self._head()
         if not head.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(head.schema)
         wanted = None if partitions is None else set(map(str, partitions))
-        paths = [f"{self.path}/{f}" for f in head.folders if wanted is None or _partition_of(f) in wanted]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*map(quoted, schema.names))
+        folders = [folder for folder in head.folders if wanted is None or _partition_of(folder) in wanted]
+        return self._scan(folders, StructType.fromJson(head.schema))
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None, recipe: str | None = None) -> "Table":
-        """Make ``rows`` the whole table. A recipe is any text that changes with the inputs and settings behind them."""
-        return self._update(rows, delivery, lambda old, new: new, recipe)
-
-    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> "Table":
-        return self._update(rows, delivery, lambda old, new: old + new)
+        """Make ``rows`` the whole table. Without a delivery of its own, this also forgets all earlier ones."""
+        return self._update(rows, delivery, recipe, replacing=self.partitions(), start_over=delivery is None)
 
-    def replace_partitions(self, rows: DataFrame, delivery: Delivery | None = None) -> "Table":
-        """Replace the partitions that occur in ``rows`` and keep the others."""
+    def append(self, rows: DataFrame, delivery: Delivery | None = None, recipe: str | None = None) -> "Table":
+        return self._update(rows, delivery, recipe, replacing=())
 
-        def merged(old: list[str], new: list[str]) -> list[str]:
-            replaced = set(map(_partition_of, new))
-            return [folder for folder in old if _partition_of(folder) not in replaced] + new
-
-        return self._update(rows, delivery, merged)
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection, delivery: Delivery | None = None, recipe: str | None = None
+    ) -> "Table":
+        """Empty the given partitions and add ``rows``, in one step. Rows of other partitions are appended."""
+        return self._update(rows, delivery, recipe, replacing=partitions)
 
     def stage(self, recipe: str, build: Callable[[], DataFrame]) -> "Table":
         """Replace the table with ``build()``, unless it was finished earlier from the same recipe."""
         return self if self.was_built_from(recipe) else self.replace(build(), recipe=recipe)
 
     def _update(
-        self, rows: DataFrame, delivery: Delivery | None, combine: Callable, recipe: str | None = None
+        self,
+        rows: DataFrame,
+        delivery: Delivery | None,
+        recipe: str | None,
+        replacing: Collection,
+        start_over: bool = False,
     ) -> "Table":
         head = self._head()
         if delivery and self.has_applied(delivery):
             return self
+        number, replaced = head.number + 1, set(map(str, replacing))
+        kept = [folder for folder in head.folders if _partition_of(folder) not in replaced]
+        applied = {delivery.source: delivery.number} if delivery else {}
         commit = _Commit(
-            number=head.number + 1,
+            number=number,
             schema=rows.schema.jsonValue(),
-            folders=combine(head.folders, self._write_version(rows, head.number + 1)),
-            deliveries=head.deliveries | ({delivery.source: delivery.number} if delivery else {}),
+            folders=self._compacted(kept + self._write_version(rows, number), rows.schema, number),
+            deliveries=applied if start_over else head.deliveries | applied,
             recipe=recipe,
         )
-        files.create(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)).encode())
+        files.create(self.spark, self._commit_path(number), json.dumps(asdict(commit)).encode())
         return self
 
-    def _write_version(self, rows: DataFrame, number: int) -> list[str]:
+    def _compacted(self, folders: list[str], schema: StructType, number: int, level: int = 0) -> list[str]:
+        """Merge the folders that have been merged ``level`` times before, where a partition has enough of them."""
+        peers = defaultdict(list)
+        for folder in folders:
+            if _level_of(folder) == level:
+                peers[_partition_of(folder)].append(folder)
+        due = {folder for group in peers.values() if len(group) >= FOLDERS_PER_MERGE for folder in group}
+        if not due:
+            return folders
+        rows = self._scan(due, schema).hint("rebalance", *filter(None, [self.partition_by]))
+        merged = [folder for folder in folders if folder not in due] + self._write_version(rows, number, level + 1)
+        return self._compacted(merged, schema, number, level + 1)
+
+    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        base = f"{self.path}/{VERSIONS}"
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{f}" for f in folders))
+        return rows.select(*map(quoted, schema.names))
+
+    def _write_version(self, rows: DataFrame, number: int, level: int = 0) -> list[str]:
         """Write beside whatever an earlier attempt left, and return the new data folders."""
-        version = f"version={number}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{version}", partitionBy=self.partition_by)
+        version = f"version={number}-{level}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path}/{VERSIONS}/{version}", partitionBy=self.partition_by)
         if not self.partition_by:
             return [version]
-        written = files.children(self.spark, f"{self.path}/{version}")
+        written = files.children(self.spark, f"{self.path}/{VERSIONS}/{version}")
         return [f"{version}/{name}" for name in written if name.startswith(f"{self.partition_by}=")]
 
     def _head(self) -> _Commit:
@@ -142,7 +180,12 @@ class Table:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rsplit("=", 1)[1]
+    """Empty for a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _level_of(folder: str) -> int:
+    return int(folder.split("-")[1])
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

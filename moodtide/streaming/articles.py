@@ -1,67 +1,60 @@
 """Streams of crawled articles, alone and joined to a stream of comments."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from moodtide.functions.cleaning import utc_time
+from moodtide.functions.times import utc_time
 from moodtide.operators.crawl import JOINED_COLUMNS
 from moodtide.operators.joins import lookup_join
+from moodtide.session import materialize
 from moodtide.sources import records
 from moodtide.sources.records import ARTICLE_VALUES
 from moodtide.sources.tables import Delivery, Table
 from moodtide.streaming.connect import deliver_batches
 
-JOINED, EARLY = "joined", "early"
+ARTICLE_BUCKETS = 16
 
 
 def new_articles(raw_articles: DataFrame, output: str) -> DataStreamWriter:
     """Append each article to the table ``new_articles`` once, at its first complete crawl.
 
     The stream's state has one row per article, so a batch costs the same however many came before it.
-    A batch updates the rows of the articles in it; those that no other batch has seen are the new ones.
+    A batch updates the rows of the articles in it; those first seen at that batch's time are the new ones.
     """
     crawls = records.complete_crawls(raw_articles).where("article_id IS NOT NULL")
+    now = F.unix_micros(F.current_timestamp())
     updated = (
-        crawls.withColumns({"pub_datetime": utc_time(F.col("pub_datetime")), "batch_time": F.current_timestamp()})
+        crawls.withColumns({"pub_datetime": utc_time(F.col("pub_datetime")), "seen": now})
         .groupBy("article_id")
-        .agg(*records.earliest(*ARTICLE_VALUES), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .agg(*records.earliest(*ARTICLE_VALUES), F.min("seen").alias("first_seen"), F.max("seen").alias("seen"))
     )
     table = Table(raw_articles.sparkSession, f"{output}/new_articles")
-
-    def apply(batch: DataFrame, delivery: Delivery) -> None:
-        if table.has_applied(delivery):
-            # Spark saves the state only if the batch is computed, even one whose rows are already stored.
-            batch.count()
-        table.append(batch.where("is_new").drop("is_new"), delivery)
-
+    apply = partial(append_new_articles, table)
     return deliver_batches(updated, f"{output}/progress/new_articles", apply).outputMode("update")
 
 
-def comments_with_articles(raw_articles: DataFrame, raw_comments: DataFrame, output: str) -> DataStreamWriter:
-    """Append each comment to the 'joined' partition of ``streamed_comments`` once it and its article have come.
+def append_new_articles(table: Table, updated: DataFrame, delivery: Delivery) -> None:
+    """Append the articles that were ``first_seen`` when they were last ``seen``."""
+    # Spark saves the state only if the batch is computed, even one whose rows are already stored.
+    fresh = materialize(updated.where("first_seen = seen"))
+    batch_time = str(fresh.agg(F.max("seen")).first()[0] or table.recipe())
+    if table.was_built_from(batch_time):
+        # The clock has not moved since the last batch, whose articles therefore look new as well.
+        fresh = fresh.join(table.read(), "article_id", "left_anti")
+    table.append(fresh.drop("first_seen", "seen"), delivery, batch_time)
 
-    Spark's own stream-stream join would have to keep every comment for ever, and all those of a viral
-    article in one partition. But an article never changes once it is in ``known_articles``. So only
-    comments that come before theirs are kept, in the partition 'early', and they meet only the articles
-    that are new in a later batch. Each article is new once, so no stored row is ever rewritten.
-    """
-    articles = Table(raw_articles.sparkSession, f"{output}/known_articles", "batch_no")
-    comments = Table(raw_articles.sparkSession, f"{output}/streamed_comments", "status")
+
+def comments_with_articles(
+    raw_articles: DataFrame, raw_comments: DataFrame, output: str, n_buckets: int = ARTICLE_BUCKETS
+) -> DataStreamWriter:
+    """Append each comment to ``streamed_comments`` once it and its article have come."""
+    join = IncrementalJoin(raw_articles.sparkSession, output, n_buckets)
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
-        unseen = records.clean_articles(batch.select("article.*")).where("article_id IS NOT NULL")
-        if articles.exists():
-            unseen = unseen.join(articles.read(), "article_id", "left_anti")
-        batch_no = F.lit(delivery.number).alias("batch_no")
-        articles.append(unseen.select("article_id", *ARTICLE_VALUES, batch_no), delivery)
-
-        arrived = records.with_periods(records.clean_comments(batch.select("comment.*")))
-        pairs = _paired(arrived, articles.read(), "left")
-        if comments.exists():
-            early = comments.read([EARLY]).select(*arrived.columns)
-            pairs = pairs.union(_paired(early, articles.read([delivery.number]), "inner"))
-        comments.append(pairs, delivery)
+        join.add(batch.select("article.*"), batch.select("comment.*"), delivery)
 
     # A row of one stream is all nulls to the other, whose cleaning drops it as incomplete.
     both = raw_articles.select(F.struct("*").alias("article")).unionByName(
@@ -70,9 +63,56 @@ def comments_with_articles(raw_articles: DataFrame, raw_comments: DataFrame, out
     return deliver_batches(both, f"{output}/progress/comments_with_articles", apply)
 
 
-def _paired(comments: DataFrame, articles: DataFrame, how: str) -> DataFrame:
-    """Comments with their article and a ``status``. One whose article has no valid time is dropped for good."""
-    pairs = lookup_join(comments, articles, "article_id", "comment_row", how)
-    has_article = F.isnotnull("batch_no")
-    status = F.when(has_article, JOINED).otherwise(EARLY)
-    return pairs.where(~has_article | F.isnotnull("pub_datetime")).select(*JOINED_COLUMNS, status.alias("status"))
+class IncrementalJoin:
+    """The join of comments to articles, as three stored tables that each delivery brings up to date.
+
+    Spark's own stream-stream join would have to keep every comment for ever, and all those of a viral
+    article in one partition. But an article never changes once it is in ``known_articles``, so only comments
+    that have none yet are kept, in ``waiting_comments``. Both are filed in ``n_buckets`` by a hash of the
+    article id. A delivery reads only the buckets that it touches, so a large archive should have thousands.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, n_buckets: int = ARTICLE_BUCKETS):
+        self.articles = Table(spark, f"{output}/known_articles", "bucket")
+        self.waiting = Table(spark, f"{output}/waiting_comments", "bucket")
+        self.joined = Table(spark, f"{output}/streamed_comments")
+        self.n_buckets = n_buckets
+
+    def add(self, raw_articles: DataFrame, raw_comments: DataFrame, delivery: Delivery) -> None:
+        """Take in one numbered delivery. The waiting comments change last, so any step can be repeated."""
+        settings = f"{self.n_buckets} buckets"
+        self.articles.require(settings)
+        if self.waiting.has_applied(delivery):
+            return
+        crawled, article_buckets = self._filed(records.clean_articles(raw_articles).where("article_id IS NOT NULL"))
+        unseen = crawled.select("article_id", *ARTICLE_VALUES, F.lit(delivery.number).alias("batch_no"), "bucket")
+        if self.articles.exists():
+            unseen = unseen.join(self.articles.read(article_buckets), "article_id", "left_anti")
+        self.articles.append(unseen.hint("rebalance", "bucket"), delivery, settings)
+
+        comments, comment_buckets = self._filed(records.with_periods(records.clean_comments(raw_comments)))
+        served = self._served_buckets(article_buckets, delivery)
+        if served:
+            comments = comments.unionByName(self.waiting.read(served))
+        known = self.articles.read(comment_buckets | served).drop("bucket")
+        pairs = materialize(lookup_join(comments, known, "article_id", "comment_row", "left"))
+        # A comment whose article has no valid time goes to neither table.
+        self.joined.append(pairs.where("pub_datetime IS NOT NULL").select(*JOINED_COLUMNS), delivery)
+        unmatched = pairs.where("batch_no IS NULL").select(*comments.columns)
+        self.waiting.replace_partitions(unmatched.hint("rebalance", "bucket"), served, delivery)
+
+    def _filed(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
+        filed = materialize(rows.withColumn("bucket", F.pmod(F.hash("article_id"), F.lit(self.n_buckets))))
+        return filed, _buckets(filed)
+
+    def _served_buckets(self, article_buckets: set[int], delivery: Delivery) -> set[int]:
+        """The buckets in which a comment waits for an article of this delivery."""
+        if not self.waiting.exists():
+            return set()
+        new = self.articles.read(article_buckets).where(F.col("batch_no") == delivery.number)
+        awaited = self.waiting.read(article_buckets).select("article_id").distinct()
+        return _buckets(new.join(awaited, "article_id", "left_semi"))
+
+
+def _buckets(rows: DataFrame) -> set[int]:
+    return {bucket for (bucket,) in rows.select("bucket").distinct().collect()}

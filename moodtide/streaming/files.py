@@ -22,13 +22,13 @@ COLUMNS = ("file_name", "record_no", "article_id", "section_code", "comment_week
 def file_scoring(
     files: DataFrame, articles: DataFrame, classifier: Classifier, output: str, threshold: float = COMMENT_THRESHOLD
 ) -> DataStreamWriter:
-    """Append the comments of valid files to ``scored_file_comments``, and other files to ``quarantined_files``.
+    """Append the comments of valid files to ``scored_file_comments``, and other files to ``rejected_files``.
 
     ``articles`` is the typed article table. The stream's state holds the names of the files seen so
     far, so one that is delivered again counts once.
     """
     scored = Table(files.sparkSession, f"{output}/scored_file_comments")
-    quarantine = Table(files.sparkSession, f"{output}/quarantined_files")
+    quarantine = Table(files.sparkSession, f"{output}/rejected_files")
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         checked = materialize(comment_files.check_files(batch))

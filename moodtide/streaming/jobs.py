@@ -5,11 +5,14 @@ Its :class:`Pace` can keep it running instead. ``data_dir`` holds the fixed arti
 Comments may land in any order, but articles must land in the order in which they were crawled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide import emotions
 from moodtide.emotions import COMMENT_THRESHOLD
-from moodtide.models.token_model import TokenModel
+from moodtide.functions.text import STOP_WORDS
+from moodtide.models.saved import SavedClassifier
 from moodtide.operators.anomalies import POLITICS
 from moodtide.operators.ratios import MIN_COMMENTS
 from moodtide.operators.zscore import ALPHA
@@ -29,14 +32,22 @@ def stream_new_articles(spark: SparkSession, landing: str, output: str, pace: Pa
 
 
 def stream_comments_with_articles(
-    spark: SparkSession, article_landing: str, comment_landing: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    article_landing: str,
+    comment_landing: str,
+    output: str,
+    pace: Pace = Pace(),
+    n_buckets: int = articles.ARTICLE_BUCKETS,
 ) -> DataFrame:
-    """Pair up what the article crawler and the comment crawler deliver, whichever of them is ahead."""
+    """Pair up what the article crawler and the comment crawler deliver, whichever of them is ahead.
+
+    Known articles and waiting comments are filed in ``n_buckets``, and a batch reads only those that it touches.
+    """
     raw_articles = pace.read(spark, article_landing, NEWS_ARTICLES)
     raw_comments = pace.read(spark, comment_landing, NEWS_COMMENTS)
-    pace.run(spark, articles.comments_with_articles(raw_articles, raw_comments, output))
+    pace.run(spark, articles.comments_with_articles(raw_articles, raw_comments, output, n_buckets))
     columns = ("comment_row", "article_id", "comment_date", "pub_datetime", "title", "section_code", "comment_week")
-    return Table(spark, f"{output}/streamed_comments").read([articles.JOINED]).select(*columns)
+    return Table(spark, f"{output}/streamed_comments").read().select(*columns)
 
 
 def stream_file_scoring(
@@ -47,6 +58,7 @@ def stream_file_scoring(
     threshold: float = COMMENT_THRESHOLD,
     plain_files: bool = False,
     pace: Pace = Pace(),
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """Label the comments of each incoming CSV file, and set broken files aside without stopping.
 
@@ -56,8 +68,9 @@ def stream_file_scoring(
         landed = read_comment_folder(pace.reader(spark), landing)
     else:
         landed = pace.read(spark, landing, COMMENT_FILES)
-    known, classifier = _articles_and_classifier(spark, data_dir, output)
-    pace.run(spark, files.file_scoring(landed, known, classifier, output, threshold))
+    inputs = Inputs(spark, data_dir)
+    known, scorer = staged_articles(inputs, output), classifier.load(inputs)
+    pace.run(spark, files.file_scoring(landed, known, scorer, output, threshold))
     return Table(spark, f"{output}/scored_file_comments").read()
 
 
@@ -70,22 +83,30 @@ def stream_weekly_ratios(
     threshold: float = COMMENT_THRESHOLD,
     min_comments: int = MIN_COMMENTS,
     pace: Pace = Pace(),
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """Fold incoming comments into a section's weekly ratios, however old the week in which they were written."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
-    known, classifier = _articles_and_classifier(spark, data_dir, output)
-    pace.run(spark, trends.weekly_ratios(comments, known, classifier, output, section, threshold))
-    weeks = WeeklyRatioStore(spark, f"{output}/weekly_ratios").read(min_comments)
+    inputs = Inputs(spark, data_dir)
+    known, scorer = staged_articles(inputs, output), classifier.load(inputs)
+    pace.run(spark, trends.weekly_ratios(comments, known, scorer, output, section, threshold))
+    weeks = WeeklyRatioStore(spark, f"{output}/streamed_weekly_ratios").read(min_comments)
     return weeks.select("week_start", "total_comments", *emotions.COLUMNS)
 
 
 def stream_daily_keywords(
-    spark: SparkSession, data_dir: str, landing: str, output: str, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    landing: str,
+    output: str,
+    pace: Pace = Pace(),
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """Fold incoming comments into the daily keyword lists, so that a rising topic shows as it rises."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
-    pace.run(spark, trends.daily_keywords(comments, staged_articles(Inputs(spark, data_dir), output), output))
-    return DailyKeywordStore(spark, f"{output}/daily_keywords").read()
+    known = staged_articles(Inputs(spark, data_dir), output)
+    pace.run(spark, trends.daily_keywords(comments, known, output, stop_words))
+    return DailyKeywordStore(spark, f"{output}/streamed_daily_keywords").read()
 
 
 def stream_anomaly_alerts(
@@ -97,14 +118,11 @@ def stream_anomaly_alerts(
     min_comments: int = MIN_COMMENTS,
     alpha: float = ALPHA,
     pace: Pace = Pace(),
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """Watch all sections and emotions while comments arrive, and return the weeks that now stand out."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
-    known, classifier = _articles_and_classifier(spark, data_dir, output)
-    pace.run(spark, trends.anomaly_alerts(comments, known, classifier, output, threshold, min_comments, alpha))
-    return Table(spark, f"{output}/open_alerts").read()
-
-
-def _articles_and_classifier(spark: SparkSession, data_dir: str, output: str) -> tuple[DataFrame, TokenModel]:
     inputs = Inputs(spark, data_dir)
-    return staged_articles(inputs, output), TokenModel.from_table(inputs.emotion_model())
+    known, scorer = staged_articles(inputs, output), classifier.load(inputs)
+    pace.run(spark, trends.anomaly_alerts(comments, known, scorer, output, threshold, min_comments, alpha))
+    return Table(spark, f"{output}/open_alerts").read()

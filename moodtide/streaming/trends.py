@@ -5,11 +5,14 @@ its comments before they meet the articles, as the batch jobs do, so a viral art
 a task. In all jobs ``articles`` is the typed article table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moodtide.emotions import COMMENT_THRESHOLD
+from moodtide.functions.text import STOP_WORDS
 from moodtide.models.scoring import Classifier
 from moodtide.operators import anomalies
 from moodtide.operators.anomalies import POLITICS
@@ -34,8 +37,8 @@ def weekly_ratios(
     section: str | None = POLITICS,
     threshold: float = COMMENT_THRESHOLD,
 ) -> DataStreamWriter:
-    """Upsert the weeks that each batch touches into the :class:`WeeklyRatioStore` ``weekly_ratios``."""
-    store = WeeklyRatioStore(raw_comments.sparkSession, f"{output}/weekly_ratios")
+    """Upsert the weeks that each batch touches into the :class:`WeeklyRatioStore` ``streamed_weekly_ratios``."""
+    store = WeeklyRatioStore(raw_comments.sparkSession, f"{output}/streamed_weekly_ratios")
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         store.add(Crawl.of(articles, batch), classifier, delivery, section, threshold)
@@ -43,9 +46,11 @@ def weekly_ratios(
     return deliver_batches(clean_comments(raw_comments), f"{output}/progress/weekly_ratios", apply)
 
 
-def daily_keywords(raw_comments: DataFrame, articles: DataFrame, output: str) -> DataStreamWriter:
-    """Replace the top lists that each batch changes in the :class:`DailyKeywordStore` ``daily_keywords``."""
-    store = DailyKeywordStore(raw_comments.sparkSession, f"{output}/daily_keywords")
+def daily_keywords(
+    raw_comments: DataFrame, articles: DataFrame, output: str, stop_words: Sequence[str] = STOP_WORDS
+) -> DataStreamWriter:
+    """Replace the top lists that each batch changes in the :class:`DailyKeywordStore` ``streamed_daily_keywords``."""
+    store = DailyKeywordStore(raw_comments.sparkSession, f"{output}/streamed_daily_keywords", stop_words=stop_words)
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         store.add(Crawl.of(articles, batch), delivery)

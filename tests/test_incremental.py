@@ -3,9 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 
-from moodtide.plans import incremental, incremental_sql
+from moodtide.operators.crawl import Crawl
+from moodtide.plans import incremental, incremental_sql, reports
 from moodtide.sources import schemas
-from moodtide.sources.tables import Table
+from moodtide.sources.inputs import Inputs
+from moodtide.sources.tables import Delivery, Table
 from tests import odd_data
 from tests.support import Stopped, arrow_table, assert_same_rows, rows, run_sql, stop_at_commit, stored
 
@@ -50,9 +52,29 @@ def test_thin_weeks_qualify_later_and_no_delivery_counts_twice(spark, odd_dir, t
     assert not rows(incremental.upsert_weekly_ratios(spark, odd_dir, first, output))
     incremental.upsert_weekly_ratios(spark, odd_dir, second, output)
 
-    table = Table(spark, f"{output}/weekly_ratios")
+    table = Table(spark, f"{output}/upserted_weekly_ratios")
     before = set(table.live_folders())
     incremental.upsert_weekly_ratios(spark, odd_dir, third, output)
     final = incremental.upsert_weekly_ratios(spark, odd_dir, second, output)
     assert_same_rows(final, run_sql(odd_dir, incremental_sql.SECTION_WEEK_RATIOS))
     assert [folder.rsplit("/", 1)[1] for folder in set(table.live_folders()) - before] == ["year=2023"]
+
+
+def test_another_job_in_the_folder_changes_nothing_and_another_model_is_refused(spark, odd_dir, make_inputs, output):
+    delivery = f"{odd_dir}/news_comments.parquet"
+    before = rows(incremental.upsert_weekly_ratios(spark, odd_dir, delivery, output))
+    reports.z_anomaly_report(spark, odd_dir, output)
+    assert_same_rows(incremental.upsert_weekly_ratios(spark, odd_dir, delivery, output), before)
+    with pytest.raises(ValueError, match="was built with"):
+        incremental.upsert_weekly_ratios(spark, make_inputs(emotion_model=odd_data.MODEL[:9]), delivery, output)
+
+
+def test_a_late_comment_rewrites_only_the_word_counts_of_its_day(spark, odd_dir, output):
+    crawl, store = Crawl.read(Inputs(spark, odd_dir)), incremental.DailyKeywordStore(spark, output)
+    store.add(crawl, Delivery("all"))
+    before = set(store.counts.live_folders())
+    store.add(crawl.with_comments(crawl.comments.where("comment_day = '2023-12-05'")), Delivery("late"))
+    rewritten = set(store.counts.live_folders()) - before
+    assert [folder.rsplit("/", 1)[1] for folder in rewritten] == ["comment_day=2023-12-05"]
+    with pytest.raises(ValueError, match="was built with"):
+        incremental.DailyKeywordStore(spark, output, stop_words=()).add(crawl, Delivery("other"))

@@ -10,10 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodtide.plans import ingest_sql, keywords_sql, ratios_sql
-from moodtide.session import shuffle_partitions
+from moodtide.session import shuffle_partitions, small_frame
 from moodtide.sources.schemas import COMMENT_FILES, NEWS_ARTICLES, NEWS_COMMENTS
-from moodtide.sources.tables import Table
+from moodtide.sources.tables import FOLDERS_PER_MERGE, Delivery, Table
 from moodtide.streaming import jobs, jobs_sql
+from moodtide.streaming.articles import IncrementalJoin, append_new_articles
 from moodtide.streaming.connect import Pace
 from tests import brute_force, odd_data
 from tests.odd_data import ARTICLES, COMMENTS
@@ -81,10 +82,32 @@ def test_comments_wait_for_their_articles(spark, odd_dir, articles, comments, ou
     assert_same_rows(job(), run_sql(odd_dir, jobs_sql.JOINED_COMMENTS))
 
 
+def test_after_thirty_deliveries_only_unmatched_comments_wait_in_few_folders(spark, odd_dir, output, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    join = IncrementalJoin(spark, output, n_buckets=2)
+    for number in range(30):
+        crawled = ARTICLES[number : number + 1 if number < 29 else None]
+        parts = small_frame(spark, crawled, NEWS_ARTICLES), small_frame(spark, COMMENTS[number::30], NEWS_COMMENTS)
+        join.add(*(part.coalesce(1) for part in parts), Delivery("crawl", number))
+    assert_same_rows(join.joined.read(), run_sql(odd_dir, ingest_sql.COMMENTS_WITH_ARTICLES))
+    assert by_key(join.waiting.read(), "article_id").keys() == {"blank", "unknown", f"{odd_data.VIRAL_ARTICLE} "}
+    for table in (join.articles, join.waiting, join.joined):
+        assert len(table.live_folders()) < 2 * FOLDERS_PER_MERGE
+
+
+def test_two_batches_at_one_clock_time_emit_an_article_once(spark, output):
+    table, schema = Table(spark, output), "article_id string, first_seen long, seen long"
+    for number, batch in enumerate([[("a", 5, 5)], [], [("a", 5, 5), ("b", 5, 5)], [("a", 5, 6), ("c", 6, 6)]]):
+        append_new_articles(table, small_frame(spark, batch, schema), Delivery("stream", number))
+    assert by_key(table.read(), "article_id").keys() == {"a", "b", "c"}
+
+
 @pytest.mark.parametrize(
     ("stream", "table_name", "statement"),
     [
-        pytest.param(jobs.stream_weekly_ratios, "weekly_ratios", ratios_sql.WEEKLY_EMOTION_RATIOS, id="ratios"),
+        pytest.param(
+            jobs.stream_weekly_ratios, "streamed_weekly_ratios", ratios_sql.WEEKLY_EMOTION_RATIOS, id="ratios"
+        ),
         pytest.param(jobs.stream_daily_keywords, "counts", keywords_sql.DAILY_KEYWORDS, id="keywords"),
     ],
 )
@@ -153,9 +176,9 @@ def test_files_are_scored_or_quarantined_once(spark, odd_dir, tmp_path, output,
             (tmp_path / "files" / name).write_text(body, "utf-8", newline="")
 
     deliver(files[:9])
-    kill(job, "quarantined_files", after=True)
+    kill(job, "rejected_files", after=True)
     deliver(files[9:])
     known = by_key(run_sql(odd_dir, ingest_sql.CLEAN_ARTICLES), "article_id")
     assert_same_rows(job(), brute_force.scored_files(files, known, odd_data.MODEL))
     rejected = {name for name, body in files if brute_force.parse_file(name, body)[0]["status"] != "ok"}
-    assert by_key(stored(spark, output, "quarantined_files"), "file_name").keys() == rejected
+    assert by_key(stored(spark, output, "rejected_files"), "file_name").keys() == rejected

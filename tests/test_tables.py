@@ -44,14 +44,34 @@ def test_a_delivery_is_applied_once(spark, output):
 
 def test_partitions_are_read_and_replaced_alone(spark, output):
     table, schema = Table(spark, output, "month"), "month string, id int"
-    table.replace(small_frame(spark, [("2024-01", 1), ("2024-02", 2), ("2024-02", 3)], schema))
-    table.replace_partitions(small_frame(spark, [("2024-02", 4), ("2024-03", 5)], schema))
+    table.replace(small_frame(spark, [("2024-01", 1), ("2024-02", 2), ("2024-02", 3), ("2024-04", 9)], schema))
+    table.replace_partitions(small_frame(spark, [("2024-02", 4), ("2024-03", 5)], schema), ["2024-02", "2024-04"])
     assert table.partitions() == ["2024-01", "2024-02", "2024-03"]
     assert (ids(table), ids(table, "2024-02"), ids(table, "2030-01")) == ([1, 4, 5], [4], [])
     assert table.read().dtypes == [("month", "string"), ("id", "int")]
     assert spark.read.parquet(*table.live_folders()).count() == 3
 
 
+def test_starting_over_lets_deliveries_be_applied_again(spark, output):
+    table = Table(spark, output).append(spark.range(1), Delivery("a")).replace(spark.range(5, 6))
+    assert ids(table.append(spark.range(1), Delivery("a"))) == [0, 5]
+
+
+def test_a_plain_read_never_mixes_versions(spark, output):
+    Table(spark, output).replace(spark.range(3)).replace(spark.range(3))
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(output)
+
+
+@pytest.mark.parametrize("partition_by", [None, "odd"])
+def test_many_appends_leave_few_folders_and_every_row(spark, output, monkeypatch, partition_by):
+    monkeypatch.setattr("moodtide.sources.tables.FOLDERS_PER_MERGE", 2)
+    table = Table(spark, output, partition_by)
+    for n in range(9):
+        table.append(spark.range(n, n + 1).selectExpr("id", "id % 2 AS odd"))
+    assert ids(table) == list(range(9)) and len(table.live_folders()) == (3 if partition_by else 2)
+
+
 def test_a_stage_is_built_again_only_for_another_recipe(spark, output):
     table = Table(spark, output)
     assert ids(table.stage("first", lambda: spark.range(1))) == [0]
