@@ -1,5 +1,6 @@
 """Scoring comments and users' texts with the saved classifier."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from moodtide.emotions import COMMENT_THRESHOLD, REQUEST_THRESHOLD
 from moodtide.functions import scores, text
 from moodtide.functions.labels import per_emotion
 from moodtide.functions.numbers import percent, total
-from moodtide.models.saved import load_classifier
+from moodtide.models.saved import SavedClassifier, load_classifier
 from moodtide.models.scoring import Classifier, answer_requests, score_crawl, with_predictions
 from moodtide.models.token_model import BIAS, TokenModel, part
 from moodtide.operators import labelled, ratios
 from moodtide.operators.anomalies import POLITICS
-from moodtide.operators.crawl import Crawl
+from moodtide.operators.crawl import JOINED_COLUMNS, Crawl
 from moodtide.session import output_folder, small_frame
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
@@ -28,8 +29,10 @@ MONTHS_PER_COMMIT = 12
 
 def score_section(crawl: Crawl, classifier: Classifier, section: str | None, threshold: float) -> DataFrame:
     """The comments of one section, or of all for None, with ``pred_labels`` and ``pred_probs``."""
-    scored = with_predictions(crawl.in_section(section).joined("section_code"), classifier, threshold)
-    return scored.select(*SCORED_COLUMNS)
+    crawl = crawl.in_section(section)
+    if section is not None and not crawl.joins_in_place():
+        crawl = crawl.narrowed()
+    return with_predictions(crawl.joined("section_code"), classifier, threshold).select(*SCORED_COLUMNS)
 
 
 def comment_emotion_scoring(
@@ -38,17 +41,23 @@ def comment_emotion_scoring(
     output: str | None = None,
     section: str | None = POLITICS,
     threshold: float = COMMENT_THRESHOLD,
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """Store every comment of a section with its emotions and their probabilities, as ``scored_comments``."""
     inputs = Inputs(spark, data_dir)
-    scored = score_section(Crawl.read(inputs), TokenModel.from_table(inputs.emotion_model()), section, threshold)
+    scored = score_section(Crawl.read(inputs), classifier.load(inputs), section, threshold)
     return publish(scored, f"{output_folder(spark, output)}/scored_comments").drop("section_code")
 
 
-def text_emotion_prediction(spark: SparkSession, data_dir: str, threshold: float = REQUEST_THRESHOLD) -> DataFrame:
+def text_emotion_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = REQUEST_THRESHOLD,
+    classifier: SavedClassifier = SavedClassifier(),
+) -> DataFrame:
     """Answer the texts that users sent in with their emotions and all eight probabilities."""
     inputs = Inputs(spark, data_dir)
-    return answer_requests(inputs.text_requests(), TokenModel.from_table(inputs.emotion_model()), threshold)
+    return answer_requests(inputs.text_requests(), classifier.load(inputs), threshold)
 
 
 def predict(
@@ -70,11 +79,13 @@ def backfill(
     max_months: int | None = None,
     redo: Sequence[str] = (),
     threshold: float = COMMENT_THRESHOLD,
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
-    """Score the months that the table ``scored_archive`` lacks, and those in ``redo``; return that table.
+    """Score the months that ``scored_archive`` lacks or holds out of date, and those in ``redo``; return it.
 
-    The crawl is joined once and staged by month, so each step reads only its own months. The table's
-    commits record which months are finished; a half-written month is not among them and is done again.
+    The crawl is joined once and staged by month, so each step reads only its own months. Each commit records
+    what every finished month was built from: its rows, the classifier and the threshold. A month is done again
+    if one of them has changed or if it was only half written, and is dropped once it has left the crawl.
     ``max_months`` ends the run after the oldest ones, to fit a large archive into several time slots.
     """
     inputs = Inputs(spark, data_dir)
@@ -82,25 +93,34 @@ def backfill(
         inputs.crawl_fingerprint(),
         lambda: Crawl.read(inputs).comments_with_articles().hint("rebalance", "comment_month"),
     )
+    scorer = classifier.load(inputs)
+    settings = f"{scorer.fingerprint()} {threshold}"
+    contents = staged.read().groupBy("comment_month").agg(F.count("*"), F.bit_xor(F.xxhash64(*JOINED_COLUMNS)))
+    current = {month: f"{n_rows} {digest} {settings}" for month, n_rows, digest in contents.collect()}
+
     archive = Table(spark, f"{output}/scored_archive", "comment_month")
-    finished = set(archive.partitions()) - set(redo)
-    due = [month for month in staged.partitions() if month not in finished][:max_months]
-    classifier = TokenModel.from_table(inputs.emotion_model())
+    built = json.loads(archive.recipe() or "{}")
+    due = [month for month in sorted(current | built) if built.get(month) != current.get(month) or month in redo]
+    due = due[:max_months]
     while due or not archive.exists():
         months, due = due[:MONTHS_PER_COMMIT], due[MONTHS_PER_COMMIT:]
-        archive.replace_partitions(with_predictions(staged.read(months), classifier, threshold))
+        built |= {month: current.get(month) for month in months}
+        scored = with_predictions(staged.read(months), scorer, threshold)
+        archive.replace_partitions(scored, months, recipe=json.dumps(built))
     return archive.read()
 
 
-def scoring_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scoring_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None, classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
     """Score the whole archive by month and account for the stored rows per section and month.
 
     A first run stops after two months, so that a broken model or location fails cheaply. A second
     one finds them finished and scores the rest.
     """
     output = output_folder(spark, output)
-    backfill(spark, data_dir, output, max_months=2)
-    stored = backfill(spark, data_dir, output)
+    backfill(spark, data_dir, output, max_months=2, classifier=classifier)
+    stored = backfill(spark, data_dir, output, classifier=classifier)
     n_emotions = F.size(F.array_remove("pred_labels", emotions.OTHER))
     return stored.groupBy("section_code", "comment_month").agg(
         F.count("*").alias("n_comments"),
@@ -156,11 +176,14 @@ def _label_shift(crawl: Crawl, threshold: float) -> DataFrame:
 
 
 def predicted_emotion_distribution(
-    spark: SparkSession, data_dir: str, threshold: float = COMMENT_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = COMMENT_THRESHOLD,
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """The emotions predicted in each section beside those of the labelled set, and the share with none."""
     inputs = Inputs(spark, data_dir)
-    scored = score_crawl(Crawl.read(inputs), TokenModel.from_table(inputs.emotion_model()))
+    scored = score_crawl(Crawl.read(inputs), classifier.load(inputs))
     sections = ratios.roll_up(ratios.article_tallies(scored, threshold), "section_code").withColumns(
         {
             "instances": total(map(F.col, ratios.COMMENT_COUNTS)),
@@ -183,19 +206,20 @@ def monthly_token_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per section and month, the share of the comments' tokens that the classifier knows.
 
     Unknown tokens count for nothing, so a falling share means that it is time to train again.
-    ``n_unread`` counts the comments without any known token, which only the bias scores.
+    ``n_unread`` counts the comments that only the bias scores: none of their first 64 tokens is known.
     """
     inputs = Inputs(spark, data_dir)
     crawl = Crawl.read(inputs)
     # With the weight 1 for each of its tokens, a model's logit is the number of tokens that it knows.
     ones = inputs.emotion_model().where(F.col("token") != BIAS).select("token", F.lit([1.0]).alias("weights"))
     split = crawl.comments.withColumn("tokens", text.tokens("content", max_tokens=None))
-    counted = crawl.with_comments(TokenModel(ones, width=1).with_token_logits(split))
-    n_known = F.get("logits", 0).cast("bigint")
+    counter = TokenModel(ones, width=1)
+    read = counter.with_token_logits(split, F.slice("tokens", 1, text.MAX_TOKENS)).withColumnRenamed("logits", "read")
+    counted = crawl.with_comments(counter.with_token_logits(read))
     totals = [
         F.sum(F.size("tokens")).alias("n_tokens"),
-        F.sum(n_known).alias("n_known"),
-        F.count_if(n_known == 0).alias("n_unread"),
+        F.sum(F.get("logits", 0).cast("bigint")).alias("n_known"),
+        F.count_if(F.get("read", 0) == 0).alias("n_unread"),
     ]
     return (
         counted.per_article("comment_month", totals=totals)

@@ -116,12 +116,12 @@ FROM predicted JOIN unlabelled USING (section_code) JOIN ({EMOTION_DISTRIBUTION}
 MONTHLY_TOKEN_COVERAGE = f"""
 WITH comments AS (SELECT *, {tokens("content")} AS tokens FROM ({COMMENTS_WITH_ARTICLES})),
 known AS (
-    SELECT comment_row, count(*) AS n
-    FROM (SELECT comment_row, unnest(tokens) AS token FROM comments) JOIN emotion_model USING (token)
-    GROUP BY comment_row
+    SELECT comment_row, count(*) AS n, min(place) AS first_place
+    FROM (SELECT comment_row, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM comments)
+    JOIN emotion_model USING (token) GROUP BY comment_row
 )
 SELECT section_code, comment_month, count(*) AS n_comments, sum(len(tokens))::BIGINT AS n_tokens,
-       coalesce(sum(n), 0)::BIGINT AS n_known, count(*) FILTER (n IS NULL) AS n_unread,
+       coalesce(sum(n), 0)::BIGINT AS n_known, count(*) FILTER (n IS NULL OR first_place > 64) AS n_unread,
        coalesce(100 * n_known / nullif(n_tokens, 0), 0) AS known_pct
 FROM comments LEFT JOIN known USING (comment_row) GROUP BY section_code, comment_month
 """

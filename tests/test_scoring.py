@@ -15,7 +15,7 @@ from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.tables import Table, publish
 from tests import brute_force, odd_data
-from tests.support import Stopped, assert_same_rows, by_key, rows, run_sql, stop_at_commit
+from tests.support import Stopped, assert_same_rows, by_key, rows, run_sql, stop_at_commit, write_inputs
 
 AT_THE_LIMIT = ["그 " * 63 + "역겹다", "! 그" * 64 + " 역겹다"]
 TEXTS = [None, "", "WOW wow Wow", "역겹다!", "!역겹다", *AT_THE_LIMIT, *odd_data.AWKWARD_TEXTS]
@@ -99,3 +99,21 @@ def test_a_stopped_backfill_keeps_finished_months_and_redoes_the_rest(spark, odd
 
     assert scoring.backfill(spark, odd_dir, output, redo=["2024-01"]).count() == n_comments
     assert [folder[-7:] for folder in set(archive.live_folders()) - complete] == ["2024-01"]
+
+
+def test_a_backfill_redoes_exactly_the_months_that_are_out_of_date(spark, make_inputs, output):
+    late = [comment for comment in odd_data.COMMENTS[1500:] if str(comment[3]).startswith("2023-12")]
+    folder = make_inputs(news_comments=[comment for comment in odd_data.COMMENTS if comment not in late])
+    archive = Table(spark, f"{output}/scored_archive", "comment_month")
+
+    def redone_after(**tables):
+        before = set(archive.live_folders())
+        account = scoring.scoring_backfill(spark, write_inputs(folder, **tables), output)
+        assert_same_rows(account, run_sql(folder, scoring_sql.SCORING_BACKFILL))
+        return sorted(folder[-7:] for folder in set(archive.live_folders()) - before)
+
+    months = redone_after()
+    assert redone_after(news_comments=odd_data.COMMENTS) == ["2023-12"]
+    assert redone_after(emotion_model=odd_data.MODEL[:5]) == months
+    assert redone_after(news_comments=[c for c in odd_data.COMMENTS if not str(c[3]).startswith("2023-11")]) == []
+    assert scoring.backfill(spark, folder, output, threshold=0).where("size(pred_labels) < 8").isEmpty()
