@@ -8,7 +8,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.operators.joins import fits_broadcast, lookup_join
+from moodtide.operators.joins import fits_broadcast, lookup_join, may_match, sparse_join
+from moodtide.session import materialize
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.records import ARTICLE_VALUES, clean_articles, clean_comments, with_periods
 from moodtide.sources.schemas import REQUIRED_COMMENT_FIELDS
@@ -67,9 +68,13 @@ class Crawl(ABC):
         return self.joined(*ARTICLE_VALUES).select(*JOINED_COLUMNS)
 
     def narrowed(self) -> Self:
-        """Drop comments on other articles early, ahead of costly work, if that takes no shuffle."""
+        """Drop nearly all comments on other articles where they lie, ahead of costly work or a shuffle."""
         return self
 
+    def joins_in_place(self) -> bool:
+        """Whether comments can be given their section without being shuffled."""
+        return True
+
     @abstractmethod
     def in_section(self, section: str | None) -> Self:
         """The part of the crawl whose articles are in one section; all of it for None."""
@@ -98,16 +103,24 @@ class UnjoinedCrawl(Crawl):
 
     def narrowed(self) -> Self:
         ids = self.articles.select("article_id")
-        if not fits_broadcast(ids):
-            return self
-        return self.with_comments(self.comments.join(F.broadcast(ids), "article_id", "left_semi"))
+        if fits_broadcast(ids):
+            return self.with_comments(self.comments.join(F.broadcast(ids), "article_id", "left_semi"))
+        return self.with_comments(self.comments.where(may_match(ids, "article_id")))
+
+    def joins_in_place(self) -> bool:
+        return fits_broadcast(self.articles.select("article_id", "section_code"))
 
     def in_section(self, section: str | None) -> Self:
         return replace(self, articles=_in_section(self.articles, section))
 
     def joined(self, *article_columns: str, spread_by: Column | str = "comment_row") -> DataFrame:
         articles = self.articles.select("article_id", *article_columns)
-        return lookup_join(self.comments, articles, "article_id", spread_by, key_source=self.key_source)
+        if article_columns or fits_broadcast(articles):
+            return lookup_join(self.comments, articles, "article_id", spread_by, key_source=self.key_source)
+        # Nearly all comments have an article. The ids alone show which do not, so the others are never moved.
+        commented = (self.comments if self.key_source is None else self.key_source).select("article_id").distinct()
+        unknown = materialize(commented.join(articles, "article_id", "left_anti"))
+        return sparse_join(self.comments.where("article_id IS NOT NULL"), unknown, "article_id", "left_anti")
 
     def per_article(self, *keys: Column | str, totals: Sequence[Column] = ()) -> DataFrame:
         summed = self.comments.groupBy("article_id", *keys).agg(F.count("*").alias("n_comments"), *totals)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.functions.numbers import uniform
+from moodtide.models.saved import SavedClassifier
 from moodtide.models.scoring import score_crawl
-from moodtide.models.token_model import TokenModel
 from moodtide.operators import keywords, ratios
 from moodtide.operators.anomalies import Analysis
 from moodtide.operators.crawl import Crawl
@@ -24,13 +24,17 @@ FREQUENT_SHARE = 0.001
 def approx_commented_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the articles that drew comments per section and month, and over 'all' months.
 
-    Each month gets a HyperLogLog sketch, and a section's total is the union of its months' sketches.
+    Each month gets a HyperLogLog sketch, and a section's total is the union of its months' sketches. With
+    a stored join or broadcast articles, tasks sketch their own comments and shuffle nothing else. Otherwise
+    the comments are first reduced to one row per article and month, to meet their sections.
     """
-    months = (
-        Crawl.read(Inputs(spark, data_dir))
-        .per_article("comment_month")
-        .groupBy("section_code", "comment_month")
-        .agg(F.sum("n_comments").alias("n_comments"), F.hll_sketch_agg("article_id", HLL_LOG_SIZE).alias("sketch"))
+    crawl = Crawl.read(Inputs(spark, data_dir))
+    if crawl.joins_in_place():
+        commented = crawl.joined("section_code").withColumn("n_comments", F.lit(1))
+    else:
+        commented = crawl.per_article("comment_month")
+    months = commented.groupBy("section_code", "comment_month").agg(
+        F.sum("n_comments").alias("n_comments"), F.hll_sketch_agg("article_id", HLL_LOG_SIZE).alias("sketch")
     )
     return (
         months.withColumn("comment_month", F.explode(F.array("comment_month", F.lit(ALL))))
@@ -62,9 +66,10 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE) -> DataFrame:
     """The comment words that make up at least ``share`` of a section's words, without counting all words.
 
-    Each task keeps one frequent-items sketch per section, and only sketches are shuffled. A sketch of
-    m counters errs by less than 3.5 / m of all words. It is sized to a tenth of ``share``, so no
-    frequent word is missed and none under 0.8 x ``share`` is reported.
+    Each task keeps one frequent-items sketch per section, so words are never shuffled. Comments are, to meet
+    their sections, unless the join is stored or the articles can be broadcast. A sketch of m counters errs by
+    less than 3.5 / m of all words. It is sized to a tenth of ``share``, so no frequent word is missed and none
+    under 0.8 x ``share`` is reported.
     """
     comments = Crawl.read(Inputs(spark, data_dir)).joined("section_code")
     n_reported, n_counters = int(1 / (0.8 * share)) + 1, int(35 / share)
@@ -78,7 +83,12 @@ def approx_frequent_words(spark: SparkSession, data_dir: str, share: float = FRE
 
 
 def sampled_weekly_ratios(
-    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), fraction: float = 0.1, seed: int = 42
+    spark: SparkSession,
+    data_dir: str,
+    analysis: Analysis = Analysis(),
+    fraction: float = 0.1,
+    seed: int = 42,
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """Estimate the weekly ratios by scoring a random ``fraction`` of the comments. Reruns draw the same ones."""
     inputs = Inputs(spark, data_dir)
@@ -89,7 +99,7 @@ def sampled_weekly_ratios(
         .agg(F.sum("n_comments").alias("n_comments"))
     )
     drawn = crawl.with_comments(crawl.comments.where(uniform("comment_row", seed=seed) < fraction))
-    scored = score_crawl(drawn, TokenModel.from_table(inputs.emotion_model()), analysis.section)
+    scored = score_crawl(drawn, classifier.load(inputs), analysis.section)
     estimates = ratios.weekly_tallies(scored, analysis.threshold).select(
         "week_start",
         F.col("n_comments").alias("n_sampled"),

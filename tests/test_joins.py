@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from moodtide.operators.joins import fits_broadcast, lookup_join
+from moodtide.operators.joins import fits_broadcast, lookup_join, may_match, sparse_join
 from tests.support import assert_same_rows
 
 N_FACTS = 30_000
@@ -37,6 +37,18 @@ def test_a_hot_key_is_spread_over_tasks(facts, lookup, no_broadcasts, configure)
     assert tasks.agg(F.max("count")).first()[0] < N_FACTS / 10
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_bypassing_the_shuffle_changes_no_row(facts, lookup, no_broadcasts, monkeypatch, how):
+    # So small a bitmap lets many keys through that do not match.
+    monkeypatch.setattr("moodtide.operators.joins.KEY_FILTER_WORDS", 8)
+    assert_same_rows(sparse_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
+
+
+def test_the_key_bitmap_passes_all_keys_and_few_others(spark):
+    passed = spark.range(100_000).where(may_match(spark.range(0, 100_000, 10), "id"))
+    assert passed.where("id % 10 = 0").count() == 10_000 and passed.count() < 10_200
+
+
 def test_only_a_small_table_is_broadcast(spark, lookup):
     assert fits_broadcast(lookup)
     assert not fits_broadcast(spark.range(10**9))
