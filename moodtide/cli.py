@@ -21,6 +21,7 @@ from moodtide.plans import (
     ratios,
     reports,
     scoring,
+    stored_scores,
     training,
     vocabulary,
 )
@@ -32,12 +33,16 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     reports.anomaly_summary,
     reports.z_anomaly_report,
     reports.train_then_report,
+    stored_scores.analyse_scores,
+    stored_scores.stored_score_analyses,
     ingest.import_crawl,
     ingest.import_labelled_set,
     ingest.import_model,
     ingest.ingest_articles,
     ingest.ingest_comments,
     ingest.comments_with_articles,
+    ingest.load_crawl,
+    ingest.mixed_time_crawl_load,
     ingest.comment_files_validation,
     ingest.comment_files_load,
     ingest.load_comment_folder,
@@ -50,10 +55,12 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     keywords.daily_keyword_lines,
     keywords.weekly_keywords,
     keywords.section_weekly_keywords,
+    keywords.own_stop_word_keywords,
     vocabulary.word_frequency,
     vocabulary.monthly_comment_trend,
     vocabulary.monthly_word_trends,
     vocabulary.morpheme_monthly_trends,
+    vocabulary.word_stems,
     scoring.comment_emotion_scoring,
     scoring.text_emotion_prediction,
     scoring.predict,
@@ -70,6 +77,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     anomalies.weekly_z_scores,
     anomalies.weekly_forest_scores,
     anomalies.combined_emotion_anomalies,
+    anomalies.anomaly_backtest,
     anomalies.section_emotion_z_scan,
     anomalies.section_forest_scan,
     anomalies.article_forest_outliers,
@@ -90,6 +98,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     labelled_set.emotion_distribution,
     labelled_set.top_emotion_combinations,
     evaluation.classifier_test_report,
+    evaluation.emotion_confusions,
     evaluation.checkpoint_validation_log,
     evaluation.checkpoint_emotion_reports,
     evaluation.threshold_comparison,
@@ -100,7 +109,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     training.classifier_decay_search,
     training.classifier_training_resume,
     training.trained_comment_scoring,
-    encoders.encoder_fine_tuning,
+    encoders.encoder_head_training,
     encoders.encoder_comment_scoring,
     estimates.approx_commented_articles,
     estimates.approx_length_quantiles,
@@ -122,6 +131,8 @@ OPTION_HELP = {
     "output": "folder for the tables that the job stores",
     "model": "table of saved weights",
     "encoder": "folder with model.onnx and tokenizer.json",
+    "stop_words": "words that are not counted; they replace the built-in list",
+    "time_formats": "formats in which times are written, such as 'yyyy.MM.dd. a h:mm'",
     "section": "code of the news section",
     "emotions": "English or Korean names; their ratios are added up",
     "threshold": "probability from which a text has an emotion",
@@ -177,7 +188,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable, defaults: o
             _add_options(command, kind, default)
         elif default is parameter.empty:
             command.add_argument(flag, required=True, help=meaning, **_value_syntax(kind))
-        elif command.get_default(parameter.name) is None:  # Two groups of settings share one seed.
+        else:
             command.add_argument(flag, default=default, help=f"{meaning} (default: {default})", **_value_syntax(kind))
 
 
@@ -185,7 +196,7 @@ def _value_syntax(kind: type) -> dict:
     if kind is bool:
         return {"action": "store_true"}
     element = (*typing.get_args(kind), kind)[0]
-    return {"type": element, "nargs": "+" if typing.get_origin(kind) is Sequence else None}
+    return {"type": element, "nargs": "*" if typing.get_origin(kind) is Sequence else None}
 
 
 def _arguments(target: Callable, options: argparse.Namespace) -> dict:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtide.emotions import COLUMNS, COMMENT_THRESHOLD, NAMES, resolve
@@ -11,6 +11,7 @@ from moodtide.functions.numbers import check_mark, percent_text
 from moodtide.operators import ratios
 from moodtide.operators.forest import ForestSettings, score_series
 from moodtide.operators.zscore import ALPHA, with_z_scores
+from moodtide.session import shuffle_partitions
 
 POLITICS = "100"
 
@@ -68,6 +69,29 @@ def flagged_series(weekly_tallies: DataFrame, analysis: Analysis) -> DataFrame:
     return scored.withColumns({"series_name": F.lit(analysis.series_name), "is_anomaly": F.expr("is_z OR is_if")})
 
 
+def backtest(weekly_tallies: DataFrame, analysis: Analysis) -> DataFrame:
+    """Each week's marks within the series up to that week, beside ``is_z_hindsight`` from the whole series.
+
+    ``if_cut`` is the forest score that a week had to exceed. The calendar bounds the length of a history.
+    """
+    features, history = sorted(analysis.emotion_columns), ["section_code", "as_of"]
+    so_far = Window.partitionBy("section_code").orderBy("week_start")
+    listed = z_series(weekly_tallies, analysis).select(
+        "section_code",
+        F.col("week_start").alias("as_of"),
+        F.col("is_z").alias("is_z_hindsight"),
+        F.row_number().over(so_far).alias("n_weeks"),
+        F.collect_list(F.struct("week_start", "ratio", *features)).over(so_far).alias("weeks"),
+    )
+    # A few thousand rows, but a forest for each history: without a fixed number of tasks, one would get them all.
+    dealt = listed.repartition(shuffle_partitions(listed.sparkSession), *history)
+    scored = score_series(dealt.select("*", F.inline("weeks")).drop("weeks"), history, features, analysis.forest)
+    cut = F.percentile("if_score", 1 - analysis.forest.contamination).over(Window.partitionBy(*history))
+    judged = with_z_scores(scored, history, alpha=analysis.alpha).withColumn("if_cut", cut).where("week_start = as_of")
+    forest_marks = ("if_score", "if_cut", F.expr("if_score > if_cut AS is_if"))
+    return judged.select("week_start", "ratio", "n_weeks", "z_score", "is_z", *forest_marks, "is_z_hindsight")
+
+
 def z_scan(weekly_tallies: DataFrame, min_comments: int = ratios.MIN_COMMENTS, alpha: float = ALPHA) -> DataFrame:
     """Z-scores with every section and emotion as a series of its own."""
     weeks = ratios.well_commented(weekly_tallies, min_comments)

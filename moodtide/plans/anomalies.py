@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from moodtide.emotions import COMMENT_THRESHOLD
 from moodtide.functions import scores
 from moodtide.functions.numbers import percent
+from moodtide.models.saved import SavedClassifier
 from moodtide.operators import anomalies, forest, keywords, ratios
 from moodtide.operators.anomalies import Analysis
 from moodtide.operators.crawl import Crawl
@@ -20,36 +21,52 @@ from moodtide.sources.inputs import Inputs
 ARTICLES_PER_WEEK = 10
 
 
-def weekly_z_scores(spark: SparkSession, data_dir: str, analysis: Analysis = Analysis()) -> DataFrame:
+def weekly_z_scores(
+    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
     """The weekly ratio with its Z-score. Weeks far below the mean are flagged like those far above."""
-    series = anomalies.z_series(section_weeks(spark, data_dir, analysis), analysis)
+    series = anomalies.z_series(section_weeks(spark, data_dir, analysis, classifier), analysis)
     return series.select("week_start", "total_comments", "ratio", "z_score", "is_z")
 
 
-def weekly_forest_scores(spark: SparkSession, data_dir: str, analysis: Analysis = Analysis()) -> DataFrame:
+def weekly_forest_scores(
+    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
     """The weekly ratio with its Isolation Forest score. The most isolated tenth is flagged."""
-    series = anomalies.flagged_series(section_weeks(spark, data_dir, analysis), analysis)
+    series = anomalies.flagged_series(section_weeks(spark, data_dir, analysis, classifier), analysis)
     return series.select("week_start", "ratio", "if_score", "is_if")
 
 
 def combined_emotion_anomalies(
-    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(emotions=("Anger", "Disgust"))
+    spark: SparkSession,
+    data_dir: str,
+    analysis: Analysis = Analysis(emotions=("Anger", "Disgust")),
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """Watch a blend of emotions: every week with their total ratio and each detector's verdict, ready to plot."""
-    series = anomalies.flagged_series(section_weeks(spark, data_dir, analysis), analysis)
+    series = anomalies.flagged_series(section_weeks(spark, data_dir, analysis, classifier), analysis)
     marks = ("z_score", "is_z", "if_score", "is_if", "is_anomaly")
     return series.select("week_start", "series_name", *analysis.emotion_columns, "ratio", *marks)
 
 
+def anomaly_backtest(
+    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
+    """Judge each week by the weeks up to it alone, to see which abnormal weeks a weekly run catches at once."""
+    return anomalies.backtest(section_weeks(spark, data_dir, analysis, classifier), analysis)
+
+
 def section_emotion_z_scan(
     spark: SparkSession,
     data_dir: str,
     threshold: float = COMMENT_THRESHOLD,
     min_comments: int = MIN_COMMENTS,
     alpha: float = ALPHA,
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """Z-scores for the weekly ratio of every emotion in every section."""
-    return anomalies.z_scan(ratios.weekly_tallies(scored_crawl(spark, data_dir), threshold), min_comments, alpha)
+    weeks = ratios.weekly_tallies(scored_crawl(spark, data_dir, classifier), threshold)
+    return anomalies.z_scan(weeks, min_comments, alpha)
 
 
 def section_forest_scan(
@@ -58,25 +75,36 @@ def section_forest_scan(
     threshold: float = COMMENT_THRESHOLD,
     min_comments: int = MIN_COMMENTS,
     alpha: float = ALPHA,
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """One forest per section and emotion, and which ``detectors`` flag each week."""
-    series = section_emotion_z_scan(spark, data_dir, threshold, min_comments, alpha).drop("total_comments", "z_score")
+    scanned = section_emotion_z_scan(spark, data_dir, threshold, min_comments, alpha, classifier)
+    series = scanned.drop("total_comments", "z_score")
     is_z, is_if = F.col("is_z"), F.col("is_if")
     detectors = F.when(is_z & is_if, "both").when(is_z, "z").when(is_if, "forest").otherwise("none")
     return forest.score_series(series, ["section_code", "emotion_id"], ["ratio"]).withColumn("detectors", detectors)
 
 
 def article_forest_outliers(
-    spark: SparkSession, data_dir: str, threshold: float = COMMENT_THRESHOLD, min_comments: int = MIN_COMMENTS
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = COMMENT_THRESHOLD,
+    min_comments: int = MIN_COMMENTS,
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """Score every well-commented article by how unusual its mix of the eight emotions is."""
-    articles = ratios.well_commented(ratios.article_tallies(scored_crawl(spark, data_dir), threshold), min_comments)
+    tallies = ratios.article_tallies(scored_crawl(spark, data_dir, classifier), threshold)
+    articles = ratios.well_commented(tallies, min_comments)
     profiles = articles.select("article_id", "total_comments", F.array(*ratios.ratio_columns()).alias("ratios"))
     return forest.score_population(profiles, "article_id", "ratios")
 
 
 def anomaly_week_articles(
-    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), k: int = ARTICLES_PER_WEEK
+    spark: SparkSession,
+    data_dir: str,
+    analysis: Analysis = Analysis(),
+    k: int = ARTICLES_PER_WEEK,
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """Explain each week that the Z-score flags by the articles that drew the emotion most often.
 
@@ -85,7 +113,7 @@ def anomaly_week_articles(
     """
     counts = [ratios.COMMENT_COUNTS[i] for i in analysis.emotion_ids]
     drawn = F.expr(" + ".join(counts))
-    article_weeks = _article_weeks(spark, data_dir, analysis)
+    article_weeks = _article_weeks(spark, data_dir, analysis, classifier)
     flagged = _series_of(article_weeks, analysis).where("is_z").select("week_start", "total_comments")
     # At most one row per calendar week. Its total replaces the article's as the ratio's denominator.
     candidates = article_weeks.where(drawn > 0).drop("total_comments").join(F.broadcast(flagged), "week_start")
@@ -96,28 +124,35 @@ def anomaly_week_articles(
 
 
 def anomaly_week_surging_words(
-    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), k: int = WEEKLY_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    analysis: Analysis = Analysis(),
+    k: int = WEEKLY_WORDS,
+    classifier: SavedClassifier = SavedClassifier(),
 ) -> DataFrame:
     """Explain each week that the Z-score flags by the title words that drew far more comments than usual.
 
     A week's top keywords may be common in every week. These words are what set it apart.
     Like the keywords, they come from all sections.
     """
-    flagged = weekly_z_scores(spark, data_dir, analysis).where("is_z").select("week_start")
+    flagged = weekly_z_scores(spark, data_dir, analysis, classifier).where("is_z").select("week_start")
     article_weeks = Crawl.read(Inputs(spark, data_dir)).per_article(F.col("comment_week").alias("week_start"))
     return keywords.surging_words(materialize(keywords.title_word_counts(article_weeks, "week_start")), flagged, k)
 
 
-def viral_article_sensitivity(spark: SparkSession, data_dir: str, analysis: Analysis = Analysis()) -> DataFrame:
+def viral_article_sensitivity(
+    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
     """The weekly Z-scores with and without each week's most commented article.
 
     A week that is flagged only with it shows the mood under one article and not that of the section.
+    All comments count for the choice and for ``article_share_pct``, whether or not they have an emotion.
     ``rest_ratio`` and ``rest_z_score`` are null if the other articles have too few comments.
     """
-    article_weeks = _article_weeks(spark, data_dir, analysis)
-    ranked = top_k(article_weeks, 1, ["week_start"], [F.desc("total_comments"), "article_id"], "article_rank")
+    article_weeks = _article_weeks(spark, data_dir, analysis, classifier)
+    ranked = top_k(article_weeks, 1, ["week_start"], [F.desc("n_comments"), "article_id"], "article_rank")
     # One row per calendar week.
-    leaders = F.broadcast(ranked.selectExpr("week_start", "article_id", "title", "total_comments AS article_comments"))
+    leaders = F.broadcast(ranked.selectExpr("week_start", "article_id", "title", "n_comments AS article_comments"))
     rest = _series_of(article_weeks.join(leaders, ["week_start", "article_id"], "left_anti"), analysis).selectExpr(
         "week_start", "ratio AS rest_ratio", "z_score AS rest_z_score", "is_z AS rest_is_z"
     )
@@ -126,7 +161,7 @@ def viral_article_sensitivity(spark: SparkSession, data_dir: str, analysis: Anal
         "week_start",
         "article_id",
         "title",
-        percent("article_comments", "total_comments").alias("article_share_pct"),
+        percent("article_comments", "n_comments").alias("article_share_pct"),
         "ratio",
         "z_score",
         "is_z",
@@ -136,9 +171,11 @@ def viral_article_sensitivity(spark: SparkSession, data_dir: str, analysis: Anal
     )
 
 
-def threshold_anomaly_sensitivity(spark: SparkSession, data_dir: str, analysis: Analysis = Analysis()) -> DataFrame:
+def threshold_anomaly_sensitivity(
+    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
     """The Z-scores at each of the three thresholds in use, and how many of them flag each week."""
-    scored = scored_crawl(spark, data_dir, analysis.section)
+    scored = scored_crawl(spark, data_dir, classifier, analysis.section)
     comments = scored.comments.select("*", scores.each_threshold())
     weeks = ratios.weekly_tallies(scored.with_comments(comments), "threshold", "threshold_pct")
     n_flagging = F.count_if("is_z").over(Window.partitionBy("week_start")).cast("int")
@@ -147,9 +184,10 @@ def threshold_anomaly_sensitivity(spark: SparkSession, data_dir: str, analysis:
     )
 
 
-def _article_weeks(spark: SparkSession, data_dir: str, analysis: Analysis) -> DataFrame:
+def _article_weeks(spark: SparkSession, data_dir: str, analysis: Analysis, classifier: SavedClassifier) -> DataFrame:
     """The section's tallies per article and week, stored so that its comments are scored once."""
-    return materialize(ratios.article_week_tallies(scored_crawl(spark, data_dir, analysis.section), analysis.threshold))
+    scored = scored_crawl(spark, data_dir, classifier, analysis.section)
+    return materialize(ratios.article_week_tallies(scored, analysis.threshold))
 
 
 def _series_of(article_weeks: DataFrame, analysis: Analysis) -> DataFrame:

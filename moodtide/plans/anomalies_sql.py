@@ -64,11 +64,12 @@ QUALIFY word_rank <= 10
 VIRAL_ARTICLE_SENSITIVITY = f"""
 WITH weights AS (SELECT * FROM ({comment_weights(0.8)}) WHERE section_code = '100'),
 leaders AS (
-    SELECT comment_week, article_id, title, {TOTAL_COMMENTS} AS article_comments FROM weights
-    GROUP BY comment_week, article_id, title
+    SELECT comment_week, article_id, title, count(DISTINCT comment_row) AS article_comments,
+           100 * article_comments / sum(article_comments) OVER (PARTITION BY comment_week) AS article_share_pct
+    FROM weights GROUP BY comment_week, article_id, title
     QUALIFY row_number() OVER (PARTITION BY comment_week ORDER BY article_comments DESC, article_id) = 1
 )
-SELECT week_start, article_id, title, 100 * article_comments / whole.total_comments AS article_share_pct,
+SELECT week_start, article_id, title, article_share_pct,
        whole.ratio, whole.z_score, whole.is_z, rest.ratio AS rest_ratio, rest.z_score AS rest_z_score,
        coalesce(rest.is_z, false) AS rest_is_z
 FROM ({disgust_series("FROM weights")}) whole

@@ -3,15 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodtide.functions.scores import each_threshold
+from moodtide.emotions import EVALUATION_THRESHOLD
+from moodtide.functions.labels import emotion_names
+from moodtide.functions.numbers import percent
+from moodtide.functions.scores import each_threshold, predicted_ids, probabilities
 from moodtide.models import metrics
+from moodtide.models.saved import SavedClassifier
 from moodtide.models.token_model import BIAS, TokenModel, one_row_per_part
 from moodtide.operators import labelled
 from moodtide.operators.ranking import top_k
-from moodtide.session import output_folder
+from moodtide.session import materialize, output_folder
 from moodtide.sources.inputs import Inputs
 from moodtide.sources.tables import publish
 
+NO_EMOTION = "none"
+
 
 def evaluate_checkpoints(checkpoints: DataFrame, labelled_texts: DataFrame, *splits: str) -> DataFrame:
     """One confusion row per ``epoch`` and split; of nulls where the split has no texts.
@@ -28,18 +34,52 @@ def evaluate_checkpoints(checkpoints: DataFrame, labelled_texts: DataFrame, *spl
     return saved.withColumn("split", F.explode(F.lit(list(splits)))).join(counts, ["epoch", "split"], "left")
 
 
-def _scored_split(inputs: Inputs, split: str) -> DataFrame:
-    """The remapped texts of a split with the ``logits`` of the classifier in use."""
-    texts = labelled.remap(inputs.labelled_texts(), split)
-    return TokenModel.from_table(inputs.emotion_model()).with_logits(texts, "text")
+def best_checkpoint(inputs: Inputs) -> tuple[int | None, float | None, DataFrame]:
+    """The epoch, loss and weights with the lowest validation loss, the earliest on a tie; no epoch without texts."""
+    checkpoints = inputs.model_checkpoints()
+    losses = evaluate_checkpoints(checkpoints, inputs.labelled_texts(), "validation").select("epoch", "loss").dropna()
+    epoch, loss = losses.orderBy("loss", "epoch").first() or (None, None)
+    return epoch, loss, checkpoints.where(F.col("epoch") == epoch).drop("epoch")
+
 
+def _scored_split(inputs: Inputs, classifier: SavedClassifier, split: str) -> DataFrame:
+    """The remapped texts of a split with their ``logits``."""
+    return classifier.load(inputs).with_logits(labelled.remap(inputs.labelled_texts(), split), "text")
 
-def classifier_test_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Evaluate the classifier in use on the test split, and store the result as ``test_report``."""
-    scored = _scored_split(Inputs(spark, data_dir), "test")
+
+def classifier_test_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
+    """Evaluate a saved classifier on the test split, and store the result as ``test_report``."""
+    scored = _scored_split(Inputs(spark, data_dir), classifier, "test")
     return publish(metrics.summary_report(scored), f"{output_folder(spark, output)}/test_report")
 
 
+def emotion_confusions(
+    spark: SparkSession, data_dir: str, output: str | None = None, classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
+    """Count which emotions a classifier mistakes for which on the test split, and store the ``mislabelled_texts``.
+
+    A text counts once for each pair of an emotion that was missed and one that was predicted wrongly, with
+    'none' for an empty side. Shares are of all test texts, so they need not add up to 100.
+    """
+    inputs = Inputs(spark, data_dir)
+    scored = _scored_split(inputs, classifier, "test").withColumn("probs", probabilities("logits"))
+    compared = scored.withColumn("predicted", predicted_ids("probs", EVALUATION_THRESHOLD)).select(
+        "text_id",
+        "text",
+        emotion_names(F.array_except("emotion_ids", "predicted")).alias("missed"),
+        emotion_names(F.array_except("predicted", "emotion_ids")).alias("extra"),
+    )
+    compared = materialize(compared)
+    wrong = compared.where("size(missed) + size(extra) > 0")
+    pairs = publish(wrong, f"{output_folder(spark, output)}/mislabelled_texts")
+    for side in ("missed", "extra"):
+        pairs = pairs.withColumn(f"{side}_emotion", F.explode_outer(side))
+    counts = pairs.groupBy("missed_emotion", "extra_emotion").agg(F.count("*").alias("n_texts")).fillna(NO_EMOTION)
+    return counts.withColumn("share_pct", percent("n_texts", F.lit(compared.count())))
+
+
 def checkpoint_validation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Losses and validation quality of every saved epoch, marking each that beats all earlier ones."""
     inputs = Inputs(spark, data_dir)
@@ -57,20 +97,24 @@ def checkpoint_emotion_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.report(counts).select("epoch", "report_line", *metrics.SCORES, "support")
 
 
-def threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_comparison(
+    spark: SparkSession, data_dir: str, classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
     """What the thresholds 0.5, 0.7 and 0.8 trade: each emotion's hits, misses and false alarms in validation."""
-    scored = _scored_split(Inputs(spark, data_dir), "validation")
+    scored = _scored_split(Inputs(spark, data_dir), classifier, "validation")
     counts = metrics.evaluate(scored.select("*", each_threshold()), "threshold_pct", threshold="threshold")
     every_threshold = spark.range(1).select(each_threshold()).join(counts, "threshold_pct", "left")
     return metrics.errors_by_emotion(every_threshold, "threshold_pct")
 
 
-def best_emotion_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_emotion_thresholds(
+    spark: SparkSession, data_dir: str, classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
     """For each emotion, the threshold in whole percent with the best F1 on the validation split.
 
     This shows what one threshold for all emotions costs. The higher threshold wins a tie.
     """
-    curves = metrics.threshold_curves(_scored_split(Inputs(spark, data_dir), "validation"))
+    curves = metrics.threshold_curves(_scored_split(Inputs(spark, data_dir), classifier, "validation"))
     return top_k(curves, 1, ["emotion_id"], [F.desc("f1_score"), F.desc("threshold_pct")], "rank").drop("rank")
 
 
@@ -80,12 +124,9 @@ def best_checkpoint_promotion(spark: SparkSession, data_dir: str, output: str |
     The earliest epoch wins a tie. Without validation texts nothing is promoted and no row is returned.
     """
     inputs = Inputs(spark, data_dir)
-    checkpoints, texts = inputs.model_checkpoints(), inputs.labelled_texts()
-    losses = evaluate_checkpoints(checkpoints, texts, "validation").select("epoch", "loss").dropna()
-    best = losses.orderBy("loss", "epoch").first()
-    epoch, loss = best or (None, None)
-    weights = checkpoints.where(F.col("epoch") == epoch).drop("epoch")
-    if best:
+    texts = inputs.labelled_texts()
+    epoch, loss, weights = best_checkpoint(inputs)
+    if epoch is not None:
         weights = publish(weights, f"{output_folder(spark, output)}/best_model")
 
     tested = metrics.evaluate(TokenModel.from_table(weights).with_logits(labelled.remap(texts, "test"), "text"))

@@ -111,3 +111,14 @@ SELECT emotion_id, threshold_pct, {SCORES}, count(*) FILTER (truth) AS support
 FROM cells GROUP BY emotion_id, threshold_pct HAVING bool_or(predicted)
 QUALIFY row_number() OVER (PARTITION BY emotion_id ORDER BY f1_score DESC, threshold_pct DESC) = 1
 """
+
+EMOTION_CONFUSIONS = f"""
+WITH texts AS (
+    SELECT coalesce(list({EMOTION_NAMES}[emotion_id + 1]) FILTER (truth AND NOT predicted), ['none']) AS missed,
+           coalesce(list({EMOTION_NAMES}[emotion_id + 1]) FILTER (predicted AND NOT truth), ['none']) AS extra
+    FROM ({judged(weight_rows("(SELECT 0 AS epoch, * FROM emotion_model)"))}) WHERE split = 'test' GROUP BY text_id
+)
+SELECT missed_emotion, extra_emotion, count(*) AS n_texts, 100 * n_texts / (SELECT count(*) FROM texts) AS share_pct
+FROM texts, unnest(missed) AS m(missed_emotion), unnest(extra) AS e(extra_emotion)
+WHERE missed_emotion != extra_emotion GROUP BY missed_emotion, extra_emotion
+"""

@@ -6,46 +6,59 @@ from pyspark.sql import functions as F
 from moodtide import emotions
 from moodtide.emotions import COMMENT_THRESHOLD
 from moodtide.functions import text
+from moodtide.models.saved import SavedClassifier
 from moodtide.models.scoring import score_crawl
-from moodtide.models.token_model import TokenModel
 from moodtide.operators import ratios
 from moodtide.operators.anomalies import Analysis
 from moodtide.operators.crawl import Crawl
 from moodtide.sources.inputs import Inputs
 
 
-def scored_crawl(spark: SparkSession, data_dir: str, section: str | None = None) -> Crawl:
-    """The crawl of a data folder, or one section of it, scored with that folder's classifier."""
+def scored_crawl(spark: SparkSession, data_dir: str, classifier: SavedClassifier, section: str | None = None) -> Crawl:
+    """The crawl of a data folder, or one section of it, with each comment's probabilities."""
     inputs = Inputs(spark, data_dir)
-    return score_crawl(Crawl.read(inputs), TokenModel.from_table(inputs.emotion_model()), section)
+    return score_crawl(Crawl.read(inputs), classifier.load(inputs), section)
 
 
-def section_weeks(spark: SparkSession, data_dir: str, analysis: Analysis) -> DataFrame:
+def section_weeks(spark: SparkSession, data_dir: str, analysis: Analysis, classifier: SavedClassifier) -> DataFrame:
     """The tallies of the analysed section's well-commented weeks."""
-    weeks = ratios.weekly_tallies(scored_crawl(spark, data_dir, analysis.section), analysis.threshold)
+    weeks = ratios.weekly_tallies(scored_crawl(spark, data_dir, classifier, analysis.section), analysis.threshold)
     return ratios.well_commented(weeks, analysis.min_comments)
 
 
-def weekly_emotion_counts(spark: SparkSession, data_dir: str, analysis: Analysis = Analysis()) -> DataFrame:
+def weekly_emotion_counts(
+    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
     """Per week, the section's comments that have each emotion. Comments without any count nowhere."""
     counts = (F.col(count).alias(name) for count, name in zip(ratios.COMMENT_COUNTS, emotions.COLUMNS))
-    return section_weeks(spark, data_dir, analysis).select("week_start", "total_comments", *counts)
+    weeks = section_weeks(spark, data_dir, analysis, classifier)
+    return weeks.select("week_start", "total_comments", *counts)
 
 
-def weekly_emotion_ratios(spark: SparkSession, data_dir: str, analysis: Analysis = Analysis()) -> DataFrame:
+def weekly_emotion_ratios(
+    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
     """Per week, each emotion's weighted percentage of the section's comments that have any."""
-    return section_weeks(spark, data_dir, analysis).select("week_start", "total_comments", *ratios.ratio_columns())
+    weeks = section_weeks(spark, data_dir, analysis, classifier)
+    return weeks.select("week_start", "total_comments", *ratios.ratio_columns())
 
 
-def article_emotion_ratios(spark: SparkSession, data_dir: str, threshold: float = COMMENT_THRESHOLD) -> DataFrame:
+def article_emotion_ratios(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = COMMENT_THRESHOLD,
+    classifier: SavedClassifier = SavedClassifier(),
+) -> DataFrame:
     """How readers reacted to each article. The ratios are null if no comment has an emotion."""
-    articles = ratios.article_tallies(scored_crawl(spark, data_dir), threshold)
+    articles = ratios.article_tallies(scored_crawl(spark, data_dir, classifier), threshold)
     return articles.select("article_id", "section_code", "n_comments", "total_comments", *ratios.ratio_columns())
 
 
-def keyword_emotion_ratios(spark: SparkSession, data_dir: str, analysis: Analysis = Analysis()) -> DataFrame:
+def keyword_emotion_ratios(
+    spark: SparkSession, data_dir: str, analysis: Analysis = Analysis(), classifier: SavedClassifier = SavedClassifier()
+) -> DataFrame:
     """The emotions that each headline word draws from the section's readers."""
-    articles = ratios.article_tallies(scored_crawl(spark, data_dir, analysis.section), analysis.threshold)
+    articles = ratios.article_tallies(scored_crawl(spark, data_dir, classifier, analysis.section), analysis.threshold)
     words = (
         articles.where("total_comments > 0")
         .withColumn("word", F.explode(F.array_distinct(text.words("title"))))

@@ -1,18 +1,19 @@
 """The anomaly reports: in which weeks was an emotion abnormal, and what was the news about?"""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodtide.functions.numbers import percent_text
+from moodtide.functions.text import STOP_WORDS
+from moodtide.functions.times import STANDARD_ONLY
 from moodtide.models.epochs import TrainingSettings
-from moodtide.models.saved import load_classifier
+from moodtide.models.saved import SavedClassifier, load_classifier
 from moodtide.models.scoring import score_crawl
-from moodtide.models.token_model import TokenModel
 from moodtide.operators import anomalies, keywords, ratios
 from moodtide.operators.anomalies import Analysis
 from moodtide.operators.crawl import Crawl
-from moodtide.plans.ingest import ingest_articles, ingest_comments
+from moodtide.plans.ingest import count_unreadable, ingest_articles, ingest_comments
 from moodtide.plans.scoring import score_section
 from moodtide.plans.training import trained_classifier
 from moodtide.session import output_folder
@@ -28,6 +29,8 @@ def report_from_csv(
     model: str | None = None,
     encoder: str | None = None,
     analysis: Analysis = Analysis(),
+    time_formats: Sequence[str] = STANDARD_ONLY,
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """From the crawler's CSV files and a saved classifier, report the weeks that either detector flags.
 
@@ -36,18 +39,28 @@ def report_from_csv(
     cover all sections, since the mood in one is often set by news from another.
 
     The classifier is a weight table ``model``, an ``encoder`` folder, or an encoder with its head as ``model``.
+    The job fails if no time in one of the two crawls fits the ``time_formats``.
     """
     classifier = load_classifier(spark, model, encoder)
-    crawl = Crawl.of(ingest_articles(spark, articles_csv, output), ingest_comments(spark, comments_csv, output))
+    articles = ingest_articles(spark, articles_csv, output, time_formats)
+    count_unreadable(articles.select("pub_datetime"), articles_csv, time_formats)
+    comments = ingest_comments(spark, comments_csv, output, time_formats)
+    count_unreadable(comments.select("comment_date"), comments_csv, time_formats)
+    crawl = Crawl.of(articles, comments)
     scored = publish(
         score_section(crawl, classifier, analysis.section, analysis.threshold), f"{output}/scored_comments"
     )
-    series = _publish_series(ratios.tally_weeks(scored, analysis.threshold), crawl, analysis, output)
+    series = _publish_series(ratios.tally_weeks(scored, analysis.threshold), crawl, analysis, output, stop_words)
     return series.where("is_anomaly").select("week_start", "ratio", "is_z", "is_if", "top_keywords")
 
 
 def anomaly_summary(
-    spark: SparkSession, data_dir: str, output: str | None = None, analysis: Analysis = Analysis()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    analysis: Analysis = Analysis(),
+    classifier: SavedClassifier = SavedClassifier(),
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """The flagged weeks as a table for people to read: a percent text, a mark per detector and keywords.
 
@@ -55,13 +68,15 @@ def anomaly_summary(
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
     crawl = Crawl.read(inputs)
-    scored = score_crawl(crawl, TokenModel.from_table(inputs.emotion_model()), analysis.section)
-    series = _publish_series(ratios.weekly_tallies(scored, analysis.threshold), crawl, analysis, output)
+    scored = score_crawl(crawl, classifier.load(inputs), analysis.section)
+    series = _publish_series(ratios.weekly_tallies(scored, analysis.threshold), crawl, analysis, output, stop_words)
     return anomalies.summary(series)
 
 
-def _publish_series(weekly_tallies: DataFrame, crawl: Crawl, analysis: Analysis, output: str) -> DataFrame:
-    daily = keywords.daily_top(crawl.per_article("comment_day"))
+def _publish_series(
+    weekly_tallies: DataFrame, crawl: Crawl, analysis: Analysis, output: str, stop_words: Sequence[str]
+) -> DataFrame:
+    daily = keywords.daily_top(crawl.per_article("comment_day"), stop_words=stop_words)
     flagged = anomalies.flagged_series(weekly_tallies, analysis)
     series = publish(keywords.with_top_keywords(flagged, daily), f"{output}/weekly_series")
     publish(anomalies.summary(series), f"{output}/anomaly_summary")
@@ -69,7 +84,12 @@ def _publish_series(weekly_tallies: DataFrame, crawl: Crawl, analysis: Analysis,
 
 
 def z_anomaly_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, analysis: Analysis = Analysis()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    analysis: Analysis = Analysis(),
+    classifier: SavedClassifier = SavedClassifier(),
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """Report the weeks that the Z-score flags, in stages that a restarted run picks up.
 
@@ -77,20 +97,23 @@ def z_anomaly_report(
     ``alpha`` or other emotions therefore scores nothing again, and one with a new model joins nothing again.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
-    crawl_recipe = inputs.crawl_fingerprint()
-    score_recipe = f"{crawl_recipe} {inputs.fingerprint('emotion_model')} {analysis.section} {analysis.threshold}"
+    crawl_recipe, scorer = inputs.crawl_fingerprint(), classifier.load(inputs)
+    score_recipe = f"{crawl_recipe} {scorer.fingerprint()} {analysis.section} {analysis.threshold}"
 
     def stage(name: str, recipe: str, build: Callable[[], DataFrame]) -> DataFrame:
         return Table(spark, f"{output}/{name}").stage(recipe, build).read()
 
+    def count_words() -> DataFrame:
+        return keywords.daily_top(crawl.per_article("comment_day"), stop_words=stop_words)
+
     def score() -> DataFrame:
-        return score_section(crawl, TokenModel.from_table(inputs.emotion_model()), analysis.section, analysis.threshold)
+        return score_section(crawl, scorer, analysis.section, analysis.threshold)
 
     def rate() -> DataFrame:
         return ratios.tally_weeks(scored, analysis.threshold).select("*", *ratios.ratio_columns())
 
     crawl = Crawl.stored(inputs, output) or Crawl.store(inputs, output)
-    daily = stage("daily_keywords", crawl_recipe, lambda: keywords.daily_top(crawl.per_article("comment_day")))
+    daily = stage("daily_keywords", f"{crawl_recipe} {sorted(set(stop_words))}", count_words)
     scored = stage("scored_comments", score_recipe, score)
     weekly = stage("weekly_ratios", score_recipe, rate)
 
@@ -107,6 +130,7 @@ def train_then_report(
     output: str | None = None,
     analysis: Analysis = Analysis(),
     training: TrainingSettings = TrainingSettings(),
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """Train a classifier, score the crawl with it and return the whole weekly series with both flags.
 
@@ -116,5 +140,5 @@ def train_then_report(
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
     crawl = Crawl.read(inputs)
     scored = score_crawl(crawl, trained_classifier(inputs, output, training), analysis.section)
-    series = _publish_series(ratios.weekly_tallies(scored, analysis.threshold), crawl, analysis, output)
+    series = _publish_series(ratios.weekly_tallies(scored, analysis.threshold), crawl, analysis, output, stop_words)
     return series.select("week_start", "n_comments", "total_comments", "ratio", "is_z", "is_if", "top_keywords")

@@ -20,3 +20,6 @@ TEXT_REQUESTS = "request_id bigint, text string"
 SOURCE_LABELS = "label_id bigint, label_name string"
 EMOTION_MODEL = "token string, " + ", ".join(f"{name} double" for name in WEIGHT_COLUMNS)
 MODEL_CHECKPOINTS = f"epoch int, {EMOTION_MODEL}"
+
+# What an analysis needs of a stored table of scored comments.
+SCORED_COMMENTS = "section_code string, comment_week date, pred_probs array<double>"
