@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -87,7 +86,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text", "answer")))).first()[0] or 0
     n_blocks = math.ceil(n_bytes / settings.block_bytes)
 
-    fields = {"item_id": items.schema["item_id"].dataType, "share": "double", "has_answer": "boolean", "cosine": "double"}
+    id_type = items.schema["item_id"].dataType
+    fields = {"item_id": id_type, "share": "double", "has_answer": "boolean", "cosine": "double"}
     found = [texts.select("row", *(F.lit(None).cast(kind).alias(name) for name, kind in fields.items())).limit(0)]
     classes = pretokens.character_classes()
     idf, n_passages = passage_frequencies(texts, classes)
@@ -124,7 +124,8 @@ class _Search:
             probes = (points / np.maximum((points**2).sum(axis=1, keepdims=True), 1e-9)).T.copy()
             for chunk in arrays.chunks(batches):
                 leaks = self._in_texts(Words.of(chunk["text"], self.classes), weights, probes)
-                yield pa.RecordBatch.from_pylist([{"row": chunk["row"][at].as_py()} | leak for at, leak in leaks], schema)
+                records = [{"row": chunk["row"][at].as_py()} | leak for at, leak in leaks]
+                yield pa.RecordBatch.from_pylist(records, schema)
 
         return texts.mapInArrow(search, like.schema)
 
@@ -146,7 +147,8 @@ class _Search:
         points, n_queries = self.space.project(passages.terms, weights), probes.shape[1]
         n_rows = max(SCORES_PER_STEP // n_queries, 1)
         for first in range(0, len(points), n_rows):
-            cells = first * n_queries + np.flatnonzero(points[first : first + n_rows] @ probes >= self.settings.min_cosine)
+            latent_cosines = points[first : first + n_rows] @ probes
+            cells = first * n_queries + np.flatnonzero(latent_cosines >= self.settings.min_cosine)
             for step in range(0, len(cells), PAIRS_PER_STEP):
                 rows, queries = np.divmod(cells[step : step + PAIRS_PER_STEP], n_queries)
                 same_term = passages.terms[rows, :, None] == self.queries.terms[queries, None, :]
@@ -161,8 +163,8 @@ class _Search:
         margin = PASSAGE_WORDS + len(wanted) // 2
         nearby = text[max(start - margin, 0) : start + len(wanted) + len(answer) + margin]
         n_common = common_subsequence(wanted.tolist(), nearby.tolist())
-        has_answer = len(nearby) >= len(answer) and (sliding_window_view(nearby, len(answer)) == answer).all(axis=1).any()
+        has_answer = answer.tobytes() in nearby.tobytes()
         min_share = self.settings.min_share_with_answer if has_answer else self.settings.min_share
         if n_common >= self.settings.min_words and n_common / len(wanted) >= min_share:
-            return n_common / len(wanted), bool(has_answer)
+            return n_common / len(wanted), has_answer
         return None

@@ -109,7 +109,8 @@ def _build_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     by_node = np.argsort(np.concatenate([np.arange(len(layer)) for layer in graph.layers]), kind="stable")
     n_layers = sum(np.arange(len(rows)) < len(layer) for layer in graph.layers)
     links = arrays.as_lists(np.vstack(graph.layers)[by_node].ravel(), DEGREE * arrays.offsets_of(n_layers))
-    built = {"position": np.arange(len(rows)), "links": links, "beam": np.full(len(rows), _probed_beam(graph, settings))}
+    beam = _probed_beam(graph, settings)
+    built = {"position": np.arange(len(rows)), "links": links, "beam": np.full(len(rows), beam)}
     return pa.table({name: rows[name] for name in ("node", "copies", "vector", "place")} | built)
 
 
@@ -177,8 +178,8 @@ def _search_tile(rows: pa.Table, settings: GraphSettings) -> pa.Table:
     # One bit per pair remembers the links that were already found from their other end.
     known = np.zeros((len(low) * len(high) + 7) // 8, np.uint8)
     for asking, indexed in [(low, high), (high, low)][: 1 + (tile["low"] != tile["high"])]:
-        graph, queries = _stored_graph(rows.select(["links"]).take(indexed), vectors.units[indexed]), vectors.units[asking]
-        audited = slice(None, None, settings.audit_every)
+        graph = _stored_graph(rows.select(["links"]).take(indexed), vectors.units[indexed])
+        queries, audited = vectors.units[asking], slice(None, None, settings.audit_every)
         beam = rows["beam"][indexed[0]].as_py()
         beam = _audited_beam(graph, queries[audited], asking[audited] - indexed[0], beam, settings)
         for found_by, nodes in _candidates(graph, queries, beam, settings):

@@ -13,7 +13,9 @@ BLOCK_TAGS = frozenset(
 # Blocks that gather other blocks into one part of the page, unlike lists and quotations within such a part.
 CONTAINER_TAGS = frozenset("article aside body center dialog div footer form header main nav section td".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN_TAGS = frozenset(
+    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # Start tags, and the open elements that they end without an end tag.
 IMPLIED_ENDS = {
@@ -29,7 +31,7 @@ IMPLIED_ENDS = {
 MAIN = "main"
 REGION_WORDS = {
     "comments": "comment comments commentlist reply replies respond responses discussion disqus feedback",
-    "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion banner",
+    "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion banner",
     "notice": "cookie cookies consent gdpr notice notification alert alertdialog dialog modal popup overlay disclaimer",
     "form": "form search login signin signup subscribe subscription newsletter",
     "menu": "nav navigation navbar menu menubar breadcrumb breadcrumbs crumbs pagination pager toc skip toolbar",

@@ -89,7 +89,8 @@ def _linked_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     texts = keyed_texts(docs)
     summarise = partial(_summarise, settings=settings)
     rows = written(map_texts(texts, summarise, "n_shingles long, digest binary, head array<long>, n_needed int"))
-    sets = components.distinct_items(rows.where("n_shingles > 0"), "row.doc_id", "row", "n_shingles", "head", "n_needed")
+    with_words = rows.where("n_shingles > 0")
+    sets = components.distinct_items(with_words, "row.doc_id", "row", "n_shingles", "head", "n_needed")
 
     members = written(_with_hubs(_with_signatures(written(_prefixes(sets)), settings)))
     member_texts = sparse_join(texts, members, "row").dropDuplicates(["row"]).drop("row")

@@ -114,8 +114,8 @@ def identify_languages(
 
     def score(texts: pa.Array) -> list[pa.Array]:
         scores, has_letters = LanguageModel(*shared_model.value).log_likelihoods(texts)
-        offsets = len(names) * np.arange(len(texts) + 1)
-        return [arrays.as_lists(matrix.ravel(), offsets) for matrix in (scores, _softmax(scores) * has_letters[:, None])]
+        votes, offsets = _softmax(scores) * has_letters[:, None], len(names) * np.arange(len(texts) + 1)
+        return [arrays.as_lists(matrix.ravel(), offsets) for matrix in (scores, votes)]
 
     def cleaned(column: str | None, pattern: str) -> Column:
         return F.regexp_extract(F.lower(F.coalesce(column, F.lit(""))), pattern, 1) if column else F.lit("")
@@ -163,7 +163,8 @@ def _address_votes(scored: DataFrame, votes: Column) -> DataFrame:
     levels = {"domain": F.substring_index("host", ".", -2), "suffix": F.regexp_extract("host", r"\.([^.]*)$", 1)}
     hosts = table = written(scored.groupBy("host").agg(votes.alias("votes")).withColumns(levels))
     for level in levels:
-        table = lookup_join(table, hosts.groupBy(level).agg(votes.alias(f"{level}_votes")), level, "host", key_source=hosts)
+        totals = hosts.groupBy(level).agg(votes.alias(f"{level}_votes"))
+        table = lookup_join(table, totals, level, "host", key_source=hosts)
     return written(table.withColumnRenamed("votes", "host_votes").drop("domain"))
 
 

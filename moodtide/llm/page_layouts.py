@@ -51,7 +51,9 @@ PARTS = {
     "clutter": ("", "{advert}", "{notice}", "{form}", "{comments}", "{side}", "{extras}", "<nav>{links}</nav>"),
     "links": ("<ul><li>{link}<li>{link}<li>{link}</ul>", "{link} | {link} | {link}", "<p>{link}</p><p>{link}</p>"),
     "link": ("<a href='/'>{line}</a>",),
-    "filling": ("{line}", "{text}", "<p>{text}</p>", "<h3>{line}</h3><p>{text}</p><p>{text}</p>", "<h2>{line}</h2>{links}"),
+    "filling": (
+        "{line}", "{text}", "<p>{text}</p>", "<h3>{line}</h3><p>{text}</p><p>{text}</p>", "<h2>{line}</h2>{links}"
+    ),
     "header": (
         "<header><h1>{line}</h1>{filling}</header>",
         "<header>{menu}</header>",
@@ -66,7 +68,9 @@ PARTS = {
         "<div>{line} cookies. {link}</div>",
     ),
     "form": ("<form>{filling}<label>{line}</label><button>{line}</button></form>", "<div id='signup'>{filling}</div>"),
-    "extras": ("<p class='byline'>{line}</p>", "<div class='share'>{links}</div>", "<div class='author'>{filling}</div>"),
+    "extras": (
+        "<p class='byline'>{line}</p>", "<div class='share'>{links}</div>", "<div class='author'>{filling}</div>"
+    ),
     "comments": (
         "<section id='comments'><h2>{line}</h2><article><p>{text}</p></article><article>{filling}</article></section>",
         "<div class='comments'><div class='comment'><b>{line}</b><div class='content'>{filling}</div></div></div>",

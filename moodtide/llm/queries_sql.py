@@ -12,8 +12,8 @@ JACCARD_COMPONENTS = rf"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({ascii_lower("text")}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words), 3) - 1)])
-           AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, greatest(len(words), 3) - 1)]) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -43,7 +43,8 @@ urls AS (
     FROM pages
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule,
-       coalesce(verdict, if(len(strict_hits) > 0 OR len(soft_hits) > 1 AND soft_score >= 1, 'block', 'allow')) AS verdict,
+       coalesce(verdict, if(len(strict_hits) > 0 OR len(soft_hits) > 1 AND soft_score >= 1, 'block', 'allow'))
+           AS verdict,
        strict_hits, soft_hits, soft_score
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1

@@ -28,7 +28,7 @@ UNSEEN_LAYOUTS = [
     f"<div>{LINKS}</div><div><div>{BODY}</div></div><div><a href=/p>Privacy policy</a> | © X</div>",
     f"<table><tr><td>{LINKS}</td><td>{BODY}</td></tr></table>",
     f"<article>{BODY}</article><div class=x7><h3>Readers say</h3><p>{CLUTTER}</p></div>",
-    f"<article><header><h1>A title</h1></header><p>{FIRST}<p hidden>{CLUTTER}<p>{SECOND}<footer>{LINKS}</footer></article>",
+    f"<article><header><h1>A title</h1></header><p>{FIRST}<p hidden>{CLUTTER}<p>{SECOND}<footer>{LINKS}</footer>",
 ]
 
 
@@ -104,4 +104,6 @@ def test_viterbi_and_the_loss_agree_with_all_labellings():
         value, gradient = loss(point)
         assert tuple(model.decode(chain.features, chain.tied)) == max(scores, key=scores.get)
         assert value == pytest.approx(2 * (np.logaddexp.reduce(list(scores.values())) - scores[tuple(chain.labels)]))
-        assert gradient == pytest.approx([(loss(point + step)[0] - value) / 1e-6 for step in 1e-6 * np.eye(11)], abs=1e-4)
+        assert gradient == pytest.approx(
+            [(loss(point + step)[0] - value) / 1e-6 for step in 1e-6 * np.eye(11)], abs=1e-4
+        )

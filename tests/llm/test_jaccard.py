@@ -64,7 +64,9 @@ def test_the_report_agrees_with_sql(spark, data_dir):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
-    records = [(5, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (None, text), (7, None), (8, ""), (9, "own")]
+    records = [
+        (5, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (None, text), (7, None), (8, ""), (9, "own")
+    ]
     docs = table(spark, records)
     assert bag(drop_near_duplicates(docs)) == bag(table(spark, [records[1], *records[4:]]))
 
@@ -76,7 +78,9 @@ def test_an_empty_table_has_no_components(spark):
 def test_the_boundary_lies_where_subsets_stop_saving_work(spark):
     def boundary(*sets):
         records = [(size, list(range(length)), float(entries)) for size, length, entries in sets]
-        return cheapest_boundary(small_frame(spark, records, "n_shingles long, prefix array<long>, list_entries double"))
+        return cheapest_boundary(
+            small_frame(spark, records, "n_shingles long, prefix array<long>, list_entries double")
+        )
 
     assert boundary((10, 3, 6), (40, 4, 8), (200, 20, 40)) == 40
     assert boundary((10, 3, 6), (40, 6, 12), (200, 20, 9000), (5000, 500, 10**9)) == 200

@@ -49,7 +49,9 @@ def test_markup_and_address_settle_unclear_texts_but_do_not_overrule_clear_ones(
     judged = identify_languages(table(spark, records, SCHEMA), model, address="source", declared="declared")
     found = by_key(judged.where("doc_id > 0"), "doc_id")
     assert not found.pop(99)["accepted"]
-    assert [(row["language"], row["accepted"]) for _, row in sorted(found.items())] == [(n, True) for n in cases.values()]
+    assert [
+        (row["language"], row["accepted"]) for _, row in sorted(found.items())
+    ] == [(n, True) for n in cases.values()]
 
 
 def test_odd_texts_and_unknown_languages_are_rejected(spark, model):
@@ -73,7 +75,9 @@ def test_no_rows_and_no_labels(spark, model):
 
 
 def test_the_declared_language_is_read_from_the_markup(spark):
-    pages = ["<HTML class=a LANG='de-AT'>", '<html><meta http-equiv="Content-Language" content="fr">', "<p lang=es>", None]
+    pages = [
+        "<HTML class=a LANG='de-AT'>", '<html><meta http-equiv="Content-Language" content="fr">', "<p lang=es>", None
+    ]
     assert evaluate(spark, declared_language("value"), pages) == ["de-AT", "fr", "", None]
 
 

@@ -29,7 +29,9 @@ def write_folder(folder, documents, items):
 def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path, clean_texts):
     (leaky, leaky_lang), (with_key, key_lang), *clean = clean_texts
     item = " ".join(leaky.split()[20:50])
-    planted = [clean[0], (edited(clean[1][0], 1, 1), None), (leaky, leaky_lang), (None, "en"), ("", None), ("1 2 3", "en")]
+    planted = [
+        clean[0], (edited(clean[1][0], 1, 1), None), (leaky, leaky_lang), (None, "en"), ("", None), ("1 2 3", "en")
+    ]
     texts = [*clean, (f"{with_key} password=9f3b7c01d2e4a5f6", key_lang), *planted, ("한국어로 쓴 글입니다", None)]
     records = [(n, text, lang, None if n % 5 else "a", len(text or "")) for n, (text, lang) in enumerate(texts)]
     folder = write_folder(tmp_path, table(spark, [*records, records[2]], SCHEMA), [item])
