@@ -1,11 +1,9 @@
 """Joining a huge, skewed table to a table with one row per key."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.session import shuffle_partitions
+from moodtide.session import materialize, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 PIECES_PER_TASK = 4
@@ -55,12 +53,11 @@ def may_match(keys: DataFrame, key: str) -> Column:
     hashed = F.xxhash64(key)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(KEY_FILTER_WORDS)).cast("int")
     bit = F.pmod(hashed, F.lit(64)).cast("int")
-    marks = keys.select(word.alias("word"), bit.alias("bit"))
-    filled = marks.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-    bitmap = np.zeros(KEY_FILTER_WORDS, np.int64)
-    bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    one_row = pa.table({"bitmap": pa.ListArray.from_arrays([0, len(bitmap)], bitmap)})
-    return F.getbit(F.get(keys.sparkSession.createDataFrame(one_row).scalar(), word), bit) == 1
+    marks = keys.select(word.alias("word"), bit.alias("bit")).selectExpr("word", "shiftleft(1L, bit) AS bits")
+    blanks = keys.sparkSession.range(KEY_FILTER_WORDS, numPartitions=1).selectExpr("int(id)", "0L")
+    words = marks.union(blanks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = materialize(words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]))
+    return F.getbit(F.get(bitmap.scalar(), word), bit) == 1
 
 
 def sparse_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -82,11 +79,10 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
 
     Fewer than four keys per task can be that large, so the session's settings bound the list, not the data.
     """
-    spark = facts.sparkSession
-    all_pieces = PIECES_PER_TASK * shuffle_partitions(spark)
+    all_pieces = PIECES_PER_TASK * shuffle_partitions(facts.sparkSession)
     counts = facts.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0).rollup(key).count()
-    # The first row is the rollup's total. The list is fetched so that both sides of the join get the same one.
-    largest = counts.orderBy(F.desc("count"), F.asc_nulls_first(key)).limit(1 + all_pieces).toArrow()
-    n_sampled = max(largest["count"].to_pylist(), default=1)
-    pieces = F.ceil(F.col("count") * all_pieces / n_sampled).cast("int")
-    return spark.createDataFrame(largest).select(key, pieces.alias("_pieces")).dropna().where("_pieces > 1")
+    largest = counts.orderBy(F.desc("count"), F.asc_nulls_first(key)).limit(1 + all_pieces)
+    # The highest count is the rollup's total. The list is stored so that both sides of the join get the same one.
+    listed = largest.agg(F.max("count").alias("_total"), F.collect_list(F.struct(key, "count")).alias("_keys"))
+    pieces = F.ceil(F.col("count") * all_pieces / F.col("_total")).cast("int").alias("_pieces")
+    return materialize(listed.select("_total", F.inline("_keys")).select(key, pieces).dropna().where("_pieces > 1"))
