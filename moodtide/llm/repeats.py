@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_group_bytes:
     marked = written(marks.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("marks")))
 
     suspect = may_match(marked, "digest")
-    attached = texts.where(suspect).join(marked, "digest", "left")
+    attached = lookup_join(texts.where(suspect), marked, "digest", spread_by="doc_id", how="left")
     everything = attached.unionByName(texts.where(~suspect), allowMissingColumns=True)
     return everything.drop("digest").mapInArrow(_cut, _RESULT.format(docs.schema["doc_id"].dataType.simpleString()))
 
