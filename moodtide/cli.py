@@ -188,7 +188,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable, defaults: o
             _add_options(command, kind, default)
         elif default is parameter.empty:
             command.add_argument(flag, required=True, help=meaning, **_value_syntax(kind))
-        else:
+        elif command.get_default(parameter.name) is None:  # A job and its settings may share one seed.
             command.add_argument(flag, default=default, help=f"{meaning} (default: {default})", **_value_syntax(kind))
 
 

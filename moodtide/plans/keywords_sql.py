@@ -58,9 +58,10 @@ SELECT comment_day, unnest({words("title", EDITED_STOP_WORDS)}) AS word FROM ({C
 """
 
 OWN_STOP_WORD_KEYWORDS = f"""
+WITH own AS ({weekly_top(daily_top(EDITED_WORD_OCCURRENCES))}), usual AS ({WEEKLY_KEYWORDS})
 SELECT week_start, word, own.word_count, own.word_rank,
        usual.word_count AS default_count, usual.word_rank AS default_rank
-FROM ({weekly_top(daily_top(EDITED_WORD_OCCURRENCES))}) own FULL JOIN ({WEEKLY_KEYWORDS}) usual USING (week_start, word)
+FROM own FULL JOIN usual USING (week_start, word)
 """
 
 SECTION_WEEKLY_KEYWORDS = f"""

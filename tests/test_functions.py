@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from moodtide import emotions
-from moodtide.functions import cleaning, labels, numbers, periods, scores, text, times
+from moodtide.functions import cleaning, labels, numbers, periods, scores, text
+from moodtide.functions.times import utc_time
 from tests import brute_force, odd_data
 from tests.support import evaluate
 
@@ -46,12 +47,12 @@ def test_times_must_be_real_and_written_exactly(spark, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
     skipped_by_summer_time = "2024-03-10 02:30:00"
     texts = [*odd_data.BAD_TIMES, skipped_by_summer_time, "2024-02-29 23:59:59", "9999-12-30 00:00:00"]
-    check(spark, times.utc_time(F.col("value")), [(time, brute_force.parse_time(time)) for time in texts])
+    check(spark, utc_time(F.col("value")), [(time, brute_force.parse_time(time)) for time in texts])
 
 
 def test_weeks_start_on_monday_in_any_time_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Seoul"})
-    day = periods.day_of(times.utc_time(F.col("value")))
+    day = periods.day_of(utc_time(F.col("value")))
     times = ["2023-12-31 23:59:59", "2024-01-01 00:00:00"]
     assert evaluate(spark, periods.week_of(day), times) == [datetime.date(2023, 12, 25), datetime.date(2024, 1, 1)]
     assert evaluate(spark, periods.month_of(day), times) == ["2023-12", "2024-01"]
