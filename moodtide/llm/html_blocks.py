@@ -51,12 +51,16 @@ _STOCK_PHRASE = re.compile(r"©|cookie|privacy policy|terms of|sign (?:in|up)|lo
 
 
 class Context(NamedTuple):
-    """What the open elements say about the text inside them."""
+    """What the open elements say about the text inside them.
+
+    ``containers`` numbers the three innermost ones, from the inside out. Siblings of one class are a ``family``.
+    """
 
     leaf: str = "body"
     ancestors: frozenset[str] = frozenset()
     regions: tuple[str, ...] = ()
-    container: int = 0
+    containers: tuple[int, ...] = (0, 0, 0)
+    family: tuple = ()
     in_link: bool = False
     unseen: bool = False
 
@@ -79,34 +83,52 @@ def leaf_blocks(html: str | None) -> list[Block]:
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features that each block has."""
-    prose = Counter()
-    for block in blocks:
-        if block.context.regions[-1:] in ((), (MAIN,)):
-            prose[block.context.container] += len(block.text) * (1 - block.link_share)
-    fullest = max(prose, key=prose.get, default=None)
+    by_container, by_family = Counter(), Counter()
+    for text, link_share, context in blocks:
+        if context.regions[-1:] in ((), (MAIN,)):
+            by_container[context.containers[0]] += len(text) * (1 - link_share)
+            by_family[context.family] += len(text) * (1 - link_share)
     contexts = {block.context for block in blocks}
-    landmarks = set().union(*map(_landmarks, contexts))
-    placed = {context: _place_features(context, landmarks, fullest) for context in contexts}
+    page = _Page(
+        landmarks=set().union(*map(_landmarks, contexts)),
+        fullest_container=max(by_container, key=by_container.get, default=None),
+        fullest_family=max(by_family, key=by_family.get, default=None),
+        headed={block.context.containers[0] for block in blocks if block.context.leaf == "h1" and not block.link_share},
+    )
+    placed = {context: _place_features(context, page) for context in contexts}
     return [placed[block.context] + _text_features(block) for block in blocks]
 
 
+class _Page(NamedTuple):
+    """What marks the article on a page, where most of its prose is, and which containers hold a headline."""
+
+    landmarks: set[str]
+    fullest_container: int | None
+    fullest_family: tuple | None
+    headed: set[int]
+
+
 def _landmarks(context: Context) -> set[str]:
     """The ways in which a place is marked as the article and as nothing else."""
     return {"region", *context.ancestors & {"article", "main"}} if context.regions == (MAIN,) else set()
 
 
-def _place_features(context: Context, page_landmarks: set[str], fullest: int | None) -> list[str]:
+def _place_features(context: Context, page: _Page) -> list[str]:
     outer, nearest = ("", "", *context.regions)[-2:]
+    # Without landmarks, the shape of the page has to show the article, so it gets weights of its own.
+    marked = "marked" if page.landmarks else "unmarked"
+    below_headline = next((depth for depth, number in enumerate(context.containers) if number in page.headed), None)
     return [
         "bias",
         f"leaf={context.leaf}",
         f"nearest={nearest}",
         f"path={outer}>{nearest}",
         f"path={outer}>{nearest}>{context.leaf}",
-        f"fullest={context.container == fullest},landmarks={bool(page_landmarks)}",
+        f"{marked}:fullest={context.containers[0] == page.fullest_container},{context.family == page.fullest_family}",
+        f"{marked}:headline={bool(page.headed)},{below_headline},{context.family == page.fullest_family}",
         *(f"ancestor={tag}" for tag in sorted(context.ancestors)),
         *(f"region={region}" for region in context.regions),
-        *(f"outside={landmark}" for landmark in sorted(page_landmarks - _landmarks(context))),
+        *(f"outside={landmark}" for landmark in sorted(page.landmarks - _landmarks(context))),
         *(f"inside={landmark}" for landmark in sorted(_landmarks(context))),
     ]
 
@@ -174,13 +196,15 @@ class _BlockParser(HTMLParser):
             self.blocks.append(Block(text, min(n_linked / len(text), 1), max(sizes, key=lambda piece: piece[0])[1]))
 
     def _entered(self, tag: str, attributes: dict[str, str | None]) -> Context:
-        leaf, ancestors, regions, container, in_link, unseen = self.stack[-1][1]
+        leaf, ancestors, regions, containers, family, in_link, unseen = self.stack[-1][1]
         if tag in BLOCK_TAGS or tag in UNSEEN_TAGS:
             leaf, ancestors = tag, ancestors | {tag}
         if tag in CONTAINER_TAGS:
-            container = self.n_containers = self.n_containers + 1
+            self.n_containers += 1
+            family, containers = (containers[0], tag, attributes.get("class")), (self.n_containers, *containers[:2])
         if region := _region(tag, attributes):
             regions = (*(outer for outer in regions if outer != region), region)
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         in_link = in_link or (tag == "a" and "href" in attributes)
-        return Context(leaf, ancestors, regions, container, in_link, unseen or is_hidden or tag in UNSEEN_TAGS)
+        unseen = unseen or is_hidden or tag in UNSEEN_TAGS
+        return Context(leaf, ancestors, regions, containers, family, in_link, unseen)

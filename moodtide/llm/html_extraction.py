@@ -14,7 +14,7 @@ from moodtide.llm.page_layouts import layout_pages
 from moodtide.session import small_frame
 
 BLOCK_SEPARATOR = "\n\n"
-LAYOUT_PAGES = 600
+LAYOUT_PAGES = 800
 LANDMARK_PAGES = 200
 MAX_CHAINS = 4000
 CHAIN_BLOCKS = 64
@@ -85,7 +85,8 @@ def extract_main_text(pages: DataFrame, extractor: crf.Crf | None = None) -> Dat
 
 def _tied(blocks: list[Block]) -> list[bool]:
     """Whether each block is in the same container as the one before, and so likely to share its label."""
-    return [before == after for before, after in pairwise([None, *(block.context.container for block in blocks)])]
+    containers = [block.context.containers[0] for block in blocks]
+    return [before == after for before, after in pairwise([None, *containers])]
 
 
 def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,8 @@ PAGES = (
     "<body>{top}<div id='content'>{article}{side}{clutter}</div>{bottom}</body>",
     "<body><form id='page'>{top}<article>{body}</article>{bottom}</form></body>",
     "<body>{top}<table><tr><td>{links}<td>{body}</table>{bottom}</body>",
+    "<body><div class='a'>{links}</div>{plain_box}{plain_article}{plain_comments}<div class='z'>{text}</div></body>",
+    "<body>{plain_box}<div class='w'>{plain_article}<div class='s'>{filling}</div></div>{plain_comments}</body>",
 )
 PARTS = {
     "article": (
@@ -27,11 +29,20 @@ PARTS = {
         "<main>{body}{clutter}{passages}</main>",
         "<div class='post'><h2>{kept_line}</h2>{extras}<div class='entry-content'>{passages}{clutter}</div></div>",
         "<div id='story'><div>{kept_text}</div><div>{kept_line}</div>{clutter}<div>{kept_text}</div></div>",
-        "<div class='c1'>{body}{clutter}{passages}</div>",
+        "<div class='c'>{body}{clutter}{passages}</div>",
         "<section>{body}</section>",
         "<div>{kept_text}</div>",
         "{body}",
     ),
+    "plain_article": (
+        "{article}",
+        "<div class='c'>{body}{passages}</div>",
+        "<div class='c'><h1>{kept_line}</h1><div>{kept_text}</div><div>{kept_text}</div><div>{kept_text}</div></div>",
+        "<div class='c'><h1>{kept_line}</h1><div>{passages}</div>{clutter}<div>{passages}</div></div>",
+    ),
+    "plain_box": ("", "<div class='b'>{line}</div>", "<div class='b'><p>{line} {link}</p></div>", "<h1>{link}</h1>"),
+    "plain_comments": ("", "<div class='d'><h3>{line}</h3>{plain_comment}{plain_comment}</div>"),
+    "plain_comment": ("<div class='e'>{link}<p>{text}</p></div>", "<div class='e'><b>{line}</b><p>{text}</p></div>"),
     "body": ("<h1>{kept_line}</h1>{passages}", "<h1>{kept_line}</h1>{passages}{passages}", "{passages}"),
     "passages": ("<p>{kept_text}</p>", "{passage}<p>{kept_text}</p>", "<p>{kept_text}</p>{passage}{passage}{passage}"),
     "passage": (
@@ -48,7 +59,7 @@ PARTS = {
     ),
     "top": ("", "{menu}", "{header}{menu}", "{notice}{header}", "{header}{menu}{advert}", "{menu}{advert}"),
     "bottom": ("", "{footer}", "{footer}{notice}", "{comments}{footer}", "{form}{footer}", "{menu}{footer}"),
-    "clutter": ("", "{advert}", "{notice}", "{form}", "{comments}", "{side}", "{extras}", "<nav>{links}</nav>"),
+    "clutter": ("", "{advert}", "{notice}", "{form}", "{comments}", "{side}", "{extras}", "{menu}"),
     "links": ("<ul><li>{link}<li>{link}<li>{link}</ul>", "{link} | {link} | {link}", "<p>{link}</p><p>{link}</p>"),
     "link": ("<a href='/'>{line}</a>",),
     "filling": (

@@ -26,6 +26,9 @@ UNSEEN_LAYOUTS = [
     f"<body class=has-sidebar><main><article>{BODY}<section class=discussion><p>{CLUTTER}</section></article></main>",
     f"<article><h1>A title</h1><p>{FIRST}<div class=advert-slot><p>{CLUTTER}</div><p>{SECOND}<form><p>{CLUTTER}</form>",
     f"<div>{LINKS}</div><div><div>{BODY}</div></div><div><a href=/p>Privacy policy</a> | © X</div>",
+    f"<div class=k1>{LINKS}</div><div class=k2><h1>A title</h1><div>{FIRST}</div><div>{SECOND}</div></div><p>© X",
+    f"<div class=k1>{BODY}</div><div class=k2>" + f"<div class=k3><a href=/u>Kim</a><p>{CLUTTER}</div>" * 4 + "</div>",
+    f"<article>{BODY}<div class=k1><h4>More stories</h4>{LINKS}</div></article>",
     f"<table><tr><td>{LINKS}</td><td>{BODY}</td></tr></table>",
     f"<article>{BODY}</article><div class=x7><h3>Readers say</h3><p>{CLUTTER}</p></div>",
     f"<article><header><h1>A title</h1></header><p>{FIRST}<p hidden>{CLUTTER}<p>{SECOND}<footer>{LINKS}</footer>",
