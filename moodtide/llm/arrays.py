@@ -23,6 +23,8 @@ def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int = CHUNK_BYTES) -> Ite
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for first, end in pairwise([*run_starts(offsets_of(sizes)[:-1] // n_bytes), len(batch)]):
             yield batch.slice(first, end - first)
+        # Workers are reused, and would otherwise hold on to the most that any of their tasks has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ Decoding joins ids to the table of token bytes, which is as small as the vocabul
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +29,8 @@ BYTES_PER_ENTRY = 8
 
 # Arrow hashes the frequent words anew for each lookup, so lookups take larger chunks than other steps.
 LOOKUP_CHUNK_BYTES = 4 << 20
+# Packed slots unfold to many times their size.
+REASSEMBLY_CHUNK_BYTES = 1 << 18
 
 RARE = 0
 
@@ -69,6 +71,36 @@ def encode(docs: DataFrame, ranks: Ranks, frequent_word_bytes: int = FREQUENT_WO
     There are no special tokens. A null or empty text has no ids. ``frequent_word_bytes`` bounds the broadcast
     table of frequent words, and does not change the result.
     """
+    return _encoded(docs, ranks, frequent_word_bytes, lambda ids: {"ids": ids}, "ids array<int>")
+
+
+def decoded(ids: Column | str, ranks: Ranks) -> Column:
+    """The bytes that a column of token ids stands for. A null list is empty, and an unknown id is an error."""
+    token_bytes = _token_bytes(SparkSession.active(), ranks)
+
+    def decode_lists(lists: pa.Array) -> pa.Array:
+        return _decode(lists, token_bytes.value)
+
+    return F.arrow_udf(decode_lists, "binary")(ids)
+
+
+def round_trip(docs: DataFrame, ranks: Ranks, frequent_word_bytes: int = FREQUENT_WORD_BYTES) -> DataFrame:
+    """Like :func:`encode`, with ``packed_ids`` as little-endian 32-bit numbers and the bytes ``decoded`` from them.
+
+    Decoding in the task that reassembles the ids needs half the Python workers that two steps would.
+    """
+    token_bytes = _token_bytes(docs.sparkSession, ranks)
+
+    def columns(ids: pa.Array) -> dict[str, pa.Array]:
+        values, offsets = arrays.flat_values(ids)
+        packed = arrays.as_binaries(values.astype("<u4").view(np.uint8), 4 * offsets)
+        return {"packed_ids": packed, "decoded": _decode(ids, token_bytes.value)}
+
+    return _encoded(docs, ranks, frequent_word_bytes, columns, "packed_ids binary, decoded binary")
+
+
+def _encoded(docs: DataFrame, ranks: Ranks, frequent_word_bytes: int, columns: Callable, schema: str) -> DataFrame:
+    """``doc_id`` and the ``columns`` that are made from the ids of each chunk of texts."""
     context = docs.sparkSession.sparkContext
     texts, classes = keyed_texts(docs), context.broadcast(pretokens.character_classes())
     lexicon = written(_lexicon(texts, classes, context.broadcast(ranks)))
@@ -95,27 +127,28 @@ def encode(docs: DataFrame, ranks: Ranks, frequent_word_bytes: int = FREQUENT_WO
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     rare_ids = written(resolved.groupBy("row").agg(in_order.alias("rare_ids")))
 
+    def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches, REASSEMBLY_CHUNK_BYTES):
+            ids = _reassembled(chunk["text"], frequent_ids.value, chunk["rare_ids"].flatten())
+            yield pa.record_batch({"doc_id": chunk["doc_id"]} | columns(ids))
+
     outlines = map_texts(texts, packed_slots, "text binary", LOOKUP_CHUNK_BYTES).join(rare_ids, "row", "left")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"
-    parts = outlines.select("row.doc_id", "text", "rare_ids")
-    return parts.mapInArrow(lambda batches: _reassemble(batches, frequent_ids.value), schema)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return outlines.select("row.doc_id", "text", "rare_ids").mapInArrow(reassemble, f"doc_id {id_type}, {schema}")
 
 
-def decoded(ids: Column | str, ranks: Ranks) -> Column:
-    """The bytes that a column of token ids stands for. A null list is empty, and an unknown id is an error."""
+def _token_bytes(spark: SparkSession, ranks: Ranks) -> Broadcast:
     by_id = {rank: token for token, rank in ranks.items()}
-    table = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-    token_bytes = SparkSession.active().sparkContext.broadcast(table)
+    return spark.sparkContext.broadcast(pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary()))
 
-    def decode_lists(lists: pa.Array) -> pa.Array:
-        values, offsets = arrays.flat_values(lists)
-        tokens = token_bytes.value.take(pa.array(values, mask=(values < 0) | (values >= len(token_bytes.value))))
-        if tokens.null_count:
-            raise ValueError("a token id is not in the vocabulary")
-        data, token_offsets = arrays.flat_bytes(tokens)
-        return arrays.as_binaries(data, token_offsets[offsets])
 
-    return F.arrow_udf(decode_lists, "binary")(ids)
+def _decode(ids: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    values, offsets = arrays.flat_values(ids)
+    tokens = token_bytes.take(pa.array(values, mask=(values < 0) | (values >= len(token_bytes))))
+    if tokens.null_count:
+        raise ValueError("a token id is not in the vocabulary")
+    data, token_offsets = arrays.flat_bytes(tokens)
+    return arrays.as_binaries(data, token_offsets[offsets])
 
 
 def _lexicon(texts: DataFrame, classes: Broadcast, ranks: Broadcast) -> DataFrame:
@@ -174,10 +207,10 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return slots, np.searchsorted(starts, offsets)
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch], frequent_ids: pa.Array) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.chunks(batches):
-        slots, offsets = _unpack(chunk["text"])
-        rare_ids = chunk["rare_ids"].flatten().cast(frequent_ids.type)
-        slots[slots == RARE] = 1 + len(frequent_ids) + np.arange(len(rare_ids))
-        ids, word_offsets = arrays.flat_values(pa.concat_arrays([frequent_ids, rare_ids]).take(slots - 1))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": arrays.as_lists(ids, word_offsets[offsets])})
+def _reassembled(packed_slots: pa.Array, frequent_ids: pa.Array, rare_ids: pa.Array) -> pa.Array:
+    """Each text's ids. The ids of the rare words come in the order of their positions."""
+    slots, offsets = _unpack(packed_slots)
+    slots[slots == RARE] = 1 + len(frequent_ids) + np.arange(len(rare_ids))
+    by_slot = pa.concat_arrays([frequent_ids, rare_ids.cast(frequent_ids.type)])
+    ids, word_offsets = arrays.flat_values(by_slot.take(slots - 1))
+    return arrays.as_lists(ids, word_offsets[offsets])

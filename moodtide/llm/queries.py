@@ -1,14 +1,11 @@
 """Each corpus operator as a report over the tables of a data folder, with its production settings."""
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import arrays, bpe
+from moodtide.llm import bpe
 from moodtide.llm.decontamination import find_leaks
 from moodtide.llm.embedding_dedup import embedding_components
 from moodtide.llm.html_extraction import extract_main_text, labelled_pages, main_text, train_extractor
@@ -121,18 +118,12 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the decoded bytes."""
-
-    def little_endian_digests(ids: pa.Array) -> pa.Array:
-        values, offsets = arrays.flat_values(ids)
-        lists = np.split(values, offsets[1:])[:-1]
-        return pa.array([hashlib.sha256(one.astype("<u4")).hexdigest() for one in lists], pa.string())
-
     ranks = bpe.read_ranks(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
-    return bpe.encode(corpus_table(spark, data_dir, "documents"), ranks).select(
+    return bpe.round_trip(corpus_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(little_endian_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded("ids", ranks), 256).alias("decoded_sha256"),
+        F.expr("length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
