@@ -68,7 +68,8 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE) -> LanguageModel:
     """Count trigrams in the whole ``text`` of about ``examples_per_language`` rows of each ``lang``, drawn by hash.
 
-    Rows without a language are ignored. A model without any language calls every text unknown.
+    Copies count once and rows without a language not at all.
+    A model without any language calls every text unknown.
     """
     examples = labelled.select("lang", "text").where(F.col("lang") != UNKNOWN)
     sizes = dict(examples.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
@@ -82,7 +83,7 @@ def train_language_model(labelled: DataFrame, examples_per_language: int = EXAMP
         rows = np.repeat([row_of[language] for language in chunk["lang"].to_pylist()], np.diff(offsets))
         np.add.at(total.ravel(), rows << BUCKET_BITS | buckets, 1.0)
 
-    drawn = examples.where(F.pmod(F.xxhash64("text"), n_rows) < examples_per_language)
+    drawn = examples.where(F.pmod(F.xxhash64("text"), n_rows) < examples_per_language).distinct()
     counts = summed(drawn, add_counts, (len(sizes), 1 << BUCKET_BITS))
     relative = counts / np.maximum(counts.mean(axis=1, keepdims=True), np.finfo(float).tiny)
     return LanguageModel(tuple(sizes), np.log(NOISE + (1 - NOISE) * relative).astype(np.float32))
