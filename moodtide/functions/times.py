@@ -56,7 +56,8 @@ def _read(text: Column, time_format: str) -> Column:
     if time_format == STANDARD:
         standard = F.concat(text, F.lit("Z"))
     else:
-        hour = field("h").cast("int") % 12 + 12 * field("a").isin(*AFTERNOON).cast("int") + field("HH").cast("int")
+        after_noon = field("a").isin(*AFTERNOON).cast("int")
+        hour = field("HH").try_cast("int") + field("h").try_cast("int") % 12 + 12 * after_noon
         day = F.concat_ws("-", field("yyyy"), field("MM"), field("dd"))
         standard = F.format_string("%s %d:%s:%sZ", day, hour, field("mm"), field("ss"))
     return F.when(text.rlike(pattern), standard.try_cast("timestamp"))

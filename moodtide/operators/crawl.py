@@ -60,6 +60,11 @@ class Crawl(ABC):
         is_current = table.exists() and table.was_built_from(inputs.crawl_fingerprint())
         return JoinedCrawl(table.read()) if is_current else None
 
+    @staticmethod
+    def fingerprint(inputs: Inputs, output: str) -> str:
+        """Changes with the crawl, and with a join of it under ``output``, which may have used other time formats."""
+        return f"{inputs.crawl_fingerprint()} {Table(inputs.spark, f'{output}/{JOINED_TABLE}').live_folders()}"
+
     def with_comments(self, comments: DataFrame) -> Self:
         """The same crawl with comments that have been filtered or given more columns."""
         return replace(self, comments=comments)

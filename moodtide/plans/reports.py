@@ -97,7 +97,8 @@ def z_anomaly_report(
     ``alpha`` or other emotions therefore scores nothing again, and one with a new model joins nothing again.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
-    crawl_recipe, scorer = inputs.crawl_fingerprint(), classifier.load(inputs)
+    crawl = Crawl.stored(inputs, output) or Crawl.store(inputs, output)
+    crawl_recipe, scorer = Crawl.fingerprint(inputs, output), classifier.load(inputs)
     score_recipe = f"{crawl_recipe} {scorer.fingerprint()} {analysis.section} {analysis.threshold}"
 
     def stage(name: str, recipe: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -112,7 +113,6 @@ def z_anomaly_report(
     def rate() -> DataFrame:
         return ratios.tally_weeks(scored, analysis.threshold).select("*", *ratios.ratio_columns())
 
-    crawl = Crawl.stored(inputs, output) or Crawl.store(inputs, output)
     daily = stage("daily_keywords", f"{crawl_recipe} {sorted(set(stop_words))}", count_words)
     scored = stage("scored_comments", score_recipe, score)
     weekly = stage("weekly_ratios", score_recipe, rate)

@@ -90,7 +90,7 @@ def backfill(
     """
     inputs = Inputs(spark, data_dir)
     staged = Table(spark, f"{output}/archive_by_month", "comment_month").stage(
-        inputs.crawl_fingerprint(),
+        Crawl.fingerprint(inputs, data_dir),
         lambda: Crawl.read(inputs).comments_with_articles().hint("rebalance", "comment_month"),
     )
     scorer = classifier.load(inputs)
