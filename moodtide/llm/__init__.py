@@ -8,5 +8,6 @@ All of them take and return DataFrames, and treat odd input alike:
 * Ids are labels and may be null or repeated. A report has one row for each input row.
 * An empty table gives an empty result with the usual columns.
 
-Intermediate tables are written below ``spark.checkpoint.dir``, where they outlive any executor.
+Texts are read again rather than shuffled, so an input must give the same rows each time, as a stored table
+does. Intermediate tables are written below ``spark.checkpoint.dir``, where they outlive any executor.
 """
