@@ -4,12 +4,13 @@
 2. Each set is cut down to a *prefix* of rare shingles, such that two similar sets share two of them.
 3. Small sets enumerate the pairs in their prefix and meet on equal pairs. Large sets have too many pairs,
    so they scan the inverted lists of single shingles. The size between the two is chosen by cost.
-4. Lists with the same first member, their *hub*, go to the same tasks, together with their members' whole
-   sets. Those tasks verify the candidates and return link counts and a spanning forest, never pairs.
+4. Related lists go to one *hub*, together with their members' whole sets. A hub's tasks verify the
+   candidates block by block, and return link counts and a spanning forest, never pairs.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit digests. Nothing else is approximate.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -54,12 +55,13 @@ def jaccard_components(docs: DataFrame, settings: JaccardSettings = JaccardSetti
     other rows that are similar to it, ties at the threshold and repeats of the row included. A null, empty
     or blank text has no shingles and links with nothing.
     """
-    return _linked_rows(docs, settings).select("row.doc_id", "n_shingles", "component_id", "n_links")
+    linked = _linked_rows(docs, settings, _all_links)
+    return linked.select("row.doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """Keep one row of each component, with all its columns: the one with the smallest ``doc_id``, or any if tied."""
-    linked = written(_linked_rows(docs, settings).where("n_links > 0"))
+    linked = written(_linked_rows(docs, settings, _connecting_links).where("n_links > 0"))
     firsts = linked.where(F.col("row.doc_id").eqNullSafe(F.col("component_id")))
     chosen = written(firsts.groupBy("root").agg(F.min("row").alias("row")))
     survivors = sparse_join(keyed_documents(docs), chosen, "row", "left_semi").dropDuplicates(["row"])
@@ -85,7 +87,7 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     return boundary
 
 
-def _linked_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _linked_rows(docs: DataFrame, settings: JaccardSettings, find_links: Callable) -> DataFrame:
     texts = keyed_texts(docs)
     summarise = partial(_summarise, settings=settings)
     rows = written(map_texts(texts, summarise, "n_shingles long, digest binary, head array<long>, n_needed int"))
@@ -94,8 +96,9 @@ def _linked_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
 
     members = written(_with_hubs(_with_signatures(written(_prefixes(sets)), settings)))
     member_texts = sparse_join(texts, members, "row").dropDuplicates(["row"]).drop("row")
-    tallies = _verified_links(members, member_texts, settings)
-    linked = components.linked_items(sets, tallies)
+    whole_sets = map_texts(member_texts, partial(_whole_sets, settings=settings), "shingles array<long>")
+    at_hubs = written(whole_sets).withColumn("hub", F.explode("hubs"))
+    linked = components.linked_items(sets, find_links(at_hubs, settings))
     return components.with_components(rows.select("row", "n_shingles", "digest"), linked, "row.doc_id")
 
 
@@ -118,6 +121,10 @@ def _summarise(texts: pa.Array, settings: JaccardSettings) -> tuple:
     return sizes, digests, heads, np.minimum(min_overlap, spare(min_overlap))
 
 
+def _whole_sets(texts: pa.Array, settings: JaccardSettings) -> list[pa.Array]:
+    return [arrays.as_lists(*shingle_sets(texts, settings.shingle_words))]
+
+
 def _prefixes(sets: DataFrame) -> DataFrame:
     """The sets that can still have a link, each with its ``prefix`` and the ``list_entries`` behind it.
 
@@ -156,30 +163,61 @@ def _with_signatures(prefixes: DataFrame, settings: JaccardSettings) -> DataFram
 
 
 def _with_hubs(signed: DataFrame) -> DataFrame:
-    """Keep the sets that share a signature, and add the ``hubs`` of their lists."""
+    """Keep the sets that share a signature, and add the ``hubs`` of their lists.
+
+    A list's hub is the first set that its own first member shares any list with. The many lists among a group
+    of near copies therefore have the same hub, and its sets are sent there once.
+    """
     entries = signed.select("node", F.explode(F.concat("subsets", "postings")).alias("signature"))
-    lists = entries.groupBy("signature").agg(F.min("node").alias("hub"), F.count("*").alias("n_sets"))
-    hubs = written(lists.where("n_sets > 1").drop("n_sets"))
-    placed = lookup_join(entries, hubs, "signature", spread_by="node")
+    lists = entries.groupBy("signature").agg(F.min("node").alias("leader"), F.count("*").alias("n_sets"))
+    leaders = written(lists.where("n_sets > 1").drop("n_sets"))
+    following = written(lookup_join(entries, leaders, "signature", spread_by="node").drop("signature").distinct())
+    hubs = following.groupBy(F.col("node").alias("leader")).agg(F.min("leader").alias("hub"))
+    placed = lookup_join(following, hubs, "leader", spread_by="node")
     return signed.join(placed.groupBy("node").agg(F.collect_set("hub").alias("hubs")), "node")
 
 
-def _verified_links(members: DataFrame, member_texts: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Cut each hub's members into blocks, and join every two blocks in a task."""
-    hub = F.explode("hubs").alias("hub")
-    n_elements = F.col("n_shingles") + F.size("subsets") + F.size("postings")
-    share = F.least(F.lit(1.0), F.greatest(F.lit(1 / settings.block_sets), n_elements / settings.block_elements))
-    sizes = members.select(hub, share.alias("share")).groupBy("hub").agg(F.ceil(F.sum("share")).alias("n_blocks"))
+def _all_links(at_hubs: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Tally every link, by joining every two blocks of a hub."""
+    blocked = _in_blocks(at_hubs.withColumn("is_open", F.lit(True)), settings)
+    return _join_tiles(blocked, F.col("n_open"), settings)
+
 
-    def whole_sets(texts: pa.Array) -> list[pa.Array]:
-        return [arrays.as_lists(*shingle_sets(texts, settings.shingle_words))]
+def _connecting_links(at_hubs: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Tally enough links to give the same components, in linear time for a crowd of near copies.
 
-    placed = map_texts(member_texts, whole_sets, "shingles array<long>").select("*", hub)
-    split_hubs = written(sizes.where("n_blocks > 1"))
-    counted = lookup_join(placed, split_hubs, "hub", spread_by="node", how="left", key_source=members.select(hub))
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    blocked = counted.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
-    tiles = blocked.select("*", components.block_pairs(F.col("block"), n_blocks)).groupBy("hub", "tile")
+    All sets of a hub first meet its first block. Those that this connects to the hub's largest component
+    have no need to meet each other. Only the sets that are still open go on to meet all the rest.
+    """
+    blocked = _in_blocks(at_hubs.withColumn("is_open", F.lit(True)), settings)
+    first, rest = written(_join_tiles(blocked, F.lit(1), settings)), blocked.where("block > 0")
+    if rest.isEmpty():
+        return first
+    roots = written(rest.select("hub", "node").join(components.connected_components(first), "node"))
+    sizes = roots.groupBy("hub", "root").count()
+    largest = sizes.groupBy("hub").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    settled = written(lookup_join(roots, largest, "hub", spread_by="node").where("root = largest").drop("largest"))
+    marked = rest.select(at_hubs.columns).join(settled, ["hub", "node"], "left")
+    reblocked = _in_blocks(marked.withColumn("is_open", F.isnull("root")), settings)
+    return first.union(_join_tiles(reblocked.where("n_open > 0"), F.col("n_open"), settings))
+
+
+def _in_blocks(at_hubs: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Give each set one ``block`` of its hub's ``n_blocks``: one of the first ``n_open`` if it ``is_open``."""
+    n_elements = F.col("n_shingles") + F.size("subsets") + F.size("postings")
+    share = F.least(F.lit(1.0), F.greatest(F.lit(1 / settings.block_sets), n_elements / settings.block_elements))
+    n_open, n_settled = (F.ceil(F.sum(share * F.expr(side).cast("int"))) for side in ("is_open", "NOT is_open"))
+    sizes = at_hubs.groupBy("hub").agg(n_open.alias("n_open"), (n_open + n_settled).alias("n_blocks"))
+    unusual = written(sizes.where("n_open != 1 OR n_blocks != 1"))
+    counted = lookup_join(at_hubs, unusual, "hub", spread_by="node", how="left").fillna(1, ["n_open", "n_blocks"])
+    block = "IF(is_open, pmod(xxhash64(node), n_open), n_open + pmod(xxhash64(node), n_blocks - n_open))"
+    return counted.withColumn("block", F.expr(block))
+
+
+def _join_tiles(blocked: DataFrame, n_leading: Column, settings: JaccardSettings) -> DataFrame:
+    """Join each of a hub's first ``n_leading`` blocks with all of its blocks."""
+    n_partners = F.when(F.col("block") < n_leading, F.col("n_blocks")).otherwise(n_leading)
+    tiles = blocked.select("*", components.block_pairs(F.col("block"), n_partners)).groupBy("hub", "tile")
     return tiles.applyInArrow(lambda tile: _join_tile(tile, settings.min_percent), components.TALLY)
 
 

@@ -71,6 +71,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(drop_near_duplicates(docs)) == bag(table(spark, [records[1], *records[4:]]))
 
 
+def test_skipping_links_within_a_crowd_keeps_the_same_documents(spark, no_broadcasts):
+    records, settings = hard_texts()[:-3], JaccardSettings(3, 88, block_sets=5)
+    firsts = [(doc_id,) for doc_id, _, component_id, _ in all_pairs(records, settings) if doc_id == component_id]
+    assert bag(drop_near_duplicates(table(spark, records), settings).select("doc_id")) == bag(firsts)
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_components(table(spark, [])).collect() == []
 
