@@ -2,7 +2,7 @@
 
 Overlapping passages of every document are compared with the benchmark's passages by cosine in a latent
 space. A close pair is only a candidate. It counts if enough of the item's words appear around the passage
-in their order, or fewer of them together with the item's answer.
+in their order, or fewer of them together with the item's answer, or a long run of them unchanged.
 """
 
 import functools
@@ -31,15 +31,17 @@ PAIRS_PER_STEP = 4096
 class LeakSettings:
     """A leak has ``min_share`` of an item's words in order, or ``min_share_with_answer`` of them and its answer.
 
-    Either way it takes ``min_words`` words, since shorter phrases recur by chance. ``answer`` may name the
-    benchmark's column of answers. Candidates reach ``min_cosine`` in a space of ``rank`` dimensions, fitted in
-    ``svd_passes`` over the corpus. The benchmark is searched in blocks of about ``block_bytes``, which bounds
-    what is broadcast.
+    Either way it takes ``min_words`` words, since shorter phrases recur by chance. An unbroken run of
+    ``quoted_words`` is a leak however long the item is. ``answer`` may name the benchmark's column of answers.
+
+    Candidates reach ``min_cosine`` in a space of ``rank`` dimensions, fitted in one or more ``svd_passes`` over
+    the corpus. The benchmark is searched in blocks of about ``block_bytes``, which bounds what is broadcast.
     """
 
     min_share: float = 0.7
     min_share_with_answer: float = 0.5
     min_words: int = 6
+    quoted_words: int = 13
     answer: str | None = None
     min_cosine: float = 0.25
     rank: int = 128
@@ -163,8 +165,14 @@ class _Search:
         margin = PASSAGE_WORDS + len(wanted) // 2
         nearby = text[max(start - margin, 0) : start + len(wanted) + len(answer) + margin]
         n_common = common_subsequence(wanted.tolist(), nearby.tolist())
-        has_answer = answer.tobytes() in nearby.tobytes()
+        has_answer = _share_a_run(answer, nearby, len(answer))
         min_share = self.settings.min_share_with_answer if has_answer else self.settings.min_share
-        if n_common >= self.settings.min_words and n_common / len(wanted) >= min_share:
+        is_reworded = n_common >= self.settings.min_words and n_common / len(wanted) >= min_share
+        if is_reworded or _share_a_run(wanted, nearby, self.settings.quoted_words):
             return n_common / len(wanted), has_answer
         return None
+
+
+def _share_a_run(left: np.ndarray, right: np.ndarray, n_words: int) -> bool:
+    runs = {left[first : first + n_words].tobytes() for first in range(len(left) - n_words + 1)}
+    return any(right[first : first + n_words].tobytes() in runs for first in range(len(right) - n_words + 1))

@@ -33,6 +33,7 @@ def test_copied_and_reworded_items_are_found_and_nothing_else(spark, no_broadcas
     cases += [(planted(n, ITEMS[n].upper().replace(" ", " —\n“")), [n]) for n in range(240, 260)]
     cases += [(planted(n, " ".join(ITEMS[n].split()[::-1])), []) for n in range(260, 300)]
     cases += [(planted(n, " ".join(ITEMS[n].split()[:5])), []) for n in range(300, 360)]
+    cases += [(planted(n, " ".join(ITEMS[400].split()[n : n + 16])), [400]) for n in range(0, 580, 29)]
     cases += [(f"{prose(1, 30_000)} {ITEMS[3]} so {ITEMS[400]}", [3, 400]), (ITEMS[0], [0])]
     cases += [(text, []) for text in ODD_TEXTS]
     docs = table(spark, [(n, text) for n, (text, _) in enumerate(cases)])
