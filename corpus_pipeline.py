@@ -1,8 +1,9 @@
 """From raw documents to the token ids that a language model is trained on.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents.parquet`` and
-``benchmark.parquet``. All but the last return the columns they were given; the operators in ``moodtide.llm``
-say what becomes of null, empty and repeated rows. An empty table passes through every stage as an empty table.
+``benchmark.parquet``. All but the last return the columns they were given, whatever further ones those include.
+Texts of any length are read whole, rows are judged by their own text even if ids are null or repeated, and
+an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +19,36 @@ from moodtide.llm.secrets import redact_secrets
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letters, or are not clearly in a language that the labelled documents have."""
+    """Drop documents that have no letters, or are not clearly in a language that the labelled documents have.
+
+    Null and empty texts go. A null ``source`` or ``lang`` does no harm, and repeated rows all stay or all go.
+    """
     return keep_languages(docs, train_language_model(corpus_table(spark, sf_dir, "documents")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group whose five-word shingles have a Jaccard index of 80 % or more."""
+    """Keep the first of each group whose five-word shingles have a Jaccard index of 80 % or more.
+
+    Of repeated rows one stays. Null, empty and blank texts belong to no group, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, word for word or reworded."""
+    """Drop documents that hold a benchmark item, word for word or reworded. Null and empty texts stay."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret that is not a widely copied example with a mark, and count ``n_chars`` anew."""
+    """Replace every secret that is not a widely copied example with a mark, and count ``n_chars`` anew.
+
+    No row is dropped. A null text stays null and keeps its ``n_chars``.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the byte-level BPE ``ids`` of the text, and ``n_tokens``."""
+    """``doc_id``, the byte-level BPE ``ids`` of the text, and ``n_tokens``, for every row. A null text has no ids."""
     encoded = bpe.encode(docs, bpe.read_ranks(tokenizer_file(ENCODING_RANKS)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
