@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from moodtide.llm import arrays, components
 from moodtide.llm.frames import written
-from moodtide.llm.hnsw import BATCH, DEGREE, PAIRS_PER_STEP, Graph
+from moodtide.llm.hnsw import BATCH, DEGREE, LINKS_PER_STEP, Graph
 from moodtide.operators.joins import lookup_join
 from moodtide.session import shuffle_partitions
 
@@ -153,15 +153,13 @@ def _audited_beam(graph: Graph, queries: np.ndarray, own_nodes: np.ndarray, beam
 
 
 def _candidates(graph: Graph, queries: np.ndarray, beam: int, settings: GraphSettings) -> Pairs:
+    if beam <= settings.widest_beam:
+        yield from graph.within(queries, settings.min_cosine, beam)
+        return
     for first in range(0, len(queries), BATCH):
-        batch = queries[first : first + BATCH]
-        if beam <= settings.widest_beam:
-            found = graph.within(batch, settings.min_cosine, beam)
-        else:
-            cells = np.flatnonzero(batch @ graph.vectors.T >= settings.min_cosine - ROUNDING)
-            steps = range(0, len(cells), PAIRS_PER_STEP)
-            found = (np.divmod(cells[step : step + PAIRS_PER_STEP], len(graph.vectors)) for step in steps)
-        for rows, nodes in found:
+        cells = np.flatnonzero(queries[first : first + BATCH] @ graph.vectors.T >= settings.min_cosine - ROUNDING)
+        for step in range(0, len(cells), LINKS_PER_STEP):
+            rows, nodes = np.divmod(cells[step : step + LINKS_PER_STEP], len(graph.vectors))
             yield first + rows, nodes
 
 

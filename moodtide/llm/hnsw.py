@@ -15,7 +15,7 @@ FAN_OUT = 16
 DEGREE = 2 * FAN_OUT
 INSERT_BEAM = 40
 BATCH = 512
-PAIRS_PER_STEP = 2048
+LINKS_PER_STEP = 1 << 15
 
 # A search for all close vectors also passes through those that miss the threshold by this much.
 DETOUR = 0.05
@@ -59,22 +59,40 @@ class Graph:
         """Distinct pairs of a query and a node that may reach ``min_cosine``, a bounded number at a time.
 
         The close nodes in the beam are followed through the graph, so a query may find any number of them.
+        Links are followed both ways: near copies all link to their original, which cannot link back to all.
         """
+        neighbours, offsets = self._two_way_links()
+        for first in range(0, len(queries), BATCH):
+            batch = queries[first : first + BATCH]
+            for rows, nodes in self._flood(batch, min_cosine - DETOUR, beam, neighbours, offsets):
+                yield first + rows, nodes
+
+    def _two_way_links(self) -> tuple[np.ndarray, np.ndarray]:
+        size = len(self.vectors)
+        sources, targets = np.repeat(np.arange(size), DEGREE), self.layers[-1].ravel().astype(np.int64)
+        sources, targets = np.divmod(np.union1d(sources * size + targets, targets * size + sources), size)
+        return targets, np.searchsorted(sources, np.arange(size + 1))
+
+    def _flood(
+        self, queries: np.ndarray, floor: float, beam: int, neighbours: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         nodes, cosines = self.search(queries, beam)
-        rows, places = np.nonzero(cosines >= min_cosine - DETOUR)
+        rows, places = np.nonzero(cosines >= floor)
         pending = [(rows, nodes[rows, places])]
         seen = np.zeros((len(queries), len(self.vectors)), bool)
         seen[pending[0]] = True
         while pending:
             rows, nodes = pending.pop()
-            if len(rows) > PAIRS_PER_STEP:
-                pending.append((rows[PAIRS_PER_STEP:], nodes[PAIRS_PER_STEP:]))
-                rows, nodes = rows[:PAIRS_PER_STEP], nodes[:PAIRS_PER_STEP]
+            degrees = offsets[nodes + 1] - offsets[nodes]
+            n_now = 1 + np.searchsorted(np.cumsum(degrees), LINKS_PER_STEP)
+            if len(rows) > n_now:
+                pending.append((rows[n_now:], nodes[n_now:]))
+                rows, nodes, degrees = rows[:n_now], nodes[:n_now], degrees[:n_now]
             yield rows, nodes
-            cells = (rows[:, None] * len(self.vectors) + self.layers[-1][nodes]).ravel()
+            cells = np.repeat(rows, degrees) * len(self.vectors) + neighbours[arrays.ranges(offsets[nodes], degrees)]
             rows, nodes = np.divmod(np.unique(cells[~seen.ravel()[cells]]), len(self.vectors))
             seen[rows, nodes] = True
-            is_close = np.einsum("ij,ij->i", queries[rows], self.vectors[nodes]) >= min_cosine - DETOUR
+            is_close = np.einsum("ij,ij->i", queries[rows], self.vectors[nodes]) >= floor
             if is_close.any():
                 pending.append((rows[is_close], nodes[is_close]))
 

@@ -62,6 +62,14 @@ def test_the_graph_has_layers_and_finds_the_nearest_vectors():
     assert np.mean((nodes == (asking @ graph.vectors.T).argmax(axis=1)[:, None]).any(axis=1)) > 0.95
 
 
+def test_all_copies_of_one_original_are_reached_though_it_links_to_few():
+    loose, random = clustered(1000, [], noise=0), np.random.default_rng(2)
+    vectors = np.vstack([loose, loose[0] + 0.02 * random.standard_normal((300, 64))])
+    graph = Graph.build((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32))
+    found = np.concatenate([nodes for _, nodes in graph.within(graph.vectors[-1:], 0.9, beam=32)])
+    assert sorted(found) == [0, *range(1000, 1300)]
+
+
 def test_the_report_agrees_with_all_pairs(spark, data_dir, records_of):
     ids, vectors = zip(*sorted(records_of("embeddings", "vec_id", "embedding")))
     units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
