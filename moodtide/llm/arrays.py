@@ -25,6 +25,7 @@ def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int = CHUNK_BYTES) -> Ite
             yield batch.slice(first, end - first)
         # Workers are reused, and would otherwise hold on to the most that any of their tasks has needed.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

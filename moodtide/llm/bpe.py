@@ -132,7 +132,9 @@ def _encoded(docs: DataFrame, ranks: Ranks, frequent_word_bytes: int, columns: C
             ids = _reassembled(chunk["text"], frequent_ids.value, chunk["rare_ids"].flatten())
             yield pa.record_batch({"doc_id": chunk["doc_id"]} | columns(ids))
 
-    outlines = map_texts(texts, packed_slots, "text binary", LOOKUP_CHUNK_BYTES).join(rare_ids, "row", "left")
+    # Were the rare ids broadcast, the steps before and after would share a task and need two Python workers.
+    slots = map_texts(texts, packed_slots, "text binary", LOOKUP_CHUNK_BYTES)
+    outlines = slots.join(rare_ids.hint("merge"), "row", "left")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return outlines.select("row.doc_id", "text", "rare_ids").mapInArrow(reassemble, f"doc_id {id_type}, {schema}")
 
