@@ -147,7 +147,11 @@ OPTION_HELP = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+    run(build_parser(), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments choose among those of ``parser``, and show or save its result."""
     options = parser.parse_args(argv)
     try:
         arguments = _arguments(options.job, options)
@@ -161,9 +165,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="moodtide", description="Emotion trends and anomalies in news comments.")
+    return job_parser("moodtide", "Emotion trends and anomalies in news comments.", JOBS)
+
+
+def job_parser(program: str, purpose: str, offered: Sequence[Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    """A parser with one command for each of the ``offered`` jobs."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in offered:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=about)
