@@ -26,6 +26,8 @@ from moodtide.operators.joins import lookup_join
 
 FREQUENT_WORD_BYTES = 16 << 20
 BYTES_PER_ENTRY = 8
+# A rarer word is no hot key, so it is joined even if the broadcast table has room for it.
+MIN_FREQUENT_COUNT = 4
 
 # Arrow hashes the frequent words anew for each lookup, so lookups take larger chunks than other steps.
 LOOKUP_CHUNK_BYTES = 4 << 20
@@ -173,7 +175,8 @@ def _lexicon(texts: DataFrame, classes: Broadcast, ranks: Broadcast) -> DataFram
 def _frequent_from(lexicon: DataFrame, max_bytes: int) -> float:
     """The lowest count, in steps of about a fifth, whose words and all more frequent ones fit into ``max_bytes``."""
     entry_bytes = F.length("word") + 4 * F.size("ids") + BYTES_PER_ENTRY
-    levels = lexicon.groupBy(F.floor(4 * F.log2("count"))).agg(F.min("count"), F.sum(entry_bytes))
+    recurring = lexicon.where(F.col("count") >= MIN_FREQUENT_COUNT)
+    levels = recurring.groupBy(F.floor(4 * F.log2("count"))).agg(F.min("count"), F.sum(entry_bytes))
     lowest = float("inf")
     for _, count, n_bytes in sorted(levels.collect(), reverse=True):
         max_bytes -= n_bytes

@@ -47,15 +47,22 @@ def test_words_merge_as_in_the_library(ranks, library, word):
     assert bpe.encode_word(word.encode(), ranks) == library.encode_ordinary(word)
 
 
-@pytest.mark.parametrize("frequent_word_bytes", [0, 20_000, bpe.FREQUENT_WORD_BYTES], ids=["join", "both", "broadcast"])
+@pytest.mark.parametrize("frequent_word_bytes", [0, 20_000, bpe.FREQUENT_WORD_BYTES], ids=["none", "small", "roomy"])
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks, library, no_broadcasts, frequent_word_bytes):
-    many_words = " ".join(map(str, range(20_000)))
+    many_words = "".join(f" {number}" for number in range(20_000)) * bpe.MIN_FREQUENT_COUNT
     records = numbered([*ODD_TEXTS, "It's <|endoftext|> we'll  go\r\n\r\n", many_words, prose(1, 5000), prose(2, 50)])
     encoded = bpe.encode(table(spark, records), ranks, frequent_word_bytes)
     expected = [(doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in records]
     assert bag(encoded.withColumn("bytes", bpe.decoded("ids", ranks))) == bag(expected)
 
 
+@pytest.mark.parametrize("n_copies", [bpe.MIN_FREQUENT_COUNT - 1, bpe.MIN_FREQUENT_COUNT], ids=["rare", "frequent"])
+def test_a_corpus_may_hold_words_of_only_one_kind(spark, ranks, library, n_copies):
+    records = list(enumerate(["Each word comes once"] * n_copies))
+    expected = [(doc_id, library.encode_ordinary(text)) for doc_id, text in records]
+    assert bag(bpe.encode(table(spark, records), ranks)) == bag(expected)
+
+
 def test_the_report_has_the_digests_of_the_librarys_ids(spark, data_dir, records_of, library):
     expected = []
     for doc_id, text in records_of("documents", "doc_id", "text"):
