@@ -47,9 +47,8 @@ def test_a_loose_paraphrase_leaks_only_together_with_its_answer(spark):
     paraphrase = edited(question, 16, 1)
     docs = table(spark, enumerate(planted(9, text) for text in (f"{paraphrase}? Forty-two.", paraphrase, answer)))
     benchmark = table(spark, [(7, question, answer)], f"{SCHEMA}, solution string")
-    assert leaked_items(
-        find_leaks(docs, benchmark, LeakSettings(answer="solution"))
-    ) == bag([(0, [7]), (1, []), (2, [])])
+    found = find_leaks(docs, benchmark, LeakSettings(answer="solution"))
+    assert leaked_items(found) == bag([(0, [7]), (1, []), (2, [])])
 
 
 def test_the_filter_judges_each_row_by_its_own_text(spark):
@@ -65,9 +64,8 @@ def test_empty_tables_have_no_leaks(spark):
 
 
 def test_the_report_flags_exactly_the_documents_with_an_item(spark, data_dir, records_of):
-    report, items = by_key(
-        queries.benchmark_leaks(spark, data_dir), "doc_id"
-    ), records_of("benchmark", "item_id", "text")
+    report = by_key(queries.benchmark_leaks(spark, data_dir), "doc_id")
+    items = records_of("benchmark", "item_id", "text")
     classes = pretokens.character_classes()
 
     def trigrams(text):

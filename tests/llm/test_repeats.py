@@ -57,9 +57,8 @@ def hard_texts(length):
 @pytest.mark.parametrize(("length", "max_group_bytes"), [(400, 2 << 20), (400, 3000), (21, 2 << 20)])
 def test_exactly_the_repeated_bytes_go(spark, no_broadcasts, length, max_group_bytes):
     records = hard_texts(length)
-    assert bag(
-        remove_repeats(table(spark, records), length, max_group_bytes)
-    ) == bag(list(all_windows(records, length)))
+    result = remove_repeats(table(spark, records), length, max_group_bytes)
+    assert bag(result) == bag(list(all_windows(records, length)))
 
 
 def test_the_report_agrees_with_a_count_of_all_windows(spark, data_dir, records_of):

@@ -30,9 +30,8 @@ def library_counts(name, records):
 def test_each_tokenizer_counts_as_its_library_does_in_one_shared_cache(spark, output, no_broadcasts):
     records = numbered(TEXTS)
     for name in (COUNTING_TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"):
-        assert bag(
-            count_tokens(table(spark, records), tokenizer_file(name), output)
-        ) == bag(library_counts(name, records))
+        counted = count_tokens(table(spark, records), tokenizer_file(name), output)
+        assert bag(counted) == bag(library_counts(name, records))
 
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, output, monkeypatch):
