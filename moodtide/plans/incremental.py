@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from moodtide.emotions import COMMENT_THRESHOLD
 from moodtide.functions import periods
 from moodtide.functions.text import STOP_WORDS
-from moodtide.functions.times import utc_time
+from moodtide.functions.times import STANDARD_ONLY, utc_time
 from moodtide.models.saved import SavedClassifier
 from moodtide.models.scoring import Classifier, score_crawl
 from moodtide.operators import keywords, ratios
 from moodtide.operators.crawl import Crawl
+from moodtide.plans.ingest import count_unreadable
 from moodtide.session import materialize
 from moodtide.sources import schemas
 from moodtide.sources.inputs import Inputs
@@ -20,10 +21,11 @@ from moodtide.sources.records import ARTICLE_VALUES, clean_articles, clean_comme
 from moodtide.sources.tables import Delivery, Table, read_table
 
 
-def staged_articles(inputs: Inputs, output: str) -> DataFrame:
+def staged_articles(inputs: Inputs, output: str, time_formats: Sequence[str] = STANDARD_ONLY) -> DataFrame:
     """A data folder's typed articles, stored as ``articles`` so that later deliveries need not clean them again."""
     table = Table(inputs.spark, f"{output}/articles")
-    return table.stage(inputs.fingerprint("news_articles"), lambda: clean_articles(inputs.news_articles())).read()
+    recipe = f"{inputs.fingerprint('news_articles')}, time formats {list(time_formats)}"
+    return table.stage(recipe, lambda: clean_articles(inputs.news_articles(), time_formats)).read()
 
 
 def _upsert(
@@ -57,12 +59,12 @@ class ArticleStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, "month")
 
-    def merge(self, raw_articles: DataFrame, delivery: Delivery) -> None:
+    def merge(self, raw_articles: DataFrame, delivery: Delivery, time_formats: Sequence[str] = STANDARD_ONLY) -> None:
         if self.table.has_applied(delivery):
             return
         crawls = complete_crawls(raw_articles).where("article_id IS NOT NULL")
-        typed = crawls.withColumns({"pub_datetime": utc_time(F.col("pub_datetime")), "n_crawls": F.lit(1)})
-        articles = self._earliest(typed)
+        published = utc_time(F.col("pub_datetime"), time_formats)
+        articles = self._earliest(crawls.withColumns({"pub_datetime": published, "n_crawls": F.lit(1)}))
         month = F.coalesce(periods.month_of(periods.day_of("pub_datetime")), F.lit("undated"))
         if self.table.exists():
             articles = articles.join(self.table.read().select("article_id", "month"), "article_id", "left")
@@ -156,25 +158,34 @@ class DailyKeywordStore:
         return counts.groupBy("comment_day", "word").agg(F.sum("word_count").alias("word_count"))
 
 
-def merge_articles(spark: SparkSession, delivery: str, output: str) -> DataFrame:
+def merge_articles(
+    spark: SparkSession, delivery: str, output: str, time_formats: Sequence[str] = STANDARD_ONLY
+) -> DataFrame:
     """Merge a Parquet delivery of raw article records into the table ``merged_articles``.
 
     The delivery's path is its name: the same path is never merged twice.
     """
     store = ArticleStore(spark, f"{output}/merged_articles")
-    store.merge(read_table(spark, delivery, schemas.NEWS_ARTICLES), Delivery(delivery.rstrip("/")))
+    store.merge(read_table(spark, delivery, schemas.NEWS_ARTICLES), Delivery(delivery.rstrip("/")), time_formats)
     return store.read()
 
 
 def upsert_weekly_ratios(
-    spark: SparkSession, data_dir: str, delivery: str, output: str, classifier: SavedClassifier = SavedClassifier()
+    spark: SparkSession,
+    data_dir: str,
+    delivery: str,
+    output: str,
+    classifier: SavedClassifier = SavedClassifier(),
+    time_formats: Sequence[str] = STANDARD_ONLY,
 ) -> DataFrame:
     """Score a Parquet delivery of raw comments and add it to ``upserted_weekly_ratios``, for all sections.
 
-    The delivery's path is its name: the same path is never counted twice.
+    The delivery's path is its name: the same path is never counted twice. One in which no time fits the
+    ``time_formats`` is refused, so that it can still be counted with the right ones.
     """
     inputs, store = Inputs(spark, data_dir), WeeklyRatioStore(spark, f"{output}/upserted_weekly_ratios")
-    comments = clean_comments(read_table(spark, delivery, schemas.NEWS_COMMENTS))
-    crawl = Crawl.of(staged_articles(inputs, output), comments)
+    comments = clean_comments(read_table(spark, delivery, schemas.NEWS_COMMENTS), time_formats)
+    count_unreadable(comments.select("comment_date"), delivery, time_formats)
+    crawl = Crawl.of(staged_articles(inputs, output, time_formats), comments)
     store.add(crawl, classifier.load(inputs), Delivery(delivery.rstrip("/")))
     return store.by_emotion()

@@ -5,11 +5,14 @@ differ in column order, so each arrives as one row and is split by column expres
 any number of small files; for large ones, see :mod:`moodtide.sources.crawl_csv`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from moodtide.functions.cleaning import MISSING_TEXTS, is_integer
+from moodtide.functions.times import STANDARD_ONLY
 from moodtide.sources.records import typed_comment_fields
 from moodtide.sources.schemas import REQUIRED_COMMENT_FIELDS, VOTE_FIELDS
 
@@ -54,7 +57,7 @@ def check_files(files: DataFrame) -> DataFrame:
     return counted.withColumns({"status": status, "body": F.when(status != OK, body)}).drop("lines")
 
 
-def accepted_records(checked: DataFrame) -> DataFrame:
+def accepted_records(checked: DataFrame, time_formats: Sequence[str] = STANDARD_ONLY) -> DataFrame:
     """The complete records of the accepted files, typed, with their position as ``record_no``."""
     accepted = F.when(F.col("status") == OK, F.col("records"))
     records = checked.select("file_name", "header", F.posexplode(accepted).alias("position", "record"))
@@ -63,7 +66,7 @@ def accepted_records(checked: DataFrame) -> DataFrame:
         (F.col("position") + 1).alias("record_no"),
         *(_field(F.col("record"), name).alias(name) for name in REQUIRED_COMMENT_FIELDS),
     )
-    return named.select("file_name", "record_no", *typed_comment_fields())
+    return named.select("file_name", "record_no", *typed_comment_fields(time_formats))
 
 
 def rejected_files(checked: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Streams of crawled articles, alone and joined to a stream of comments."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from moodtide.functions.times import utc_time
+from moodtide.functions.times import STANDARD_ONLY, utc_time
 from moodtide.operators.crawl import JOINED_COLUMNS
 from moodtide.operators.joins import lookup_join
 from moodtide.session import materialize
@@ -18,7 +19,7 @@ from moodtide.streaming.connect import deliver_batches
 ARTICLE_BUCKETS = 16
 
 
-def new_articles(raw_articles: DataFrame, output: str) -> DataStreamWriter:
+def new_articles(raw_articles: DataFrame, output: str, time_formats: Sequence[str] = STANDARD_ONLY) -> DataStreamWriter:
     """Append each article to the table ``new_articles`` once, at its first complete crawl.
 
     The stream's state has one row per article, so a batch costs the same however many came before it.
@@ -27,7 +28,7 @@ def new_articles(raw_articles: DataFrame, output: str) -> DataStreamWriter:
     crawls = records.complete_crawls(raw_articles).where("article_id IS NOT NULL")
     now = F.unix_micros(F.current_timestamp())
     updated = (
-        crawls.withColumns({"pub_datetime": utc_time(F.col("pub_datetime")), "seen": now})
+        crawls.withColumns({"pub_datetime": utc_time(F.col("pub_datetime"), time_formats), "seen": now})
         .groupBy("article_id")
         .agg(*records.earliest(*ARTICLE_VALUES), F.min("seen").alias("first_seen"), F.max("seen").alias("seen"))
     )
@@ -48,10 +49,14 @@ def append_new_articles(table: Table, updated: DataFrame, delivery: Delivery) ->
 
 
 def comments_with_articles(
-    raw_articles: DataFrame, raw_comments: DataFrame, output: str, n_buckets: int = ARTICLE_BUCKETS
+    raw_articles: DataFrame,
+    raw_comments: DataFrame,
+    output: str,
+    n_buckets: int = ARTICLE_BUCKETS,
+    time_formats: Sequence[str] = STANDARD_ONLY,
 ) -> DataStreamWriter:
     """Append each comment to ``streamed_comments`` once it and its article have come."""
-    join = IncrementalJoin(raw_articles.sparkSession, output, n_buckets)
+    join = IncrementalJoin(raw_articles.sparkSession, output, n_buckets, time_formats)
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         join.add(batch.select("article.*"), batch.select("comment.*"), delivery)
@@ -72,11 +77,18 @@ class IncrementalJoin:
     article id. A delivery reads only the buckets that it touches, so a large archive should have thousands.
     """
 
-    def __init__(self, spark: SparkSession, output: str, n_buckets: int = ARTICLE_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        n_buckets: int = ARTICLE_BUCKETS,
+        time_formats: Sequence[str] = STANDARD_ONLY,
+    ):
         self.articles = Table(spark, f"{output}/known_articles", "bucket")
         self.waiting = Table(spark, f"{output}/waiting_comments", "bucket")
         self.joined = Table(spark, f"{output}/streamed_comments")
         self.n_buckets = n_buckets
+        self.time_formats = time_formats
 
     def add(self, raw_articles: DataFrame, raw_comments: DataFrame, delivery: Delivery) -> None:
         """Take in one numbered delivery. The waiting comments change last, so any step can be repeated."""
@@ -84,13 +96,15 @@ class IncrementalJoin:
         self.articles.require(settings)
         if self.waiting.has_applied(delivery):
             return
-        crawled, article_buckets = self._filed(records.clean_articles(raw_articles).where("article_id IS NOT NULL"))
+        articles = records.clean_articles(raw_articles, self.time_formats)
+        crawled, article_buckets = self._filed(articles.where("article_id IS NOT NULL"))
         unseen = crawled.select("article_id", *ARTICLE_VALUES, F.lit(delivery.number).alias("batch_no"), "bucket")
         if self.articles.exists():
             unseen = unseen.join(self.articles.read(article_buckets), "article_id", "left_anti")
         self.articles.append(unseen.hint("rebalance", "bucket"), delivery, settings)
 
-        comments, comment_buckets = self._filed(records.with_periods(records.clean_comments(raw_comments)))
+        dated = records.with_periods(records.clean_comments(raw_comments, self.time_formats))
+        comments, comment_buckets = self._filed(dated)
         served = self._served_buckets(article_buckets, delivery)
         if served:
             comments = comments.unionByName(self.waiting.read(served))

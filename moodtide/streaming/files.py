@@ -1,6 +1,6 @@
 """Scoring comment files as they land."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from moodtide.emotions import COMMENT_THRESHOLD
+from moodtide.functions.times import STANDARD_ONLY
 from moodtide.models.scoring import Classifier, with_predictions
 from moodtide.operators.crawl import Crawl
 from moodtide.session import materialize
@@ -20,7 +21,12 @@ COLUMNS = ("file_name", "record_no", "article_id", "section_code", "comment_week
 
 
 def file_scoring(
-    files: DataFrame, articles: DataFrame, classifier: Classifier, output: str, threshold: float = COMMENT_THRESHOLD
+    files: DataFrame,
+    articles: DataFrame,
+    classifier: Classifier,
+    output: str,
+    threshold: float = COMMENT_THRESHOLD,
+    time_formats: Sequence[str] = STANDARD_ONLY,
 ) -> DataStreamWriter:
     """Append the comments of valid files to ``scored_file_comments``, and other files to ``rejected_files``.
 
@@ -33,7 +39,7 @@ def file_scoring(
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         checked = materialize(comment_files.check_files(batch))
         quarantine.append(comment_files.rejected_files(checked), delivery)
-        crawl = Crawl.of(articles, comment_files.accepted_records(checked))
+        crawl = Crawl.of(articles, comment_files.accepted_records(checked, time_formats))
         joined = crawl.joined("section_code", spread_by=F.struct("file_name", "record_no"))
         scored.append(with_predictions(joined, classifier, threshold).select(*COLUMNS), delivery)
 

@@ -3,6 +3,7 @@
 A job works off what has landed since its last run and returns its table as it then stands.
 Its :class:`Pace` can keep it running instead. ``data_dir`` holds the fixed articles and the model.
 Comments may land in any order, but articles must land in the order in which they were crawled.
+When a site changes how it writes times, add to ``time_formats``; records already taken in are not read again.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodtide import emotions
 from moodtide.emotions import COMMENT_THRESHOLD
 from moodtide.functions.text import STOP_WORDS
+from moodtide.functions.times import STANDARD_ONLY
 from moodtide.models.saved import SavedClassifier
 from moodtide.operators.anomalies import POLITICS
 from moodtide.operators.ratios import MIN_COMMENTS
@@ -25,9 +27,11 @@ from moodtide.streaming import articles, files, trends
 from moodtide.streaming.connect import Pace
 
 
-def stream_new_articles(spark: SparkSession, landing: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def stream_new_articles(
+    spark: SparkSession, landing: str, output: str, pace: Pace = Pace(), time_formats: Sequence[str] = STANDARD_ONLY
+) -> DataFrame:
     """Grow a list of distinct articles while the crawler runs and revisits them."""
-    pace.run(spark, articles.new_articles(pace.read(spark, landing, NEWS_ARTICLES), output))
+    pace.run(spark, articles.new_articles(pace.read(spark, landing, NEWS_ARTICLES), output, time_formats))
     return Table(spark, f"{output}/new_articles").read()
 
 
@@ -38,6 +42,7 @@ def stream_comments_with_articles(
     output: str,
     pace: Pace = Pace(),
     n_buckets: int = articles.ARTICLE_BUCKETS,
+    time_formats: Sequence[str] = STANDARD_ONLY,
 ) -> DataFrame:
     """Pair up what the article crawler and the comment crawler deliver, whichever of them is ahead.
 
@@ -45,7 +50,7 @@ def stream_comments_with_articles(
     """
     raw_articles = pace.read(spark, article_landing, NEWS_ARTICLES)
     raw_comments = pace.read(spark, comment_landing, NEWS_COMMENTS)
-    pace.run(spark, articles.comments_with_articles(raw_articles, raw_comments, output, n_buckets))
+    pace.run(spark, articles.comments_with_articles(raw_articles, raw_comments, output, n_buckets, time_formats))
     columns = ("comment_row", "article_id", "comment_date", "pub_datetime", "title", "section_code", "comment_week")
     return Table(spark, f"{output}/streamed_comments").read().select(*columns)
 
@@ -59,6 +64,7 @@ def stream_file_scoring(
     plain_files: bool = False,
     pace: Pace = Pace(),
     classifier: SavedClassifier = SavedClassifier(),
+    time_formats: Sequence[str] = STANDARD_ONLY,
 ) -> DataFrame:
     """Label the comments of each incoming CSV file, and set broken files aside without stopping.
 
@@ -69,8 +75,8 @@ def stream_file_scoring(
     else:
         landed = pace.read(spark, landing, COMMENT_FILES)
     inputs = Inputs(spark, data_dir)
-    known, scorer = staged_articles(inputs, output), classifier.load(inputs)
-    pace.run(spark, files.file_scoring(landed, known, scorer, output, threshold))
+    known, scorer = staged_articles(inputs, output, time_formats), classifier.load(inputs)
+    pace.run(spark, files.file_scoring(landed, known, scorer, output, threshold, time_formats))
     return Table(spark, f"{output}/scored_file_comments").read()
 
 
@@ -84,12 +90,13 @@ def stream_weekly_ratios(
     min_comments: int = MIN_COMMENTS,
     pace: Pace = Pace(),
     classifier: SavedClassifier = SavedClassifier(),
+    time_formats: Sequence[str] = STANDARD_ONLY,
 ) -> DataFrame:
     """Fold incoming comments into a section's weekly ratios, however old the week in which they were written."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
     inputs = Inputs(spark, data_dir)
-    known, scorer = staged_articles(inputs, output), classifier.load(inputs)
-    pace.run(spark, trends.weekly_ratios(comments, known, scorer, output, section, threshold))
+    known, scorer = staged_articles(inputs, output, time_formats), classifier.load(inputs)
+    pace.run(spark, trends.weekly_ratios(comments, known, scorer, output, section, threshold, time_formats))
     weeks = WeeklyRatioStore(spark, f"{output}/streamed_weekly_ratios").read(min_comments)
     return weeks.select("week_start", "total_comments", *emotions.COLUMNS)
 
@@ -101,11 +108,12 @@ def stream_daily_keywords(
     output: str,
     pace: Pace = Pace(),
     stop_words: Sequence[str] = STOP_WORDS,
+    time_formats: Sequence[str] = STANDARD_ONLY,
 ) -> DataFrame:
     """Fold incoming comments into the daily keyword lists, so that a rising topic shows as it rises."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
-    known = staged_articles(Inputs(spark, data_dir), output)
-    pace.run(spark, trends.daily_keywords(comments, known, output, stop_words))
+    known = staged_articles(Inputs(spark, data_dir), output, time_formats)
+    pace.run(spark, trends.daily_keywords(comments, known, output, stop_words, time_formats))
     return DailyKeywordStore(spark, f"{output}/streamed_daily_keywords").read()
 
 
@@ -119,10 +127,12 @@ def stream_anomaly_alerts(
     alpha: float = ALPHA,
     pace: Pace = Pace(),
     classifier: SavedClassifier = SavedClassifier(),
+    time_formats: Sequence[str] = STANDARD_ONLY,
 ) -> DataFrame:
     """Watch all sections and emotions while comments arrive, and return the weeks that now stand out."""
     comments = pace.read(spark, landing, NEWS_COMMENTS)
     inputs = Inputs(spark, data_dir)
-    known, scorer = staged_articles(inputs, output), classifier.load(inputs)
-    pace.run(spark, trends.anomaly_alerts(comments, known, scorer, output, threshold, min_comments, alpha))
+    known, scorer = staged_articles(inputs, output, time_formats), classifier.load(inputs)
+    alerts = trends.anomaly_alerts(comments, known, scorer, output, threshold, min_comments, alpha, time_formats)
+    pace.run(spark, alerts)
     return Table(spark, f"{output}/open_alerts").read()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from moodtide.emotions import COMMENT_THRESHOLD
 from moodtide.functions.text import STOP_WORDS
+from moodtide.functions.times import STANDARD_ONLY
 from moodtide.models.scoring import Classifier
 from moodtide.operators import anomalies
 from moodtide.operators.anomalies import POLITICS
@@ -36,6 +37,7 @@ def weekly_ratios(
     output: str,
     section: str | None = POLITICS,
     threshold: float = COMMENT_THRESHOLD,
+    time_formats: Sequence[str] = STANDARD_ONLY,
 ) -> DataStreamWriter:
     """Upsert the weeks that each batch touches into the :class:`WeeklyRatioStore` ``streamed_weekly_ratios``."""
     store = WeeklyRatioStore(raw_comments.sparkSession, f"{output}/streamed_weekly_ratios")
@@ -43,11 +45,15 @@ def weekly_ratios(
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         store.add(Crawl.of(articles, batch), classifier, delivery, section, threshold)
 
-    return deliver_batches(clean_comments(raw_comments), f"{output}/progress/weekly_ratios", apply)
+    return deliver_batches(clean_comments(raw_comments, time_formats), f"{output}/progress/weekly_ratios", apply)
 
 
 def daily_keywords(
-    raw_comments: DataFrame, articles: DataFrame, output: str, stop_words: Sequence[str] = STOP_WORDS
+    raw_comments: DataFrame,
+    articles: DataFrame,
+    output: str,
+    stop_words: Sequence[str] = STOP_WORDS,
+    time_formats: Sequence[str] = STANDARD_ONLY,
 ) -> DataStreamWriter:
     """Replace the top lists that each batch changes in the :class:`DailyKeywordStore` ``streamed_daily_keywords``."""
     store = DailyKeywordStore(raw_comments.sparkSession, f"{output}/streamed_daily_keywords", stop_words=stop_words)
@@ -55,7 +61,7 @@ def daily_keywords(
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         store.add(Crawl.of(articles, batch), delivery)
 
-    comments = clean_comments(raw_comments).select("article_id", "comment_date")
+    comments = clean_comments(raw_comments, time_formats).select("article_id", "comment_date")
     return deliver_batches(comments, f"{output}/progress/daily_keywords", apply)
 
 
@@ -67,6 +73,7 @@ def anomaly_alerts(
     threshold: float = COMMENT_THRESHOLD,
     min_comments: int = MIN_COMMENTS,
     alpha: float = ALPHA,
+    time_formats: Sequence[str] = STANDARD_ONLY,
 ) -> DataStreamWriter:
     """Keep the table ``open_alerts`` equal to the abnormal weeks of every section and emotion so far.
 
@@ -87,7 +94,7 @@ def anomaly_alerts(
         changes.append(_alert_changes(before, now).withColumn("batch_no", F.lit(delivery.number)), delivery)
         alerts.replace(now, delivery)
 
-    return deliver_batches(clean_comments(raw_comments), f"{output}/progress/anomaly_alerts", apply)
+    return deliver_batches(clean_comments(raw_comments, time_formats), f"{output}/progress/anomaly_alerts", apply)
 
 
 def _alert_changes(before: DataFrame, now: DataFrame) -> DataFrame:

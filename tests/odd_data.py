@@ -184,3 +184,7 @@ TABLES = {
 EMPTY_TABLES = TABLES | dict.fromkeys(
     ("news_articles", "news_comments", "comment_files", "labelled_texts", "text_requests"), ()
 )
+
+# One article and a week's worth of comments, none of them with a time in the standard format.
+LOCAL_TIME_ARTICLES = [(1, url("a"), "선거", "2024.01.02. 오후 3:04", "100")]
+LOCAL_TIME_COMMENTS = [(n, "a", "역겹다", "2024-01-07T23:30:00+0900", "0", "0", "100") for n in range(50)]

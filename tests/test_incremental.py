@@ -1,8 +1,11 @@
 """The incremental stores end up equal to the batch results, however deliveries are cut, repeated or broken off."""
 
+import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
+from moodtide.functions.times import NEWS_SITE_FORMATS
 from moodtide.operators.crawl import Crawl
 from moodtide.plans import incremental, incremental_sql, reports
 from moodtide.sources import schemas
@@ -69,6 +72,18 @@ def test_another_job_in_the_folder_changes_nothing_and_another_model_is_refused(
         incremental.upsert_weekly_ratios(spark, make_inputs(emotion_model=odd_data.MODEL[:9]), delivery, output)
 
 
+def test_a_delivery_in_another_time_format_is_refused_until_that_format_is_named(spark, make_inputs, output):
+    folder = make_inputs(news_articles=odd_data.LOCAL_TIME_ARTICLES, news_comments=odd_data.LOCAL_TIME_COMMENTS)
+    arguments = (spark, folder, f"{folder}/news_comments.parquet", output)
+    with pytest.raises(ValueError, match="fits the time formats"):
+        incremental.upsert_weekly_ratios(*arguments)
+    weeks = incremental.upsert_weekly_ratios(*arguments, time_formats=NEWS_SITE_FORMATS)
+    assert {(row["week_start"], row["total_comments"]) for row in rows(weeks)} == {(datetime.date(2024, 1, 1), 50)}
+
+    merged = incremental.merge_articles(spark, f"{folder}/news_articles.parquet", output, NEWS_SITE_FORMATS)
+    assert [row["pub_datetime"] for row in rows(merged)] == [datetime.datetime(2024, 1, 2, 15, 4)]
+
+
 def test_a_late_comment_rewrites_only_the_word_counts_of_its_day(spark, odd_dir, output):
     crawl, store = Crawl.read(Inputs(spark, odd_dir)), incremental.DailyKeywordStore(spark, output)
     store.add(crawl, Delivery("all"))

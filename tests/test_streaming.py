@@ -1,5 +1,6 @@
 """Each stream ends up equal to its batch job, though it is stopped and killed along the way."""
 
+import datetime
 import os
 import time
 import uuid
@@ -9,16 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moodtide.functions.times import NEWS_SITE_FORMATS
 from moodtide.plans import ingest_sql, keywords_sql, ratios_sql
 from moodtide.session import shuffle_partitions, small_frame
-from moodtide.sources.schemas import COMMENT_FILES, NEWS_ARTICLES, NEWS_COMMENTS
+from moodtide.sources.schemas import COMMENT_FIELDS, COMMENT_FILES, NEWS_ARTICLES, NEWS_COMMENTS
 from moodtide.sources.tables import FOLDERS_PER_MERGE, Delivery, Table
 from moodtide.streaming import jobs, jobs_sql
 from moodtide.streaming.articles import IncrementalJoin, append_new_articles
 from moodtide.streaming.connect import Pace
 from tests import brute_force, odd_data
 from tests.odd_data import ARTICLES, COMMENTS
-from tests.support import arrow_table, assert_same_rows, by_key, run_sql, stop_at_commit, stored
+from tests.support import arrow_table, assert_same_rows, by_key, rows, run_sql, stop_at_commit, stored
 
 
 class Landing:
@@ -182,3 +184,24 @@ def test_files_are_scored_or_quarantined_once(spark, odd_dir, tmp_path, output,
     assert_same_rows(job(), brute_force.scored_files(files, known, odd_data.MODEL))
     rejected = {name for name, body in files if brute_force.parse_file(name, body)[0]["status"] != "ok"}
     assert by_key(stored(spark, output, "rejected_files"), "file_name").keys() == rejected
+
+
+def test_every_stream_reads_the_time_formats_it_is_given(spark, make_inputs, articles, comments, tmp_path, output):
+    folder, files = make_inputs(news_articles=odd_data.LOCAL_TIME_ARTICLES), Landing(tmp_path / "files", COMMENT_FILES)
+    articles.receive(odd_data.LOCAL_TIME_ARTICLES)
+    comments.receive(odd_data.LOCAL_TIME_COMMENTS)
+    records = [comment[1:] for comment in odd_data.LOCAL_TIME_COMMENTS]
+    files.receive([("a.csv", odd_data.csv_text(COMMENT_FIELDS, records))])
+
+    def values(column, job, *sources):
+        result = job(spark, *sources, output, pace=Pace(partitions=2), time_formats=NEWS_SITE_FORMATS)
+        return [row[column] for row in rows(result)]
+
+    monday, sunday = datetime.date(2024, 1, 1), datetime.date(2024, 1, 7)
+    assert values("pub_datetime", jobs.stream_new_articles, articles.path) == [datetime.datetime(2024, 1, 2, 15, 4)]
+    assert values("comment_week", jobs.stream_comments_with_articles, articles.path, comments.path) == [monday] * 50
+    assert values("comment_week", jobs.stream_file_scoring, folder, files.path) == [monday] * 50
+    assert values("total_comments", jobs.stream_weekly_ratios, folder, comments.path) == [50]
+    assert values("comment_day", jobs.stream_daily_keywords, folder, comments.path) == [sunday]
+    assert values("week_start", jobs.stream_anomaly_alerts, folder, comments.path) == []
+    assert [row["total_comments"] for row in rows(stored(spark, output, "alert_tallies"))] == [50]
