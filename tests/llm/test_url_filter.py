@@ -47,9 +47,8 @@ def test_own_and_empty_vocabularies_and_tied_rules(spark):
     url = "http://a.test/red-blue-porn"
     assert judged(spark, [url], "verdict", vocabulary=Vocabulary((), {})) == {url: ("allow",)}
     assert judged(spark, [url], "verdict", vocabulary=Vocabulary((), {"red": 0.3, "blue": 0.7})) == {url: ("block",)}
-    assert judged(
-        spark, [url], "verdict", rules=[Rule("allow", "test", "/"), Rule("block", "test", "/")]
-    ) == {url: ("allow",)}
+    tied = [Rule("allow", "test", "/"), Rule("block", "test", "/")]
+    assert judged(spark, [url], "verdict", rules=tied) == {url: ("allow",)}
 
 
 def test_repeated_rows_stay_and_an_empty_table_has_no_verdicts(spark):
