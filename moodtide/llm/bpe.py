@@ -135,8 +135,9 @@ def _encoded(docs: DataFrame, ranks: Ranks, frequent_word_bytes: int, columns: C
             yield pa.record_batch({"doc_id": chunk["doc_id"]} | columns(ids))
 
     # Were the rare ids broadcast, the steps before and after would share a task and need two Python workers.
+    # A hash join holds only one partition's rare ids, where a merge join would also sort all its slots.
     slots = map_texts(texts, packed_slots, "text binary", LOOKUP_CHUNK_BYTES)
-    outlines = slots.join(rare_ids.hint("merge"), "row", "left")
+    outlines = slots.join(rare_ids.hint("shuffle_hash"), "row", "left")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return outlines.select("row.doc_id", "text", "rare_ids").mapInArrow(reassemble, f"doc_id {id_type}, {schema}")
 
