@@ -1,14 +1,15 @@
 """Finding benchmark items in a corpus, word for word or reworded.
 
-Overlapping passages of every document are compared with the benchmark's passages by cosine in a latent
-space. A close pair is only a candidate. It counts if enough of the item's words appear around the passage
-in their order, or fewer of them together with the item's answer, or a long run of them unchanged.
+An item has leaked if enough of its words appear around a passage of a document in their order, or fewer of
+them together with the item's answer, or a long run of them unchanged. An index of the documents' words
+rules out only the passages around which none of that is possible, and all others are checked.
 """
 
 import functools
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from moodtide.llm import arrays, pretokens
 from moodtide.llm.frames import keyed_texts, row_key, without_rows, written
-from moodtide.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, Words, fit_space, passage_frequencies
+from moodtide.llm.latent_space import PASSAGE_WORDS, Passages, Words, passage_frequencies
+from moodtide.llm.word_index import WordIndex, any_between, run_hashes
 from moodtide.operators.joins import sparse_join
 
 # Without a column of answers, an item is taken to end with its answer.
 CLOSING_WORDS = 4
-SCORES_PER_STEP = 1 << 18
-PAIRS_PER_STEP = 4096
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,7 @@ class LeakSettings:
     Either way it takes ``min_words`` words, since shorter phrases recur by chance. An unbroken run of
     ``quoted_words`` is a leak however long the item is. ``answer`` may name the benchmark's column of answers.
 
-    Candidates reach ``min_cosine`` in a space of ``rank`` dimensions, fitted in one or more ``svd_passes`` over
-    the corpus. The benchmark is searched in blocks of about ``block_bytes``, which bounds what is broadcast.
+    The benchmark is searched in blocks of about ``block_bytes``, which bounds what is broadcast.
     """
 
     min_share: float = 0.7
@@ -43,9 +42,6 @@ class LeakSettings:
     min_words: int = 6
     quoted_words: int = 13
     answer: str | None = None
-    min_cosine: float = 0.25
-    rank: int = 128
-    svd_passes: int = 1
     block_bytes: int = 1 << 20
 
 
@@ -53,7 +49,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     """``doc_id`` and the ``leaks`` of items (``item_id``, ``text``) in each ``text``, the most complete first.
 
     A leak has the ``share`` of the item's words that were found, the ``item_id``, whether it ``has_answer``, and
-    the ``cosine`` of its passage. Documents and items that are null or have no words match nothing, and
+    the TF-IDF ``cosine`` of its passage. Documents and items that are null or have no words match nothing, and
     against an empty benchmark every list is empty. Items with equal texts are all reported.
     """
     best_first = F.sort_array(F.collect_set(F.struct("share", "item_id", "has_answer", "cosine")), asc=False)
@@ -97,9 +93,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number).toArrow()
         words, answers = (Words.of(block[name].combine_chunks(), classes) for name in ("text", "answer"))
         if len(words.hashes):
-            queries = Passages.of(words)
-            space = fit_space(texts, n_passages, queries, idf, classes, settings.rank, settings.svd_passes)
-            search = _Search(block["item_id"].to_pylist(), words, answers, queries, space, classes, settings)
+            search = _Search(block["item_id"].to_pylist(), words, answers, idf, classes, settings)
             found.append(written(search.over(texts, found[0])))
     return functools.reduce(DataFrame.union, found)
 
@@ -111,8 +105,7 @@ class _Search:
     item_ids: list
     items: Words
     answers: Words
-    queries: Passages
-    space: LatentSpace
+    idf: np.ndarray
     classes: np.ndarray
     settings: LeakSettings
 
@@ -120,50 +113,69 @@ class _Search:
         schema = to_arrow_schema(like.schema)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights = self.queries.weights(self.space.idf)
-            points = self.space.project(self.queries.terms, weights)
-            # Dividing by the squared length makes up for the part of each query that the space leaves out.
-            probes = (points / np.maximum((points**2).sum(axis=1, keepdims=True), 1e-9)).T.copy()
             for chunk in arrays.chunks(batches):
-                leaks = self._in_texts(Words.of(chunk["text"], self.classes), weights, probes)
+                leaks = self._in_texts(Words.of(chunk["text"], self.classes))
                 records = [{"row": chunk["row"][at].as_py()} | leak for at, leak in leaks]
                 yield pa.RecordBatch.from_pylist(records, schema)
 
         return texts.mapInArrow(search, like.schema)
 
-    def _in_texts(self, words: Words, query_weights: np.ndarray, probes: np.ndarray) -> list[tuple[int, dict]]:
-        passages, best = Passages.of(words, stride=PASSAGE_WORDS // 2), {}
-        for passage, query, cosine in self._candidates(passages, query_weights, probes):
-            text, item = int(passages.owners[passage]), self.queries.owners[query]
-            evidence = self._evidence(words.text(text), item, passages.starts[passage] - self.queries.starts[query])
-            if evidence:
-                best[text, item] = max(best.get((text, item), ()), (*evidence, round(cosine, 4)))
-        return [
-            (text, {"item_id": self.item_ids[item], "share": share, "has_answer": has_answer, "cosine": cosine})
-            for (text, item), (share, has_answer, cosine) in best.items()
-        ]
-
-    def _candidates(self, passages: Passages, query_weights: np.ndarray, probes: np.ndarray) -> Iterator[tuple]:
-        """Pairs of a passage and a query that are close in the latent space, and still are in the full one."""
-        weights = passages.weights(self.space.idf)
-        points, n_queries = self.space.project(passages.terms, weights), probes.shape[1]
-        n_rows = max(SCORES_PER_STEP // n_queries, 1)
-        for first in range(0, len(points), n_rows):
-            latent_cosines = points[first : first + n_rows] @ probes
-            cells = first * n_queries + np.flatnonzero(latent_cosines >= self.settings.min_cosine)
-            for step in range(0, len(cells), PAIRS_PER_STEP):
-                rows, queries = np.divmod(cells[step : step + PAIRS_PER_STEP], n_queries)
-                same_term = passages.terms[rows, :, None] == self.queries.terms[queries, None, :]
-                cosines = (weights[rows, None, :] @ same_term @ query_weights[queries, :, None]).ravel()
-                close = cosines >= self.settings.min_cosine
-                yield from zip(rows[close], queries[close], cosines[close].tolist())
+    def _in_texts(self, words: Words) -> Iterator[tuple[int, dict]]:
+        index, runs = WordIndex(words.hashes), WordIndex(run_hashes(words.hashes, self.settings.quoted_words))
+        for item, item_id in enumerate(self.item_ids):
+            suspects = self._suspects(index, runs, item)
+            owners = words.offsets.searchsorted(suspects, "right") - 1
+            for first, end in pairwise([*arrays.run_starts(owners), len(owners)]):
+                text = int(owners[first])
+                if leak := self._best(words.text(text), item, suspects[first:end] - words.offsets[text]):
+                    yield text, dict(zip(("share", "has_answer", "cosine"), leak), item_id=item_id)
+
+    def _suspects(self, index: WordIndex, runs: WordIndex, item: int) -> np.ndarray:
+        """Rising places, of which one lies in every stretch of words that :meth:`_evidence` would accept."""
+        wanted, settings, width = self.items.text(item), self.settings, sum(self._reach(item))
+
+        def clusters(share: float) -> np.ndarray:
+            return index.clusters(wanted, max(int(share * len(wanted)), settings.min_words, 1), width)
+
+        found = [clusters(settings.min_share), runs.places(run_hashes(wanted, settings.quoted_words))]
+        if len(wanted) and len(answers := index.phrases(self._answer(item))):
+            loose = clusters(settings.min_share_with_answer)
+            found.append(loose[any_between(answers, loose - width, loose + width)])
+        return np.unique(np.concatenate(found))
+
+    def _best(self, text: np.ndarray, item: int, suspects: np.ndarray) -> tuple:
+        """The most evidence, and its cosine, from laying any passage of the item over any passage of ``text``."""
+        before, after = self._reach(item)
+        evidence_at = functools.cache(functools.partial(self._evidence, text, item))
+        wanted, best = self.items.text(item), ()
+        passages = _passage_starts(len(text), PASSAGE_WORDS // 2)
+        for query in _passage_starts(len(wanted), PASSAGE_WORDS):
+            for passage in passages[any_between(suspects, passages - query - before, passages - query + after)]:
+                if (evidence := evidence_at(passage - query)) and evidence >= best[:2]:
+                    best = max(best, (*evidence, self._cosine(text[passage:], wanted[query:])))
+        return best
+
+    def _cosine(self, left: np.ndarray, right: np.ndarray) -> float:
+        """The TF-IDF cosine of the passages that two sequences of words begin with."""
+        sides = [left[:PASSAGE_WORDS], right[:PASSAGE_WORDS]]
+        pair = Passages.of(Words(np.concatenate(sides), arrays.offsets_of([len(side) for side in sides])))
+        weights = pair.weights(self.idf)
+        return round(float(weights[0] @ (pair.terms[0, :, None] == pair.terms[1]) @ weights[1]), 4)
+
+    def _answer(self, item: int) -> np.ndarray:
+        answer = self.answers.text(item)
+        return answer if len(answer) else self.items.text(item)[-CLOSING_WORDS:]
+
+    def _reach(self, item: int) -> tuple[int, int]:
+        """How many words before and after the place where the item would start are near it."""
+        n_words = len(self.items.text(item))
+        margin = PASSAGE_WORDS + n_words // 2
+        return margin, n_words + len(self._answer(item)) + margin
 
     def _evidence(self, text: np.ndarray, item: int, start: int) -> tuple[float, bool] | None:
         """The share of the item and whether its answer is there, if it has leaked into ``text`` near word ``start``."""
-        wanted, answer = self.items.text(item), self.answers.text(item)
-        answer = answer if len(answer) else wanted[-CLOSING_WORDS:]
-        margin = PASSAGE_WORDS + len(wanted) // 2
-        nearby = text[max(start - margin, 0) : start + len(wanted) + len(answer) + margin]
+        wanted, answer, (before, after) = self.items.text(item), self._answer(item), self._reach(item)
+        nearby = text[max(start - before, 0) : start + after]
         n_common = common_subsequence(wanted.tolist(), nearby.tolist())
         has_answer = _share_a_run(answer, nearby, len(answer))
         min_share = self.settings.min_share_with_answer if has_answer else self.settings.min_share
@@ -173,6 +185,11 @@ class _Search:
         return None
 
 
+def _passage_starts(n_words: int, stride: int) -> np.ndarray:
+    last = max(n_words - PASSAGE_WORDS, 0)
+    return np.append(np.arange(0, last, stride), last)
+
+
 def _share_a_run(left: np.ndarray, right: np.ndarray, n_words: int) -> bool:
     runs = {left[first : first + n_words].tobytes() for first in range(len(left) - n_words + 1)}
     return any(right[first : first + n_words].tobytes() in runs for first in range(len(right) - n_words + 1))

@@ -1,6 +1,7 @@
 """Decontamination on planted items, and its latent space against a full SVD. The texts are made up."""
 
 import functools
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,61 @@ def test_a_loose_paraphrase_leaks_only_together_with_its_answer(spark):
     assert leaked_items(found) == bag([(0, [7]), (1, []), (2, [])])
 
 
+def test_leaks_of_frequent_words_are_found_among_rare_ones(spark):
+    frequent = [f"often{n}" for n in range(20)]
+    half_rare = [word for n in range(16) for word in (frequent[n], f"half{n}")] + frequent[16:]
+    quote = frequent[::2] + frequent[1:6:2]
+    long_item = [*(f"head{n}" for n in range(26)), *quote, *(f"tail{n}" for n in range(25))]
+    cases = [
+        (" ".join(f"{word} pad{n} gap{n} fill{n}" for n, word in enumerate(frequent[:14])), [0]),
+        (" ".join(half_rare).replace("half", "other"), [0, 1]),
+        (" ".join(quote), [2]),
+        (" ".join(quote[:12]), []),
+    ]
+    cases = [(planted(n, text), items) for text, items in cases for n in range(20, 36)]
+    cases += [(" ".join(frequent[::-1]), [])] * 500
+    docs = table(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    benchmark = table(spark, enumerate(map(" ".join, (frequent, half_rare, long_item))), SCHEMA)
+    assert leaked_items(find_leaks(docs, benchmark)) == bag([(n, items) for n, (_, items) in enumerate(cases)])
+
+
+def test_the_search_finds_what_trying_every_passage_finds(spark):
+    choices = random.Random(3)
+
+    def drawn(n_words):
+        return [f"w{int(300 ** choices.random())}" for _ in range(n_words)]
+
+    def reworded(item, answer):
+        kept, gaps = choices.uniform(0.4, 1), choices.choice([[0], [0, 0, 1], [0, 2, 5]])
+        words = [new for word in item if choices.random() < kept for new in (word, *drawn(choices.choice(gaps)))]
+        return drawn(choices.randrange(60)) + words + choices.choice([answer, []]) + drawn(choices.randrange(60))
+
+    def has(words, run):
+        return f" {' '.join(run)} " in f" {' '.join(words)} "
+
+    def evidence(text, item, answer):
+        margin, last, last_query = 32 + len(item) // 2, max(len(text) - 32, 0), max(len(item) - 32, 0)
+        for start in {p - q for p in (*range(0, last, 16), last) for q in (*range(0, last_query, 32), last_query)}:
+            near = text[max(start - margin, 0) : start + len(item) + len(answer) + margin]
+            n_common, has_answer = common_subsequence(item, near), has(near, answer)
+            is_quoted = n_common >= 13 and any(has(near, item[n : n + 13]) for n in range(len(item) - 12))
+            if is_quoted or (n_common >= 6 and n_common / len(item) >= (0.5 if has_answer else 0.7)):
+                yield n_common / len(item), has_answer
+
+    items = [(drawn(choices.randint(6, 90)), drawn(n % 3)) for n in range(30)]
+    texts = [reworded(*item) for item in items * 10]
+    expected = [
+        (doc_id, item_id, *best)
+        for doc_id, text in enumerate(texts)
+        for item_id, (item, answer) in enumerate(items)
+        if (best := max(evidence(text, item, answer or item[-4:]), default=None))
+    ]
+    benchmark = table(spark, [(n, *map(" ".join, item)) for n, item in enumerate(items)], f"{SCHEMA}, solution string")
+    found = rows(find_leaks(table(spark, enumerate(map(" ".join, texts))), benchmark, LeakSettings(answer="solution")))
+    leaks = [(row["doc_id"], hit["item_id"], hit["share"], hit["has_answer"]) for row in found for hit in row["leaks"]]
+    assert len(expected) > 100 and bag(leaks) == bag(expected)
+
+
 def test_the_filter_judges_each_row_by_its_own_text(spark):
     clean = [(1, prose(1, 80)), (1, prose(1, 80)), (None, None)]
     docs = table(spark, [*clean, (1, planted(1, ITEMS[9])), (None, ITEMS[9]), (None, ITEMS[9])])
