@@ -7,19 +7,21 @@ rules out only the passages around which none of that is possible, and all other
 
 import functools
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from moodtide.llm import arrays, pretokens
 from moodtide.llm.frames import keyed_texts, row_key, without_rows, written
-from moodtide.llm.latent_space import PASSAGE_WORDS, Passages, Words, passage_frequencies
+from moodtide.llm.latent_space import PASSAGE_WORDS, UNSPACED, Passages, Words, passage_frequencies
 from moodtide.llm.word_index import WordIndex, any_between, run_hashes
 from moodtide.operators.joins import sparse_join
 
@@ -33,6 +35,10 @@ class LeakSettings:
 
     Either way it takes ``min_words`` words, since shorter phrases recur by chance. An unbroken run of
     ``quoted_words`` is a leak however long the item is. ``answer`` may name the benchmark's column of answers.
+    A Chinese or Japanese character is a word, but only half of one in such a run, or stock phrases would be leaks.
+
+    An item of fewer than ``min_words`` leaks where it stands whole and unchanged: in any text if it has
+    ``min_characters`` letters and digits, and otherwise in a text that has no other words.
 
     The benchmark is searched in blocks of about ``block_bytes``, which bounds what is broadcast.
     """
@@ -43,6 +49,7 @@ class LeakSettings:
     quoted_words: int = 13
     answer: str | None = None
     block_bytes: int = 1 << 20
+    min_characters: int = 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -91,24 +98,38 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> Dat
     idf, n_passages = passage_frequencies(texts, classes)
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number).toArrow()
-        words, answers = (Words.of(block[name].combine_chunks(), classes) for name in ("text", "answer"))
-        if len(words.hashes):
-            search = _Search(block["item_id"].to_pylist(), words, answers, idf, classes, settings)
+        search = _Search.of(block, idf, classes, settings)
+        if len(search.items.hashes):
             found.append(written(search.over(texts, found[0])))
     return functools.reduce(DataFrame.union, found)
 
 
 @dataclass(frozen=True)
 class _Search:
-    """One block of the benchmark, ready to be looked for."""
+    """One block of the benchmark, ready to be looked for.
+
+    For each item, ``quotes`` has the hashes of the runs that count as quoting it, by their length.
+    """
 
     item_ids: list
     items: Words
     answers: Words
+    quotes: list[dict[int, set[int]]]
+    n_characters: list[int]
     idf: np.ndarray
     classes: np.ndarray
     settings: LeakSettings
 
+    @classmethod
+    def of(cls, block: pa.Table, idf: np.ndarray, classes: np.ndarray, settings: LeakSettings) -> "_Search":
+        texts = block["text"].combine_chunks().fill_null("")
+        items, answers = Words.of(texts, classes), Words.of(block["answer"].combine_chunks(), classes)
+        unspaced = Words.of(pc.replace_substring_regex(texts, f"[^{UNSPACED}]+", ""), classes)
+        weights = np.split(np.where(np.isin(items.hashes, unspaced.hashes), 0.5, 1), items.offsets[1:-1])
+        quotes = [_quotes(items.text(item), weights[item], settings.quoted_words) for item in range(len(block))]
+        n_characters = pc.utf8_length(pc.replace_substring_regex(texts, r"[^\pL\pM\pN]+", "")).to_pylist()
+        return cls(block["item_id"].to_pylist(), items, answers, quotes, n_characters, idf, classes, settings)
+
     def over(self, texts: DataFrame, like: DataFrame) -> DataFrame:
         schema = to_arrow_schema(like.schema)
 
@@ -120,10 +141,16 @@ class _Search:
 
         return texts.mapInArrow(search, like.schema)
 
+    @functools.cached_property
+    def _item_runs(self) -> list[np.ndarray]:
+        return [run_hashes(self.items.text(item), self.settings.quoted_words) for item in range(len(self.item_ids))]
+
     def _in_texts(self, words: Words) -> Iterator[tuple[int, dict]]:
         index, runs = WordIndex(words.hashes), WordIndex(run_hashes(words.hashes, self.settings.quoted_words))
         for item, item_id in enumerate(self.item_ids):
             suspects = self._suspects(index, runs, item)
+            if not len(suspects):
+                continue
             owners = words.offsets.searchsorted(suspects, "right") - 1
             for first, end in pairwise([*arrays.run_starts(owners), len(owners)]):
                 text = int(owners[first])
@@ -135,32 +162,40 @@ class _Search:
         wanted, settings, width = self.items.text(item), self.settings, sum(self._reach(item))
 
         def clusters(share: float) -> np.ndarray:
-            return index.clusters(wanted, max(int(share * len(wanted)), settings.min_words, 1), width)
+            return index.clusters(wanted, max(math.ceil(share * len(wanted) - 1e-6), settings.min_words, 1), width)
 
-        found = [clusters(settings.min_share), runs.places(run_hashes(wanted, settings.quoted_words))]
-        if len(wanted) and len(answers := index.phrases(self._answer(item))):
+        found = [clusters(settings.min_share), runs.places(self._item_runs[item])]
+        if len(wanted) < settings.min_words:
+            found.append(index.phrases(wanted))
+        elif len(answers := index.phrases(self._answer(item))):
             loose = clusters(settings.min_share_with_answer)
             found.append(loose[any_between(answers, loose - width, loose + width)])
-        return np.unique(np.concatenate(found))
+        return np.sort(np.concatenate(found))
 
     def _best(self, text: np.ndarray, item: int, suspects: np.ndarray) -> tuple:
         """The most evidence, and its cosine, from laying any passage of the item over any passage of ``text``."""
         before, after = self._reach(item)
-        evidence_at = functools.cache(functools.partial(self._evidence, text, item))
-        wanted, best = self.items.text(item), ()
+        evidence_in, width = functools.cache(functools.partial(self._evidence, text, item)), before + after
+        # If a stretch holds no leak, no part of it does, so one look settles most groups of suspects.
+        groups = np.split(suspects, 1 + np.flatnonzero(np.diff(suspects) > width))
+        groups = [group for group in groups if evidence_in(group[0] - width, group[-1] + width)]
+        if not groups:
+            return ()
+        wanted, suspects, pairs = self.items.text(item), np.concatenate(groups), defaultdict(list)
         passages = _passage_starts(len(text), PASSAGE_WORDS // 2)
         for query in _passage_starts(len(wanted), PASSAGE_WORDS):
-            for passage in passages[any_between(suspects, passages - query - before, passages - query + after)]:
-                if (evidence := evidence_at(passage - query)) and evidence >= best[:2]:
-                    best = max(best, (*evidence, self._cosine(text[passage:], wanted[query:])))
-        return best
-
-    def _cosine(self, left: np.ndarray, right: np.ndarray) -> float:
-        """The TF-IDF cosine of the passages that two sequences of words begin with."""
-        sides = [left[:PASSAGE_WORDS], right[:PASSAGE_WORDS]]
-        pair = Passages.of(Words(np.concatenate(sides), arrays.offsets_of([len(side) for side in sides])))
-        weights = pair.weights(self.idf)
-        return round(float(weights[0] @ (pair.terms[0, :, None] == pair.terms[1]) @ weights[1]), 4)
+            starts, ends = passages - query - before, passages - query + after
+            for at in np.flatnonzero(any_between(suspects, starts, ends)):
+                if evidence := evidence_in(starts[at], ends[at]):
+                    pairs[evidence] += text[passages[at] :][:PASSAGE_WORDS], wanted[query:][:PASSAGE_WORDS]
+        return (*max(pairs), self._cosine(pairs[max(pairs)])) if pairs else ()
+
+    def _cosine(self, sides: list[np.ndarray]) -> float:
+        """The highest TF-IDF cosine among pairs of passages, whose two ``sides`` follow each other."""
+        passages = Passages.of(Words(np.concatenate(sides), arrays.offsets_of([len(side) for side in sides])))
+        terms, weights = passages.terms, passages.weights(self.idf)
+        same_term = terms[0::2, :, None] == terms[1::2, None, :]
+        return round(float((weights[0::2, None, :] @ same_term @ weights[1::2, :, None]).max()), 4)
 
     def _answer(self, item: int) -> np.ndarray:
         answer = self.answers.text(item)
@@ -172,24 +207,32 @@ class _Search:
         margin = PASSAGE_WORDS + n_words // 2
         return margin, n_words + len(self._answer(item)) + margin
 
-    def _evidence(self, text: np.ndarray, item: int, start: int) -> tuple[float, bool] | None:
-        """The share of the item and whether its answer is there, if it has leaked into ``text`` near word ``start``."""
-        wanted, answer, (before, after) = self.items.text(item), self._answer(item), self._reach(item)
-        nearby = text[max(start - before, 0) : start + after]
+    def _evidence(self, text: np.ndarray, item: int, start: int, end: int) -> tuple[float, bool] | None:
+        """The share of the item and whether its answer is there, if it has leaked into that stretch of ``text``."""
+        wanted, nearby = self.items.text(item), text[max(start, 0) : end]
         n_common = common_subsequence(wanted.tolist(), nearby.tolist())
-        has_answer = _share_a_run(answer, nearby, len(answer))
+        has_answer = self._answer(item).tobytes() in nearby.tobytes()
         min_share = self.settings.min_share_with_answer if has_answer else self.settings.min_share
         is_reworded = n_common >= self.settings.min_words and n_common / len(wanted) >= min_share
-        if is_reworded or _share_a_run(wanted, nearby, self.settings.quoted_words):
+        is_quoted = any(
+            n_common >= n_words and not runs.isdisjoint(run_hashes(nearby, n_words).tolist())
+            for n_words, runs in self.quotes[item].items()
+        )
+        is_telling = self.n_characters[item] >= self.settings.min_characters or len(text) == len(wanted)
+        if is_reworded or is_quoted or (is_telling and wanted.tobytes() in nearby.tobytes()):
             return n_common / len(wanted), has_answer
         return None
 
 
+def _quotes(words: np.ndarray, weights: np.ndarray, least: int) -> dict[int, set[int]]:
+    """By length, the hashes of the shortest run from each of ``words`` on whose ``weights`` reach ``least``."""
+    totals = np.append(0, weights.cumsum())
+    ends = totals.searchsorted(totals + least)
+    starts = np.flatnonzero(ends <= len(words))
+    lengths = ends[starts] - starts
+    return {n: set(run_hashes(words, n)[starts[lengths == n]].tolist()) for n in set(lengths.tolist())}
+
+
 def _passage_starts(n_words: int, stride: int) -> np.ndarray:
     last = max(n_words - PASSAGE_WORDS, 0)
     return np.append(np.arange(0, last, stride), last)
-
-
-def _share_a_run(left: np.ndarray, right: np.ndarray, n_words: int) -> bool:
-    runs = {left[first : first + n_words].tobytes() for first in range(len(left) - n_words + 1)}
-    return any(right[first : first + n_words].tobytes() in runs for first in range(len(right) - n_words + 1))

@@ -22,6 +22,9 @@ PASSAGE_WORDS = 32
 N_TERMS = 1 << 18
 PADDING = N_TERMS
 
+# Chinese and Japanese put no spaces between words.
+UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}ー"
+
 OVERSAMPLING = 8
 ROWS_PER_STEP = 64
 
@@ -34,8 +37,11 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array, classes: np.ndarray) -> "Words":
-        """Words are runs of letters and digits in any case, so punctuation and layout make no difference."""
-        data, offsets = arrays.flat_bytes(pc.utf8_lower(texts))
+        """Words are runs of letters and digits in any case, so punctuation and layout make no difference.
+
+        Each Chinese or Japanese character is a word of its own.
+        """
+        data, offsets = arrays.flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), f"[{UNSPACED}]", r" \0 "))
         kinds = pretokens.byte_classes(data, classes)
         return cls(*arrays.word_hashes(data, offsets, (kinds == pretokens.LETTER) | (kinds == pretokens.NUMBER)))
 

@@ -4,6 +4,8 @@ import numpy as np
 
 from moodtide.llm import arrays
 
+NOWHERE = np.zeros(0, np.int64)
+
 
 class WordIndex:
     """The places of every value in ``hashes``."""
@@ -15,15 +17,19 @@ class WordIndex:
 
     def places(self, wanted: np.ndarray) -> np.ndarray:
         """Where any of ``wanted`` is, in rising order."""
-        return np.sort(self._order[arrays.ranges(*self._lists(np.unique(wanted)))])
+        lists = set(zip(*(part.tolist() for part in self._lists(wanted))))
+        return np.sort(np.concatenate([NOWHERE, *(self._order[start : start + n] for start, n in lists if n)]))
 
     def phrases(self, wanted: np.ndarray) -> np.ndarray:
-        """Where an unbroken run of all of ``wanted`` begins, in rising order."""
+        """Where an unbroken run of all of ``wanted`` begins, in rising order. An empty phrase is nowhere."""
+        if not len(wanted):
+            return NOWHERE
         rarest = self._lists(wanted)[1].argmin()
         starts = self.places(wanted[rarest : rarest + 1]) - rarest
         starts = starts[(starts >= 0) & (starts + len(wanted) <= len(self.hashes))]
         for step, word in enumerate(wanted):
-            starts = starts[self.hashes[starts + step] == word]
+            if len(starts):
+                starts = starts[self.hashes[starts + step] == word]
         return starts
 
     def clusters(self, wanted: np.ndarray, n_needed: int, width: int) -> np.ndarray:
@@ -32,7 +38,7 @@ class WordIndex:
         Such a stretch still has ``n_needed - k`` of them when any ``k`` are left out. So the most frequent
         words, which have the longest lists and tell the least, need not be looked up.
         """
-        n_rare = n_needed - 2 * n_needed // 3
+        n_rare = n_needed - 4 * n_needed // 5
         rarest_first = wanted[np.argsort(self._lists(wanted)[1])]
         hits = self.places(rarest_first[: len(wanted) - n_needed + n_rare if n_needed <= len(wanted) else 0])
         lasts = hits[n_rare - 1 :]

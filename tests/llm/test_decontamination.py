@@ -107,6 +107,31 @@ def test_the_search_finds_what_trying_every_passage_finds(spark):
     assert len(expected) > 100 and bag(leaks) == bag(expected)
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    # The questions and the texts around them are made up for the test.
+    items = [
+        "一列火车每小时行驶八十公里，三小时后它离出发的车站有多远？",
+        "太郎は毎朝何時に家を出なければならないのでしょうか、表を見て答えなさい。",
+        "Who painted the northern lighthouse?",
+        "Why not?",
+    ]
+    cases = [
+        *((item, [n]) for n, item in enumerate(items)),
+        (f"请看例题{items[0][:-1]}答案见下页", [0]),
+        (items[0].replace("火车", "汽车").replace("它", ""), [0]),
+        (f"例えば{items[1]}", [1]),
+        ("なぜ税金を払わなければならないのでしょうか", []),
+        (planted(30, items[2].upper()), [2]),
+        (planted(30, "Who painted the old northern lighthouse?"), []),
+        (planted(30, items[3]), []),
+    ]
+    long_item = "".join(map(chr, range(0x7000, 0x7064)))
+    cases += [(long_item[30:56], [4]), (long_item[30:55], [])]
+    docs = table(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    found = find_leaks(docs, table(spark, enumerate([*items, long_item]), SCHEMA))
+    assert leaked_items(found) == bag([(n, leaked) for n, (_, leaked) in enumerate(cases)])
+
+
 def test_the_filter_judges_each_row_by_its_own_text(spark):
     clean = [(1, prose(1, 80)), (1, prose(1, 80)), (None, None)]
     docs = table(spark, [*clean, (1, planted(1, ITEMS[9])), (None, ITEMS[9]), (None, ITEMS[9])])
