@@ -4,6 +4,8 @@
 2. Each set is cut down to a *prefix* of rare shingles, such that two similar sets share two of them.
 3. Small sets enumerate the pairs in their prefix and meet on equal pairs. Large sets have too many pairs,
    so they scan the inverted lists of single shingles. The size between the two is chosen by cost.
+   Shingles with about the same holders form a *family* and share their lists, so near copies meet a few
+   times instead of once for every pair of shingles.
 4. Related lists go to one *hub*, together with their members' whole sets. A hub's tasks verify the
    candidates block by block, and return link counts and a spanning forest, never pairs.
 
@@ -130,36 +132,48 @@ def _prefixes(sets: DataFrame) -> DataFrame:
 
     Shingles of a single head match nothing. Of the others, the most frequent are left out for as long as
     two of the needed matches must remain. That keeps boilerplate out of the lists.
+
+    ``families`` has the family of each shingle in the prefix, in rising order. A shingle's first and last holder
+    name its family. Equal shingles therefore always have the same one, and unrelated shingles seldom do.
     """
     postings = sets.select("node", F.explode("head").alias("shingle"))
-    shared = written(postings.groupBy("shingle").count().where("count > 1"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))
+    family = F.xxhash64(F.min("node"), F.max("node")).alias("family")
+    shared = written(postings.groupBy("shingle").agg(F.count("*").alias("count"), family).where("count > 1"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle", "family")))
     found = lookup_join(postings, shared, "shingle", spread_by="node").groupBy("node").agg(rarest_first.alias("shared"))
 
     described = found.join(sets.select("node", "row", "copies", "n_shingles", "n_needed"), "node")
     kept = F.slice("shared", 1, F.size("shared") - F.col("n_needed") + SUBSET_SIZE)
     entries = F.aggregate(kept["count"], F.lit(0.0), lambda total, count: total + count)
+    families = F.sort_array(kept["family"]).alias("families")
     return described.where(F.size("shared") >= F.col("n_needed")).select(
-        "node", "row", "copies", "n_shingles", kept["shingle"].alias("prefix"), entries.alias("list_entries")
+        "node", "row", "copies", "n_shingles", kept["shingle"].alias("prefix"), families, entries.alias("list_entries")
     )
 
 
 def _with_signatures(prefixes: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Give small sets their ``subsets``, and ``postings`` to every set that is large or can match a large one."""
+    """Give small sets their ``subsets``, and ``postings`` to every set that is large or can match a large one.
+
+    A subset is named by the families of its two shingles, and listed once however many pairs have that name.
+    A set's ``signatures`` are its subsets and the distinct families of its postings.
+    """
     boundary = cheapest_boundary(prefixes) if settings.boundary is None else settings.boundary
-    prefix, nothing = F.col("prefix"), F.array().cast("array<long>")
+    families, nothing = F.array_distinct("families"), F.array().cast("array<long>")
 
-    def pairs_from(first: Column, position: Column) -> Column:
-        return F.transform(F.slice(prefix, position + 2, F.size(prefix)), lambda second: F.xxhash64(first, second))
+    def pairs_from(first: Column) -> Column:
+        later = F.slice("families", F.array_position("families", first).cast("int") + 1, F.size("families"))
+        return F.transform(F.array_distinct(later), lambda second: F.xxhash64(first, second))
 
     is_small = F.col("n_shingles") <= boundary
     is_listed = 100 * F.col("n_shingles") > settings.min_percent * boundary
-    return prefixes.withColumns(
+    signed = prefixes.withColumns(
         {
-            "subsets": F.when(is_small, F.flatten(F.transform(prefix, pairs_from))).otherwise(nothing),
-            "postings": F.when(is_listed, prefix).otherwise(nothing),
+            "subsets": F.when(is_small, F.flatten(F.transform(families, pairs_from))).otherwise(nothing),
+            "postings": F.when(is_listed, F.col("prefix")).otherwise(nothing),
         }
-    ).drop("prefix", "list_entries")
+    )
+    signatures = F.concat("subsets", F.when(is_listed, families).otherwise(nothing))
+    return signed.withColumn("signatures", signatures).drop("prefix", "families", "list_entries")
 
 
 def _with_hubs(signed: DataFrame) -> DataFrame:
@@ -168,13 +182,13 @@ def _with_hubs(signed: DataFrame) -> DataFrame:
     A list's hub is the first set that its own first member shares any list with. The many lists among a group
     of near copies therefore have the same hub, and its sets are sent there once.
     """
-    entries = signed.select("node", F.explode(F.concat("subsets", "postings")).alias("signature"))
+    entries = signed.select("node", F.explode("signatures").alias("signature"))
     lists = entries.groupBy("signature").agg(F.min("node").alias("leader"), F.count("*").alias("n_sets"))
     leaders = written(lists.where("n_sets > 1").drop("n_sets"))
     following = written(lookup_join(entries, leaders, "signature", spread_by="node").drop("signature").distinct())
     hubs = following.groupBy(F.col("node").alias("leader")).agg(F.min("leader").alias("hub"))
     placed = lookup_join(following, hubs, "leader", spread_by="node")
-    return signed.join(placed.groupBy("node").agg(F.collect_set("hub").alias("hubs")), "node")
+    return signed.drop("signatures").join(placed.groupBy("node").agg(F.collect_set("hub").alias("hubs")), "node")
 
 
 def _all_links(at_hubs: DataFrame, settings: JaccardSettings) -> DataFrame:

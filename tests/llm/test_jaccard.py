@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 
 from moodtide.llm import components as graphs
-from moodtide.llm import queries, queries_sql
+from moodtide.llm import jaccard, queries, queries_sql
 from moodtide.llm.jaccard import JaccardSettings, cheapest_boundary, drop_near_duplicates, jaccard_components
 from moodtide.llm.shingles import overlaps, shingle_sets
+from moodtide.operators.joins import lookup_join
 from moodtide.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, bag, components, edited, numbered, prose, table
 from tests.support import assert_same_rows, run_sql
@@ -58,6 +59,23 @@ def test_components_and_link_counts_are_exact(spark, no_broadcasts, settings):
     assert bag(jaccard_components(table(spark, records), settings)) == bag(all_pairs(records, settings))
 
 
+def test_a_crowd_of_near_copies_does_not_multiply_the_signatures(spark, monkeypatch):
+    joined = {}
+
+    def recording_join(facts, lookup, key, **options):
+        joined[key] = facts, lookup
+        return lookup_join(facts, lookup, key, **options)
+
+    monkeypatch.setattr(jaccard, "lookup_join", recording_join)
+    couples = [edited(prose(n // 2, 300), 1, n) for n in range(100)]
+    crowd = [edited(prose(99, 300), 1 + n % 3, n) for n in range(100)]
+    records, settings = numbered(couples + crowd), JaccardSettings(3, 90)
+    assert bag(jaccard_components(table(spark, records), settings)) == bag(all_pairs(records, settings))
+    entries, lists = joined["signature"]
+    assert lists.count() <= len(records)
+    assert entries.count() <= 30 * len(records)
+
+
 def test_the_report_agrees_with_sql(spark, data_dir):
     assert_same_rows(queries.jaccard_join(spark, data_dir), run_sql(data_dir, queries_sql.JACCARD_COMPONENTS))
 
