@@ -18,28 +18,31 @@ STRETCH_BYTES = 16_384
 RUNS = "array<struct<anchor: long, first: int, n_windows: int, recurs: boolean>>"
 
 
-def anchor_runs(texts: pa.Array, window_bytes: int) -> pa.Array:
-    """Per text, its runs of ``n_windows`` windows from byte ``first`` on that have one ``anchor``.
+def anchor_runs(texts: pa.Array, length: int, symbol_bytes: int = 1) -> pa.Array:
+    """Per text, its runs of ``n_windows`` windows from symbol ``first`` on that have one ``anchor``.
 
+    A window has ``length`` symbols, and ``symbol_bytes`` is 1 or 8.
     Two windows of the same run can only be equal if its anchor ``recurs`` within it.
     """
     data, offsets = arrays.flat_bytes(texts)
-    n_windows = np.maximum(np.diff(offsets) - window_bytes + 1, 0)
-    gram_bytes = max(window_bytes // 4, 8)
-    eights = arrays.eight_byte_windows(np.concatenate([data, np.zeros(window_bytes, np.uint8)])).copy()
-    grams = arrays.mixed(_widened(eights, 8, gram_bytes, lambda left, right: arrays.mixed(left) + right))
-    anchors = _widened(grams, 1, window_bytes - gram_bytes + 1, np.minimum)[: len(data) + 1]
+    offsets, stretch, per_eight = offsets // symbol_bytes, STRETCH_BYTES // symbol_bytes, 8 // symbol_bytes
+    n_windows = np.maximum(np.diff(offsets) - length + 1, 0)
+    gram_length = max(length // 4, per_eight)
+    padded = np.concatenate([data, np.zeros(length * symbol_bytes, np.uint8)])
+    eights = arrays.eight_byte_windows(padded)[::symbol_bytes].copy()
+    grams = arrays.mixed(_widened(eights, per_eight, gram_length, lambda left, right: arrays.mixed(left) + right))
+    anchors = _widened(grams, 1, length - gram_length + 1, np.minimum)[: offsets[-1] + 1]
 
     is_cut = np.ones(len(anchors), bool)
     is_cut[1:] = anchors[1:] != anchors[:-1]
-    n_stretches = -(-n_windows // STRETCH_BYTES)
-    is_cut[np.repeat(offsets[:-1], n_stretches) + STRETCH_BYTES * arrays.ranges(0, n_stretches)] = True
+    n_stretches = -(-n_windows // stretch)
+    is_cut[np.repeat(offsets[:-1], n_stretches) + stretch * arrays.ranges(0, n_stretches)] = True
     is_cut[offsets[:-1] + n_windows] = True
     cuts = np.flatnonzero(is_cut)
 
     # The anchor recurs where it slides out of the window and the run goes on.
     recurs = np.zeros(len(cuts), bool)
-    handovers = np.flatnonzero((grams[: len(data)] == anchors[:-1]) & ~is_cut[1:])
+    handovers = np.flatnonzero((grams[: offsets[-1]] == anchors[:-1]) & ~is_cut[1:])
     recurs[np.searchsorted(cuts, handovers, side="right") - 1] = True
 
     text = np.searchsorted(offsets, cuts[:-1], side="right") - 1

@@ -21,6 +21,7 @@ from moodtide.sources.inputs import Inputs
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 1024
+PASSAGE_WORDS = 51
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -88,13 +89,19 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what each document loses to repeats of 400 bytes or more, with a digest of what is left."""
-    return remove_repeats(corpus_table(spark, data_dir, "documents")).select(
+    """Measure what each document loses to repeats of 400 bytes or more, with a digest of what is left.
+
+    Repeated passages of over 50 words are counted too, whether or not they have enough bytes to be cut.
+    """
+    n_words = F.aggregate("passages", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(corpus_table(spark, data_dir, "documents"), min_words=PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_passages"),
+        n_words.alias("n_passage_words"),
     )
 
 

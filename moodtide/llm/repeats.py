@@ -5,6 +5,8 @@
 3. The other runs are dealt to shards so that equal windows meet. Each shard builds a run-compressed
    Burrows-Wheeler index, streams its matching statistics and marks the long matches.
 4. The marks return to their documents, where they are merged and cut out.
+
+The search runs on symbols of a fixed size: the bytes of a text or, for passages counted in words, their hashes.
 """
 
 import math
@@ -24,6 +26,7 @@ from moodtide.llm.run_length_index import long_matches
 from moodtide.operators.joins import lookup_join, may_match
 
 MIN_BYTES = 400
+WORD_BYTES = 8
 SHARD_BYTES = 1 << 17
 MAX_GROUP_BYTES = 2 << 20
 
@@ -31,54 +34,86 @@ MAX_GROUP_BYTES = 2 << 20
 FEW_RUNS = 64
 
 _MARKS = "digest binary, start long, end long"
-_RESULT = "doc_id {}, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
+_SPANS = "array<struct<start: long, end: long>>"
+_RESULT = f"n_bytes long, n_removed long, spans {_SPANS}, kept binary"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, max_group_bytes: int = MAX_GROUP_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, max_group_bytes: int = MAX_GROUP_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Cut from each ``text`` every UTF-8 byte within ``min_bytes`` bytes that also start anywhere else.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` and the ``kept`` bytes, which
     may end inside a character. All occurrences go, also those in one document and those of a repeated row.
     Matches never cross documents. Null, empty and shorter texts lose nothing.
 
+    Many short words can repeat and still stay. With ``min_words``, a second search adds the column ``passages``:
+    the maximal spans, in words from 0 on, covered by that many words in a row that also start anywhere else.
+    Words lie between ASCII white space and are compared by 64-bit hashes. This does not change what is cut.
+
     Windows that share an anchor with more than ``max_group_bytes`` of text fit no shard. They are counted
     one by one instead, so that setting bounds a task's memory and does not change the result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
     content = whole_text().cast("binary")
     texts = docs.select("doc_id", _digest(content).alias("digest"), content.alias("text"))
-    long_texts = texts.where(F.length("text") >= min_bytes).withColumn("n_bytes", F.length("text").cast("long"))
-    anchored = map_texts(long_texts, lambda chunk: [anchor_runs(chunk, min_bytes)], f"runs {RUNS}")
-    distinct = distinct_items(anchored, "doc_id", "n_bytes", "runs")
-
-    copied = distinct.where("copies > 1").select("digest", F.lit(0).alias("start"), F.col("n_bytes").alias("end"))
-    segments = written(_segments(texts, distinct, min_bytes))
-    marks = copied.unionByName(_marks(segments, min_bytes, max_group_bytes))
-    marked = written(marks.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("marks")))
+    marks = _repeats(texts, min_bytes, 1, max_group_bytes)
+    result = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_RESULT}"
+    if min_words is not None:
+        word_marks = _repeats(texts, min_words, WORD_BYTES, max_group_bytes).withColumnRenamed("marks", "word_marks")
+        marks, result = marks.unionByName(word_marks, allowMissingColumns=True), f"{result}, passages {_SPANS}"
+    listed = (F.sort_array(F.collect_list(name)).alias(name) for name in marks.drop("digest").columns)
+    marked = written(marks.groupBy("digest").agg(*listed))
 
     suspect = may_match(marked, "digest")
     attached = lookup_join(texts.where(suspect), marked, "digest", spread_by="doc_id", how="left")
     everything = attached.unionByName(texts.where(~suspect), allowMissingColumns=True)
-    return everything.drop("digest").mapInArrow(_cut, _RESULT.format(docs.schema["doc_id"].dataType.simpleString()))
+    return everything.drop("digest").mapInArrow(_cut, result)
 
 
 def _digest(content: Column) -> Column:
     return F.substring(F.unhex(F.sha2(content, 256)), 1, 16)
 
 
-def _segments(texts: DataFrame, distinct: DataFrame, min_bytes: int) -> DataFrame:
+def _hashed_words(texts: pa.Array) -> pa.Array:
+    data, offsets = arrays.flat_bytes(texts)
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    hashes, offsets = arrays.word_hashes(data, offsets, ~is_space)
+    return arrays.as_binaries(hashes.view(np.uint8), WORD_BYTES * offsets)
+
+
+def _repeats(texts: DataFrame, length: int, symbol_bytes: int, max_group_bytes: int) -> DataFrame:
+    """Rows of a ``digest`` and one of its ``marks``, which cover the windows of ``length`` symbols that repeat."""
+
+    def describe(chunk: pa.Array) -> list:
+        symbols = chunk if symbol_bytes == 1 else _hashed_words(chunk)
+        return [np.diff(arrays.flat_bytes(symbols)[1]) // symbol_bytes, anchor_runs(symbols, length, symbol_bytes)]
+
+    described = map_texts(texts.where(F.length("text") >= length), describe, f"n_symbols long, runs {RUNS}")
+    distinct = distinct_items(described.where(F.col("n_symbols") >= length), "doc_id", "n_symbols", "runs")
+
+    copied = distinct.where("copies > 1").select("digest", F.lit(0).alias("start"), F.col("n_symbols").alias("end"))
+    segments = written(_segments(texts, distinct, length, symbol_bytes))
+    marks = copied.unionByName(_marks(segments, length, symbol_bytes, max_group_bytes))
+    return marks.select("digest", F.struct("start", "end").alias("marks"))
+
+
+def _segments(texts: DataFrame, distinct: DataFrame, length: int, symbol_bytes: int) -> DataFrame:
     """The parts of the distinct texts that may repeat: ``digest``, ``start``, ``text`` and the ``group`` to search.
 
     Every window with a shared anchor lies in exactly one segment, and equal windows in the same group.
     """
-    runs = distinct.select("node", F.inline("runs")).withColumn("stretch", F.floor(F.col("first") / STRETCH_BYTES))
+    stretch = F.floor(F.col("first") / (STRETCH_BYTES // symbol_bytes))
+    runs = distinct.select("node", F.inline("runs")).withColumn("stretch", stretch)
     n_runs, hub = F.sum(1 + F.col("recurs").cast("int")), F.min(F.xxhash64("node", "stretch"))
     anchors = runs.groupBy("anchor").agg(n_runs.alias("n_runs"), hub.alias("hub")).where("n_runs > 1")
     group = F.when(F.col("n_runs") <= FEW_RUNS, F.col("hub")).otherwise(F.col("anchor"))
     routed = lookup_join(runs, written(anchors.select("anchor", group.alias("group"))), "anchor", spread_by="node")
 
-    end = F.col("first") + F.col("n_windows") + min_bytes - 1
+    end = F.col("first") + F.col("n_windows") + length - 1
     span = F.struct(F.col("first").alias("start"), end.alias("end"), F.struct("group", "stretch").alias("route"))
     listed = routed.groupBy("node").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
@@ -91,68 +126,79 @@ def _segments(texts: DataFrame, distinct: DataFrame, min_bytes: int) -> DataFram
     wanted = written(listed.join(distinct.select("node", "digest"), "node").select("digest", pieces.alias("pieces")))
 
     sources = texts.drop("doc_id").where(may_match(wanted, "digest")).dropDuplicates(["digest"]).join(wanted, "digest")
+    if symbol_bytes != 1:
+        sources = map_texts(sources, lambda chunk: [_hashed_words(chunk)], "text binary")
 
     def cut_out(piece: Column) -> Column:
-        content = F.col("text").substr(piece["start"] + 1, piece["end"] - piece["start"])
+        first, stop = piece["start"] * symbol_bytes, piece["end"] * symbol_bytes
+        content = F.col("text").substr(first + 1, stop - first)
         return F.struct(piece["route"]["group"].alias("group"), piece["start"].alias("start"), content.alias("text"))
 
     return sources.select("digest", F.inline(F.transform("pieces", cut_out)))
 
 
-def _marks(segments: DataFrame, min_bytes: int, max_group_bytes: int) -> DataFrame:
+def _marks(segments: DataFrame, length: int, symbol_bytes: int, max_group_bytes: int) -> DataFrame:
     sizes = written(segments.groupBy("group").agg(F.sum(F.length("text")).alias("n_bytes")))
     n_bytes, largest = sizes.agg(F.sum("n_bytes"), F.max("n_bytes")).fillna(0).first()
     crowded = sizes.where(F.col("n_bytes") > max_group_bytes).select("group")
 
     def indexed(part: DataFrame) -> DataFrame:
         sharded = part.withColumn("shard", F.pmod(F.xxhash64("group"), F.lit(math.ceil(n_bytes / SHARD_BYTES) or 1)))
-        return sharded.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, min_bytes), _MARKS)
+        return sharded.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, length, symbol_bytes), _MARKS)
 
     if largest <= max_group_bytes:
         return indexed(segments)
     split = partial(lookup_join, segments, written(crowded), "group", "digest")
-    return indexed(split("left_anti")).unionByName(_counted_windows(split("left_semi"), min_bytes))
+    return indexed(split("left_anti")).unionByName(_counted_windows(split("left_semi"), length, symbol_bytes))
 
 
-def _search_shard(segments: pa.Table, min_bytes: int) -> pa.Table:
-    found, starts, ends = long_matches(*arrays.flat_bytes(segments["text"].combine_chunks()), min_bytes)
+def _search_shard(segments: pa.Table, length: int, symbol_bytes: int) -> pa.Table:
+    data, offsets = arrays.flat_bytes(segments["text"].combine_chunks())
+    symbols = data if symbol_bytes == 1 else np.unique(data.view(np.uint64), return_inverse=True)[1].astype(np.int32)
+    found, starts, ends = long_matches(symbols, offsets // symbol_bytes, length)
     shift = segments["start"].to_numpy()[found]
     return pa.table({"digest": segments["digest"].take(found), "start": starts + shift, "end": ends + shift})
 
 
-def _counted_windows(segments: DataFrame, min_bytes: int) -> DataFrame:
+def _counted_windows(segments: DataFrame, length: int, symbol_bytes: int) -> DataFrame:
     """Mark repeats by counting the digest of every window, which needs no task to see a whole group."""
-    step = F.explode(F.sequence(F.lit(0), F.length("text") - min_bytes)).alias("step")
-    window = _digest(F.col("text").substr(F.col("step") + 1, F.lit(min_bytes))).alias("window")
+    step = F.explode(F.sequence(F.lit(0), F.expr(f"length(text) DIV {symbol_bytes}") - length)).alias("step")
+    content = F.col("text").substr(F.col("step") * symbol_bytes + 1, F.lit(length * symbol_bytes))
+    window = _digest(content).alias("window")
     start = (F.col("start") + F.col("step")).cast("long").alias("start")
     windows = segments.select("*", step).select("digest", start, window)
     repeated = written(windows.groupBy("window").count().where("count > 1").select("window"))
     found = lookup_join(windows, repeated, "window", spread_by=F.struct("digest", "start"), how="left_semi")
-    return found.select("digest", "start", (F.col("start") + min_bytes).alias("end"))
+    return found.select("digest", "start", (F.col("start") + length).alias("end"))
+
+
+def _merged(marks: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Each text's sorted ``marks`` merged where they touch: as lists, and as starts and ends moved by ``offsets``."""
+    owner = arrays.owners(arrays.offsets_of(marks.value_lengths().fill_null(0).to_numpy()))
+    starts, ends = (marks.flatten().field(name).to_numpy() + offsets[owner] for name in ("start", "end"))
+    reach = np.maximum.accumulate(ends)
+    opens = np.ones(len(starts) + 1, bool)
+    opens[1:-1] = (starts[1:] > reach[:-1]) | (owner[1:] != owner[:-1])
+    starts, ends, owner = starts[opens[:-1]], reach[opens[1:]], owner[opens[:-1]]
+    spans = arrays.as_structs(start=starts - offsets[owner], end=ends - offsets[owner])
+    return arrays.as_lists(spans, np.searchsorted(owner, np.arange(len(offsets)))), starts, ends
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge each text's sorted ``marks`` where they touch, and drop the bytes under them."""
+    """Drop the bytes under each text's ``marks``, and list the passages under its ``word_marks``."""
     for chunk in arrays.chunks(batches):
         data, offsets = arrays.flat_bytes(chunk["text"])
-        marks = chunk["marks"].flatten()
-        owner = arrays.owners(arrays.offsets_of(chunk["marks"].value_lengths().fill_null(0).to_numpy()))
-        starts = marks.field("start").to_numpy() + offsets[owner]
-        reach = np.maximum.accumulate(marks.field("end").to_numpy() + offsets[owner])
-        opens = np.ones(len(starts) + 1, bool)
-        opens[1:-1] = (starts[1:] > reach[:-1]) | (owner[1:] != owner[:-1])
-        starts, ends, owner = starts[opens[:-1]], reach[opens[1:]], owner[opens[:-1]]
-
-        span_offsets = np.searchsorted(owner, np.arange(len(offsets)))
-        removed_before = arrays.offsets_of(ends - starts)[span_offsets]
+        spans, starts, ends = _merged(chunk["marks"], offsets)
+        removed_before = arrays.offsets_of(ends - starts)[spans.offsets.to_numpy()]
         kept = np.delete(data, arrays.ranges(starts, ends - starts)) if len(starts) else data
-        spans = arrays.as_structs(start=starts - offsets[owner], end=ends - offsets[owner])
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_bytes": np.diff(offsets),
-                "n_removed": np.diff(removed_before),
-                "spans": arrays.as_lists(spans, span_offsets),
-                "kept": arrays.as_binaries(kept, offsets - removed_before),
-            }
-        )
+        columns = {
+            "doc_id": chunk["doc_id"],
+            "n_bytes": np.diff(offsets),
+            "n_removed": np.diff(removed_before),
+            "spans": spans,
+            "kept": arrays.as_binaries(kept, offsets - removed_before),
+        }
+        if "word_marks" in chunk.column_names:
+            # No text has more words than bytes, so the same offsets keep the texts apart.
+            columns["passages"] = _merged(chunk["word_marks"], offsets)[0]
+        yield pa.record_batch(columns)

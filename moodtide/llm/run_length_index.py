@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from moodtide.llm import arrays
 
-# Bytes become the symbols 2 to 257. A separator follows each text, and the end mark follows the last.
+# Bytes or numbered words become the symbols from 2 on. A separator follows each text, and the end mark the last.
 END, SEPARATOR, FIRST_BYTE, SYMBOL_BITS = 0, 1, 2, 9
 SYMBOLS_PER_STEP = 1 << 21
 WIDEST_COMPARISON = 1024
@@ -49,28 +49,29 @@ class RunLengthIndex:
 
 def joined_symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Texts as the one sequence of symbols that is indexed, and their offsets in it, separators included."""
-    text = np.insert(data.astype(np.uint16) + FIRST_BYTE, offsets[1:], SEPARATOR)
+    text = np.insert(data.astype(np.promote_types(data.dtype, np.uint16)) + FIRST_BYTE, offsets[1:], SEPARATOR)
     return np.append(text, np.uint16(END)), offsets + np.arange(len(offsets))
 
 
-def long_matches(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, start and end of the spans whose every ``min_bytes`` bytes occur twice among the texts."""
+def long_matches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and end of the spans whose every ``length`` symbols occur twice among the texts."""
     text, offsets = joined_symbols(data, offsets)
-    is_long = RunLengthIndex.build(text).matching_statistics(text) >= min_bytes
-    too_late = np.minimum(np.diff(offsets), min_bytes)
+    is_long = RunLengthIndex.build(text).matching_statistics(text) >= length
+    too_late = np.minimum(np.diff(offsets), length)
     is_long[arrays.ranges(offsets[1:] - too_late, too_late)] = False
     starts, stops = np.flatnonzero(np.diff(is_long, prepend=False)).reshape(-1, 2).T
     owner = np.searchsorted(offsets, starts, side="right") - 1
-    return owner, starts - offsets[owner], stops - offsets[owner] + min_bytes - 1
+    return owner, starts - offsets[owner], stops - offsets[owner] + length - 1
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Sort the suffixes by prefix doubling. Each pass sorts only those that are still tied."""
-    depth = 63 // SYMBOL_BITS
+    bits = max(SYMBOL_BITS, int(text.max()).bit_length())
+    depth = 63 // bits
     padded = np.concatenate([text, np.zeros(depth, text.dtype)])
     keys = np.zeros(len(text), np.int64)
     for step in range(depth):
-        keys <<= SYMBOL_BITS
+        keys <<= bits
         keys |= padded[step : step - depth]
 
     suffixes, tied = np.arange(len(text), dtype=np.int32), np.arange(len(text), dtype=np.int32)

@@ -30,6 +30,17 @@ def all_windows(records, length):
         yield doc_id, len(text), len(text) - len(kept), [run.span() for run in re.finditer(b"\x01+", covered)], kept
 
 
+def all_passages(records, length):
+    texts = [tuple((text or "").encode().split()) for _, text in records]
+    counts = Counter(hash(words[i : i + length]) for words in texts for i in range(len(words) - length + 1))
+    for words in texts:
+        covered = bytearray(len(words))
+        for i in range(len(words) - length + 1):
+            if counts[hash(words[i : i + length])] > 1:
+                covered[i : i + length] = b"\x01" * length
+        yield [run.span() for run in re.finditer(b"\x01+", covered)]
+
+
 def hard_texts(length):
     passage, long_text, choices = prose(1, 200), prose(2, 8000), random.Random(3)
     return numbered(
@@ -61,16 +72,37 @@ def test_exactly_the_repeated_bytes_go(spark, no_broadcasts, length, max_group_b
     assert bag(result) == bag(list(all_windows(records, length)))
 
 
+@pytest.mark.parametrize(("n_words", "max_group_bytes"), [(51, 2 << 20), (5, 3000)])
+def test_exactly_the_repeated_words_are_listed(spark, no_broadcasts, n_words, max_group_bytes):
+    borderline = [f"{side} {prose(200 + extra, n_words + extra)} {side}" for extra in (-1, 0, 1) for side in "<>"]
+    respaced = [prose(210, n_words), prose(210, n_words).replace(" ", " \r\n\t"), prose(210, n_words).upper()]
+    records = hard_texts(400) + numbered([*borderline, *respaced, prose(211, n_words - 1)])
+    expected = [(*row, passages) for row, passages in zip(all_windows(records, 400), all_passages(records, n_words))]
+    assert bag(remove_repeats(table(spark, records), 400, max_group_bytes, n_words)) == bag(expected)
+
+
+def test_the_report_counts_a_passage_of_short_words_and_keeps_it(spark, tmp_path):
+    over, under = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [f"one {over} two", f"three {over}", f"four {under} five", f"six {under}", prose(1, 200), None]
+    table(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_passages(spark, str(tmp_path))
+    expected = [(0, 0, 1, 51), (1, 0, 1, 51), (2, 0, 0, 0), (3, 0, 0, 0), (4, 0, 0, 0), (5, 0, 0, 0)]
+    assert bag(report.select("doc_id", "n_removed", "n_passages", "n_passage_words")) == bag(expected)
+
+
 def test_the_report_agrees_with_a_count_of_all_windows(spark, data_dir, records_of):
+    records = records_of("documents", "doc_id", "text")
+    counted = [(len(spans), sum(end - start for start, end in spans)) for spans in all_passages(records, 51)]
     expected = [
-        (doc_id, n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, n_removed, spans, kept in all_windows(records_of("documents", "doc_id", "text"), 400)
+        (doc_id, n_bytes, n_removed, len(spans), hashlib.sha256(kept).hexdigest(), *passages)
+        for (doc_id, n_bytes, n_removed, spans, kept), passages in zip(all_windows(records, 400), counted)
     ]
     assert bag(queries.repeated_passages(spark, data_dir)) == bag(expected)
 
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(table(spark, [])).collect() == []
+    assert remove_repeats(table(spark, []), min_words=51).collect() == []
 
 
 @settings(max_examples=300)
