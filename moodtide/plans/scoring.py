scoring_backfill: hash months only after the crawl has changed

Symptom: Every backfill run, a plain restart included, read the whole staged crawl before it scored anything.
Evidence: On 2,000,000 comments, two identical scans that count and hash each month made up 3,715,800 of the 11,573,022 rows read.
Fix: Each finished month records the staged folder it was scored from, and its rows are hashed and compared only once that folder has been replaced. The first such comparison also hashes the archived month. Existing archives stay valid.
Effect: at 1 GB of input CPU 916 -> 793 s, shuffle 3.90 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.38 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3429 -> 3145 s, shuffle 23.43 -> 23.43 GB, spill 0.00 -> 0.00 GB, read 29.91 -> 14.26 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 859 -> 810 s, shuffle 3.94 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 2.39 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,7 @@ def backfill(
     The crawl is joined once and staged by month, so each step reads only its own months. Each commit records
     what every finished month was built from: its rows, the classifier and the threshold. A month is done again
     if one of them has changed or if it was only half written, and is dropped once it has left the crawl.
+    Rows are compared only after the crawl has been staged anew, so a restart reads no finished month.
     ``max_months`` ends the run after the oldest ones, to fit a large archive into several time slots.
     """
     inputs = Inputs(spark, data_dir)
@@ -95,21 +97,65 @@ def backfill(
     )
     scorer = classifier.load(inputs)
     settings = f"{scorer.fingerprint()} {threshold}"
-    contents = staged.read().groupBy("comment_month").agg(F.count("*"), F.bit_xor(F.xxhash64(*JOINED_COLUMNS)))
-    current = {month: f"{n_rows} {digest} {settings}" for month, n_rows, digest in contents.collect()}
 
     archive = Table(spark, f"{output}/scored_archive", "comment_month")
-    built = json.loads(archive.recipe() or "{}")
+    built, current = _month_sources(archive, staged, settings)
     due = [month for month in sorted(current | built) if built.get(month) != current.get(month) or month in redo]
     due = due[:max_months]
-    while due or not archive.exists():
+    # With no month due, a commit still creates the archive or records the months that were found unchanged.
+    while due or not archive.was_built_from(json.dumps(built, default=asdict)):
         months, due = due[:MONTHS_PER_COMMIT], due[MONTHS_PER_COMMIT:]
         built |= {month: current.get(month) for month in months}
         scored = with_predictions(staged.read(months), scorer, threshold)
-        archive.replace_partitions(scored, months, recipe=json.dumps(built))
+        archive.replace_partitions(scored, months, recipe=json.dumps(built, default=asdict))
     return archive.read()
 
 
+@dataclass
+class _Source:
+    """What a month is scored from. A staged ``folder`` never changes, so its name stands for its rows.
+
+    ``contents`` is their count and hash. It is taken only when two folders have to be compared.
+    """
+
+    folder: str | None
+    settings: str
+    contents: str | None = field(default=None, compare=False)
+
+    @classmethod
+    def parse(cls, recorded: dict | str) -> "_Source":
+        if isinstance(recorded, dict):
+            return cls(**recorded)
+        # Older archives hold one text per month, which names no folder.
+        n_rows, digest, settings = recorded.split(" ", 2)
+        return cls(None, settings, f"{n_rows} {digest}")
+
+
+def _month_sources(archive: Table, staged: Table, settings: str) -> tuple[dict, dict]:
+    """By month, what it was scored from and what it would be scored from now. They are equal if it is up to date."""
+    built = {month: entry and _Source.parse(entry) for month, entry in json.loads(archive.recipe() or "{}").items()}
+    folders = zip(staged.partitions(), sorted(staged.live_folders()), strict=True)
+    current = {month: _Source(folder, settings) for month, folder in folders}
+
+    same_settings = [month for month in current if built.get(month) and built[month].settings == settings]
+    restaged = [month for month in same_settings if built[month].folder != current[month].folder]
+    for month, contents in _contents(archive, [month for month in restaged if not built[month].contents]).items():
+        built[month].contents = contents
+    for month, contents in _contents(staged, restaged).items():
+        current[month].contents = contents
+        if built[month].contents == contents:
+            built[month] = current[month]
+    return built, current
+
+
+def _contents(table: Table, months: Sequence[str]) -> dict[str, str]:
+    """The count and a hash of the joined comments in each of the months."""
+    if not months:
+        return {}
+    summed = table.read(months).groupBy("comment_month").agg(F.count("*"), F.bit_xor(F.xxhash64(*JOINED_COLUMNS)))
+    return {month: f"{n_rows} {digest}" for month, n_rows, digest in summed.collect()}
+
+
 def scoring_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, classifier: SavedClassifier = SavedClassifier()
 ) -> DataFrame:

@@ -1,5 +1,8 @@
 """Applying classifiers, and the backfill of the archive."""
 
+import json
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 from pyspark import TaskContext
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from moodtide.models import token_model
 from moodtide.models.scoring import CustomClassifier
 from moodtide.models.token_model import TokenModel
-from moodtide.operators.crawl import Crawl
+from moodtide.operators.crawl import JOINED_COLUMNS, Crawl
 from moodtide.plans import ingest_sql, scoring, scoring_sql
 from moodtide.session import small_frame
 from moodtide.sources import schemas
@@ -117,3 +120,62 @@ def test_a_backfill_redoes_exactly_the_months_that_are_out_of_date(spark, make_i
     assert redone_after(emotion_model=odd_data.MODEL[:5]) == months
     assert redone_after(news_comments=[c for c in odd_data.COMMENTS if not str(c[3]).startswith("2023-11")]) == []
     assert scoring.backfill(spark, folder, output, threshold=0).where("size(pred_labels) < 8").isEmpty()
+
+
+@pytest.fixture
+def reads(monkeypatch):
+    """How often each stored partition has been opened, by the name of its table."""
+    counts, read = defaultdict(Counter), Table.read
+
+    def counted_read(table, partitions=None):
+        opened = [name for name in table.partitions() if partitions is None or name in partitions]
+        counts[table.path.rpartition("/")[2]].update(opened)
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", counted_read)
+    return counts
+
+
+def test_a_restarted_backfill_reads_each_month_once_and_keeps_repeated_rows(spark, make_inputs, output, reads):
+    folder = make_inputs(news_articles=odd_data.ARTICLES * 2, news_comments=odd_data.COMMENTS * 2)
+    account = rows(scoring.scoring_backfill(spark, folder, output))
+    doubled = "2 * n_comments AS n_comments, 2 * n_other AS n_other, 2 * n_emotions AS n_emotions"
+    expected = run_sql(make_inputs(), f"SELECT * REPLACE ({doubled}) FROM ({scoring_sql.SCORING_BACKFILL})")
+    assert_same_rows(account, expected)
+    assert reads["archive_by_month"] == {row["comment_month"]: 1 for row in account}
+
+
+def test_a_backfill_compares_rows_once_per_change_of_the_crawl(spark, make_inputs, output, reads):
+    # Comments made up for the test. February's comes twice, so only its count tells it from four copies.
+    january = (1, odd_data.VIRAL_ARTICLE, "역겹다", odd_data.TIME, "1", "2", "100")
+    february = [(2, odd_data.VIRAL_ARTICLE, "정말", "2024-02-01 00:00:00", "1", "2", "100")] * 2
+    edited = (*january[:2], "기쁘다", *january[3:])
+    folder, archive = make_inputs(), Table(spark, f"{output}/scored_archive", "comment_month")
+
+    def run(**tables):
+        """The months that a run scores, and how often it reads a staged month and an archived one."""
+        reads.clear()
+        before = set(archive.live_folders())
+        scoring.backfill(spark, write_inputs(folder, **tables), output)
+        scored = sorted(written[-7:] for written in set(archive.live_folders()) - before)
+        n_returned = len(archive.partitions())
+        return scored, reads["archive_by_month"].total(), reads["scored_archive"].total() - n_returned
+
+    assert run(news_comments=[january, *february]) == (["2024-01", "2024-02"], 2, 0)
+    assert run(news_comments=[edited, *february]) == (["2024-01"], 3, 2)
+    assert run(news_comments=[edited, *february, (3, *[None] * 6)]) == ([], 2, 0)
+    assert run() == ([], 0, 0)
+    assert run(news_comments=[edited, *february * 2]) == (["2024-02"], 3, 0)
+    assert run(news_comments=[]) == ([], 0, 0) and archive.read().isEmpty()
+    assert run(news_comments=[edited]) == (["2024-01"], 1, 0)
+
+
+def test_an_archive_that_names_no_staged_folders_is_not_scored_again(spark, odd_dir, output):
+    scored = scoring.backfill(spark, odd_dir, output, threshold=0.5)
+    settings = f"{TokenModel.from_table(Inputs(spark, odd_dir).emotion_model()).fingerprint()} 0.5"
+    contents = scored.groupBy("comment_month").agg(F.count("*"), F.bit_xor(F.xxhash64(*JOINED_COLUMNS)))
+    recipe = {month: f"{n_rows} {digest} {settings}" for month, n_rows, digest in contents.collect()}
+    archive = Table(spark, f"{output}/scored_archive", "comment_month")
+    finished = archive.replace(scored, recipe=json.dumps(recipe | {"2020-01": None})).live_folders()
+    scoring.backfill(spark, odd_dir, output, threshold=0.5)
+    assert archive.live_folders() == finished
