@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,6 +14,7 @@ from moodtide.operators.joins import lookup_join
 from moodtide.session import materialize
 from moodtide.sources import records
 from moodtide.sources.records import ARTICLE_VALUES
+from moodtide.sources.schemas import ARTICLE_FIELDS
 from moodtide.sources.tables import Delivery, Table
 from moodtide.streaming.connect import deliver_batches
 
@@ -57,15 +59,15 @@ def comments_with_articles(
 ) -> DataStreamWriter:
     """Append each comment to ``streamed_comments`` once it and its article have come."""
     join = IncrementalJoin(raw_articles.sparkSession, output, n_buckets, time_formats)
+    both = join.combined(raw_articles, raw_comments)
+    return deliver_batches(both, f"{output}/progress/comments_with_articles", join.add_batch)
 
-    def apply(batch: DataFrame, delivery: Delivery) -> None:
-        join.add(batch.select("article.*"), batch.select("comment.*"), delivery)
 
-    # A row of one stream is all nulls to the other, whose cleaning drops it as incomplete.
-    both = raw_articles.select(F.struct("*").alias("article")).unionByName(
-        raw_comments.select(F.struct("*").alias("comment")), allowMissingColumns=True
-    )
-    return deliver_batches(both, f"{output}/progress/comments_with_articles", apply)
+class Touched(NamedTuple):
+    """The buckets in which a delivery has articles, and those in which it has comments."""
+
+    articles: set[int]
+    comments: set[int]
 
 
 class IncrementalJoin:
@@ -90,34 +92,67 @@ class IncrementalJoin:
         self.n_buckets = n_buckets
         self.time_formats = time_formats
 
-    def add(self, raw_articles: DataFrame, raw_comments: DataFrame, delivery: Delivery) -> None:
-        """Take in one numbered delivery. The waiting comments change last, so any step can be repeated."""
+    def combined(self, raw_articles: DataFrame, raw_comments: DataFrame) -> DataFrame:
+        """One frame or stream of the complete crawls, each in the column ``article``, and the clean comments."""
+        crawls = records.complete_crawls(raw_articles).where("article_id IS NOT NULL")
+        articles = crawls.select("article_id", F.struct("article_row", *ARTICLE_FIELDS).alias("article"))
+        dated = records.with_periods(records.clean_comments(raw_comments, self.time_formats))
+        return articles.unionByName(dated, allowMissingColumns=True).select("article", *dated.columns)
+
+    def add_batch(self, batch: DataFrame, delivery: Delivery) -> None:
+        """Take in a batch of a :meth:`combined` stream. It is used once, as each use reads both streams' files."""
+        if not self.waiting.has_applied(delivery):
+            raw_articles, comments, touched = self._filed(batch)
+            self.add(raw_articles, comments, delivery, touched)
+
+    def add(
+        self, raw_articles: DataFrame, comments: DataFrame, delivery: Delivery, touched: Touched | None = None
+    ) -> None:
+        """Take in one numbered delivery. The waiting comments change last, so any step can be repeated.
+
+        ``comments`` are raw records, unless the delivery is already filed and comes with its ``touched`` buckets.
+        """
         settings = f"{self.n_buckets} buckets"
         self.articles.require(settings)
         if self.waiting.has_applied(delivery):
             return
+        if touched is None:
+            raw_articles, comments, touched = self._filed(self.combined(raw_articles, comments))
         articles = records.clean_articles(raw_articles, self.time_formats)
-        crawled, article_buckets = self._filed(articles.where("article_id IS NOT NULL"))
+        crawled = materialize(articles.withColumn("bucket", self._bucket()))
         unseen = crawled.select("article_id", *ARTICLE_VALUES, F.lit(delivery.number).alias("batch_no"), "bucket")
         if self.articles.exists():
-            unseen = unseen.join(self.articles.read(article_buckets), "article_id", "left_anti")
+            unseen = unseen.join(self.articles.read(touched.articles), "article_id", "left_anti")
         self.articles.append(unseen.hint("rebalance", "bucket"), delivery, settings)
 
-        dated = records.with_periods(records.clean_comments(raw_comments, self.time_formats))
-        comments, comment_buckets = self._filed(dated)
-        served = self._served_buckets(article_buckets, delivery)
+        served = self._served_buckets(touched.articles, delivery)
         if served:
             comments = comments.unionByName(self.waiting.read(served))
-        known = self.articles.read(comment_buckets | served).drop("bucket")
+        known = self.articles.read(touched.comments | served).drop("bucket")
         pairs = materialize(lookup_join(comments, known, "article_id", "comment_row", "left"))
         # A comment whose article has no valid time goes to neither table.
         self.joined.append(pairs.where("pub_datetime IS NOT NULL").select(*JOINED_COLUMNS), delivery)
         unmatched = pairs.where("batch_no IS NULL").select(*comments.columns)
         self.waiting.replace_partitions(unmatched.hint("rebalance", "bucket"), served, delivery)
 
-    def _filed(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
-        filed = materialize(rows.withColumn("bucket", F.pmod(F.hash("article_id"), F.lit(self.n_buckets))))
-        return filed, _buckets(filed)
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash("article_id"), F.lit(self.n_buckets))
+
+    def _filed(self, combined: DataFrame) -> tuple[DataFrame, DataFrame, Touched]:
+        """The crawls, the comments with their ``bucket``, and the buckets of both, from one pass over the rows."""
+        seen, is_comment = Observation(), F.col("article").isNull()
+        observed = combined.withColumn("bucket", self._bucket()).observe(
+            seen,
+            F.collect_set(F.when(~is_comment, F.col("bucket"))).alias("articles"),
+            F.collect_set(F.when(is_comment, F.col("bucket"))).alias("comments"),
+        )
+        filed = materialize(observed)
+        touched = Touched(set(seen.get["articles"]), set(seen.get["comments"]))
+        crawls = filed.select("article.*")
+        if not touched.articles:
+            # This spares a search through the comments for articles that are not there.
+            crawls = crawls.limit(0)
+        return crawls, filed.where(is_comment).drop("article"), touched
 
     def _served_buckets(self, article_buckets: set[int], delivery: Delivery) -> set[int]:
         """The buckets in which a comment waits for an article of this delivery."""

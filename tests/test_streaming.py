@@ -16,7 +16,7 @@ from moodtide.session import shuffle_partitions, small_frame
 from moodtide.sources.schemas import COMMENT_FIELDS, COMMENT_FILES, NEWS_ARTICLES, NEWS_COMMENTS
 from moodtide.sources.tables import FOLDERS_PER_MERGE, Delivery, Table
 from moodtide.streaming import jobs, jobs_sql
-from moodtide.streaming.articles import IncrementalJoin, append_new_articles
+from moodtide.streaming.articles import IncrementalJoin, append_new_articles, comments_with_articles
 from moodtide.streaming.connect import Pace
 from tests import brute_force, odd_data
 from tests.odd_data import ARTICLES, COMMENTS
@@ -84,6 +84,32 @@ def test_comments_wait_for_their_articles(spark, odd_dir, articles, comments, ou
     assert_same_rows(job(), run_sql(odd_dir, jobs_sql.JOINED_COMMENTS))
 
 
+def test_the_join_reads_each_landed_record_once(spark, odd_dir, articles, comments, output):
+    articles.receive(ARTICLES)
+    comments.receive(COMMENTS)
+    streams = (Pace().read(spark, landing.path, landing.schema) for landing in (articles, comments))
+    query = comments_with_articles(*streams, output).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert_same_rows(stored(spark, output, "streamed_comments"), run_sql(odd_dir, ingest_sql.COMMENTS_WITH_ARTICLES))
+    assert [source.numInputRows for source in query.recentProgress[0].sources] == [len(ARTICLES), len(COMMENTS)]
+
+
+def test_the_join_keeps_repeated_comments_and_copes_with_empty_batches(spark, odd_dir, articles, comments, output):
+    def job(article_records, comment_records):
+        articles.receive(article_records)
+        comments.receive(comment_records)
+        return jobs.stream_comments_with_articles(spark, articles.path, comments.path, output)
+
+    assert job([], []).isEmpty()
+    assert job([(0, *[None] * 4)], [(0, *[None] * 6)]).isEmpty()
+    assert job([], COMMENTS * 2).isEmpty()
+    assert_same_rows(job(ARTICLES * 2, []), rows(run_sql(odd_dir, jobs_sql.JOINED_COMMENTS)) * 2)
+    known = by_key(stored(spark, output, "known_articles"), "article_id")
+    assert known.keys() == by_key(run_sql(odd_dir, jobs_sql.FIRST_CRAWLS), "article_id").keys()
+    awaited = [comment["article_id"] for comment in rows(stored(spark, output, "waiting_comments"))]
+    assert sorted(awaited) == sorted(["blank", "unknown", f"{odd_data.VIRAL_ARTICLE} "] * 2)
+
+
 def test_after_thirty_deliveries_only_unmatched_comments_wait_in_few_folders(spark, odd_dir, output, configure):
     configure({"spark.sql.shuffle.partitions": "1"})
     join = IncrementalJoin(spark, output, n_buckets=2)
